@@ -1,0 +1,22 @@
+"""Combining frames by column name."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner") -> DataFrame:
+    """Join with null equal to null, keeping the left side's key columns.
+
+    Invoices without a vendor count as one vendor, which a plain equi-join would lose.
+    """
+    aliases = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def append(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, repeats kept. A column that a frame lacks is null in its rows."""
+    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

@@ -1,0 +1,91 @@
+"""What-if counts for tuning the rules. All settings are tried in one pass over the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywatch.functions.joins import append
+from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, tier_field
+from tallywatch.operators.accruals import accrual_alerts
+from tallywatch.operators.gaps import billing_gaps
+from tallywatch.operators.spend import trailing_baseline, with_spend
+from tallywatch.schemas import VENDOR
+
+DAY_LIMITS = tuple(range(15, 391, 15))
+LOOKBACKS = (90, 180, 365, 730)
+MULTIPLE_PERCENTS = (125, 150, 200, 300, 400, 600)
+
+
+def _cases_over_limits(rule: str, cases: DataFrame, days: str, limits: Sequence[int]) -> DataFrame:
+    per_vendor = cases.groupBy(VENDOR).agg(
+        *(F.count_if(F.col(days) > limit).alias(f"over_{limit}") for limit in limits)
+    )
+    totals = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(limit).alias("day_limit"),
+            F.zeroifnull(F.sum(f"over_{limit}")).alias("alerts"),
+            F.count_if(F.col(f"over_{limit}") > 0).alias("vendors"),
+        )
+        for limit in limits
+    ]
+    return per_vendor.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+
+def day_limit_sweep(
+    invoices: DataFrame, line_items: DataFrame, limits: Sequence[int] = DAY_LIMITS
+) -> DataFrame:
+    """How many gap and accrual alerts, on how many vendors, each day limit would raise."""
+    gaps = billing_gaps(invoices, min(limits))
+    accruals = accrual_alerts(invoices, line_items, min(limits))
+    return append(
+        _cases_over_limits("gap", gaps, "gap_days", limits),
+        _cases_over_limits("accrual", accruals, "days_ahead", limits),
+    )
+
+
+def spike_tier_sweep(
+    monthly: DataFrame,
+    lookbacks: Sequence[int] = LOOKBACKS,
+    multiple_percents: Sequence[int] = MULTIPLE_PERCENTS,
+    tiers: Sequence[Tier] = DEFAULT_TIERS,
+) -> DataFrame:
+    """How many of each tier's months would be spikes under each look-back and multiple."""
+    baselined = with_spend(monthly)
+    for days in lookbacks:
+        baselined = trailing_baseline(baselined, days, name=f"last_{days}")
+    cents = F.col("spend_cents")
+    baselines = [
+        F.struct(
+            F.lit(days).alias("lookback_days"),
+            (cents * F.col(f"last_{days}_months") * 100).alias("scaled_spend"),
+            F.col(f"last_{days}_cents").alias("baseline_cents"),
+        )
+        for days in lookbacks
+    ]
+    trials = (
+        baselined.withColumn("tier", tier_field(cents, "name", tiers))
+        .where(F.col("tier").isNotNull())
+        .select("tier", F.inline(F.array(*baselines)))
+    )
+    # One blank trial per setting keeps the settings that no month falls under.
+    blanks = (
+        monthly.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(F.lit(list(lookbacks))).alias("lookback_days"))
+        .withColumn("tier", F.explode(F.lit([tier.name for tier in tiers])))
+    )
+    counts = [
+        F.struct(
+            F.lit(percent).alias("multiple_percent"),
+            F.count("scaled_spend").alias("tier_months"),
+            F.count_if(F.col("scaled_spend") >= F.col("baseline_cents") * percent).alias("alerts"),
+        )
+        for percent in multiple_percents
+    ]
+    return (
+        append(trials, blanks)
+        .groupBy("lookback_days", "tier")
+        .agg(F.array(*counts).alias("counts"))
+        .select("lookback_days", "tier", F.inline("counts"))
+    )
