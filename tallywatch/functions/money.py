@@ -4,6 +4,7 @@ A sum of doubles depends on row order, which would let a month that sits on a th
 one run and not in the next. Cents are decimals, not longs, so that totals cannot overflow.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def to_cents(amount: str = "total_amount") -> Column:
     return F.when(is_clear, nearest.cast("long").cast(CENTS)).otherwise(by_digits.cast(CENTS))
 
 
+def total_cents(amounts: Column, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The sum of an array of cents, or what `finish` makes of that sum."""
+    return F.aggregate(amounts, F.lit(0).cast(CENTS), lambda total, cents: total + cents, finish)
+
+
 def to_dollars(cents: Column | str) -> Column:
     return (F.col(cents) if isinstance(cents, str) else cents).cast("double") / 100
 

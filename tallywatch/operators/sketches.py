@@ -92,8 +92,10 @@ def approx_frequent_line_items(line_items: DataFrame, min_share: float = 0.005)
     )
     merged = f"approx_top_k_combine(summary, {_TRACKED_ITEMS})"
     leaders = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / cutoff)})")
+    # The merge fails if it is given no summary. Under a group key it is then never started.
     return (
-        summaries.agg(F.sum("lines").alias("total_lines"), leaders.alias("leaders"))
+        summaries.groupBy(F.lit("all"))
+        .agg(F.sum("lines").alias("total_lines"), leaders.alias("leaders"))
         .select(F.inline("leaders").alias(ITEM, "approx_lines"), "total_lines")
         .where(F.col("approx_lines") >= F.col("total_lines") * cutoff)
     )

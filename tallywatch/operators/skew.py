@@ -52,8 +52,13 @@ class HotKeys:
         slices = F.ceil(F.least(tasks_filled, F.lit(tasks)) * _SLICES_PER_TASK)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         largest = sizes.where(tasks_filled >= 1).orderBy(F.desc("count")).limit(tasks)
-        found = largest.select(*keys, slices.alias("_slices")).toArrow()
-        return cls(keys, F.broadcast(spark.createDataFrame(found)) if found.num_rows else None)
+        largest = largest.select(*keys, slices.alias("_slices"))
+        # As literals, the keys are the same for both sides of a join and for any retried task.
+        found = [F.struct(*map(F.lit, row)).cast(largest.schema) for row in largest.collect()]
+        if not found:
+            return cls(keys)
+        table = spark.range(1, numPartitions=1).select(F.inline(F.array(*found)))
+        return cls(keys, F.broadcast(table))
 
     def __bool__(self) -> bool:
         return self.slices is not None
@@ -75,7 +80,7 @@ class HotKeys:
             return join(many, few, list(self.keys), how)
         slices = F.coalesce("_slices", F.lit(1))
         # The input partition separates exact copies, and stays the same when a task is retried.
-        one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), slices)
+        one_slice = F.pmod(F.hash(*many.columns).cast("long") + F.spark_partition_id(), slices)
         every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
         many, few = (
             join_on(side, self.slices, self.keys, "left").select(*side.columns, salt.alias("_salt"))

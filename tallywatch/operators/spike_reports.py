@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import months_apart
-from tallywatch.functions.money import CENTS, mean_dollars, to_dollars
+from tallywatch.functions.money import mean_dollars, to_dollars, total_cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, is_spike
 from tallywatch.operators.cadence import REGULAR_MONTHS
 from tallywatch.operators.spend import trailing_baseline, with_spend
@@ -70,10 +70,6 @@ def catch_up_spikes(
     )
 
 
-def _total(amounts: Column, finish=None) -> Column:
-    return F.aggregate(amounts, F.lit(0).cast(CENTS), lambda total, cents: total + cents, finish)
-
-
 def spike_free_baseline(monthly: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
     """Each vendor's mean month once spikes have been removed until none is left.
 
@@ -82,7 +78,7 @@ def spike_free_baseline(monthly: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIER
     """
 
     def without_spikes(kept: Column) -> Column:
-        return _total(
+        return total_cents(
             kept, lambda total: F.filter(kept, lambda c: ~is_spike(c, total, F.size(kept), tiers))
         )
 
@@ -104,7 +100,7 @@ def spike_free_baseline(monthly: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIER
         .withColumn("settled", settled)
         .select(
             VENDOR,
-            mean_dollars(_total(kept), F.size(kept)).alias("baseline"),
+            mean_dollars(total_cents(kept), F.size(kept)).alias("baseline"),
             F.size(kept).alias("months_kept"),
             (F.size("months") - F.size(kept)).alias("months_removed"),
             (F.col("settled.passes") - 1).alias("rounds"),

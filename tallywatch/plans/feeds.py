@@ -28,9 +28,7 @@ def publish_csv_feed(
     # Every rule reads the invoices, so they are parsed once; the lines are read only once anyway.
     invoices = materialize(csv_files.read_invoices(spark, invoices_path).select(*RULE_COLUMNS))
     alerts = alert_feed(invoices, csv_files.read_line_items(spark, line_items_path), rules)
-    store.write(ALERTS_CSV, alerts, sink=csv_files.write_alerts)
-    store.commit()
-    return csv_files.read_alerts(spark, store.folder(ALERTS_CSV))
+    return store.publish(ALERTS_CSV, alerts, as_csv=True)
 
 
 def publish_feed(

@@ -24,6 +24,7 @@ MONTHLY_SPEND = "monthly_spend"
 ALERT_CHANGES = "alert_changes"
 
 _MERGED_BATCHES = "merged_batches"
+_RULES = "rules"
 
 
 def _standing(entries: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ class Ledger:
         )
         for table in (MONTHLY_SPEND, ALERTS, ALERT_CHANGES):
             self.store.drop(table)
-        self.store.progress[_MERGED_BATCHES] = {}
+        self.store.progress |= {_MERGED_BATCHES: {}, _RULES: repr(self._rules)}
         self.store.write(INVOICES, entries)
         if monthly_spend:
             self.store.write(MONTHLY_SPEND, spend.spend_in_dollars(spend.billed_months(invoices)))
@@ -62,6 +63,8 @@ class Ledger:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply new, late, corrected and voided invoices, and bring derived tables up to date."""
+        if ALERTS in self.store.tables and self.store.progress[_RULES] != repr(self._rules):
+            raise ValueError(f"The stored alerts follow other rules: {self.store.progress[_RULES]}")
         affected = self._merge_invoices(changes)
         if MONTHLY_SPEND in self.store.tables:
             self._refresh_monthly_spend(affected)

@@ -10,9 +10,9 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from tallywatch.queries import controls, jobs, rules, spending, steps, streams, timing
+from tallywatch.queries import controls, jobs, predictions, rules, spending, steps, streams, timing
 
-_MODULES = (rules, jobs, streams, steps, spending, timing, controls)
+_MODULES = (rules, jobs, streams, steps, spending, timing, controls, predictions)
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

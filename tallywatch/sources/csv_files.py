@@ -6,13 +6,14 @@ dropped. `tallywatch.plans.cleaning` finds the records that this would damage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallywatch import schemas
 
 INPUT_OPTIONS = {"header": True, "recursiveFileLookup": True}
 
 # Quotes are doubled as spreadsheets expect, and outer spaces are part of the value.
-_FEED_OPTIONS = {
+_OUTPUT_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -30,13 +31,22 @@ def read_line_items(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(**INPUT_OPTIONS | options).csv(path, schemas.LINE_ITEMS)
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write the rows to a new folder of CSV files, each with a header."""
+    rows.write.options(**_OUTPUT_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back exactly what `write_csv` wrote."""
+    # With a null marker that no field holds, an empty field is null and "" stays empty text.
+    return spark.read.options(**_OUTPUT_OPTIONS, multiLine=True, nullValue="\0").csv(path, schema)
+
+
 def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Write the six alert columns to a new folder of CSV files, each with a header."""
-    alerts.select(*schemas.ALERTS.names).write.options(**_FEED_OPTIONS).csv(path)
+    """Export the six alert columns of a feed or of a single rule as CSV."""
+    write_csv(alerts.select(*schemas.ALERTS.names), path)
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """Read back what `write_alerts` wrote."""
-    # With a null marker that no field holds, an empty field is null and "" stays empty text.
-    reader = spark.read.options(**_FEED_OPTIONS, multiLine=True, nullValue="\0")
-    return reader.csv(path, schemas.ALERTS)
+    """The alerts of a CSV feed."""
+    return read_csv(spark, path, schemas.ALERTS)

@@ -9,7 +9,7 @@ version it opened. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch.functions.joins import join_on
+from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.files import Folder
 
 # Reads slow down as patches pile up, so a table is rewritten once it has this many.
@@ -30,6 +31,7 @@ class _Table:
 
     schema: str
     base: str
+    is_csv: bool = False
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
@@ -37,16 +39,13 @@ class _Table:
         return StructType.fromJson(json.loads(self.schema))
 
 
-def _write_parquet(rows: DataFrame, path: str) -> None:
-    rows.write.parquet(path)
-
-
 class Store:
     """The latest version of a store. Writes show here at once, and to others after `commit`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Folder(spark, path)
+        self.path = self._root.path
         state = json.loads(self._root.read_last("_commits/*.json") or "{}")
         self.version: int = state.get("version", 0)
         self.progress: dict = state.get("progress", {})
@@ -62,7 +61,10 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
-        base = self.spark.read.schema(table.struct()).parquet(self.folder(name))
+        if table.is_csv:
+            base = read_csv(self.spark, self.folder(name), table.struct())
+        else:
+            base = self.spark.read.schema(table.struct()).parquet(self.folder(name))
         if not table.patches:
             return base
         patched = self._read_patches(table, table.patches)
@@ -71,19 +73,20 @@ class Store:
         untouched = join_on(base, patched.select(*table.key), table.key, "left_anti")
         return untouched.unionByName(current.select(*base.columns))
 
-    def write(
-        self, name: str, rows: DataFrame, sink: Callable[[DataFrame, str], None] = _write_parquet
-    ) -> None:
-        """Replace a table. One that `sink` writes in another format is read from `folder`."""
+    def write(self, name: str, rows: DataFrame, as_csv: bool = False) -> None:
+        """Replace a table with Parquet files or, for other tools to read, CSV files."""
         folder = f"{name}/run={self._new_run()}"
-        sink(rows, self._full_path(folder))
-        self._tables[name] = _Table(rows.schema.json(), folder)
+        if as_csv:
+            write_csv(rows, self._full_path(folder))
+        else:
+            rows.write.parquet(self._full_path(folder))
+        self._tables[name] = _Table(rows.schema.json(), folder, as_csv)
 
     def write_split(self, rows: DataFrame, column: str, value: Column) -> None:
         """In one pass, replace the table `<column>=<value>` of every value among the rows."""
         run = self._new_run()
         labelled = rows.withColumns({column: value, "run": F.lit(run)}).hint("rebalance", column)
-        labelled.write.mode("append").partitionBy(column, "run").parquet(self._root.path)
+        labelled.write.mode("append").partitionBy(column, "run").parquet(self.path)
         for path in self._root.glob(f"{column}=*/run={run}"):
             name = path.split("/")[-2]
             self._tables[name] = _Table(rows.schema.json(), f"{name}/run={run}")
@@ -127,9 +130,9 @@ class Store:
         self._root.publish(f"_commits/{self.version + 1:010d}.json", json.dumps(state))
         self.version += 1
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, as_csv: bool = False) -> DataFrame:
         """Replace a table, commit, and return the table."""
-        self.write(name, rows)
+        self.write(name, rows, as_csv)
         self.commit()
         return self.read(name)
 
@@ -146,14 +149,14 @@ class Store:
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise LookupError(f"The store {self._root.path} has no table named {name}")
+            raise LookupError(f"The store {self.path} has no table named {name}")
         return self._tables[name]
 
     def _new_run(self) -> str:
         return f"{self.version + 1}-{uuid4().hex[:8]}"
 
     def _full_path(self, folder: str) -> str:
-        return f"{self._root.path}/{folder}"
+        return f"{self.path}/{folder}"
 
     def _read_patches(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         schema = table.struct().add("_cleared", "boolean").add("_patch", "integer")

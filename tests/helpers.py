@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywatch import schemas
+from tallywatch import Store, schemas
 from tallywatch.sources.tables import TABLE_SCHEMAS
 
 
@@ -89,6 +91,36 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def reopened(store: Store) -> Store:
+    """The store as another job would find it."""
+    return Store(store.spark, store.path)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed part-way."""
+
+
+def _stop_at_commit(number: int, completed: bool) -> AbstractContextManager:
+    commit, calls = Store.commit, count(1)
+
+    def commit_or_stop(store: Store) -> None:
+        is_last = next(calls) == number
+        if completed or not is_last:
+            commit(store)
+        if is_last:
+            raise Stopped
+
+    return patch.object(Store, "commit", commit_or_stop)
+
+
+def stop_before_commit(number: int) -> AbstractContextManager:
+    return _stop_at_commit(number, completed=False)
+
+
+def stop_after_commit(number: int) -> AbstractContextManager:
+    return _stop_at_commit(number, completed=True)
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -1,19 +1,32 @@
 """Every query with an exact result against its second statement in SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallywatch.operators.skew import HOT_KEY_ROWS
 from tallywatch.queries import catalog, cross_check_sql
-from tests.helpers import assert_rows, duckdb_over, setting
+from tests.helpers import assert_rows, duckdb_over
 
 EXACT = [name for name in catalog() if (files("tallywatch.queries") / f"sql/{name}.sql").is_file()]
 
+# The awkward tables also take the salted paths, in a zone whose clocks skip midnight.
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": {HOT_KEY_ROWS: "6", "spark.sql.session.timeZone": "America/Santiago"},
+    "empty_dir": {},
+}
 
-def compare(spark, data_dir: str, name: str) -> int:
+
+def compare(spark, settings: dict[str, str], data_dir: str, name: str) -> int:
     """Assert that columns, types and rows agree, and return the number of rows."""
-    result = catalog()[name](spark, data_dir)
+    session = spark.newSession()
+    for setting in settings.items():
+        session.conf.set(*setting)
+    result = catalog()[name](session, data_dir)
     expected = duckdb_over(data_dir).sql(cross_check_sql(name)).to_arrow_table()
     columns = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == columns.simpleString()
@@ -21,17 +34,22 @@ def compare(spark, data_dir: str, name: str) -> int:
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert compare(spark, sample_dir, name) > 0
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_with_hot_keys_far_from_utc(spark, awkward_dir, small_hot_keys, name):
-    with setting(spark, "spark.sql.session.timeZone", "America/Santiago"):
-        assert compare(spark, awkward_dir, name) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run several at a time because each alone keeps only one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (tables, name): pool.submit(
+            compare, spark, SETTINGS[tables], request.getfixturevalue(tables), name
+        )
+        for tables, name in ((case["tables"], case["name"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    compare(spark, empty_dir, name)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_sql(comparisons, tables, name):
+    rows = comparisons[tables, name].result()
+    assert rows > 0 or tables == "empty_dir"
