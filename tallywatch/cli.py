@@ -66,7 +66,8 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Split CSV records into sound, typed tables and a quarantine of faulty lines."""
-    lines = [number_lines(read_text_lines(spark, path)) for path in (args.invoices, args.line_items)]
+    paths = (args.invoices, args.line_items)
+    lines = [number_lines(read_text_lines(spark, path)) for path in paths]
     faulty = cleaning.quarantine_csv_lines(Store(spark, args.store), *lines)
     faulty.groupBy("source_table").count().show()
 
@@ -90,7 +91,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge = ledger.merge_by_month if args.by_month else ledger.merge
     merge(_input(spark, args, "invoice_changes"))
     if ALERT_CHANGES in ledger.store.tables:
-        ledger.store.read(ALERT_CHANGES).groupBy("status", "alert_type").count().show(truncate=False)
+        reported = ledger.store.read(ALERT_CHANGES)
+        reported.groupBy("status", "alert_type").count().show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -1,14 +1,12 @@
 """How unusual each invoice is for its own vendor, in ways that the fixed rules do not test."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.money import is_finite, to_cents, to_dollars
 from tallywatch.operators.lines import identified
 from tallywatch.operators.running import with_preceding
-from tallywatch.operators.skew import HotKeys, salted_join
+from tallywatch.operators.skew import HotKeys
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
 
@@ -22,22 +20,9 @@ _HALF_TRUST_INVOICES = 3
 # No single trait can add more than this, so that several odd traits outrank one wild value.
 _MAX_DEVIATIONS = 10.0
 
-
-@dataclass(frozen=True)
-class _Trait:
-    """A measured column, and the least spread assumed for it even if the vendor never varies."""
-
-    name: str
-    min_spread: float
-
-
-_TRAITS = (
-    _Trait("amount", min_spread=0.15),
-    _Trait("timing", min_spread=0.35),
-    _Trait("terms", min_spread=4.0),
-    _Trait("line_count", min_spread=0.35),
-    _Trait("line_total", min_spread=0.1),
-)
+# The traits, each with the least spread assumed for it even if a vendor never varies.
+_MIN_SPREADS = {"amount": 0.15, "timing": 0.35, "terms": 4.0, "line_count": 0.35, "line_total": 0.1}
+_SHOWN = ("invoice_id", VENDOR, "invoice_date", "total_amount")
 
 
 def _measured(invoices: DataFrame, line_items: DataFrame, vendors: HotKeys) -> DataFrame:
@@ -47,16 +32,14 @@ def _measured(invoices: DataFrame, line_items: DataFrame, vendors: HotKeys) -> D
         .groupBy("invoice_id")
         .agg(F.count("*").alias("lines"), to_dollars(F.sum(to_cents())).alias("line_amount"))
     )
-    detailed = salted_join(invoices, lines, ["invoice_id"], "left")
     order = ["invoice_date", "invoice_id", "total_amount", "due_date"]
-    timed = with_preceding(detailed, vendors, order, "previous", F.max, F.col("invoice_date"))
+    headers = invoices.select(VENDOR, *order)
+    timed = with_preceding(headers, vendors, order, "previous", F.max, F.col("invoice_date"))
+    detailed = HotKeys.of(headers, ["invoice_id"]).join(timed, lines, "left")
     # Unlike a logarithm, asinh takes credit notes and zero.
     amount = F.asinh(F.when(is_finite("total_amount"), F.col("total_amount")))
-    return timed.select(
-        "invoice_id",
-        VENDOR,
-        "invoice_date",
-        "total_amount",
+    return detailed.select(
+        *_SHOWN,
         amount.alias("amount"),
         F.log1p(F.datediff("invoice_date", "previous")).alias("timing"),
         F.datediff("due_date", "invoice_date").alias("terms"),
@@ -65,12 +48,24 @@ def _measured(invoices: DataFrame, line_items: DataFrame, vendors: HotKeys) -> D
     )
 
 
-def _deviations(trait: _Trait) -> Column:
-    low, median, high = (F.col(f"{trait.name}_quartiles")[n] for n in range(3))
-    spread = F.greatest((high - low) / _QUARTILE_SPAN, F.lit(trait.min_spread))
-    distance = F.zeroifnull(F.abs(F.col(trait.name) - median) / spread)
-    trust = F.col("history") / (F.col("history") + _HALF_TRUST_INVOICES)
-    return F.round(F.least(distance, F.lit(_MAX_DEVIATIONS)) * trust, 2)
+def _two_decimals(score: Column) -> Column:
+    """Several times faster than `round`, which goes through decimal digits."""
+    return F.rint(score * 100) / 100
+
+
+def _vendor_norms(measured: DataFrame) -> DataFrame:
+    """Each vendor's median and spread in every trait, and how far its history can be trusted."""
+    norms = [(F.count("*") / (F.count("*") + _HALF_TRUST_INVOICES)).alias("trust")]
+    for trait, min_spread in _MIN_SPREADS.items():
+        quartiles = F.percentile_approx(trait, [0.25, 0.5, 0.75])
+        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(min_spread))
+        norms += [quartiles[1].alias(f"{trait}_median"), spread.alias(f"{trait}_spread")]
+    return measured.groupBy(VENDOR).agg(*norms)
+
+
+def _deviations(trait: str) -> Column:
+    distance = F.abs(F.col(trait) - F.col(f"{trait}_median")) / F.col(f"{trait}_spread")
+    return _two_decimals(F.least(F.zeroifnull(distance), F.lit(_MAX_DEVIATIONS)) * F.col("trust"))
 
 
 def invoice_anomaly_scores(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
@@ -82,23 +77,13 @@ def invoice_anomaly_scores(invoices: DataFrame, line_items: DataFrame) -> DataFr
     """
     vendors = HotKeys.of(invoices, [VENDOR])
     measured = materialize(_measured(invoices, line_items, vendors))
-    quartiles = [
-        F.percentile_approx(trait.name, [0.25, 0.5, 0.75]).alias(f"{trait.name}_quartiles")
-        for trait in _TRAITS
-    ]
-    norms = measured.groupBy(VENDOR).agg(F.count("*").alias("history"), *quartiles)
-    scored = vendors.join(measured, norms, nulls_match=True).select(
-        "invoice_id",
-        VENDOR,
-        "invoice_date",
-        "total_amount",
-        *(_deviations(trait).alias(f"{trait.name}_score") for trait in _TRAITS),
-    )
-    scores = {trait.name: F.col(f"{trait.name}_score") for trait in _TRAITS}
-    overall = F.round(F.sqrt(sum(score * score for score in scores.values())), 2)
-    largest = F.greatest(
-        *(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items())
+    scored = vendors.join(measured, _vendor_norms(measured), nulls_match=True).select(
+        *_SHOWN, *(_deviations(trait).alias(f"{trait}_score") for trait in _MIN_SPREADS)
     )
+    scores = {trait: F.col(f"{trait}_score") for trait in _MIN_SPREADS}
+    overall = _two_decimals(F.sqrt(sum(score * score for score in scores.values())))
+    largest = F.greatest(*scores.values())
+    reason = F.coalesce(*(F.when(score == largest, trait) for trait, score in scores.items()))
     return scored.withColumn("anomaly_score", overall).withColumn(
-        "main_reason", F.when(F.col("anomaly_score") >= NOTABLE_SCORE, largest["name"])
+        "main_reason", F.when(F.col("anomaly_score") >= NOTABLE_SCORE, reason)
     )

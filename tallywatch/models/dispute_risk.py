@@ -90,4 +90,5 @@ def invoice_dispute_risk(
     described = materialize(_described_reviews(reviews, invoices, line_items))
     cases = _with_track_record(described, is_known)
     risk = fit_probability(cases.where(is_known), _features(), F.col("disputed"))
-    return cases.where(~is_earlier).select("review_id", "invoice_id", risk.alias("risk"), "disputed")
+    scored = cases.where(~is_earlier).withColumn("risk", risk)
+    return scored.select("review_id", "invoice_id", "risk", "disputed")

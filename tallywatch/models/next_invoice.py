@@ -98,7 +98,7 @@ def predict_next_invoice_date(invoices: DataFrame, cutoff: date) -> DataFrame:
     best_methods = (
         _cases(days, cutoff, range(1, TRAINING_QUARTERS + 1))
         .where(F.col("actual_date") < F.lit(cutoff))
-        .select(*_KIND, "actual_date", F.posexplode("guesses").alias("method", "guess"))
+        .select(*_KIND, "actual_date", F.posexplode_outer("guesses").alias("method", "guess"))
         .groupBy(*_KIND, "method")
         .agg(F.sum(miss).alias("missed_days"))
         .groupBy(*_KIND)

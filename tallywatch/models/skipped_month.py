@@ -2,19 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.models.logistic import fit_probability
 from tallywatch.operators.cadence import REGULAR_MONTHS, with_runs
-from tallywatch.operators.spend import billed_months
+from tallywatch.operators.spend import billed_months, billing_order
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
 
 
 def _cases(invoices: DataFrame, min_run: int) -> DataFrame:
     """Each month that follows a regular run, described only by the months before it."""
-    so_far = Window.partitionBy(VENDOR).orderBy("month_start")
+    so_far = billing_order()
     recent = so_far.rowsBetween(1 - min_run, 0)
     described = with_runs(billed_months(invoices)).withColumns(
         {

@@ -111,7 +111,7 @@ def score_successions(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
         return profiles.select(F.col(VENDOR).alias(role), F.struct("*").alias(f"{role}_profile"))
 
     old, new = F.col("old_profile"), F.col("new_profile")
-    evidence = {name: F.round(F.zeroifnull(value), 3) for name, value in _evidence(old, new).items()}
+    evidence = {name: F.round(F.zeroifnull(x), 3) for name, x in _evidence(old, new).items()}
     best_first = Window.partitionBy("new").orderBy(F.desc("score"), "old")
     return (
         salted_join(pairs, profile_as("old"), ["old"])

@@ -1,24 +1,30 @@
 """What every rule's alerts have in common: wording, columns and ids."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.schemas import VENDOR
+from tallywatch.schemas import ALERTS, VENDOR
 
 DAY_LIMIT = 90
 
 
 @dataclass(frozen=True)
 class AlertKind:
-    """How a rule labels its alerts. Alerts on a vendor show `placeholder_id` as their invoice."""
+    """How a rule labels its alerts.
+
+    Alerts on a whole vendor show `placeholder_id` as their invoice. The message calls a null
+    vendor `null_vendor`, or is itself null if there is no such name.
+    """
 
     alert_type: str
     location: str
     template: str
     placeholder_id: str | None = None
+    null_vendor: str | None = None
 
 
 # Type names, locations, messages and placeholders of the four rules. Consumers of the feed match
@@ -38,14 +44,15 @@ SPIKE = AlertKind(
     "large_month_increase_mtd",
     "vendor",
     "Monthly spend with {vendor} is ${excess} ({excess_percent}.0%) higher than average",
-    "n/a",
+    placeholder_id="n/a",
 )
 MISSING = AlertKind(
     "no_invoice_recieved",
     "vendor",
     "{vendor} generally charges on {usual_day} of the each month invoices are sent. "
     "On {alert_date} , an invoice from {vendor} was not recieved",
-    "None",
+    placeholder_id="None",
+    null_vendor="None",
 )
 
 
@@ -58,35 +65,50 @@ def over_day_limit(rows: DataFrame, column: str, days: int = DAY_LIMIT) -> DataF
     return rows.where(F.col(column) > days)
 
 
-def render_message(rows: DataFrame, template: str, **fields: Column) -> DataFrame:
-    """Add `alert_text`, which is null if any value in it is.
-
-    Each `{name}` in the template is one of `fields`, a column of the rows, or `vendor`.
-    """
-    fields = {"vendor": F.col(VENDOR)} | fields
+def _message(template: str, null_vendor: str | None = None) -> Column:
+    vendor = F.coalesce(VENDOR, F.lit(null_vendor))
     parts = []
     for text, name, _, _ in Formatter().parse(template):
         if text:
             parts.append(F.lit(text))
         if name:
-            parts.append(fields.get(name, F.col(name)).cast("string"))
-    return rows.withColumn("alert_text", F.concat(*parts))
+            parts.append(vendor if name == "vendor" else F.col(name).cast("string"))
+    return F.concat(*parts)
+
+
+def render_message(rows: DataFrame, template: str) -> DataFrame:
+    """Add `alert_text`, filling each `{name}` from that column and `{vendor}` with the vendor.
+
+    The text is null if any value in it is.
+    """
+    return rows.withColumn("alert_text", _message(template))
+
+
+def _labels(kind: AlertKind) -> dict[str, Column]:
+    return {
+        "alert_text": _message(kind.template, kind.null_vendor),
+        "alert_type": F.lit(kind.alert_type),
+        "alert_location": F.lit(kind.location),
+        "invoice_id": F.lit(kind.placeholder_id) if kind.placeholder_id else F.col("invoice_id"),
+    }
 
 
-def to_alerts(
-    rows: DataFrame, kind: AlertKind, date: str, *details: Column | str, **fields: Column
-) -> DataFrame:
+def to_alerts(rows: DataFrame, kind: AlertKind, date: str, *details: Column | str) -> DataFrame:
     """Turn a rule's findings into the six alert columns, followed by its own `details`."""
-    invoice_id = F.col("invoice_id") if kind.placeholder_id is None else F.lit(kind.placeholder_id)
-    return render_message(rows, kind.template, **fields).select(
-        F.col(date).alias("alert_date"),
-        "alert_text",
-        F.lit(kind.alert_type).alias("alert_type"),
-        F.lit(kind.location).alias("alert_location"),
-        invoice_id.alias("invoice_id"),
-        VENDOR,
-        *details,
-    )
+    labelled = rows.withColumns({"alert_date": F.col(date)} | _labels(kind))
+    return labelled.select(*ALERTS.names, *details)
+
+
+def to_mixed_alerts(rows: DataFrame, days: Mapping[AlertKind, Column]) -> DataFrame:
+    """`to_alerts` for several rules at once. Each gives a row's alert days as a list, or null."""
+    listed = rows.select("*", F.posexplode(F.array(*days.values())).alias("_rule", "_days"))
+    dated = listed.withColumn("alert_date", F.explode("_days"))
+    labels = [_labels(kind) for kind in days]
+    of_its_rule = {
+        name: F.coalesce(*(F.when(F.col("_rule") == n, own[name]) for n, own in enumerate(labels)))
+        for name in labels[0]
+    }
+    return dated.withColumns(of_its_rule).select(*ALERTS.names)
 
 
 def with_alert_id(alerts: DataFrame) -> DataFrame:

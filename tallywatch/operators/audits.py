@@ -8,6 +8,7 @@ from tallywatch.operators.alerts import AlertKind
 from tallywatch.operators.running import with_position
 from tallywatch.operators.skew import HotKeys, salted_join
 from tallywatch.schemas import VENDOR
+from tallywatch.sources.scratch import materialize
 
 SHORT_TERMS = AlertKind(
     "shortened_payment_terms",
@@ -43,7 +44,10 @@ def duplicate_invoice_suspects(invoices: DataFrame, within_days: int = 6) -> Dat
     ).where(F.col("on_earlier_days") + F.col("bills") > 1)
 
     busy_days = HotKeys.of(rows, charge_day)
-    placed = with_position(busy_days.join(bills, suspect_days), busy_days, ["invoice_id"], "place")
+    suspects = busy_days.join(bills, suspect_days)
+    if busy_days:
+        suspects = materialize(suspects)
+    placed = with_position(suspects, busy_days, ["invoice_id"], "place")
     earlier_matches = F.col("on_earlier_days") + F.col("place") - 1
     return placed.where(earlier_matches > 0).select(
         VENDOR,

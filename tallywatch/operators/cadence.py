@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_number
+from tallywatch.operators.spend import billing_order
 from tallywatch.schemas import VENDOR
 
 # A vendor is regular after billing in this many consecutive periods.
@@ -46,7 +47,8 @@ def commonest_day() -> Column:
 
 def with_usual_day(monthly: DataFrame) -> DataFrame:
     """Add the vendor's `usual_day` over its whole history."""
-    return monthly.withColumn("usual_day", commonest_day().over(Window.partitionBy(VENDOR)))
+    history = billing_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return monthly.withColumn("usual_day", commonest_day().over(history))
 
 
 def usual_billing_day(monthly: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def with_runs(
     def is_gap(months: Column) -> Column:
         return ~(months if adjacency == "calendar" else months % 12).eqNullSafe(months_each)
 
-    order = Window.partitionBy(VENDOR).orderBy(start)
+    order = billing_order()
     number, position = month_number(start), F.col("_position")
     linked = periods.withColumns(
         {
@@ -128,7 +130,7 @@ def monthly_run_breaks(
 def quarterly_run_breaks(monthly: DataFrame, min_run: int = REGULAR_QUARTERS) -> DataFrame:
     """The same for quarters. Each is represented by its last billed month, with `quarter_start`."""
     quarter = F.trunc("month_start", "quarter")
-    following = F.lead(quarter).over(Window.partitionBy(VENDOR).orderBy("month_start"))
+    following = F.lead(quarter).over(billing_order())
     quarters = (
         monthly.withColumns({"quarter_start": quarter, "_closes": ~following.eqNullSafe(quarter)})
         .where("_closes")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.joins import append
 from tallywatch.operators.lines import identified
-from tallywatch.operators.running import with_position
+from tallywatch.operators.running import with_position, with_preceding
 from tallywatch.operators.skew import HotKeys
 from tallywatch.schemas import INVOICE_CHANGES, INVOICES
 
@@ -32,20 +32,18 @@ def invoice_version_history(invoices: DataFrame, changes: DataFrame) -> DataFram
 
     Version 0 is the extracted header and has no start.
     """
-    changed = with_position(
-        changes.distinct(), HotKeys.of(changes, ["invoice_id"]), CHANGE_ORDER, "version"
-    )
-    ends = changed.select(
-        "invoice_id", (F.col("version") - 1).alias("version"), F.col("changed_at").alias("valid_to")
-    )
+    busy, made = HotKeys.of(changes, ["invoice_id"]), F.col("changed_at")
+    changed = with_position(changes.distinct(), busy, CHANGE_ORDER, "version")
+    changed = with_preceding(changed, busy, [F.desc("version")], "valid_to", F.min, made)
+
     extracted = identified(invoices).select(*INVOICES.names)
-    originals = HotKeys.of(extracted, ["invoice_id"]).join(
-        extracted.distinct(), ends.where(F.col("version") == 0).drop("version"), "left"
+    first_changes = changes.groupBy("invoice_id").agg(F.min(made).alias("valid_to"))
+    originals = (
+        HotKeys.of(extracted, ["invoice_id"])
+        .join(extracted.distinct(), first_changes, "left")
+        .withColumns({"version": F.lit(0), "is_void": F.lit(False)})
     )
-    return append(
-        originals.withColumns({"version": F.lit(0), "is_void": F.lit(False)}),
-        changed.join(ends, ["invoice_id", "version"], "left"),
-    ).select(
+    return append(originals, changed).select(
         *INVOICES.names,
         F.col("version").cast("int"),
         "change_id",
@@ -61,9 +59,8 @@ def daily_change_intake(changes: DataFrame) -> DataFrame:
     day, invoice_date = F.col("change_day"), F.col("invoice_date")
     stands = ~F.col("is_void")
     return (
-        changes.select(
-            "change_id", F.col("changed_at").cast("date").alias("change_day"), "is_void", invoice_date
-        )
+        changes.withColumn("change_day", F.col("changed_at").cast("date"))
+        .select("change_id", day, "is_void", invoice_date)
         .distinct()
         .groupBy(day)
         .agg(

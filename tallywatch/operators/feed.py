@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.joins import append
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier
+from tallywatch.operators import cadence, gaps, missing, spikes
 from tallywatch.operators.accruals import accrual_alerts
-from tallywatch.operators.alerts import DAY_LIMIT
+from tallywatch.operators.alerts import DAY_LIMIT, GAP, MISSING, SPIKE, AlertKind, to_mixed_alerts
 from tallywatch.operators.cadence import REGULAR_MONTHS, Adjacency
-from tallywatch.operators.gaps import vendor_gap_alerts
-from tallywatch.operators.missing import Span, missing_invoice_alerts
-from tallywatch.operators.spikes import Baseline, spend_spike_alerts
+from tallywatch.operators.missing import Span
+from tallywatch.operators.skew import spread_by
+from tallywatch.operators.spend import monthly_vendor_spend
+from tallywatch.operators.spikes import Baseline
 from tallywatch.schemas import ALERTS, VENDOR
 
+_LONGEST_GAP_WITHIN_A_MONTH = 30
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -37,31 +43,45 @@ INTENDED = Rules()
 AS_WRITTEN = Rules(baseline="all_history", adjacency="month_of_year", span="overrun")
 
 
-def _appended(*rule_alerts: DataFrame) -> DataFrame:
-    return append(*(alerts.select(*ALERTS.names) for alerts in rule_alerts))
-
-
-def _monthly_rule_alerts(invoices: DataFrame, rules: Rules) -> DataFrame:
-    return _appended(
-        spend_spike_alerts(invoices, rules.baseline, rules.tiers),
-        missing_invoice_alerts(invoices, rules.min_run, rules.adjacency, rules.span),
-    )
+def _monthly_alerts(invoices: DataFrame, rules: Rules, *kinds: AlertKind) -> DataFrame:
+    """The alerts of the chosen vendor rules, which here share one scan, roll-up and shuffle."""
+    months = spikes.with_baseline(spread_by(monthly_vendor_spend(invoices), VENDOR), rules.baseline)
+    months = gaps.with_gap_days(cadence.with_usual_day(months))
+    months = cadence.with_runs(months, adjacency=rules.adjacency)
+    fires = {
+        GAP: F.col("gap_days") > rules.min_gap_days,
+        SPIKE: spikes.is_spike_month(rules.tiers),
+        MISSING: cadence.is_break(rules.min_run),
+    }
+    findings = months.where(reduce(or_, (fires[kind] for kind in kinds)))
+    findings = spikes.excess_over_baseline(gaps.gap_months(findings))
+    findings = missing.alert_span_end(cadence.missed_months(findings), rules.span)
+    days = {
+        GAP: F.array("first_invoice_date"),
+        SPIKE: F.array("last_invoice_date"),
+        MISSING: F.sequence("missed_month", "span_end"),
+    }
+    return to_mixed_alerts(findings, {kind: F.when(fires[kind], days[kind]) for kind in kinds})
 
 
 def alert_feed(invoices: DataFrame, line_items: DataFrame, rules: Rules = INTENDED) -> DataFrame:
     """The gap, accrual, spike and missing-invoice alerts in six columns; equal alerts are kept."""
-    return _appended(
-        vendor_gap_alerts(invoices, rules.min_gap_days),
-        accrual_alerts(invoices, line_items, rules.horizon_days),
-        _monthly_rule_alerts(invoices, rules),
-    )
+    parts = [accrual_alerts(invoices, line_items, rules.horizon_days)]
+    if rules.min_gap_days >= _LONGEST_GAP_WITHIN_A_MONTH:
+        parts.append(_monthly_alerts(invoices, rules, GAP, SPIKE, MISSING))
+    else:
+        parts.append(_monthly_alerts(invoices, rules, SPIKE, MISSING))
+        parts.append(gaps.vendor_gap_alerts(invoices, rules.min_gap_days))
+    return append(*(alerts.select(*ALERTS.names) for alerts in parts))
 
 
 def rule_variant_diff(invoices: DataFrame) -> DataFrame:
     """The alerts that `INTENDED` and `AS_WRITTEN` disagree on, to review before switching."""
+    # Wrapped in a struct, a null text still shows that its side has the alert.
+    text = F.struct("alert_text")
     sides = append(
-        _monthly_rule_alerts(invoices, INTENDED).withColumn("intended", F.struct("alert_text")),
-        _monthly_rule_alerts(invoices, AS_WRITTEN).withColumn("as_written", F.struct("alert_text")),
+        _monthly_alerts(invoices, INTENDED, SPIKE, MISSING).withColumn("intended", text),
+        _monthly_alerts(invoices, AS_WRITTEN, SPIKE, MISSING).withColumn("as_written", text),
     )
     intended, as_written = F.max("intended"), F.max("as_written")
     difference = (

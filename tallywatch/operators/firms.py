@@ -1,8 +1,8 @@
 """Firms: the groups of vendor ids that renamings and takeovers connect.
 
-Groups are found by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each pass merges nodes into their neighbours and leaves a constant
-fraction of them, so a chain of n ids takes about log n passes and no group is ever collected.
+Groups are found by contraction, after Bögeholz, Brand and Todor, "In-database connected component
+analysis" (2020). Each pass merges nodes towards their lowest-hashed neighbours and leaves about a
+third of a chain, so n ids take some log n passes of shrinking size. No group is ever collected.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,11 +30,11 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) ->
     return labelled.select(row.alias("row")).select("row.*")
 
 
-def _merge_targets(edges: DataFrame, seed: int, hubs: HotKeys) -> DataFrame:
+def _merge_targets(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Label each node by stepping twice towards the neighbour that draws the lowest number."""
 
     def draw(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("number"), F.col(node).alias("node"))
+        return F.struct(F.xxhash64(node).alias("number"), F.col(node).alias("node"))
 
     lowest = F.min(F.least(draw("node"), draw("neighbour")))["node"]
     step = edges.groupBy("node").agg(lowest.alias("label"))
@@ -50,7 +50,7 @@ def _components(pairs: DataFrame) -> DataFrame:
     while count:
         may_have_hubs = count >= hot_key_rows(pairs.sparkSession)
         hubs = HotKeys.of(edges, ["node"]) if may_have_hubs else no_hubs
-        labels = materialize(_merge_targets(edges, len(passes), hubs))
+        labels = materialize(_merge_targets(edges, hubs))
         passes.append((labels, hubs))
         contracted = edges.where(F.col("node") < F.col("neighbour"))
         for end in ("node", "neighbour"):

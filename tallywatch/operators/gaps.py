@@ -1,14 +1,13 @@
 """The vendor-gap rule: a bill after a long silence may be a lapsed contract or a false vendor."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.joins import append
-from tallywatch.functions.ordering import first_in_order
 from tallywatch.operators.alerts import DAY_LIMIT, GAP, over_day_limit, to_alerts
 from tallywatch.operators.running import with_preceding
 from tallywatch.operators.skew import HotKeys
-from tallywatch.operators.spend import dated
+from tallywatch.operators.spend import billing_order, dated, first_and_last_invoice
 from tallywatch.schemas import VENDOR
 
 STRETCH_KEY = (VENDOR, "stretch")
@@ -42,33 +41,27 @@ def billing_stretches(invoices: DataFrame, min_gap_days: int = DAY_LIMIT) -> Dat
     largest vendor shrinks to a few rows a year before any window sees it.
     """
     stretch = F.floor(F.unix_date("invoice_date") / (min_gap_days + 1))
-    return (
-        dated(invoices)
-        .groupBy(VENDOR, stretch.alias("stretch"))
-        .agg(
-            first_in_order("invoice_date", "invoice_id")["invoice_id"].alias("invoice_id"),
-            F.min("invoice_date").alias("invoice_date"),
-            F.max("invoice_date").alias("last_invoice_date"),
-        )
-    )
+    return dated(invoices).groupBy(VENDOR, stretch.alias("stretch")).agg(*first_and_last_invoice())
 
 
-def _with_gap_days(stretches: DataFrame) -> DataFrame:
-    previous = F.lag("last_invoice_date").over(Window.partitionBy(VENDOR).orderBy("stretch"))
-    gap_days = F.datediff("invoice_date", previous).alias("gap_days")
-    return stretches.select("invoice_id", VENDOR, "invoice_date", gap_days)
+def with_gap_days(periods: DataFrame) -> DataFrame:
+    """Add `gap_days`, from the last invoice of a vendor's previous period to this one's first."""
+    previous = F.lag("last_invoice_date").over(billing_order())
+    return periods.withColumn("gap_days", F.datediff("first_invoice_date", previous))
 
 
 def billing_gaps(invoices: DataFrame, min_gap_days: int = 0) -> DataFrame:
-    """The first invoice of each billing day more than `min_gap_days` after the vendor's last."""
-    gaps = _with_gap_days(billing_stretches(invoices, min_gap_days))
-    return over_day_limit(gaps, "gap_days", min_gap_days)
+    """Each billing day that comes more than `min_gap_days` after the vendor's previous one."""
+    gaps = with_gap_days(billing_stretches(invoices, min_gap_days))
+    return over_day_limit(gaps, "gap_days", min_gap_days).select(
+        VENDOR, F.col("first_invoice_date").alias("invoice_date"), "gap_days"
+    )
 
 
 def gap_alerts_from_stretches(stretches: DataFrame, min_gap_days: int = DAY_LIMIT) -> DataFrame:
     """`vendor_gap_alerts` for invoices already reduced by `billing_stretches`."""
-    gaps = gap_months(over_day_limit(_with_gap_days(stretches), "gap_days", min_gap_days))
-    return to_alerts(gaps, GAP, "invoice_date", "gap_days", "gap_months")
+    gaps = gap_months(over_day_limit(with_gap_days(stretches), "gap_days", min_gap_days))
+    return to_alerts(gaps, GAP, "first_invoice_date", "gap_days", "gap_months")
 
 
 def vendor_gap_alerts(invoices: DataFrame, min_gap_days: int = DAY_LIMIT) -> DataFrame:

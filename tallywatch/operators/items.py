@@ -47,7 +47,7 @@ def new_line_item_alerts(
 
 def _compared_months(invoices: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
     """For each `spike_month`, a row for that month and one for the billed month before it."""
-    before = F.lag("month_start").over(Window.partitionBy(VENDOR).orderBy("month_start"))
+    before = F.lag("month_start").over(spend.billing_order())
     monthly = spend.billed_months(invoices).withColumn("month_before", before)
     return tiered_spikes(spend.trailing_baseline(monthly), tiers).select(
         VENDOR,

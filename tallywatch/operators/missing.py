@@ -11,7 +11,8 @@ from tallywatch.functions.money import mean_dollars, to_dollars
 from tallywatch.operators import cadence
 from tallywatch.operators.alerts import MISSING, to_alerts
 from tallywatch.operators.cadence import REGULAR_MONTHS, REGULAR_QUARTERS, Adjacency
-from tallywatch.operators.spend import billed_months
+from tallywatch.operators.skew import spread_by
+from tallywatch.operators.spend import billed_months, billing_order
 from tallywatch.schemas import VENDOR
 
 Span = Literal["month", "overrun"]
@@ -45,11 +46,11 @@ def missing_alerts_from_months(
     span: Span = "month",
 ) -> DataFrame:
     """`missing_invoice_alerts` for invoices already reduced by `billed_months`."""
-    breaks = cadence.monthly_run_breaks(cadence.with_usual_day(monthly), min_run, adjacency)
+    months = cadence.with_usual_day(spread_by(monthly, VENDOR))
+    breaks = cadence.monthly_run_breaks(months, min_run, adjacency)
     spans = alert_span_end(cadence.missed_months(breaks), span)
     days = expand_days(spans, F.col("missed_month"), F.col("span_end"))
-    vendor = F.coalesce(VENDOR, F.lit(MISSING.placeholder_id))
-    return to_alerts(days, MISSING, "alert_date", "usual_day", vendor=vendor)
+    return to_alerts(days, MISSING, "alert_date", "usual_day")
 
 
 def missing_invoice_alerts(
@@ -66,7 +67,7 @@ def missing_quarterly_invoice_alerts(
     invoices: DataFrame, min_quarters: int = REGULAR_QUARTERS, min_months: int = REGULAR_MONTHS
 ) -> DataFrame:
     """Alert on each day of a skipped quarter, except the days that the monthly rule reports."""
-    months = cadence.with_runs(billed_months(invoices)).select(
+    months = cadence.with_runs(spread_by(billed_months(invoices), VENDOR)).select(
         VENDOR, "month_start", "last_invoice_date", F.col("run_length").alias("run_months")
     )
     missed = cadence.missed_quarters(cadence.quarterly_run_breaks(months, min_quarters))
@@ -89,7 +90,7 @@ def overdue_invoice_alerts(
     The usual day comes from the `min_run` months before, and the vendor need never bill again, so
     each alert could have been raised on the day.
     """
-    order = Window.partitionBy(VENDOR).orderBy("month_start")
+    order = billing_order()
     month = F.add_months("month_start", 1)
     usual_day = cadence.commonest_day().over(order.rowsBetween(1 - min_run, 0))
     expectations = cadence.with_runs(billed_months(invoices, as_of)).withColumns(
@@ -130,7 +131,7 @@ def lapsed_regular_vendors(
 
 def missed_month_accruals(invoices: DataFrame, min_run: int = REGULAR_MONTHS) -> DataFrame:
     """Estimate what to accrue for each missed month, from the `min_run` months before it."""
-    order = Window.partitionBy(VENDOR).orderBy("month_start")
+    order = billing_order()
     recent = order.rowsBetween(1 - min_run, 0)
     total, count = F.sum("spend_cents").over(recent), F.count("spend_cents").over(recent)
     monthly = billed_months(invoices).withColumns(

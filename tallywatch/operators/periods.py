@@ -84,8 +84,8 @@ def upcoming_renewals(
     """Products prepaid for more than `horizon_days` whose last period ends within the notice."""
     running = line_items.where(F.col(ITEM).isNotNull() & (F.col(END) >= F.lit(as_of)))
     lines = billed_lines(dated(invoices, as_of), running.select("invoice_id", ITEM, END))
-    latest_first = (-F.unix_date(END)).alias("order")
-    last = F.min(F.struct(latest_first, "invoice_date", "invoice_id", F.col(END).alias("expires_on")))
+    latest_first, expires_on = (-F.unix_date(END)).alias("order"), F.col(END).alias("expires_on")
+    last = F.min(F.struct(latest_first, "invoice_date", "invoice_id", expires_on))
     days_left = F.datediff("expires_on", F.lit(as_of))
     return (
         lines.groupBy(VENDOR, ITEM)

@@ -31,6 +31,7 @@ def with_preceding(
 
     `aggregate` must be able to combine its own results, as `sum`, `min` and `max` do. A hot group
     is cut into consecutive ranges, and each range starts with a row that stands for all before it.
+    If there are hot groups, `rows` is computed twice.
     """
     keys = groups.keys
     if not groups:

@@ -16,14 +16,30 @@ from tallywatch.functions.joins import join_on
 HOT_KEY_ROWS = "spark.tallywatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
 
+_SPARK_DEFAULT_PARTITIONS = 200
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SLICES_PER_TASK = 8
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle is spread over."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks to spread a shuffle over: what the session asks for, or one per core."""
+    context = spark.sparkContext
+    partitions = (
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions", None)
+        # A cluster may still be starting executors, so only one machine's cores can be trusted.
+        or (1 if context.master.startswith("local") else _SPARK_DEFAULT_PARTITIONS)
+    )
+    return max(int(partitions), context.defaultParallelism)
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys of bounded size over all tasks, in place of a window's own shuffle.
+
+    Spark merges partitions that are small in bytes, which starves a stage that multiplies its
+    rows or does much work on each.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -66,8 +82,8 @@ class HotKeys:
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and the others."""
         return (
-            join_on(rows, self.slices, self.keys, "left_semi"),
-            join_on(rows, self.slices, self.keys, "left_anti"),
+            join_on(rows, self.slices, self.keys, "semi"),
+            join_on(rows, self.slices, self.keys, "anti"),
         )
 
     def join(self, many: DataFrame, few: DataFrame, how="inner", nulls_match=False) -> DataFrame:

@@ -7,10 +7,11 @@ row per calendar month, so a vendor's size in invoices does not matter.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.money import mean_dollars, to_cents, to_dollars
+from tallywatch.functions.ordering import first_in_order
 from tallywatch.operators.running import sort_and_number
 from tallywatch.schemas import VENDOR
 
@@ -37,16 +38,24 @@ def calendar_buckets(rows: DataFrame, day: str = "invoice_date") -> DataFrame:
     )
 
 
+def first_and_last_invoice() -> list[Column]:
+    """Aggregates for a period's first and last date, and the lowest `invoice_id` on the first."""
+    return [
+        first_in_order("invoice_date", "invoice_id")["invoice_id"].alias("invoice_id"),
+        F.min("invoice_date").alias("first_invoice_date"),
+        F.max("invoice_date").alias("last_invoice_date"),
+    ]
+
+
 def monthly_vendor_spend(invoices: DataFrame, by: Sequence[str] = (VENDOR,)) -> DataFrame:
-    """Count, exact spend, and first and last date per vendor and month, of a table or a stream.
+    """Count, exact spend, first invoice and last date per vendor and month, also of a stream.
 
     Undated invoices form a month with null dates. A month with no usable amount has null spend.
     """
     return invoices.groupBy(*by, F.trunc("invoice_date", "month").alias("month_start")).agg(
         F.count("*").alias("invoice_count"),
         F.sum(to_cents()).alias("spend_cents"),
-        F.min("invoice_date").alias("first_invoice_date"),
-        F.max("invoice_date").alias("last_invoice_date"),
+        *first_and_last_invoice(),
     )
 
 
@@ -82,12 +91,17 @@ def ordered_monthly_spend(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _with_baseline(monthly: DataFrame, frame: WindowSpec, name: str) -> DataFrame:
+def billing_order() -> WindowSpec:
+    """A vendor's periods, oldest first. All windows use this order, so that they share one sort."""
+    return Window.partitionBy(VENDOR).orderBy("last_invoice_date")
+
+
+def _with_baseline(monthly: DataFrame, window: str, name: str) -> DataFrame:
     """A mean is carried as `<name>_cents` and `<name>_months`, so that tests on it are exact."""
     return monthly.withColumns(
         {
-            f"{name}_cents": F.sum("spend_cents").over(frame),
-            f"{name}_months": F.count("spend_cents").over(frame).cast("int"),
+            f"{name}_cents": F.expr(f"sum(spend_cents) OVER ({window})"),
+            f"{name}_months": F.expr(f"count(spend_cents) OVER ({window})").cast("int"),
         }
     )
 
@@ -99,13 +113,14 @@ def trailing_baseline(
     name: str = "baseline",
 ) -> DataFrame:
     """Add the total and number of the months last billed 0 to `days` days before this one."""
-    frame = Window.partitionBy(*by).orderBy(F.unix_date("last_invoice_date")).rangeBetween(-days, 0)
-    return _with_baseline(monthly, frame, name)
+    # Only SQL can state a range of days over a date column.
+    window = f"PARTITION BY {', '.join(by)} ORDER BY last_invoice_date RANGE {days:d} PRECEDING"
+    return _with_baseline(monthly, window, name)
 
 
 def all_history_baseline(monthly: DataFrame, name: str = "baseline") -> DataFrame:
     """Add the total and number of all the vendor's months, later and undated ones included."""
-    return _with_baseline(monthly, Window.partitionBy(VENDOR), name)
+    return _with_baseline(monthly, f"PARTITION BY {VENDOR}", name)
 
 
 def spend_baselines(monthly: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:

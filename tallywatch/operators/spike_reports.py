@@ -9,9 +9,10 @@ from tallywatch.functions.dates import months_apart
 from tallywatch.functions.money import mean_dollars, to_dollars, total_cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, is_spike
 from tallywatch.operators.cadence import REGULAR_MONTHS
-from tallywatch.operators.spend import trailing_baseline, with_spend
+from tallywatch.operators.spend import billing_order, trailing_baseline, with_spend
 from tallywatch.operators.spikes import (
     excess_over_baseline,
+    is_spike_month,
     spend_and_baseline,
     spike_months,
     tiered_spikes,
@@ -44,7 +45,7 @@ def catch_up_spikes(
     monthly: DataFrame, min_run: int = REGULAR_MONTHS, tiers: Sequence[Tier] = DEFAULT_TIERS
 ) -> DataFrame:
     """The spikes that follow unbilled months, judged again with their spend spread over those."""
-    order = Window.partitionBy(VENDOR).orderBy("month_start")
+    order = billing_order()
     previous = F.lag("month_start").over(order)
     was_regular = months_apart(previous, F.lag("month_start", min_run).over(order)) == min_run - 1
     history = monthly.withColumns(
@@ -54,7 +55,6 @@ def catch_up_spikes(
         }
     )
     covered = F.col("skipped_months") + 1
-    amounts = map(F.col, ("spend_cents", "baseline_cents", "baseline_months"))
     return (
         tiered_spikes(trailing_baseline(history), tiers)
         .where(F.col("skipped_months") > 0)
@@ -64,7 +64,7 @@ def catch_up_spikes(
             *spend_and_baseline(),
             "skipped_months",
             mean_dollars("spend_cents", covered).alias("spread_spend"),
-            is_spike(*amounts, tiers, spread_over=covered).alias("still_spike"),
+            is_spike_month(tiers, spread_over=covered).alias("still_spike"),
             "after_missed_month",
         )
     )

@@ -17,6 +17,7 @@ from tallywatch.functions.money import (
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, is_spike
 from tallywatch.operators import spend
 from tallywatch.operators.alerts import SPIKE, to_alerts
+from tallywatch.operators.skew import spread_by
 from tallywatch.schemas import VENDOR
 
 Baseline = Literal["trailing", "all_history"]
@@ -30,14 +31,32 @@ def spend_and_baseline() -> tuple[Column, Column]:
     )
 
 
+def with_baseline(monthly: DataFrame, baseline: Baseline = "trailing") -> DataFrame:
+    """Add the mean month to compare with, which includes the month itself and skips unpriced ones.
+
+    "trailing" looks back 365 days. "all_history" also uses later months and the undated invoices,
+    so its verdict on an old month can change at any time.
+    """
+    if baseline == "trailing":
+        return spend.trailing_baseline(monthly.where(F.col("month_start").isNotNull()))
+    if baseline == "all_history":
+        return spend.all_history_baseline(monthly)
+    raise ValueError(f"baseline must be 'trailing' or 'all_history', not {baseline!r}")
+
+
+def is_spike_month(tiers: Sequence[Tier] = DEFAULT_TIERS, spread_over: Column | int = 1) -> Column:
+    """`is_spike` for a row that has its baseline."""
+    amounts = map(F.col, ("spend_cents", "baseline_cents", "baseline_months"))
+    return is_spike(*amounts, tiers, spread_over)
+
+
 def tiered_spikes(baselined: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
     """Keep the months whose spend reaches their tier's multiple of the baseline."""
-    amounts = map(F.col, ("spend_cents", "baseline_cents", "baseline_months"))
-    return baselined.where(is_spike(*amounts, tiers))
+    return baselined.where(is_spike_month(tiers))
 
 
 def excess_over_baseline(spikes: DataFrame) -> DataFrame:
-    """Add `excess_cents` and the whole `excess_percent`, which is null over a zero baseline."""
+    """Add `excess_cents`, `excess` as text, and `excess_percent`, null over a zero baseline."""
     total, months = F.col("baseline_cents"), F.col("baseline_months")
     surplus = F.col("spend_cents") * months - total
     return spikes.withColumns(
@@ -45,39 +64,22 @@ def excess_over_baseline(spikes: DataFrame) -> DataFrame:
             "excess_cents": divide_rounded(surplus, months),
             "excess_percent": divide_rounded(surplus * 100, total),
         }
-    )
+    ).withColumn("excess", format_cents(F.col("excess_cents")))
 
 
 def spike_months(
     monthly: DataFrame, baseline: Baseline = "trailing", tiers: Sequence[Tier] = DEFAULT_TIERS
 ) -> DataFrame:
-    """The rows of the monthly roll-up that are spikes, with their baselines.
-
-    Both baselines include the month under test and leave out months without spend. "trailing"
-    looks back 365 days. "all_history" also uses later months and the undated invoices, so its
-    verdict on an old month can change at any time.
-    """
-    priced = spend.with_spend(monthly)
-    if baseline == "trailing":
-        baselined = spend.trailing_baseline(priced.where(F.col("month_start").isNotNull()))
-    elif baseline == "all_history":
-        baselined = spend.all_history_baseline(priced)
-    else:
-        raise ValueError(f"baseline must be 'trailing' or 'all_history', not {baseline!r}")
-    return tiered_spikes(baselined, tiers)
+    """The rows of the monthly roll-up that are spikes, with their baselines."""
+    return tiered_spikes(with_baseline(spread_by(monthly, VENDOR), baseline), tiers)
 
 
 def spike_alerts_from_months(
     monthly: DataFrame, baseline: Baseline = "trailing", tiers: Sequence[Tier] = DEFAULT_TIERS
 ) -> DataFrame:
     """`spend_spike_alerts` for invoices already reduced by `monthly_vendor_spend`."""
-    return to_alerts(
-        excess_over_baseline(spike_months(monthly, baseline, tiers)),
-        SPIKE,
-        "last_invoice_date",
-        *spend_and_baseline(),
-        excess=format_cents(F.col("excess_cents")),
-    )
+    spikes = excess_over_baseline(spike_months(monthly, baseline, tiers))
+    return to_alerts(spikes, SPIKE, "last_invoice_date", *spend_and_baseline())
 
 
 def spend_spike_alerts(
@@ -102,7 +104,7 @@ def month_to_date_spike_alerts(
     by_day = Window.partitionBy(VENDOR).orderBy("month", "alert_date")
     earlier = Window.partitionBy(VENDOR).orderBy("month").rangeBetween(-lookback_months, -1)
     within_month = Window.partitionBy(VENDOR, "month").orderBy("alert_date")
-    to_date = daily.withColumn(
+    to_date = spread_by(daily, VENDOR).withColumn(
         "opens_month", ~F.lag("month").over(by_day).eqNullSafe(F.col("month"))
     ).withColumns(
         {

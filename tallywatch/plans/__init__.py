@@ -1 +1 @@
-"""Batch jobs that run operators and keep their results in a `Store`. All can be stopped and rerun."""
+"""Batch jobs that keep their results in a `Store`. All can be stopped and rerun."""

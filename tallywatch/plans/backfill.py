@@ -55,8 +55,8 @@ def backfill_alerts(
         step = due[start : start + months_per_step]
         for name in step:
             store.drop(_PREFIX + name)
-        in_step = F.col("alert_date").between(F.to_date(F.lit(step[0])), F.last_day(F.lit(step[-1])))
-        alerts = with_alert_id(staged.where(in_step & month.isin(step)))
+        days = F.to_date(F.lit(step[0])), F.last_day(F.lit(step[-1]))
+        alerts = with_alert_id(staged.where(F.col("alert_date").between(*days) & month.isin(step)))
         store.write_split(alerts, "alert_month", month)
         store.progress[_PENDING] = [name for name in store.progress[_PENDING] if name not in step]
         store.commit()

@@ -39,9 +39,9 @@ class Ledger:
         self._line_items = line_items
         self._rules = rules
 
-    def invoices(self) -> DataFrame:
-        """The invoices as they stand after every merged change."""
-        return _standing(self.store.read(INVOICES))
+    def invoices(self, matching: DataFrame | None = None) -> DataFrame:
+        """The invoices, or the `matching` ones, as they stand after every merged change."""
+        return _standing(self.store.read(INVOICES, matching))
 
     def load(self, invoices: DataFrame, *, monthly_spend=False, alerts=False) -> None:
         """Start afresh from an extract of invoices, and choose the derived tables to keep."""
@@ -58,7 +58,7 @@ class Ledger:
         if monthly_spend:
             self.store.write(MONTHLY_SPEND, spend.spend_in_dollars(spend.billed_months(invoices)))
         if alerts:
-            self.store.write(ALERTS, with_alert_id(alert_feed(invoices, self._lines(), self._rules)))
+            self.store.write(ALERTS, with_alert_id(self._feed(invoices)))
         self.store.commit()
 
     def merge(self, changes: DataFrame) -> None:
@@ -84,10 +84,10 @@ class Ledger:
                 made = F.col("changed_at")
                 self.merge(changes.where((made >= bounds[0]) & (made < bounds[1])))
 
-    def _lines(self) -> DataFrame:
+    def _feed(self, invoices: DataFrame) -> DataFrame:
         if self._line_items is None:
             raise ValueError("A ledger that keeps the alert feed needs the line items")
-        return self._line_items
+        return alert_feed(invoices, self._line_items, self._rules)
 
     def _merge_invoices(self, changes: DataFrame) -> DataFrame:
         """Write the changes that are news, and return the invoice rows they remove or add."""
@@ -100,22 +100,21 @@ class Ledger:
             .where(F.col("known").isNull() | (stamp > F.col("known")))
         )
         added = self.store.upsert(INVOICES, news, ["invoice_id"])
-        return _standing(append(before.join(added, "invoice_id", "left_semi"), added))
+        return _standing(append(before.join(added, "invoice_id", "semi"), added))
 
     def _refresh_monthly_spend(self, affected: DataFrame) -> None:
         key = spend.MONTH_KEY
         touched = materialize(spend.billed_months(affected).select(*key))
-        invoices = join_on(spend.calendar_buckets(self.invoices()), touched, key, "left_semi")
+        invoices = join_on(spend.calendar_buckets(self.invoices()), touched, key, "semi")
         totals = spend.spend_in_dollars(spend.billed_months(invoices))
         self.store.upsert(MONTHLY_SPEND, totals, key, clear=touched)
 
     def _refresh_alerts(self, affected: DataFrame) -> None:
         """Rerun the rules for the affected vendors, and record what was raised or withdrawn."""
         vendors = materialize(affected.select(VENDOR).distinct())
-        invoices = join_on(self.invoices(), vendors, [VENDOR], "left_semi")
-        invoices = materialize(invoices.select(*RULE_COLUMNS))
-        old = join_on(self.store.read(ALERTS), vendors, [VENDOR], "left_semi")
-        new = alert_feed(invoices, self._lines(), self._rules)
+        invoices = materialize(self.invoices(vendors).select(*RULE_COLUMNS))
+        old = self.store.read(ALERTS, matching=vendors)
+        new = self._feed(invoices)
 
         columns = schemas.ALERTS.names
         had, has = F.col("had"), F.col("has")

@@ -4,8 +4,8 @@ WITH bills AS (
     WHERE invoice_id IS NOT NULL AND cents > 0
     GROUP BY ALL
 )
-SELECT b.vendor AS canonical_vendor_id, b.cents / 100 AS amount, b.invoice_id, b.day AS invoice_date,
-       count(*) AS earlier_matches,
+SELECT b.vendor AS canonical_vendor_id, b.cents / 100 AS amount, b.invoice_id,
+       b.day AS invoice_date, count(*) AS earlier_matches,
        first(e.invoice_id ORDER BY e.day, e.invoice_id) AS first_match_id,
        min(e.day) AS first_match_date
 FROM bills b

@@ -4,7 +4,8 @@ WITH days AS (
     FROM {{priced_invoices}}
     WHERE cents IS NOT NULL
 ), baselined AS (
-    SELECT d.vendor, d.month_start, d.invoice_date, d.cents, sum(e.cents) AS total, count(e.cents) AS n
+    SELECT d.vendor, d.month_start, d.invoice_date, d.cents,
+           sum(e.cents) AS total, count(e.cents) AS n
     FROM days d
     JOIN {{vendor_months}} e ON e.vendor IS NOT DISTINCT FROM d.vendor
                             AND date_diff('month', e.month_start, d.month_start) BETWEEN 1 AND 12

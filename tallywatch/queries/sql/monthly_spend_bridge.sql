@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT vendor, month_start, coalesce(cents, 0) AS cents, month_start = list_min(months) AS is_new
+    SELECT vendor, month_start, coalesce(cents, 0) AS cents,
+           month_start = list_min(months) AS is_new
     FROM {{vendor_calendars}}
 ), moves AS (
     SELECT coalesce(m.month_start, p.month_start) AS month_start,
@@ -10,7 +11,8 @@ WITH months AS (
                 WHEN m.cents > p.cents THEN 'up'
                 ELSE 'down' END AS kind
     FROM months m
-    FULL JOIN (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM months) p
+    FULL JOIN (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start)
+               FROM months) p
            ON p.vendor IS NOT DISTINCT FROM m.vendor AND p.month_start = m.month_start
 )
 SELECT month_start, sum(was) / 100 AS previous_spend,

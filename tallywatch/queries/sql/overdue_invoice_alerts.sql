@@ -10,8 +10,8 @@ WITH known AS (
     GROUP BY ALL
 ), expected AS (
     SELECT vendor, due_month,
-           least(due_month + first(usual_day ORDER BY votes DESC, usual_day) - 1, last_day(due_month))
-               AS expected_date
+           least(due_month + first(usual_day ORDER BY votes DESC, usual_day) - 1,
+                 last_day(due_month)) AS expected_date
     FROM votes
     WHERE due_month <= DATE '2024-12-01'
     GROUP BY vendor, due_month

@@ -12,7 +12,8 @@ WITH prepaid AS (
 ), spread AS (
     SELECT *, greatest(service_month - first_day, 0) AS days_before,
            least(last_day(service_month) - first_day + 1, all_days) AS days_through,
-           sign(cents) * ((2 * abs(cents) * days_before + all_days) // (2 * all_days)) AS used_before,
+           sign(cents) * ((2 * abs(cents) * days_before + all_days) // (2 * all_days))
+               AS used_before,
            sign(cents) * ((2 * abs(cents) * days_through + all_days) // (2 * all_days)) AS used
     FROM months
 )

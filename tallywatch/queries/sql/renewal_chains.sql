@@ -1,5 +1,6 @@
 WITH RECURSIVE periods AS (
-    SELECT DISTINCT canonical_vendor_id AS vendor, period_start_date AS starts, period_end_date AS ends
+    SELECT DISTINCT canonical_vendor_id AS vendor,
+                    period_start_date AS starts, period_end_date AS ends
     FROM invoices
     WHERE starts <= ends
 ), linked AS (

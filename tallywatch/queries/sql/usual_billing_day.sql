@@ -1,4 +1,5 @@
-SELECT vendor AS canonical_vendor_id, day(last_date)::INT AS usual_day, count(*)::INT AS months_on_day,
+SELECT vendor AS canonical_vendor_id, day(last_date)::INT AS usual_day,
+       count(*)::INT AS months_on_day,
        (sum(count(*)) OVER (PARTITION BY vendor))::INT AS billed_months
 FROM {{vendor_months}}
 WHERE month_start IS NOT NULL

@@ -36,7 +36,7 @@ def invoice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gap between a vendor's billing days, in days and in 30-day months."""
-    return gaps.gap_months(gaps.billing_gaps(invoices_in(spark, data_dir))).drop("invoice_id")
+    return gaps.gap_months(gaps.billing_gaps(invoices_in(spark, data_dir)))
 
 
 def join_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +118,14 @@ def monthly_billing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_run_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last month of each run of four or more that broke off and later resumed."""
-    return cadence.monthly_run_breaks(_billed_months(spark, data_dir).select(*MONTH_KEY))
+    breaks = cadence.monthly_run_breaks(_billed_months(spark, data_dir))
+    return breaks.select(*MONTH_KEY, "run_length", "next_billed")
 
 
 def quarterly_run_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last quarter of each run of three or more that broke off and later resumed."""
-    months = _billed_months(spark, data_dir).select(*MONTH_KEY)
-    return cadence.quarterly_run_breaks(months).drop("month_start")
+    breaks = cadence.quarterly_run_breaks(_billed_months(spark, data_dir))
+    return breaks.select(VENDOR, "quarter_start", "run_length", "next_billed")
 
 
 def missed_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ MAX_PATCHES = 16
 
 @dataclass
 class _Table:
-    """A full copy and, oldest first, the patches that replace some of its keys."""
+    """A full copy and, oldest first, patches that add rows or replace those of their keys."""
 
     schema: str
     base: str
@@ -59,19 +59,26 @@ class Store:
         """Where the last full copy of a table lies."""
         return self._full_path(self._table(name).base)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """A table, or only its rows that agree with a row of `matching` in all of its columns."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
+
         table = self._table(name)
         if table.is_csv:
-            base = read_csv(self.spark, self.folder(name), table.struct())
+            base = wanted(read_csv(self.spark, self.folder(name), table.struct()))
         else:
-            base = self.spark.read.schema(table.struct()).parquet(self.folder(name))
+            base = wanted(self.spark.read.schema(table.struct()).parquet(self.folder(name)))
         if not table.patches:
             return base
         patched = self._read_patches(table, table.patches)
-        newest = F.max("_patch").over(Window.partitionBy(*table.key))
-        current = patched.withColumn("_newest", newest).where("_patch = _newest AND NOT _cleared")
-        untouched = join_on(base, patched.select(*table.key), table.key, "left_anti")
-        return untouched.unionByName(current.select(*base.columns))
+        if table.key:
+            base = join_on(base, patched.select(*table.key), table.key, "anti")
+        if table.key and len(table.patches) > 1:
+            newest = F.max("_patch").over(Window.partitionBy(*table.key))
+            patched = patched.withColumn("_newest", newest).where("_patch = _newest")
+        return base.unionByName(wanted(patched.where("NOT _cleared").select(*base.columns)))
 
     def write(self, name: str, rows: DataFrame, as_csv: bool = False) -> None:
         """Replace a table with Parquet files or, for other tools to read, CSV files."""
@@ -116,6 +123,10 @@ class Store:
         table.patches.append(folder)
         return self._read_patches(table, [folder]).where("NOT _cleared").drop("_cleared", "_patch")
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return them as written."""
+        return self.upsert(name, rows, key=())
+
     def drop(self, name: str) -> None:
         """Leave a table out of the next version."""
         self._tables.pop(name, None)

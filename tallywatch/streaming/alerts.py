@@ -1,7 +1,7 @@
 """The four rules on streams.
 
-Spark's state store keeps the same summary that the batch rule starts from. After each batch the
-batch rule is rerun for the vendors or invoices whose summary changed, and their stored alerts are
+Each job keeps the same summary that the batch rule starts from. After each batch, the batch rule
+is rerun for the vendors or invoices whose summary has changed, and their stored alerts are
 replaced. A late invoice can thus raise, correct or withdraw an alert, and the table always equals
 a batch run over everything received.
 """
@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.functions.joins import append, join_on
+from tallywatch.functions.joins import append
 from tallywatch.operators import accruals, gaps, missing, spikes
 from tallywatch.operators.feed import INTENDED, Rules
 from tallywatch.operators.spend import MONTH_KEY, billed_months, dated, monthly_vendor_spend
 from tallywatch.schemas import VENDOR
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.store import Store
 from tallywatch.streaming.sink import Sink
 
@@ -28,9 +29,8 @@ def _track_vendor_rule(
     summary: DataFrame, key: Sequence[str], rule: Callable[[DataFrame], DataFrame], sink: Sink
 ) -> StreamingQuery:
     def refresh(store: Store, changed: DataFrame) -> None:
-        vendors = store.upsert(SUMMARY, changed, key).select(VENDOR)
-        history = join_on(store.read(SUMMARY), vendors, [VENDOR], "left_semi")
-        store.upsert(ALERTS, rule(history), [VENDOR], clear=vendors.distinct())
+        vendors = store.upsert(SUMMARY, changed, key).select(VENDOR).distinct()
+        store.upsert(ALERTS, rule(store.read(SUMMARY, matching=vendors)), [VENDOR], clear=vendors)
 
     return sink.maintain(summary, refresh)
 
@@ -51,10 +51,13 @@ def track_spike_alerts(invoices: DataFrame, sink: Sink, rules: Rules = INTENDED)
     def rule(monthly: DataFrame) -> DataFrame:
         return spikes.spike_alerts_from_months(monthly, rules.baseline, rules.tiers)
 
-    return _track_vendor_rule(monthly_vendor_spend(invoices), MONTH_KEY, rule, sink)
+    months = monthly_vendor_spend(invoices).select(*MONTH_KEY, "spend_cents", "last_invoice_date")
+    return _track_vendor_rule(months, MONTH_KEY, rule, sink)
 
 
-def track_missing_alerts(invoices: DataFrame, sink: Sink, rules: Rules = INTENDED) -> StreamingQuery:
+def track_missing_alerts(
+    invoices: DataFrame, sink: Sink, rules: Rules = INTENDED
+) -> StreamingQuery:
     """Raise alerts for skipped months, and clear them when the invoice turns up."""
 
     def rule(monthly: DataFrame) -> DataFrame:
@@ -71,26 +74,20 @@ def track_accrual_alerts(
 ) -> StreamingQuery:
     """Raise accrual alerts from separate streams of headers and lines, in any order of arrival.
 
-    The summary has a row per candidate header and one for each invoice's lines, however many.
+    The summary grows with the invoices, so it is kept only in the store and not as state too. It
+    takes each batch's headers and latest line ends; if a replay adds them twice, no alert changes.
     """
     key = accruals.CANDIDATE_KEY
     line_ends = line_items.select("invoice_id", F.col("period_end_date").alias("line_end")).dropna()
-    summary = (
-        append(dated(invoices).select(*key), line_ends)
-        .groupBy(*key)
-        .agg(F.max("line_end").alias("line_end"))
-    )
     is_header = F.col("line_end").isNull()
 
-    def refresh(store: Store, changed: DataFrame) -> None:
-        changed = store.upsert(SUMMARY, changed, key)
-        known = store.read(SUMMARY)
-        extended = known.where(is_header).join(changed.where(~is_header), "invoice_id", "left_semi")
-        headers = append(changed.where(is_header), extended)
-        lines = known.where(~is_header).join(changed, "invoice_id", "left_semi")
-        lines = lines.select("invoice_id", F.col("line_end").alias("period_end_date"))
+    def refresh(store: Store, batch: DataFrame) -> None:
+        new = store.append(SUMMARY, batch.groupBy(*key).agg(F.max("line_end").alias("line_end")))
+        touched = materialize(store.read(SUMMARY).join(new, "invoice_id", "semi"))
+        headers = append(touched.where(is_header), new.where(F.col("invoice_id").isNull()))
+        lines = touched.select("invoice_id", F.col("line_end").alias("period_end_date"))
         # Coverage only ever grows, so an alert may be replaced but is never withdrawn.
         alerts = accruals.keyed_accrual_alerts(headers, lines, rules.horizon_days)
         store.upsert(ALERTS, alerts, ["invoice_id", VENDOR, "alert_date", "period_end_date"])
 
-    return sink.maintain(summary, refresh)
+    return sink.maintain(append(dated(invoices).select(*key), line_ends), refresh)

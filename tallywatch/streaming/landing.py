@@ -16,7 +16,9 @@ from tallywatch.sources.scratch import scratch_folder
 REPLAY_BATCHES = 3
 
 
-def _reader(spark: SparkSession, schema: StructType, files_per_batch: int | None) -> DataStreamReader:
+def _reader(
+    spark: SparkSession, schema: StructType, files_per_batch: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
     # By default Spark ignores a file stamped a week before the newest that it has seen.
     reader = reader.option("maxFileAge", "36500d")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallywatch.operators.skew import task_count
 from tallywatch.sources.store import Store
 
 # State outgrows the heap, so it goes to RocksDB unless the session says otherwise.
@@ -21,9 +22,10 @@ _STATE_SETTINGS = {
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Hold the settings while a query starts; it takes its own copy of the session."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -52,14 +54,14 @@ class Sink:
         return self._writer(rows).format("parquet").start(self.path)
 
     def maintain(
-        self, aggregate: DataFrame, apply: Callable[[Store, DataFrame], object]
+        self, updates: DataFrame, apply: Callable[[Store, DataFrame], object]
     ) -> StreamingQuery:
-        """Call `apply` with the groups that each batch changed, then commit the store.
+        """Call `apply` with the rows that each batch adds or changes, then commit the store.
 
-        The groups carry totals and not increments, so a batch that is replayed after a stop
-        writes the same values again.
+        A batch may be replayed after a stop. The groups of a streaming aggregate carry totals and
+        not increments, so writing them again does no harm.
         """
-        spark = aggregate.sparkSession
+        spark = updates.sparkSession
 
         def commit_batch(changed: DataFrame, _batch_id: int) -> None:
             store = Store(spark, self.path)
@@ -67,4 +69,4 @@ class Sink:
             store.commit()
 
         with _state_settings(spark):
-            return self._writer(aggregate).outputMode("update").foreachBatch(commit_batch).start()
+            return self._writer(updates).outputMode("update").foreachBatch(commit_batch).start()

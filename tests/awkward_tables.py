@@ -15,7 +15,7 @@ from tallywatch.sources.tables import TABLE_SCHEMAS
 from tests.helpers import arrow_table
 
 # The last two sort one way by code point and the other way in UTF-16.
-VENDORS = [None, "", "None", "acme", "ACME", " acme ", 'Smith, "Sons" & Co', "#7", "ｚ", "\U0001f600"]
+VENDORS = [None, "", "None", "acme", "ACME", " acme ", 'Smith, "Sons"', "#7", "ｚ", "\U0001f600"]
 ITEMS = [None, "", "rent", "RENT", "power, metered", "ｚ", "\U0001f600"]
 USUAL_AMOUNTS = [0.005, 1.005, 9.99, 29.0, 29.0, 120.0, 900.0, 5000.0]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -2.675, -500.0, -20_000.0, 99.995, 100.0]
@@ -39,7 +39,7 @@ def _period(rng: random.Random, issued: date) -> tuple:
     return _maybe(rng, start, 0.15), _maybe(rng, end, 0.15)
 
 
-def _invoice(rng: random.Random, invoice_id: str | None, vendor, issued: date, usual: float) -> tuple:
+def _invoice(rng: random.Random, invoice_id, vendor, issued: date, usual: float) -> tuple:
     due = issued + timedelta(days=rng.choice([-1, 14, 30, 30]))
     dates = (_maybe(rng, issued, 0.03), _maybe(rng, due), *_period(rng, issued))
     return (invoice_id, *dates, _amount(rng, usual), vendor)

@@ -36,8 +36,8 @@ def test_the_latest_end_of_header_and_lines_must_pass_the_horizon(spark):
 
 def test_headers_with_different_ends_give_equal_alerts_and_both_stay(spark):
     invoices = [invoice("i", "2020-01-01", end=end) for end in ("2020-01-31", None)]
-    alerts = accrual_alerts(invoices_of(spark, invoices), lines_of(spark, [line("i", end="2021-01-01")]))
-    first, second = alerts.collect()
+    lines = [line("i", end="2021-01-01")]
+    first, second = accrual_alerts(invoices_of(spark, invoices), lines_of(spark, lines)).collect()
     assert first == second
 
 

@@ -44,7 +44,8 @@ def test_a_period_renews_the_latest_starter_and_several_may_renew_one(spark):
     ]
     rows = [invoice("i", None, None, start=start, end=end) for start, end in periods]
     origins = ["2020-01-01", "2020-12-01", "2020-12-01", "2020-12-01", "2021-02-02"]
+    chains = renewal_chains(invoices_of(spark, rows))
     assert_rows(
-        renewal_chains(invoices_of(spark, rows)).select("period_end_date", "origin_start", "renewals"),
+        chains.select("period_end_date", "origin_start", "renewals"),
         zip([day(end) for _, end in periods], map(day, origins), [0, 0, 1, 1, 0]),
     )

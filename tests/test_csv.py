@@ -39,7 +39,8 @@ def test_reader_options_pass_through(spark, tmp_path):
 
 
 def test_alerts_survive_a_round_trip_and_other_tools_can_read_them(spark, tmp_path):
-    texts = ['a, "b"', " padded ", "ヌ\U0001f600", "back\\slash\\", '\\"', "two\nlines", "#", "", None]
+    texts = ['a, "b"', " padded ", "ヌ\U0001f600", "back\\slash\\", '\\"', "two\nlines"]
+    texts += ["#", "", None]
     rows = [(None, text, "rule", "vendor", "None", text) for text in texts]
     rows.append((day("2020-02-29"), "x", "rule", "vendor", "n/a", "x"))
     folder = tmp_path / "alerts"

@@ -1,10 +1,21 @@
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch import Rules, alert_feed, with_alert_id
+from tallywatch import (
+    AS_WRITTEN,
+    Rules,
+    Tier,
+    accrual_alerts,
+    alert_feed,
+    missing_invoice_alerts,
+    spend_spike_alerts,
+    vendor_gap_alerts,
+    with_alert_id,
+)
 from tallywatch.operators.feed_reports import alert_notifications, alert_review_sample
 from tallywatch.queries import cross_check_sql, rules
 from tallywatch.schemas import ALERTS, VENDOR
@@ -34,10 +45,23 @@ def test_a_vendors_alerts_do_not_depend_on_other_vendors(spark, awkward_dir, exp
     assert_rows(alone, [row for row in expected_feed if row[-1] == "acme"])
 
 
-def test_thresholds_reach_their_rules(spark, awkward_dir):
-    lenient = Rules(min_gap_days=10**6, horizon_days=10**6, min_run=1000)
-    alerts = alert_feed(*invoices_and_lines_in(spark, awkward_dir), lenient)
-    assert_rows(alerts.select("alert_type").distinct(), [("large_month_increase_mtd",)])
+@pytest.mark.parametrize(
+    "chosen",
+    [
+        Rules(min_gap_days=30, horizon_days=6, tiers=[Tier("any", 1, 100)], min_run=2),
+        replace(AS_WRITTEN, min_gap_days=8, min_run=1),
+    ],
+)
+def test_the_feed_is_the_four_rules_under_any_thresholds(spark, awkward_dir, chosen):
+    invoices, lines = invoices_and_lines_in(spark, awkward_dir)
+    one_by_one = [
+        vendor_gap_alerts(invoices, chosen.min_gap_days),
+        accrual_alerts(invoices, lines, chosen.horizon_days),
+        spend_spike_alerts(invoices, chosen.baseline, chosen.tiers),
+        missing_invoice_alerts(invoices, chosen.min_run, chosen.adjacency, chosen.span),
+    ]
+    expected = [row for alerts in one_by_one for row in alerts.select(*ALERTS.names).collect()]
+    assert_rows(alert_feed(invoices, lines, chosen), expected)
 
 
 def test_alert_ids_tell_apart_what_a_plain_concatenation_would_not(spark):
@@ -48,7 +72,8 @@ def test_alert_ids_tell_apart_what_a_plain_concatenation_would_not(spark):
 
 
 def test_suppressed_alerts_do_not_prolong_the_wait(spark):
-    rows = [alert(date(2020, 1, n)) for n in range(1, 32)] + [alert("2020-02-04"), alert("2020-02-06")]
+    rows = [alert(date(2020, 1, n)) for n in range(1, 32)]
+    rows += [alert("2020-02-04"), alert("2020-02-06")]
     sent = alert_notifications(frame(spark, rows, ALERTS))
     assert_rows(
         sent.select("notification_no", F.dayofyear("notified_on"), "alerts_covered"),

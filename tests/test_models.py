@@ -148,8 +148,8 @@ def test_dispute_risks_on_awkward_rows(spark, awkward_dir, small_hot_keys):
 def test_segments_are_compact_and_repeatable(spark, sample_dir):
     segmented = predictions.vendor_billing_segments(spark, sample_dir)
     rows = table_of(segmented)
-    spend = np.log1p(rows.mean_spend.clip(lower=0))
-    points = np.column_stack([np.log(rows.billed_months), rows.regularity, spend, rows.prepaid_share])
+    months, spend = np.log(rows.billed_months), np.log1p(rows.mean_spend.clip(lower=0))
+    points = np.column_stack([months, rows.regularity, spend, rows.prepaid_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[rows.segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)

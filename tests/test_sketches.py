@@ -27,7 +27,8 @@ def assert_quantiles(row, values: list) -> None:
 
 
 def test_line_amount_quantiles(spark, data_dir):
-    sql = f"SELECT {ITEM}, list(total_amount) FROM line_items WHERE isfinite(total_amount) GROUP BY 1"
+    sql = f"""
+        SELECT {ITEM}, list(total_amount) FROM line_items WHERE isfinite(total_amount) GROUP BY 1"""
     amounts = dict(duckdb_over(data_dir).sql(sql).fetchall())
     rows = spending.approx_line_amount_quantiles(spark, data_dir).collect()
     assert {row[0]: row.line_count for row in rows} == {k: len(v) for k, v in amounts.items()}
@@ -36,7 +37,10 @@ def test_line_amount_quantiles(spark, data_dir):
 
 
 def test_gap_quantiles(spark, data_dir):
-    sql = f"SELECT year(invoice_date), list(gap_days) FROM ({cross_check_sql('gap_months')}) GROUP BY 1"
+    sql = f"""
+        SELECT year(invoice_date), list(gap_days)
+        FROM ({cross_check_sql("gap_months")})
+        GROUP BY 1"""
     gaps = dict(duckdb_over(data_dir).sql(sql).fetchall())
     rows = timing.approx_gap_quantiles(spark, data_dir).collect()
     exact = {(year, len(days), sum(n > 90 for n in days)) for year, days in gaps.items()}
@@ -78,7 +82,7 @@ def test_frequent_items(spark, data_dir):
 def test_frequent_items_that_come_first_survive_a_flood_of_rare_ones(spark):
     n = F.col("id")
     item = F.when(n < 2000, "on the line").when(n < 3599, "too rare").otherwise(n.cast("string"))
-    rows = approx_frequent_line_items(spark.range(400_000, numPartitions=3).select(item.alias(ITEM)))
-    (found,) = rows.collect()
+    lines = spark.range(400_000, numPartitions=3).select(item.alias(ITEM))
+    (found,) = approx_frequent_line_items(lines).collect()
     assert found[0] == "on the line"
     assert found.approx_lines == pytest.approx(2000, abs=400)

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallywatch import Store
 from tallywatch.sources import store as store_module
 from tallywatch.sources.scratch import CHECKPOINT_DIR, materialize, shared_root
 from tests.helpers import assert_rows, frame, reopened, setting

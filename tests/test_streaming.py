@@ -47,7 +47,8 @@ class Job:
 
 def test_a_late_invoice_corrects_and_then_withdraws_a_gap_alert(spark, tmp_path):
     job = Job(spark, tmp_path, alerts.track_gap_alerts, alerts.ALERTS, INVOICES)
-    both = billing_on(None, "2020-01-01", "2020-06-01") + billing_on("B", "2020-01-01", "2021-01-01")
+    both = billing_on(None, "2020-01-01", "2020-06-01")
+    both += billing_on("B", "2020-01-01", "2021-01-01")
     assert_rows(job.deliver(both).select("gap_days"), [(152,), (366,)])
     assert_rows(job.deliver(billing_on(None, "2020-02-01")).select("gap_days"), [(121,), (366,)])
     assert_rows(job.deliver(billing_on(None, "2020-04-01")).select("gap_days"), [(366,)])
@@ -118,7 +119,7 @@ def test_each_csv_file_is_loaded_once_across_restarts(spark, tmp_path):
 
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, tmp_path):
     before, sink = spark.conf.getAll, Sink(str(tmp_path))
-    stream = replay_table(invoices_of(spark, monthly_amounts("A", *[1] * 12)).coalesce(1), batches=4)
-    tables.track_monthly_spend(stream, sink).awaitTermination()
+    invoices = invoices_of(spark, monthly_amounts("A", *[1] * 12)).coalesce(1)
+    tables.track_monthly_spend(replay_table(invoices, batches=4), sink).awaitTermination()
     assert Store(spark, sink.path).version == 4
     assert spark.conf.getAll == before
