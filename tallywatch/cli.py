@@ -89,10 +89,10 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge invoice changes into a ledger, and update its monthly spend and alerts."""
     ledger = Ledger(Store(spark, args.store), _input(spark, args, "line_items"), args.rules)
     merge = ledger.merge_by_month if args.by_month else ledger.merge
+    version = ledger.store.version
     merge(_input(spark, args, "invoice_changes"))
     if ALERT_CHANGES in ledger.store.tables:
-        reported = ledger.store.read(ALERT_CHANGES)
-        reported.groupBy("status", "alert_type").count().show(truncate=False)
+        ledger.alert_changes(version).groupBy("status", "alert_type").count().show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.operators.skew import spread_by
 from tallywatch.schemas import VENDOR
 
 TRAINING_QUARTERS = 12
@@ -17,7 +18,8 @@ def split_histories(periods: DataFrame, cutoff: Column, quarters: range) -> Data
     origin = F.col("origin")
     details = [name for name in periods.columns if name not in (VENDOR, "day")]
     return (
-        periods.groupBy(VENDOR)
+        spread_by(periods, VENDOR)
+        .groupBy(VENDOR)
         .agg(F.sort_array(F.collect_list(F.struct("day", *details))).alias("history"))
         .withColumn("origin", F.explode(F.array(*(F.add_months(cutoff, -3 * n) for n in quarters))))
         .where(F.col("history")[0]["day"] < origin)

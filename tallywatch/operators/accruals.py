@@ -7,7 +7,7 @@ from tallywatch.functions.dates import months_apart
 from tallywatch.functions.money import divide_rounded, is_finite, to_cents, to_dollars
 from tallywatch.operators.alerts import ACCRUAL, DAY_LIMIT, over_day_limit, to_alerts
 from tallywatch.operators.lines import identified
-from tallywatch.operators.skew import salted_join
+from tallywatch.operators.skew import salted_join, spread_by
 from tallywatch.schemas import INVOICES, VENDOR
 
 # Headers that agree in these columns are one candidate for an alert.
@@ -75,7 +75,7 @@ def prepaid_amortization(
     start, end, month = F.col("service_start"), F.col("coverage_end"), F.col("month_start")
     stated_start = F.when(F.col("period_start_date") <= end, F.col("period_start_date"))
     months = (
-        _prepaid(priced, line_items, horizon_days)
+        spread_by(_prepaid(priced, line_items, horizon_days), *INVOICES.names)
         .withColumn("service_start", F.coalesce(stated_start, "invoice_date"))
         .withColumn("cents", to_cents())
         .withColumn("elapsed", F.explode(F.sequence(F.lit(0), months_apart(end, start))))

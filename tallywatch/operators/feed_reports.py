@@ -7,6 +7,7 @@ from tallywatch.functions.dates import enclosing_periods
 from tallywatch.functions.joins import append, join_on
 from tallywatch.functions.money import to_cents, to_dollars
 from tallywatch.operators.alerts import ACCRUAL, GAP, MISSING, SPIKE, is_kind
+from tallywatch.operators.skew import spread_by
 from tallywatch.schemas import ALERTS, VENDOR
 
 _COUNT_COLUMNS = {
@@ -62,9 +63,7 @@ def alert_volume_rollup(alerts: DataFrame) -> DataFrame:
     month = F.trunc("alert_date", "month").alias("month")
     # A vendor has at most four rows a month here, so it can be rolled up within one task.
     per_vendor = (
-        alerts.groupBy(VENDOR, "alert_type", month)
-        .count()
-        .repartition(VENDOR)
+        spread_by(alerts.groupBy(VENDOR, "alert_type", month).count(), VENDOR)
         .select("*", enclosing_periods("month"))
         .withColumn("alert_type", F.explode(F.array("alert_type", F.lit("all"))))
         .groupBy(VENDOR, "grain", "period_start", "alert_type")

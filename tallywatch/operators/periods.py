@@ -11,7 +11,7 @@ from tallywatch.functions.money import is_finite
 from tallywatch.operators.alerts import DAY_LIMIT
 from tallywatch.operators.lines import billed_lines, identified
 from tallywatch.operators.running import with_preceding
-from tallywatch.operators.skew import HotKeys
+from tallywatch.operators.skew import HotKeys, spread_by
 from tallywatch.operators.spend import dated
 from tallywatch.schemas import ITEM, VENDOR
 from tallywatch.sources.scratch import materialize
@@ -104,7 +104,7 @@ def _renewable_periods(periods: DataFrame) -> DataFrame:
 
     `renews` is the place, in order of end date, of the period that this one itself continues.
     """
-    latest = periods.groupBy(VENDOR, END).agg(F.max(START).alias(START))
+    latest = spread_by(periods.groupBy(VENDOR, END).agg(F.max(START).alias(START)), VENDOR)
     # On one timeline, a period's start comes directly after the end that it continues.
     events = latest.withColumn("is_start", F.explode(F.lit([False, True]))).withColumn(
         "day", F.when(F.col("is_start"), F.col(START)).otherwise(F.date_add(END, 1))

@@ -19,6 +19,7 @@ DEFAULT_HOT_KEY_ROWS = 200_000
 _SPARK_DEFAULT_PARTITIONS = 200
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _SLICES_PER_TASK = 8
+_MAX_HOT_KEYS = 2_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -51,8 +52,9 @@ def hot_key_rows(spark: SparkSession) -> int:
 class HotKeys:
     """The values of `keys` that are too large for one task. False if there are none.
 
-    `slices` gives each of them the number of pieces to cut it into. It has at most one row per
-    task, because no further key can exceed a task's fair share, and so is safe to broadcast.
+    `slices` gives each of them the number of pieces to cut it into. It holds at most the 2,000
+    largest keys, and so is safe to broadcast. Any further key has under 0.05% of the rows, and is
+    joined in the ordinary way.
     """
 
     keys: Sequence[str]
@@ -67,7 +69,7 @@ class HotKeys:
         tasks_filled = F.col("count") / (fraction * threshold)
         slices = F.ceil(F.least(tasks_filled, F.lit(tasks)) * _SLICES_PER_TASK)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        largest = sizes.where(tasks_filled >= 1).orderBy(F.desc("count")).limit(tasks)
+        largest = sizes.where(tasks_filled >= 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
         largest = largest.select(*keys, slices.alias("_slices"))
         # As literals, the keys are the same for both sides of a join and for any retried task.
         found = [F.struct(*map(F.lit, row)).cast(largest.schema) for row in largest.collect()]

@@ -9,6 +9,7 @@ from tallywatch.functions.dates import months_apart
 from tallywatch.functions.money import mean_dollars, to_dollars, total_cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, is_spike
 from tallywatch.operators.cadence import REGULAR_MONTHS
+from tallywatch.operators.skew import spread_by
 from tallywatch.operators.spend import billing_order, trailing_baseline, with_spend
 from tallywatch.operators.spikes import (
     excess_over_baseline,
@@ -48,7 +49,7 @@ def catch_up_spikes(
     order = billing_order()
     previous = F.lag("month_start").over(order)
     was_regular = months_apart(previous, F.lag("month_start", min_run).over(order)) == min_run - 1
-    history = monthly.withColumns(
+    history = spread_by(monthly, VENDOR).withColumns(
         {
             "skipped_months": months_apart("month_start", previous) - 1,
             "after_missed_month": F.coalesce(was_regular, F.lit(False)),
@@ -94,7 +95,7 @@ def spike_free_baseline(monthly: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIER
     settled = F.aggregate("months", state(F.col("months"), F.lit(0), F.lit(0)), next_pass)
     kept = F.col("settled.kept")
     return (
-        with_spend(monthly)
+        spread_by(with_spend(monthly), VENDOR)
         .groupBy(VENDOR)
         .agg(F.collect_list("spend_cents").alias("months"))
         .withColumn("settled", settled)

@@ -9,6 +9,7 @@ from tallywatch.functions.joins import append
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, tier_field
 from tallywatch.operators.accruals import accrual_alerts
 from tallywatch.operators.gaps import billing_gaps
+from tallywatch.operators.skew import spread_by
 from tallywatch.operators.spend import trailing_baseline, with_spend
 from tallywatch.schemas import VENDOR
 
@@ -52,7 +53,7 @@ def spike_tier_sweep(
     tiers: Sequence[Tier] = DEFAULT_TIERS,
 ) -> DataFrame:
     """How many of each tier's months would be spikes under each look-back and multiple."""
-    baselined = with_spend(monthly)
+    baselined = spread_by(with_spend(monthly), VENDOR)
     for days in lookbacks:
         baselined = trailing_baseline(baselined, days, name=f"last_{days}")
     cents = F.col("spend_cents")

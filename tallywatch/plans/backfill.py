@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.alerts import with_alert_id
@@ -22,6 +22,21 @@ def _stored_months(store: Store) -> set[str]:
     return {name.removeprefix(_PREFIX) for name in store.tables if name.startswith(_PREFIX)}
 
 
+def _month() -> Column:
+    return F.trunc("alert_date", "month").cast("string")
+
+
+def _replace_months(store: Store, staged: DataFrame, months: list[str]) -> None:
+    """Commit the staged alerts of these months. A month that has none leaves the store."""
+    days = F.to_date(F.lit(months[0])), F.last_day(F.lit(months[-1]))
+    alerts = staged.where(F.col("alert_date").between(*days) & _month().isin(months))
+    with store.transaction():
+        for month in months:
+            store.drop(_PREFIX + month)
+        store.write_split(with_alert_id(alerts), "alert_month", _month())
+        store.progress[_PENDING] = sorted(set(store.progress[_PENDING]).difference(months))
+
+
 def backfill_alerts(
     store: Store,
     invoices: DataFrame,
@@ -33,33 +48,25 @@ def backfill_alerts(
     rules: Rules = INTENDED,
     months_per_step: int = MONTHS_PER_STEP,
 ) -> None:
-    """Replace the stored alerts of a range of months, and leave all other months as they are.
+    """Replace the stored alerts dated in a range of months, and leave other months as they are.
 
     Alerts are judged on all invoices, earlier and later, so adjoining ranges add up to one full
     run. Months are committed in steps; with `resume`, those already finished are kept.
     """
     first, last = (month.replace(day=1).isoformat() for month in (first_month, last_month))
-    month = F.trunc("alert_date", "month").cast("string")
-    feed = alert_feed(invoices, line_items, rules).where(month.between(first, last))
+    feed = alert_feed(invoices, line_items, rules).where(_month().between(first, last))
     # Sorted files let each step skip the other steps' months.
     staged = materialize(feed.sortWithinPartitions("alert_date"))
 
     stored, pending = _stored_months(store), set(store.progress.get(_PENDING, []))
-    due = {row[0] for row in staged.select(month).distinct().collect()}
-    due |= {name for name in stored | pending if first <= name <= last}
+    due = {row[0] for row in staged.select(_month()).distinct().collect()}
+    due |= {month for month in stored | pending if first <= month <= last}
     due = sorted(due - (stored - pending) if resume else due)
 
-    store.progress[_PENDING] = sorted(pending.union(due))
-    store.commit()
+    with store.transaction():
+        store.progress[_PENDING] = sorted(pending.union(due))
     for start in range(0, len(due), months_per_step):
-        step = due[start : start + months_per_step]
-        for name in step:
-            store.drop(_PREFIX + name)
-        days = F.to_date(F.lit(step[0])), F.last_day(F.lit(step[-1]))
-        alerts = with_alert_id(staged.where(F.col("alert_date").between(*days) & month.isin(step)))
-        store.write_split(alerts, "alert_month", month)
-        store.progress[_PENDING] = [name for name in store.progress[_PENDING] if name not in step]
-        store.commit()
+        _replace_months(store, staged, due[start : start + months_per_step])
 
 
 def stored_alerts(store: Store) -> DataFrame:

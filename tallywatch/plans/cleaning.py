@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallywatch import schemas
 from tallywatch.functions.joins import append
@@ -17,31 +18,34 @@ CLEAN_INVOICES = "clean_invoices"
 LOSING_VERSIONS = "losing_versions"
 
 
+def _store_sound_records(
+    store: Store, table: str, lines: DataFrame, schema: StructType, source: str
+) -> DataFrame:
+    """Write the sound records as `table`, and return the faulty lines. Each is parsed once."""
+    text_if_faulty = F.when(~F.col("is_sound"), F.col("raw_text"))
+    checked = materialize(check_records(lines, schema).withColumn("raw_text", text_if_faulty))
+    store.write(table, checked.where("is_sound").select(*schema.names))
+    return checked.where("NOT is_sound").select(
+        F.lit(source).alias("source_table"), *schemas.CSV_LINES.names, *FAULT_COLUMNS
+    )
+
+
 def quarantine_csv_lines(
     store: Store, invoice_lines: DataFrame, line_item_lines: DataFrame
 ) -> DataFrame:
     """Store every CSV record either typed or, with its faults, in the quarantine. Returns that."""
     inputs = (
-        ("invoice_csv", invoice_lines, schemas.INVOICES, SOUND_INVOICES),
-        ("line_item_csv", line_item_lines, schemas.LINE_ITEMS, SOUND_LINE_ITEMS),
+        (SOUND_INVOICES, invoice_lines, schemas.INVOICES, "invoice_csv"),
+        (SOUND_LINE_ITEMS, line_item_lines, schemas.LINE_ITEMS, "line_item_csv"),
     )
-    faulty = []
-    for source, lines, schema, table in inputs:
-        checked = check_records(lines, schema)
-        text_if_faulty = F.when(~F.col("is_sound"), F.col("raw_text"))
-        checked = materialize(checked.withColumn("raw_text", text_if_faulty))
-        store.write(table, checked.where("is_sound").select(*schema.names))
-        faulty.append(
-            checked.where("NOT is_sound").select(
-                F.lit(source).alias("source_table"), *schemas.CSV_LINES.names, *FAULT_COLUMNS
-            )
-        )
-    return store.publish(QUARANTINE, append(*faulty))
+    with store.transaction():
+        store.write(QUARANTINE, append(*(_store_sound_records(store, *each) for each in inputs)))
+    return store.read(QUARANTINE)
 
 
 def publish_deduplicated(store: Store, invoices: DataFrame) -> DataFrame:
     """Store one header per invoice, and apart from it the versions that lost. Returns the first."""
-    store.write(CLEAN_INVOICES, deduplicate_invoices(invoices))
-    store.write(LOSING_VERSIONS, losing_versions(invoices, store.read(CLEAN_INVOICES)))
-    store.commit()
+    with store.transaction():
+        store.write(CLEAN_INVOICES, deduplicate_invoices(invoices))
+        store.write(LOSING_VERSIONS, losing_versions(invoices, store.read(CLEAN_INVOICES)))
     return store.read(CLEAN_INVOICES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallywatch import schemas
 from tallywatch.functions.joins import append, join_on
 from tallywatch.operators import spend
+from tallywatch.operators.accruals import latest_line_end
 from tallywatch.operators.alerts import with_alert_id
 from tallywatch.operators.changes import CHANGE_ORDER, latest_changes
 from tallywatch.operators.feed import INTENDED, Rules, alert_feed
@@ -24,7 +25,6 @@ MONTHLY_SPEND = "monthly_spend"
 ALERT_CHANGES = "alert_changes"
 
 _MERGED_BATCHES = "merged_batches"
-_RULES = "rules"
 
 
 def _standing(entries: DataFrame) -> DataFrame:
@@ -43,6 +43,10 @@ class Ledger:
         """The invoices, or the `matching` ones, as they stand after every merged change."""
         return _standing(self.store.read(INVOICES, matching))
 
+    def alert_changes(self, after_version: int = 0) -> DataFrame:
+        """The alerts that merges raised or withdrew, each with the store `version` that did so."""
+        return self.store.read(ALERT_CHANGES).where(F.col("version") > after_version)
+
     def load(self, invoices: DataFrame, *, monthly_spend=False, alerts=False) -> None:
         """Start afresh from an extract of invoices, and choose the derived tables to keep."""
         entries = invoices.select(
@@ -51,43 +55,47 @@ class Ledger:
             F.lit(False).alias("is_void"),
             *schemas.INVOICES.names,
         )
-        for table in (MONTHLY_SPEND, ALERTS, ALERT_CHANGES):
-            self.store.drop(table)
-        self.store.progress |= {_MERGED_BATCHES: {}, _RULES: repr(self._rules)}
-        self.store.write(INVOICES, entries)
-        if monthly_spend:
-            self.store.write(MONTHLY_SPEND, spend.spend_in_dollars(spend.billed_months(invoices)))
-        if alerts:
-            self.store.write(ALERTS, with_alert_id(self._feed(invoices)))
-        self.store.commit()
+        store = self.store
+        with store.transaction():
+            for table in (MONTHLY_SPEND, ALERTS, ALERT_CHANGES):
+                store.drop(table)
+            store.progress |= {_MERGED_BATCHES: {}, "rules": repr(self._rules)}
+            store.write(INVOICES, entries)
+            if monthly_spend:
+                store.write(MONTHLY_SPEND, spend.spend_in_dollars(spend.billed_months(invoices)))
+            if alerts:
+                store.write(ALERTS, with_alert_id(alert_feed(invoices, self._lines(), self._rules)))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply new, late, corrected and voided invoices, and bring derived tables up to date."""
-        if ALERTS in self.store.tables and self.store.progress[_RULES] != repr(self._rules):
-            raise ValueError(f"The stored alerts follow other rules: {self.store.progress[_RULES]}")
-        affected = self._merge_invoices(changes)
-        if MONTHLY_SPEND in self.store.tables:
-            self._refresh_monthly_spend(affected)
-        if ALERTS in self.store.tables:
-            self._refresh_alerts(affected)
-        self.store.commit()
+        with self.store.transaction():
+            self._apply(changes)
 
     def merge_by_month(self, changes: DataFrame) -> None:
         """Merge one batch per calendar month of `changed_at`, skipping those already merged."""
-        month = F.trunc(F.col("changed_at").cast("date"), "month")
-        batches = changes.groupBy(month).agg(F.count("*"), F.bit_xor(F.xxhash64("change_id")))
-        merged = self.store.progress[_MERGED_BATCHES]
-        for start, *fingerprint in sorted(batches.collect()):
-            if merged.get(str(start)) != fingerprint:
-                merged[str(start)] = fingerprint
-                bounds = [F.add_months(F.lit(start), n).cast("timestamp_ntz") for n in (0, 1)]
-                made = F.col("changed_at")
-                self.merge(changes.where((made >= bounds[0]) & (made < bounds[1])))
-
-    def _feed(self, invoices: DataFrame) -> DataFrame:
+        made = F.col("changed_at")
+        batches = changes.groupBy(F.trunc(made.cast("date"), "month")).agg(
+            F.count("*"), F.bit_xor(F.xxhash64("change_id"))
+        )
+        for month, *fingerprint in sorted(batches.collect()):
+            if self.store.progress.get(_MERGED_BATCHES, {}).get(str(month)) == fingerprint:
+                continue
+            start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
+            with self.store.transaction():
+                self._apply(changes.where((made >= start) & (made < end)))
+                self.store.progress[_MERGED_BATCHES][str(month)] = fingerprint
+
+    def _lines(self) -> DataFrame:
         if self._line_items is None:
             raise ValueError("A ledger that keeps the alert feed needs the line items")
-        return alert_feed(invoices, self._line_items, self._rules)
+        return self._line_items
+
+    def _apply(self, changes: DataFrame) -> None:
+        affected = self._merge_invoices(changes)
+        if MONTHLY_SPEND in self.store.tables:
+            self._refresh_monthly_spend(affected)
+        if ALERTS in self.store.tables:
+            self._refresh_alerts(affected)
 
     def _merge_invoices(self, changes: DataFrame) -> DataFrame:
         """Write the changes that are news, and return the invoice rows they remove or add."""
@@ -109,23 +117,33 @@ class Ledger:
         totals = spend.spend_in_dollars(spend.billed_months(invoices))
         self.store.upsert(MONTHLY_SPEND, totals, key, clear=touched)
 
-    def _refresh_alerts(self, affected: DataFrame) -> None:
-        """Rerun the rules for the affected vendors, and record what was raised or withdrawn."""
-        vendors = materialize(affected.select(VENDOR).distinct())
+    def _differing_alerts(self, vendors: DataFrame) -> DataFrame:
+        """Rerun the rules for some vendors, and count the copies each alert `had` and now `has`."""
         invoices = materialize(self.invoices(vendors).select(*RULE_COLUMNS))
-        old = self.store.read(ALERTS, matching=vendors)
-        new = self._feed(invoices)
+        # Spark moves this filter below the aggregate if the ids are few enough to broadcast.
+        ids = invoices.select("invoice_id").distinct()
+        lines = latest_line_end(self._lines()).join(ids, "invoice_id", "semi")
+        lines = lines.withColumnRenamed("latest_line_end", "period_end_date")
+        old = self.store.read(ALERTS, matching=vendors).withColumn("had", F.lit(1))
+        new = alert_feed(invoices, lines, self._rules).withColumn("has", F.lit(1))
+        return (
+            append(old, new)
+            .groupBy(*schemas.ALERTS.names)
+            .agg(F.count("had").alias("had"), F.count("has").alias("has"))
+            .where(F.col("had") != F.col("has"))
+        )
 
-        columns = schemas.ALERTS.names
+    def _refresh_alerts(self, affected: DataFrame) -> None:
+        self.store.require("rules", repr(self._rules))
+        vendors = materialize(affected.select(VENDOR).distinct())
+        differing = with_alert_id(materialize(self._differing_alerts(vendors)))
         had, has = F.col("had"), F.col("has")
-        differing = materialize(
-            append(old.withColumn("had", F.lit(1)), new.withColumn("has", F.lit(1)))
-            .groupBy(*columns)
-            .agg(F.count(had).alias("had"), F.count(has).alias("has"))
-            .where(had != has)
+        copies = differing.withColumn("copy", F.explode(F.array_repeat(has, has.cast("int"))))
+        self.store.upsert(ALERTS, copies, ["alert_id", "alert_text"], clear=differing)
+
+        reported = differing.where((had == 0) | (has == 0)).select(
+            F.lit(self.store.version + 1).alias("version"),
+            F.when(had == 0, "raised").otherwise("withdrawn").alias("status"),
+            *schemas.ALERTS.names,
         )
-        identified = with_alert_id(differing)
-        copies = identified.withColumn("copy", F.explode(F.array_repeat(has, has.cast("int"))))
-        self.store.upsert(ALERTS, copies, ["alert_id", "alert_text"], clear=identified)
-        status = F.when(had == 0, "raised").when(has == 0, "withdrawn").alias("status")
-        self.store.write(ALERT_CHANGES, differing.select(status, *columns).dropna(subset="status"))
+        self.store.append(ALERT_CHANGES, reported)

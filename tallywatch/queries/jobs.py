@@ -98,7 +98,7 @@ def incremental_alert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     book = ledger.Ledger(_new_store(spark), line_items)
     book.load(invoices, alerts=True)
     book.merge(read_table(spark, data_dir, "invoice_changes"))
-    return book.store.read(ledger.ALERT_CHANGES)
+    return book.alert_changes().drop("version")
 
 
 def invoice_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ version it opened. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -46,6 +47,9 @@ class Store:
         self.spark = spark
         self._root = Folder(spark, path)
         self.path = self._root.path
+        self._load()
+
+    def _load(self) -> None:
         state = json.loads(self._root.read_last("_commits/*.json") or "{}")
         self.version: int = state.get("version", 0)
         self.progress: dict = state.get("progress", {})
@@ -141,10 +145,26 @@ class Store:
         self._root.publish(f"_commits/{self.version + 1:010d}.json", json.dumps(state))
         self.version += 1
 
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit the writes of a block, or forget them if it fails, so that it can be retried."""
+        try:
+            yield
+            self.commit()
+        except BaseException:
+            self._load()
+            raise
+
+    def require(self, name: str, value: str) -> None:
+        """Record a setting that the stored rows depend on, and refuse a different one later."""
+        recorded = self.progress.setdefault(name, value)
+        if recorded != value:
+            raise ValueError(f"The store {self.path} was built with other {name}: {recorded}")
+
     def publish(self, name: str, rows: DataFrame, as_csv: bool = False) -> DataFrame:
         """Replace a table, commit, and return the table."""
-        self.write(name, rows, as_csv)
-        self.commit()
+        with self.transaction():
+            self.write(name, rows, as_csv)
         return self.read(name)
 
     def superseded_folders(self) -> list[str]:

@@ -25,14 +25,28 @@ ALERTS = "alerts"
 SUMMARY = "summary"
 
 
-def _track_vendor_rule(
-    summary: DataFrame, key: Sequence[str], rule: Callable[[DataFrame], DataFrame], sink: Sink
+def _track(
+    updates: DataFrame, refresh: Callable[[Store, DataFrame], None], sink: Sink, rules: Rules
 ) -> StreamingQuery:
+    """Start a job that fails if its store holds alerts that were raised under other rules."""
+
+    def checked_refresh(store: Store, batch: DataFrame) -> None:
+        store.require("rules", repr(rules))
+        refresh(store, batch)
+
+    return sink.maintain(updates, checked_refresh)
+
+
+def _per_vendor(
+    key: Sequence[str], rule: Callable[[DataFrame], DataFrame]
+) -> Callable[[Store, DataFrame], None]:
+    """Store a batch's changed summary rows, and rerun `rule` on their vendors' whole history."""
+
     def refresh(store: Store, changed: DataFrame) -> None:
         vendors = store.upsert(SUMMARY, changed, key).select(VENDOR).distinct()
         store.upsert(ALERTS, rule(store.read(SUMMARY, matching=vendors)), [VENDOR], clear=vendors)
 
-    return sink.maintain(summary, refresh)
+    return refresh
 
 
 def track_gap_alerts(invoices: DataFrame, sink: Sink, rules: Rules = INTENDED) -> StreamingQuery:
@@ -42,7 +56,7 @@ def track_gap_alerts(invoices: DataFrame, sink: Sink, rules: Rules = INTENDED) -
         return gaps.gap_alerts_from_stretches(stretches, rules.min_gap_days)
 
     stretches = gaps.billing_stretches(invoices, rules.min_gap_days)
-    return _track_vendor_rule(stretches, gaps.STRETCH_KEY, rule, sink)
+    return _track(stretches, _per_vendor(gaps.STRETCH_KEY, rule), sink, rules)
 
 
 def track_spike_alerts(invoices: DataFrame, sink: Sink, rules: Rules = INTENDED) -> StreamingQuery:
@@ -52,7 +66,7 @@ def track_spike_alerts(invoices: DataFrame, sink: Sink, rules: Rules = INTENDED)
         return spikes.spike_alerts_from_months(monthly, rules.baseline, rules.tiers)
 
     months = monthly_vendor_spend(invoices).select(*MONTH_KEY, "spend_cents", "last_invoice_date")
-    return _track_vendor_rule(months, MONTH_KEY, rule, sink)
+    return _track(months, _per_vendor(MONTH_KEY, rule), sink, rules)
 
 
 def track_missing_alerts(
@@ -66,7 +80,7 @@ def track_missing_alerts(
         )
 
     months = billed_months(invoices).select(*MONTH_KEY, "last_invoice_date")
-    return _track_vendor_rule(months, MONTH_KEY, rule, sink)
+    return _track(months, _per_vendor(MONTH_KEY, rule), sink, rules)
 
 
 def track_accrual_alerts(
@@ -90,4 +104,4 @@ def track_accrual_alerts(
         alerts = accruals.keyed_accrual_alerts(headers, lines, rules.horizon_days)
         store.upsert(ALERTS, alerts, ["invoice_id", VENDOR, "alert_date", "period_end_date"])
 
-    return sink.maintain(append(dated(invoices).select(*key), line_ends), refresh)
+    return _track(append(dated(invoices).select(*key), line_ends), refresh, sink, rules)

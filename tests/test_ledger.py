@@ -1,7 +1,7 @@
 import pytest
 
 from tallywatch import AS_WRITTEN
-from tallywatch.plans.ledger import ALERT_CHANGES, ALERTS, MONTHLY_SPEND, Ledger
+from tallywatch.plans.ledger import ALERTS, MONTHLY_SPEND, Ledger
 from tallywatch.queries import cross_check_sql
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.tables import invoices_and_lines_in, read_table
@@ -72,7 +72,7 @@ def test_a_late_invoice_withdraws_the_alert_it_disproves(spark, store):
     ledger = Ledger(store, lines_of(spark))
     ledger.load(invoices_of(spark, billing_on("A", "2020-01-01", "2020-05-01")), alerts=True)
     ledger.merge(changes_of(spark, [change(1, "2025-01-01", invoice("late", "2020-03-01"))]))
-    reported = store.read(ALERT_CHANGES).select("status", "alert_date")
+    reported = ledger.alert_changes().select("status", "alert_date")
     assert_rows(reported, [("withdrawn", day("2020-05-01"))])
     assert_rows(store.read(ALERTS), [])
 
@@ -80,6 +80,16 @@ def test_a_late_invoice_withdraws_the_alert_it_disproves(spark, store):
         Ledger(store, lines_of(spark), AS_WRITTEN).merge(changes_of(spark, []))
 
 
+def test_a_merge_that_failed_half_way_can_be_retried_on_the_same_store(spark, store):
+    extract = invoices_of(spark, billing_on("A", "2020-01-01", "2020-05-01"))
+    Ledger(store, lines_of(spark)).load(extract, alerts=True)
+    changes = changes_of(spark, [void(1, "2025-01-01", "A-2020-05-01")])
+    with pytest.raises(ValueError, match="needs the line items"):
+        Ledger(store).merge_by_month(changes)
+    Ledger(store, lines_of(spark)).merge_by_month(changes)
+    assert_rows(reopened(store).read(ALERTS), [])
+
+
 def test_the_refreshed_feed_equals_a_full_run_and_stays_so(spark, store, awkward_dir):
     database = duckdb_over(awkward_dir)
     database.sql(cross_check_sql("merge_invoice_changes")).to_table("merged")
@@ -92,4 +102,4 @@ def test_the_refreshed_feed_equals_a_full_run_and_stays_so(spark, store, awkward
     for _ in range(2):
         ledger.merge(read_table(spark, awkward_dir, "invoice_changes"))
         assert_rows(reopened(store).read(ALERTS), full_run)
-    assert_rows(store.read(ALERT_CHANGES), [])
+    assert_rows(ledger.alert_changes(after_version=store.version - 1), [])

@@ -1,12 +1,13 @@
 """Each delivery below starts the job anew from its checkpoint, so every step is also a restart."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallywatch import Store
+from tallywatch import Rules, Store
 from tallywatch.schemas import INVOICE_CHANGES, INVOICES, LINE_ITEMS
 from tallywatch.streaming import alerts, tables
 from tallywatch.streaming.landing import landed_invoice_csv, landed_table, replay_table
@@ -61,11 +62,15 @@ def test_a_late_invoice_moves_the_baseline_of_a_later_spike(spark, tmp_path):
     assert_rows(job.deliver(monthly_amounts("A", 0.01)), [])
 
 
-def test_the_missing_invoice_clears_its_alerts(spark, tmp_path):
+def test_the_missing_invoice_clears_its_alerts_but_not_under_other_rules(spark, tmp_path):
     job = Job(spark, tmp_path, alerts.track_missing_alerts, alerts.ALERTS, INVOICES)
     months = monthly_amounts("A", *[1] * 6)
     assert job.deliver(months[:4] + months[5:]).count() == 31
-    assert_rows(job.deliver(months[4:5]), [])
+    job.track = partial(alerts.track_missing_alerts, rules=Rules(min_run=2))
+    with pytest.raises(StreamingQueryException, match="other rules"):
+        job.deliver(months[4:5])
+    job.track = alerts.track_missing_alerts
+    assert_rows(job.deliver(), [])
 
 
 def test_lines_may_come_before_or_after_their_header(spark, tmp_path):
