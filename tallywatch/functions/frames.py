@@ -1,9 +1,9 @@
-"""Combining frames by column name."""
+"""Joining, stacking and summing up whole frames."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how="inner")
 def append(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, repeats kept. A column that a frame lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def aggregate_rows(rows: DataFrame, *structs: Column) -> DataFrame:
+    """One row for each struct of aggregates, from a single pass and even if `rows` is empty."""
+    return rows.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))

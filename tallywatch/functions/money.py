@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 CENTS = "decimal(38,0)"
 
 
+def _as_double(value: Column | str) -> Column:
+    return (F.col(value) if isinstance(value, str) else value).cast("double")
+
+
 def is_finite(amount: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(amount) < float("inf")
@@ -34,12 +38,12 @@ def total_cents(amounts: Column, finish: Callable[[Column], Column] | None = Non
 
 
 def to_dollars(cents: Column | str) -> Column:
-    return (F.col(cents) if isinstance(cents, str) else cents).cast("double") / 100
+    return _as_double(cents) / 100
 
 
 def mean_dollars(cents: Column | str, count: Column | str) -> Column:
-    """The mean of `count` values that total `cents`; null if there are none."""
-    return F.try_divide(to_dollars(cents), count)
+    """The mean of `count` values that total `cents`, rounded only once; null if there are none."""
+    return F.try_divide(_as_double(cents), _as_double(count) * 100)
 
 
 def format_cents(cents: Column) -> Column:

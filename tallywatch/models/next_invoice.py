@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import day_in_month, months_apart
-from tallywatch.functions.joins import join_on
+from tallywatch.functions.frames import join_on
 from tallywatch.models.history import (
     TRAINING_QUARTERS,
     latest,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_number
-from tallywatch.functions.money import to_dollars, total_cents
+from tallywatch.functions.money import mean_dollars, to_dollars, total_cents
 from tallywatch.models.history import (
     TRAINING_QUARTERS,
     latest,
@@ -46,7 +46,7 @@ def _cases(invoices: DataFrame, cutoff: date) -> DataFrame:
                 "steadiness": F.size(F.filter(steps, lambda step: step == F.col("cycle")))
                 / (F.size(steps) + 1),
                 "usual_spend": to_dollars(F.zeroifnull(middle(latest(charged, 5)))),
-                "naive_spend": to_dollars(total_cents(F.col("year.cents"))) / 12,
+                "naive_spend": mean_dollars(total_cents(F.col("year.cents")), F.lit(12)),
             }
         )
     )

@@ -1,8 +1,8 @@
 """Suggesting that a new vendor id is an old vendor under another name.
 
-Vendors are never compared pairwise. Each gets a few traits from a MinHash of its products and
-its payment terms, and a vendor that starts billing is compared with the last vendor to stop
-before it under each trait. The work is linear in the number of vendors.
+Vendors are never compared pairwise. Each gets traits that combine a MinHash of its products with
+its prices, terms and billing day. Under each trait, a vendor that starts billing is matched with
+the last one to stop before it. The work is linear in the number of vendors.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +22,7 @@ from tallywatch.sources.scratch import materialize
 MIN_SCORE = 0.7
 
 _SIGNATURE_SIZE = 32
-_TRAIT_PAIRS = 8
+_TRAIT_SETS = 6
 _WEIGHTS = {
     "item_overlap": 0.3,
     "amount_likeness": 0.25,
@@ -32,7 +32,7 @@ _WEIGHTS = {
 }
 
 
-def _profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
+def vendor_profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     """Each vendor's first and last date, habits, opening and closing amounts, and signature."""
     invoices = invoices.where(F.col(VENDOR).isNotNull())
     per_invoice = mean_dollars("spend_cents", "invoice_count")
@@ -63,18 +63,28 @@ def _profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     return habits.join(terms, VENDOR).join(signatures, VENDOR)
 
 
+def _traits(amount: Column) -> Column:
+    """Hashes that a renamed vendor is likely to keep, and an unrelated one unlikely to share."""
+    traits = []
+    for n in range(_TRAIT_SETS):
+        products = [F.col("signature")[4 * n + place] for place in range(4)]
+        # Each set cuts prices at other points, so that close amounts share most of their bands.
+        price_band = F.floor(F.log(amount) + n / _TRAIT_SETS)
+        traits.append(F.xxhash64(products[0], products[1]))
+        traits.append(F.xxhash64(products[2], price_band, "terms"))
+        traits.append(F.xxhash64(products[3], price_band, "usual_day"))
+    return F.array(*traits)
+
+
 def _candidates(profiles: DataFrame) -> DataFrame:
     """Pairs of a `new` vendor and an `old` one that stopped last before it with a common trait."""
-    signature, traits = F.col("signature"), []
-    for n in range(_TRAIT_PAIRS):
-        traits.append(F.xxhash64(signature[3 * n], "terms"))
-        traits.append(F.xxhash64(signature[3 * n + 1], signature[3 * n + 2]))
     stops = F.col("stops")
+    amount = F.when(stops, F.col("closing_amount")).otherwise(F.col("opening_amount"))
     events = profiles.withColumn("stops", F.explode(F.lit([False, True]))).select(
         VENDOR,
         stops,
         F.when(stops, F.col("last_date")).otherwise(F.col("first_date")).alias("day"),
-        F.explode(F.array(*traits)).alias("trait"),
+        F.explode(_traits(amount)).alias("trait"),
     )
     stop = F.when(stops, F.struct("day", VENDOR))
     common = HotKeys.of(events, ["trait"])
@@ -102,10 +112,8 @@ def _evidence(old: Column, new: Column) -> dict[str, Column]:
     }
 
 
-def score_successions(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """For each vendor that has candidates, its likeliest former id, with `score` and evidence."""
-    profiles = materialize(_profiles(invoices, line_items))
-    pairs = materialize(_candidates(profiles))
+def best_predecessors(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Score pairs of `new` and `old` vendor ids, and keep the best for each new one."""
 
     def profile_as(role: str) -> DataFrame:
         return profiles.select(F.col(VENDOR).alias(role), F.struct("*").alias(f"{role}_profile"))
@@ -131,6 +139,12 @@ def score_successions(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     )
 
 
+def score_successions(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
+    """For each vendor that has candidates, its likeliest former id, with `score` and evidence."""
+    profiles = materialize(vendor_profiles(invoices, line_items))
+    return best_predecessors(materialize(_candidates(profiles)), profiles)
+
+
 def suggest_vendor_links(
     invoices: DataFrame, line_items: DataFrame, links: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:

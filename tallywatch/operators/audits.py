@@ -1,4 +1,6 @@
-"""Checks to make before paying: bills sent twice, and bills that fall due unusually soon."""
+"""Checks to make before paying: bills sent twice, mistyped, or due unusually soon."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from tallywatch.functions.money import to_cents, to_dollars
 from tallywatch.operators.alerts import AlertKind
 from tallywatch.operators.running import with_position
 from tallywatch.operators.skew import HotKeys, salted_join
+from tallywatch.operators.spend import dated, first_and_last_invoice
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
 
@@ -60,6 +63,42 @@ def duplicate_invoice_suspects(invoices: DataFrame, within_days: int = 6) -> Dat
     )
 
 
+def decimal_slip_suspects(
+    invoices: DataFrame, factors: Sequence[int] = (10, 100), usual_percent: int = 10
+) -> DataFrame:
+    """Amounts billed on one day only that are exactly a `factor` times a usual one of the vendor.
+
+    That is what a misplaced decimal point looks like. A usual amount recurs and makes up
+    `usual_percent` of the vendor's charges, which rules out coincidences among many prices.
+    """
+    charges = dated(invoices).withColumn("cents", to_cents()).where(F.col("cents") > 0)
+    amounts = charges.groupBy(VENDOR, "cents").agg(
+        F.count("*").alias("charges"), *first_and_last_invoice()
+    )
+    vendors = charges.groupBy(VENDOR).agg(F.count("*").alias("all_charges"))
+    recurs = F.col("first_invoice_date") < F.col("last_invoice_date")
+    slipped = (
+        HotKeys.of(invoices, [VENDOR])
+        .join(amounts.where(recurs), vendors)
+        .where(F.col("charges") * 100 >= F.col("all_charges") * usual_percent)
+        .select(VENDOR, F.col("cents").alias("usual"))
+        .withColumn("factor", F.explode(F.lit(list(factors))))
+        .withColumn("cents", F.col("usual") * F.col("factor"))
+    )
+    return (
+        amounts.where(~recurs)
+        .join(slipped, [VENDOR, "cents"])
+        .select(
+            VENDOR,
+            "invoice_id",
+            F.col("first_invoice_date").alias("invoice_date"),
+            to_dollars("cents").alias("amount"),
+            to_dollars("usual").alias("usual_amount"),
+            "factor",
+        )
+    )
+
+
 def shortened_payment_terms(invoices: DataFrame) -> DataFrame:
     """Invoices with fewer days to pay than their vendor most often gives."""
     terms = (

@@ -4,13 +4,15 @@ Changes may be delivered late, out of order or twice. They take effect in the or
 `changed_at`, then `change_id`.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import append
 from tallywatch.operators.lines import identified
 from tallywatch.operators.running import with_position, with_preceding
-from tallywatch.operators.skew import HotKeys
+from tallywatch.operators.skew import HotKeys, salted_join
 from tallywatch.schemas import INVOICE_CHANGES, INVOICES
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -27,6 +29,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
+def invoices_as_of(invoices: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
+    """The invoices as they stood at the end of a day, given an extract and the changes since."""
+    day_after = F.lit(as_of + timedelta(days=1)).cast("timestamp_ntz")
+    latest = latest_changes(changes.where(F.col("changed_at") < day_after))
+    untouched = salted_join(invoices, latest.select("invoice_id"), ["invoice_id"], "anti")
+    return untouched.unionByName(latest.where(~F.col("is_void")).select(*invoices.columns))
+
+
 def invoice_version_history(invoices: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every invoice, valid from `valid_from` until just before `valid_to`.
 

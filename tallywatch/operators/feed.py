@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import append
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier
 from tallywatch.operators import cadence, gaps, missing, spikes
 from tallywatch.operators.accruals import accrual_alerts

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import enclosing_periods
-from tallywatch.functions.joins import append, join_on
+from tallywatch.functions.frames import append, join_on
 from tallywatch.functions.money import to_cents, to_dollars
 from tallywatch.operators.alerts import ACCRUAL, GAP, MISSING, SPIKE, is_kind
 from tallywatch.operators.skew import spread_by

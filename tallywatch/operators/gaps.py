@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import append
 from tallywatch.operators.alerts import DAY_LIMIT, GAP, over_day_limit, to_alerts
 from tallywatch.operators.running import with_preceding
 from tallywatch.operators.skew import HotKeys

@@ -1,6 +1,8 @@
 """Rules on the products that vendors charge for, which invoice totals can hide."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +47,41 @@ def new_line_item_alerts(
     )
 
 
+def price_increase_alerts(
+    invoices: DataFrame, line_items: DataFrame, steady_months: int = 3, confirming_months: int = 2
+) -> DataFrame:
+    """Alert when a fixed price steps up and stays up, which is far too small a rise for a spike.
+
+    A product's price in a month is its largest charge. It must be one amount in `steady_months`
+    billed months running, and a higher one in the next `confirming_months`.
+    """
+    charges = line_items.select("invoice_id", ITEM, to_cents().alias("cents")).dropna()
+    prices = (
+        billed_lines(invoices, charges.where(F.col("cents") > 0))
+        .groupBy(VENDOR, ITEM, F.trunc("invoice_date", "month").alias("month_start"))
+        .agg(F.max("cents").alias("price"))
+    )
+    order = Window.partitionBy(VENDOR, ITEM).orderBy("month_start")
+    old, new = F.lag("price").over(order), F.col("price")
+    conditions = [
+        new > old,
+        *(F.lag("price", n).over(order) == old for n in range(2, steady_months + 1)),
+        *(F.lead("price", n).over(order) == new for n in range(1, confirming_months)),
+    ]
+    return (
+        prices.withColumns({"old": old, "steps_up": reduce(and_, conditions)})
+        .where("steps_up")
+        .select(
+            VENDOR,
+            ITEM,
+            "month_start",
+            to_dollars("old").alias("old_price"),
+            to_dollars(new).alias("new_price"),
+            ((new - F.col("old")).cast("double") * 100 / F.col("old")).alias("increase_percent"),
+        )
+    )
+
+
 def _compared_months(invoices: DataFrame, tiers: Sequence[Tier]) -> DataFrame:
     """For each `spike_month`, a row for that month and one for the billed month before it."""
     before = F.lag("month_start").over(spend.billing_order())

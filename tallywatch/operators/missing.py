@@ -133,10 +133,10 @@ def missed_month_accruals(invoices: DataFrame, min_run: int = REGULAR_MONTHS) ->
     """Estimate what to accrue for each missed month, from the `min_run` months before it."""
     order = billing_order()
     recent = order.rowsBetween(1 - min_run, 0)
-    total, count = F.sum("spend_cents").over(recent), F.count("spend_cents").over(recent)
     monthly = billed_months(invoices).withColumns(
         {
-            "estimate": mean_dollars(total, count),
+            "recent_cents": F.sum("spend_cents").over(recent),
+            "recent_months": F.count("spend_cents").over(recent),
             "resumed_spend": to_dollars(F.lead("spend_cents").over(order)),
         }
     )
@@ -144,8 +144,8 @@ def missed_month_accruals(invoices: DataFrame, min_run: int = REGULAR_MONTHS) ->
     return cadence.missed_months(cadence.monthly_run_breaks(monthly, min_run)).select(
         VENDOR,
         "missed_month",
-        "estimate",
+        mean_dollars("recent_cents", "recent_months").alias("estimate"),
         gap_months.alias("gap_months"),
-        (F.col("estimate") * gap_months).alias("gap_estimate"),
+        mean_dollars(F.col("recent_cents") * gap_months, "recent_months").alias("gap_estimate"),
         "resumed_spend",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import is_valid_period
-from tallywatch.functions.joins import append, join_on
+from tallywatch.functions.frames import append, join_on
 from tallywatch.functions.money import is_finite
 from tallywatch.operators.alerts import DAY_LIMIT
 from tallywatch.operators.lines import billed_lines, identified

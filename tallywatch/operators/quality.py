@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import is_valid_period
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import aggregate_rows, append
 from tallywatch.functions.money import is_finite, to_cents, to_dollars
 from tallywatch.operators.lines import identified
 from tallywatch.operators.skew import salted_join
@@ -30,11 +30,6 @@ def _finding(table: str, check: str, failed: Column, total: Column) -> Column:
     )
 
 
-def _report(rows: DataFrame, *findings: Column) -> DataFrame:
-    """Evaluate the findings in one aggregate, which gives their rows even for empty input."""
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-
-
 def _row_checks(table: str, rows: DataFrame, **own_checks: Column) -> DataFrame:
     checks = {f"null_{name}": F.col(name).isNull() for name in rows.columns} | {
         "nonfinite_amount": ~is_finite("total_amount"),
@@ -45,7 +40,7 @@ def _row_checks(table: str, rows: DataFrame, **own_checks: Column) -> DataFrame:
     copies = F.col("count")
     failed = {check: F.when(fails, copies) for check, fails in checks.items()}
     failed["repeated_row"] = copies - 1
-    return _report(
+    return aggregate_rows(
         rows.groupBy(*rows.columns).count(),
         *(_finding(table, check, F.sum(count), F.sum(copies)) for check, count in failed.items()),
     )
@@ -64,7 +59,7 @@ def _invoice_id_checks(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     repeated = F.sum(F.when(~no_id & (headers > 0), headers - 1))
     without_lines = F.sum(F.when(no_id | (lines == 0), headers))
     without_invoice = F.sum(F.when(no_id | (headers == 0), lines))
-    return _report(
+    return aggregate_rows(
         ids,
         _finding("invoices", "repeated_id", repeated, F.sum(headers)),
         _finding("invoices", "no_lines", without_lines, F.sum(headers)),
@@ -80,7 +75,7 @@ def input_quality_report(invoices: DataFrame, line_items: DataFrame) -> DataFram
         _row_checks("invoices", invoices, due_before_invoice=due_early),
         _row_checks("line_items", line_items),
         _invoice_id_checks(invoices, line_items),
-        _report(
+        aggregate_rows(
             line_items.groupBy("line_item_id").count(),
             _finding("line_items", "repeated_id", repeated_lines, F.sum("count")),
         ),

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import append
 from tallywatch.operators.skew import HotKeys, task_count
 from tallywatch.sources.scratch import checkpoint, materialize
 

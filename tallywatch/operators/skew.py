@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.joins import join_on
+from tallywatch.functions.frames import join_on
 
 HOT_KEY_ROWS = "spark.tallywatch.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 200_000
@@ -89,7 +89,7 @@ class HotKeys:
         )
 
     def join(self, many: DataFrame, few: DataFrame, how="inner", nulls_match=False) -> DataFrame:
-        """Inner, left or semi join of a skewed frame with one that has few rows per key.
+        """Inner, left, semi or anti join of a skewed frame with one of few rows per key.
 
         Each hot row of `many` goes to one slice of its key, and `few` is copied to every slice.
         """

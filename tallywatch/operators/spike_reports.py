@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import months_apart
+from tallywatch.functions.frames import join_on
 from tallywatch.functions.money import mean_dollars, to_dollars, total_cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, is_spike
 from tallywatch.operators.cadence import REGULAR_MONTHS
+from tallywatch.operators.quality import deduplicate_invoices
 from tallywatch.operators.skew import spread_by
-from tallywatch.operators.spend import billing_order, trailing_baseline, with_spend
+from tallywatch.operators.spend import (
+    MONTH_KEY,
+    billed_months,
+    billing_order,
+    trailing_baseline,
+    with_spend,
+)
 from tallywatch.operators.spikes import (
     excess_over_baseline,
     is_spike_month,
@@ -71,6 +79,20 @@ def catch_up_spikes(
     )
 
 
+def spikes_from_repeats(invoices: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
+    """The spikes that vanish once each invoice counts only once, and so need no follow-up."""
+    cleaned = trailing_baseline(billed_months(deduplicate_invoices(invoices))).select(
+        *MONTH_KEY,
+        to_dollars("spend_cents").alias("spend_without_repeats"),
+        is_spike_month(tiers).alias("is_real"),
+    )
+    return (
+        join_on(spike_months(billed_months(invoices), tiers=tiers), cleaned, MONTH_KEY, "left")
+        .where(~F.col("is_real").eqNullSafe(True))
+        .select(*MONTH_KEY, *spend_and_baseline(), "spend_without_repeats")
+    )
+
+
 def spike_free_baseline(monthly: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
     """Each vendor's mean month once spikes have been removed until none is left.
 

@@ -1,17 +1,20 @@
-"""What-if counts for tuning the rules. All settings are tried in one pass over the data."""
+"""Tuning the rules: what other settings would raise, and how much the current ones are worth."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import aggregate_rows, append
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, tier_field
 from tallywatch.operators.accruals import accrual_alerts
+from tallywatch.operators.alerts import ACCRUAL, GAP, MISSING, SPIKE, AlertKind, is_kind
 from tallywatch.operators.gaps import billing_gaps
-from tallywatch.operators.skew import spread_by
-from tallywatch.operators.spend import trailing_baseline, with_spend
+from tallywatch.operators.lines import first_headers
+from tallywatch.operators.skew import HotKeys, spread_by
+from tallywatch.operators.spend import MONTH_KEY, calendar_buckets, trailing_baseline, with_spend
 from tallywatch.schemas import VENDOR
+from tallywatch.sources.scratch import materialize
 
 DAY_LIMITS = tuple(range(15, 391, 15))
 LOOKBACKS = (90, 180, 365, 730)
@@ -31,7 +34,7 @@ def _cases_over_limits(rule: str, cases: DataFrame, days: str, limits: Sequence[
         )
         for limit in limits
     ]
-    return per_vendor.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return aggregate_rows(per_vendor, *totals)
 
 
 def day_limit_sweep(
@@ -90,3 +93,49 @@ def spike_tier_sweep(
         .agg(F.array(*counts).alias("counts"))
         .select("lookback_days", "tier", F.inline("counts"))
     )
+
+
+def alert_dispute_lift(alerts: DataFrame, invoices: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How much more often the invoices that each rule points to are disputed than all invoices.
+
+    An alert on an invoice points to that invoice, a spike to the vendor's invoices of that month,
+    and a missed month to those of the month after it. Undecided reviews do not count.
+    """
+    on_invoices, on_months = (GAP, ACCRUAL), (SPIKE, MISSING)
+    month = F.add_months(F.trunc("alert_date", "month"), is_kind(MISSING).cast("int"))
+    pointers = materialize(
+        alerts.select("alert_type", "invoice_id", VENDOR, month.alias("month_start")).distinct()
+    )
+
+    def flags(kinds: Sequence[AlertKind], *key: str) -> DataFrame:
+        own = pointers.where(F.col("alert_type").isin([kind.alert_type for kind in kinds]))
+        return own.groupBy(*key).agg(*(F.bool_or(is_kind(k)).alias(k.alert_type) for k in kinds))
+
+    verdicts = (
+        reviews.groupBy("invoice_id")
+        .agg(F.count("disputed").alias("reviews"), F.count_if("disputed").alias("disputes"))
+        .join(first_headers(invoices), "invoice_id", "left")
+        .join(flags(on_invoices, "invoice_id"), "invoice_id", "left")
+    )
+    flagged = HotKeys.of(calendar_buckets(invoices), MONTH_KEY).join(
+        calendar_buckets(verdicts),
+        flags(on_months, *MONTH_KEY).dropna(subset="month_start"),
+        "left",
+        nulls_match=True,
+    )
+
+    def outcome(kind: AlertKind) -> Column:
+        reviewed, disputed = (
+            F.zeroifnull(F.sum(F.when(F.col(kind.alert_type), F.col(count))))
+            for count in ("reviews", "disputes")
+        )
+        rate = F.try_divide(disputed, reviewed)
+        return F.struct(
+            F.lit(kind.alert_type).alias("alert_type"),
+            reviewed.alias("reviews"),
+            disputed.alias("disputes"),
+            rate.alias("dispute_rate"),
+            F.try_divide(rate * F.sum("reviews"), F.sum("disputes")).alias("lift"),
+        )
+
+    return aggregate_rows(flagged, *map(outcome, on_invoices + on_months))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallywatch import schemas
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import append
 from tallywatch.operators.csv_checks import FAULT_COLUMNS, check_records
 from tallywatch.operators.quality import deduplicate_invoices, losing_versions
 from tallywatch.sources.scratch import materialize

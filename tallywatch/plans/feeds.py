@@ -1,9 +1,12 @@
-"""Publishing the whole alert feed, as CSV files or as a table."""
+"""Whole runs of the alert feed: from CSV, into a table, per firm, or for an earlier day."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallywatch.operators.accruals import CANDIDATE_KEY
 from tallywatch.operators.alerts import with_alert_id
+from tallywatch.operators.changes import invoices_as_of
 from tallywatch.operators.feed import INTENDED, Rules, alert_feed
 from tallywatch.operators.firms import invoices_by_firm
 from tallywatch.sources import csv_files
@@ -44,3 +47,15 @@ def alert_feed_by_firm(
     """The feed per firm, so that a renamed vendor neither fakes nor hides an alert."""
     by_firm = materialize(invoices_by_firm(invoices.select(*RULE_COLUMNS), links))
     return alert_feed(by_firm, line_items, rules)
+
+
+def alerts_as_of(
+    invoices: DataFrame,
+    line_items: DataFrame,
+    changes: DataFrame,
+    as_of: date,
+    rules: Rules = INTENDED,
+) -> DataFrame:
+    """The feed that a run at the end of `as_of` would have given, to explain what people saw."""
+    known = materialize(invoices_as_of(invoices.select(*RULE_COLUMNS), changes, as_of))
+    return alert_feed(known, line_items, rules)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch import schemas
-from tallywatch.functions.joins import append, join_on
+from tallywatch.functions.frames import append, join_on
 from tallywatch.operators import spend
 from tallywatch.operators.accruals import latest_line_end
 from tallywatch.operators.alerts import with_alert_id

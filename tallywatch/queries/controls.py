@@ -21,6 +21,11 @@ def duplicate_invoice_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_invoice_suspects(invoices_in(spark, data_dir))
 
 
+def decimal_slip_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-off amounts of exactly ten or a hundred times a vendor's recurring one."""
+    return audits.decimal_slip_suspects(invoices_in(spark, data_dir))
+
+
 def shortened_payment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices that leave fewer days to pay than is usual for their vendor."""
     return audits.shortened_payment_terms(invoices_in(spark, data_dir))

@@ -1,12 +1,17 @@
 """The four alert rules, the feed, and reports on the feed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators import accruals, feed, feed_reports, gaps, missing, spikes, sweeps
+from tallywatch.operators import accruals, feed, feed_reports, gaps, missing, spikes, tuning
 from tallywatch.operators.spend import billed_months
 from tallywatch.plans import feeds
 from tallywatch.sources.tables import invoices_and_lines_in, invoices_in, read_table
 
+# The first month-end after the year-end extract.
+FIRST_CLOSE = date(2025, 1, 31)
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.alert_feed(*invoices_and_lines_in(spark, data_dir))
@@ -49,6 +54,12 @@ def alert_feed_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.alert_feed_by_firm(*invoices_and_lines_in(spark, data_dir), links)
 
 
+def alerts_as_of(spark: SparkSession, data_dir: str, as_of: date = FIRST_CLOSE) -> DataFrame:
+    """The feed as it stood on an earlier day, with only the changes made by then."""
+    changes = read_table(spark, data_dir, "invoice_changes")
+    return feeds.alerts_as_of(*invoices_and_lines_in(spark, data_dir), changes, as_of)
+
+
 def rule_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that change on switching from the as-written rules to the intended ones."""
     return feed.rule_variant_diff(invoices_in(spark, data_dir))
@@ -81,9 +92,15 @@ def alert_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap and accrual alerts that limits from 15 to 390 days would raise."""
-    return sweeps.day_limit_sweep(*invoices_and_lines_in(spark, data_dir))
+    return tuning.day_limit_sweep(*invoices_and_lines_in(spark, data_dir))
 
 
 def spike_tier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spikes that other look-backs and multiples would raise in each tier."""
-    return sweeps.spike_tier_sweep(billed_months(invoices_in(spark, data_dir)))
+    return tuning.spike_tier_sweep(billed_months(invoices_in(spark, data_dir)))
+
+
+def alert_dispute_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the invoices that each rule points to are disputed, against all invoices."""
+    reviews = read_table(spark, data_dir, "invoice_reviews")
+    return tuning.alert_dispute_lift(_feed(spark, data_dir), invoices_in(spark, data_dir), reviews)

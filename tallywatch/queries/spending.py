@@ -48,6 +48,11 @@ def catch_up_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spike_reports.catch_up_spikes(_billed_months(spark, data_dir))
 
 
+def spikes_from_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spikes that exist only because an invoice was loaded more than once."""
+    return spike_reports.spikes_from_repeats(invoices_in(spark, data_dir))
+
+
 def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's normal month, with all spikes removed."""
     return spike_reports.spike_free_baseline(_billed_months(spark, data_dir))
@@ -68,6 +73,11 @@ def new_line_item_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.new_line_item_alerts(*invoices_and_lines_in(spark, data_dir))
 
 
+def price_increase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A product's fixed price steps up and stays up."""
+    return items.price_increase_alerts(*invoices_and_lines_in(spark, data_dir))
+
+
 def prepaid_amortization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly expense and remaining balance of each prepaid invoice."""
     return accruals.prepaid_amortization(*invoices_and_lines_in(spark, data_dir))

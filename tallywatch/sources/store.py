@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch.functions.joins import join_on
+from tallywatch.functions.frames import join_on
 from tallywatch.sources.csv_files import read_csv, write_csv
 from tallywatch.sources.files import Folder
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.functions.joins import append
+from tallywatch.functions.frames import append
 from tallywatch.operators import accruals, gaps, missing, spikes
 from tallywatch.operators.feed import INTENDED, Rules
 from tallywatch.operators.spend import MONTH_KEY, billed_months, dated, monthly_vendor_spend

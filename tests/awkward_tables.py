@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tallywatch.sources.tables import TABLE_SCHEMAS
-from tests.helpers import arrow_table
+from tests.helpers import arrow_table, line, monthly_amounts
 
 # The last two sort one way by code point and the other way in UTF-16.
 VENDORS = [None, "", "None", "acme", "ACME", " acme ", 'Smith, "Sons"', "#7", "ｚ", "\U0001f600"]
@@ -144,6 +144,10 @@ def build(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     invoices = _invoices(rng)
     line_items = _line_items(rng, invoices)
+    subscription = monthly_amounts("subscription", 12, 12, 12, 13, 13, 1300, 13, 14, 14, 9000)
+    invoices += subscription + subscription[-1:] + monthly_amounts("doubled", 9000, 9000)
+    invoices += invoices[-1:] * 2
+    line_items += [line(row[0], amount=row[5]) for row in subscription]
     tables = {
         "invoices": invoices,
         "line_items": line_items,

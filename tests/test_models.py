@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -213,6 +214,21 @@ def test_successions_agree_with_links_that_the_model_never_saw(spark, large_dir)
     assert len(likely & known) >= max(0.7 * len(likely), 0.2 * len(known))
 
 
+def test_traits_find_the_successions_that_comparing_all_vendors_would(spark, sample_dir):
+    tables = invoices_and_lines_in(spark, sample_dir)
+    profiles = vendor_links.vendor_profiles(*tables)
+    in_order = [
+        (new[VENDOR], old[VENDOR])
+        for new, old in permutations(profiles.collect(), 2)
+        if old.last_date < new.first_date
+    ]
+    pairs = frame(spark, in_order, "new string, old string")
+    exact = vendor_links.best_predecessors(pairs, profiles)
+    likely = set(exact.where(F.col("score") >= vendor_links.MIN_SCORE).collect())
+    found = likely.intersection(vendor_links.score_successions(*tables).collect())
+    assert len(found) >= 0.95 * len(likely) > 0
+
+
 def test_a_renamed_vendor_is_suggested_until_links_connect_it(spark, small_hot_keys):
     schedules = {
         "old": (range(1, 7), 300.0, "rent"),
