@@ -134,9 +134,9 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a store that its current version no longer needs."""
-    for folder in Store(spark, args.store).superseded_folders():
-        print(folder)
+    """List the paths in a store that its current version no longer needs."""
+    for path in Store(spark, args.store).superseded_paths():
+        print(path)
 
 
 def month(text: str) -> date:

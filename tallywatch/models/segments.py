@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallywatch.functions.dates import months_apart
 from tallywatch.functions.money import mean_dollars, to_cents
 from tallywatch.operators.alerts import DAY_LIMIT
-from tallywatch.operators.skew import task_count
 from tallywatch.operators.spend import dated
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
 
 _NEGLIGIBLE_SPREAD = 1e-9
+_MIN_PARTITIONS = 8
+_VENDORS_PER_PARTITION = 500_000
 
 
 def billing_profiles(invoices: DataFrame) -> DataFrame:
@@ -60,9 +61,10 @@ def vendor_billing_segments(invoices: DataFrame, segments: int = 5, seed: int =
     if not features:
         return profiles.withColumn("segment", F.lit(0))
 
-    # The first centres are sampled by position, so the layout must not depend on the input's.
+    # The first centres are sampled by position, so the layout must depend only on the vendors.
+    partitions = _MIN_PARTITIONS + profiles.count() // _VENDORS_PER_PARTITION
     points = (
-        profiles.repartition(task_count(invoices.sparkSession), VENDOR)
+        profiles.repartition(partitions, VENDOR)
         .sortWithinPartitions(VENDOR)
         .select(array_to_vector(F.array(*features)).alias("features"))
     )

@@ -167,16 +167,17 @@ class Store:
             self.write(name, rows, as_csv)
         return self.read(name)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions and failed runs, for a retention policy to expire."""
-        live = {name for table in self._tables.values() for name in [table.base, *table.patches]}
-        superseded = []
+    def superseded_paths(self) -> list[str]:
+        """What earlier versions and failed runs left behind, for a retention policy to expire."""
+        latest = Store(self.spark, self.path)
+        live = {name for table in latest._tables.values() for name in [table.base, *table.patches]}
+        paths = self._root.glob("_commits/*.json")[:-1]
         for path in self._root.glob("*/run=*"):
             table, run = path.split("/")[-2:]
             written_for = int(run.removeprefix("run=").split("-")[0])
-            if written_for <= self.version and f"{table}/{run}" not in live:
-                superseded.append(path)
-        return superseded
+            if written_for <= latest.version and f"{table}/{run}" not in live:
+                paths.append(path)
+        return paths
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:

@@ -56,7 +56,7 @@ def test_the_csv_feed_is_shown_and_replaced_only_by_a_finished_run(run, capsys):
     assert csv_feed_size(run(f"{command} --as-written")) == 2 + 62
     capsys.readouterr()
     run("superseded ./out")
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert capsys.readouterr().out.count("alerts_csv/run=") == 2
 
 
 def test_store_feed(run):

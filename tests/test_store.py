@@ -40,7 +40,7 @@ def test_upserts_behave_like_a_dictionary_of_lists_across_compactions(spark, sto
         expected |= dict.fromkeys(cleared, []) | written
         assert_rows(store.read("t"), [(k, v) for k, values in expected.items() for v in values])
     store.commit()
-    assert len(store.superseded_folders()) == 8
+    assert len(store.superseded_paths()) == 8
 
 
 def test_a_second_writer_is_refused(spark, store):
@@ -57,7 +57,8 @@ def test_replacing_a_table_removes_nothing_and_lists_what_may_expire(spark, stor
     store.publish("t", pairs(spark, ("new", 2)))
     store.write("t", pairs(spark, ("still being written", 3)))
     assert Path(old).is_dir()
-    assert reopened(store).superseded_folders() == [f"file:{old}"]
+    first_commit = f"{store.path}/_commits/0000000001.json"
+    assert store.superseded_paths() == [f"file:{first_commit}", f"file:{old}"]
 
 
 def test_a_missing_table_is_named(store):
