@@ -8,7 +8,7 @@ third of a chain, so n ids take some log n passes of shrinking size. No group is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.operators.skew import HotKeys, hot_key_rows, salted_join
+from tallywatch.operators.skew import HotKeys, salted_join, smallest_hot_key
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
 
@@ -48,7 +48,7 @@ def _components(pairs: DataFrame) -> DataFrame:
     passes = [(nodes.withColumn("label", F.col("node")), no_hubs)]
     edges, count = _stored_edges(pairs)
     while count:
-        may_have_hubs = count >= hot_key_rows(pairs.sparkSession)
+        may_have_hubs = count >= smallest_hot_key(pairs.sparkSession)
         hubs = HotKeys.of(edges, ["node"]) if may_have_hubs else no_hubs
         labels = materialize(_merge_targets(edges, hubs))
         passes.append((labels, hubs))

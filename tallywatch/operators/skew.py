@@ -8,18 +8,19 @@ explicitly. Which keys count as hot affects only the speed of a job, never its r
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.frames import join_on
 
+# A session may set the size from which a key is hot. By default it is one task's share of the rows.
 HOT_KEY_ROWS = "spark.tallywatch.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
 
-_SPARK_DEFAULT_PARTITIONS = 200
-_SAMPLED_ROWS_PER_HOT_KEY = 200
-_SLICES_PER_TASK = 8
+_SMALLEST_KEY_WORTH_SPLITTING = 20_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 2_000
+_SLICES_PER_TASK = 8
+_SPARK_DEFAULT_PARTITIONS = 200
 
 
 def task_count(spark: SparkSession) -> int:
@@ -43,9 +44,25 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+def smallest_hot_key(spark: SparkSession) -> int:
+    """The number of rows below which no key is split, however small its table."""
+    return int(spark.conf.get(HOT_KEY_ROWS, None) or _SMALLEST_KEY_WORTH_SPLITTING)
+
+
+def _estimate_sizes(keyed: DataFrame) -> tuple[float, list[tuple[Row, float]]]:
+    """From a sample: the number of rows, and the number with each of the largest keys."""
+    smallest = smallest_hot_key(keyed.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / smallest)
+    sizes = (
+        keyed.sample(fraction, seed=0)
+        .select(F.struct("*").alias("key"))
+        .rollup("key")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") >= smallest)
+        .orderBy(F.desc("size"), "key")
+        .take(1 + _MAX_HOT_KEYS)
+    )
+    return (sizes[0].size, sizes[1:]) if sizes else (0, [])
 
 
 @dataclass(frozen=True)
@@ -62,17 +79,21 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate key sizes from a sample. This runs a small job over the key columns."""
-        spark = rows.sparkSession
-        threshold, tasks = hot_key_rows(spark), task_count(spark)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        tasks_filled = F.col("count") / (fraction * threshold)
-        slices = F.ceil(F.least(tasks_filled, F.lit(tasks)) * _SLICES_PER_TASK)
-        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-        largest = sizes.where(tasks_filled >= 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-        largest = largest.select(*keys, slices.alias("_slices"))
+        """Find the hot keys of some rows. This runs a small job over the key columns."""
+        spark, keyed = rows.sparkSession, rows.select(*keys)
+        total, sizes = _estimate_sizes(keyed)
+        tasks, threshold = task_count(spark), smallest_hot_key(spark)
+        if not spark.conf.get(HOT_KEY_ROWS, None):
+            threshold = max(threshold, total / tasks)
+
         # As literals, the keys are the same for both sides of a join and for any retried task.
-        found = [F.struct(*map(F.lit, row)).cast(largest.schema) for row in largest.collect()]
+        found = [
+            F.struct(*map(F.lit, key))
+            .cast(keyed.schema)
+            .withField("_slices", F.lit(int(min(size / threshold, tasks) * _SLICES_PER_TASK)))
+            for key, size in sizes
+            if size >= threshold
+        ]
         if not found:
             return cls(keys)
         table = spark.range(1, numPartitions=1).select(F.inline(F.array(*found)))
@@ -112,3 +133,16 @@ def salted_join(
 ) -> DataFrame:
     """`HotKeys.join` for a `many` that is cheap enough to sample."""
     return HotKeys.of(many, keys).join(many, few, how, nulls_match)
+
+
+class SaltedJoins:
+    """A salted `join_on` for a job that joins one table often. It samples each set of keys once."""
+
+    def __init__(self):
+        self._hot: dict[tuple[str, ...], HotKeys] = {}
+
+    def __call__(self, many: DataFrame, few: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        keys = tuple(keys)
+        if keys not in self._hot:
+            self._hot[keys] = HotKeys.of(many, keys)
+        return self._hot[keys].join(many, few, how, nulls_match=True)

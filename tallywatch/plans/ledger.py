@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch import schemas
-from tallywatch.functions.frames import append, join_on
+from tallywatch.functions.frames import append
 from tallywatch.operators import spend
 from tallywatch.operators.accruals import latest_line_end
 from tallywatch.operators.alerts import with_alert_id
 from tallywatch.operators.changes import CHANGE_ORDER, latest_changes
 from tallywatch.operators.feed import INTENDED, Rules, alert_feed
+from tallywatch.operators.skew import SaltedJoins
 from tallywatch.plans.feeds import ALERTS, RULE_COLUMNS
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
@@ -38,10 +39,11 @@ class Ledger:
         self.store = store
         self._line_items = line_items
         self._rules = rules
+        self._join = SaltedJoins()
 
     def invoices(self, matching: DataFrame | None = None) -> DataFrame:
         """The invoices, or the `matching` ones, as they stand after every merged change."""
-        return _standing(self.store.read(INVOICES, matching))
+        return _standing(self.store.read(INVOICES, matching, self._join))
 
     def alert_changes(self, after_version: int = 0) -> DataFrame:
         """The alerts that merges raised or withdrew, each with the store `version` that did so."""
@@ -99,7 +101,7 @@ class Ledger:
 
     def _merge_invoices(self, changes: DataFrame) -> DataFrame:
         """Write the changes that are news, and return the invoice rows they remove or add."""
-        before = self.store.read(INVOICES)
+        before = self.store.read(INVOICES, join=self._join)
         stamp = F.struct(*CHANGE_ORDER)
         known = before.where(F.col("change_id").isNotNull())
         news = (
@@ -108,12 +110,13 @@ class Ledger:
             .where(F.col("known").isNull() | (stamp > F.col("known")))
         )
         added = self.store.upsert(INVOICES, news, ["invoice_id"])
-        return _standing(append(before.join(added, "invoice_id", "semi"), added))
+        removed = self._join(before, added.select("invoice_id"), ["invoice_id"], "semi")
+        return _standing(append(removed, added))
 
     def _refresh_monthly_spend(self, affected: DataFrame) -> None:
         key = spend.MONTH_KEY
         touched = materialize(spend.billed_months(affected).select(*key))
-        invoices = join_on(spend.calendar_buckets(self.invoices()), touched, key, "semi")
+        invoices = self._join(spend.calendar_buckets(self.invoices()), touched, key, "semi")
         totals = spend.spend_in_dollars(spend.billed_months(invoices))
         self.store.upsert(MONTHLY_SPEND, totals, key, clear=touched)
 
@@ -124,7 +127,7 @@ class Ledger:
         ids = invoices.select("invoice_id").distinct()
         lines = latest_line_end(self._lines()).join(ids, "invoice_id", "semi")
         lines = lines.withColumnRenamed("latest_line_end", "period_end_date")
-        old = self.store.read(ALERTS, matching=vendors).withColumn("had", F.lit(1))
+        old = self.store.read(ALERTS, vendors, self._join).withColumn("had", F.lit(1))
         new = alert_feed(invoices, lines, self._rules).withColumn("has", F.lit(1))
         return (
             append(old, new)

@@ -9,7 +9,7 @@ version it opened. A store takes one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -63,11 +63,16 @@ class Store:
         """Where the last full copy of a table lies."""
         return self._full_path(self._table(name).base)
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table, or only its rows that agree with a row of `matching` in all of its columns."""
+    def read(
+        self, name: str, matching: DataFrame | None = None, join: Callable[..., DataFrame] = join_on
+    ) -> DataFrame:
+        """A table, or only its rows that agree with a row of `matching` in all of its columns.
+
+        For a table with very uneven keys, pass a `join` that splits them.
+        """
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
+            return rows if matching is None else join(rows, matching, matching.columns, "semi")
 
         table = self._table(name)
         if table.is_csv:
@@ -78,7 +83,7 @@ class Store:
             return base
         patched = self._read_patches(table, table.patches)
         if table.key:
-            base = join_on(base, patched.select(*table.key), table.key, "anti")
+            base = join(base, patched.select(*table.key), table.key, "anti")
         if table.key and len(table.patches) > 1:
             newest = F.max("_patch").over(Window.partitionBy(*table.key))
             patched = patched.withColumn("_newest", newest).where("_patch = _newest")

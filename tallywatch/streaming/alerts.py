@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.functions.frames import append
 from tallywatch.operators import accruals, gaps, missing, spikes
 from tallywatch.operators.feed import INTENDED, Rules
+from tallywatch.operators.skew import salted_join
 from tallywatch.operators.spend import MONTH_KEY, billed_months, dated, monthly_vendor_spend
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
@@ -97,7 +98,8 @@ def track_accrual_alerts(
 
     def refresh(store: Store, batch: DataFrame) -> None:
         new = store.append(SUMMARY, batch.groupBy(*key).agg(F.max("line_end").alias("line_end")))
-        touched = materialize(store.read(SUMMARY).join(new, "invoice_id", "semi"))
+        ids = new.select("invoice_id").distinct()
+        touched = materialize(salted_join(store.read(SUMMARY), ids, ["invoice_id"], "semi"))
         headers = append(touched.where(is_header), new.where(F.col("invoice_id").isNull()))
         lines = touched.select("invoice_id", F.col("line_end").alias("period_end_date"))
         # Coverage only ever grows, so an alert may be replaced but is never withdrawn.

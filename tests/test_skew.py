@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators.running import sort_and_number, with_position
-from tallywatch.operators.skew import HOT_KEY_ROWS, HotKeys, salted_join
+from tallywatch.operators.skew import HOT_KEY_ROWS, HotKeys, salted_join, task_count
 from tests.helpers import assert_rows, setting
 
 ROWS = 30_000
@@ -32,6 +32,14 @@ def test_only_large_keys_are_hot(skewed):
     assert not HotKeys.of(skewed, ["id"])
 
 
+def test_by_default_a_key_is_hot_if_it_exceeds_a_tasks_share(spark):
+    n, share = F.col("id"), 1_600_000 // task_count(spark)
+    key = F.when(n < share // 2, -1).when(n >= 1_000_000, -2).otherwise(n)
+    rows = spark.range(1_600_000).withColumn("key", key)
+    assert_rows(HotKeys.of(rows, ["key"]).slices.select("key"), [(-2,)])
+    assert not HotKeys.of(spark.range(5_000).withColumn("key", F.lit(1)), ["key"])
+
+
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
 def test_a_salted_join_is_whole_and_balanced(skewed, columns, nulls_match):
