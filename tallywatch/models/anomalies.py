@@ -74,6 +74,7 @@ def invoice_anomaly_scores(invoices: DataFrame, line_items: DataFrame) -> DataFr
     The traits are the amount, the wait since the previous invoice, the payment terms, the number
     of lines, and how far the lines' total is from the header's. An unknown trait scores 0.
     `anomaly_score` combines them, and `main_reason` names the largest if the score is notable.
+    The quartiles of a vendor with many thousands of invoices are estimates.
     """
     vendors = HotKeys.of(invoices, [VENDOR])
     measured = materialize(_measured(invoices, line_items, vendors))

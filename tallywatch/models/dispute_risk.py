@@ -21,33 +21,43 @@ _REPEAT_DAYS = 10
 _PRIOR_VERDICTS = 10
 
 
-def _described_reviews(reviews: DataFrame, invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Each review with one header of its invoice, its lines' reach and its vendor's usual size."""
-    amount = F.col("total_amount")
-    size = F.when(is_finite(amount), F.log1p(F.greatest(amount, F.lit(0.0))))
-    header = F.struct("invoice_date", VENDOR, amount, "due_date", "period_end_date")
+def _size() -> Column:
+    """The amount on a logarithmic scale, 0 for a credit note."""
+    return F.when(is_finite("total_amount"), F.log1p(F.greatest("total_amount", F.lit(0.0))))
+
+
+def _invoice_facts(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
+    """One row per invoice id, taken from its latest header."""
+    header = F.struct("invoice_date", VENDOR, "total_amount", "due_date", "period_end_date")
     headers = identified(invoices).groupBy("invoice_id").agg(F.max(header).alias("header"))
     headers = with_preceding(
         headers.select("invoice_id", "header.*"),
-        HotKeys.of(invoices, [VENDOR, "total_amount"]),
-        ["invoice_date", "invoice_id"],
-        "same_amount_on",
-        F.max,
-        F.col("invoice_date"),
+        groups=HotKeys.of(invoices, [VENDOR, "total_amount"]),
+        order=["invoice_date", "invoice_id"],
+        name="same_amount_on",
+        aggregate=F.max,
+        value=F.col("invoice_date"),
     )
-    facts = headers.join(latest_line_end(line_items), "invoice_id", "left")
     coverage_end = F.greatest("period_end_date", "latest_line_end")
-    described = salted_join(reviews, facts, ["invoice_id"], "left").select(
-        *reviews.columns,
+    return headers.join(latest_line_end(line_items), "invoice_id", "left").select(
+        "invoice_id",
         VENDOR,
-        size.alias("size"),
+        _size().alias("size"),
         F.datediff("due_date", "invoice_date").alias("terms_days"),
         F.datediff(coverage_end, "invoice_date").alias("days_ahead"),
         F.datediff("invoice_date", "same_amount_on").alias("days_since_same_amount"),
     )
-    vendors = invoices.where(size > 0).groupBy(VENDOR).agg(
-        F.avg(size.cast("decimal(9,3)")).cast("double").alias("usual_size"),
-        F.count("*").alias("vendor_invoices"),
+
+
+def _described_reviews(reviews: DataFrame, invoices: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Each review with the facts of its invoice and its vendor's usual size, where known."""
+    described = salted_join(reviews, _invoice_facts(invoices, line_items), ["invoice_id"], "left")
+    # A mean of decimals, unlike one of doubles, does not depend on the order of the rows.
+    usual_size = F.avg(_size().cast("decimal(9,3)")).cast("double")
+    vendors = (
+        invoices.where(_size() > 0)
+        .groupBy(VENDOR)
+        .agg(usual_size.alias("usual_size"), F.count("*").alias("vendor_invoices"))
     )
     return HotKeys.of(invoices, [VENDOR]).join(described, vendors, "left")
 

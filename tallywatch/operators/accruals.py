@@ -60,7 +60,10 @@ def keyed_accrual_alerts(
 def accrual_alerts(
     invoices: DataFrame, line_items: DataFrame, horizon_days: int = DAY_LIMIT
 ) -> DataFrame:
-    """Alert on invoices whose header or lines end more than `horizon_days` after the invoice."""
+    """Alert on invoices whose header or lines end more than `horizon_days` after the invoice.
+
+    Headers that agree in id, vendor, date and period end raise one alert. Lines are not required.
+    """
     return keyed_accrual_alerts(invoices, line_items, horizon_days).drop("period_end_date")
 
 

@@ -23,6 +23,7 @@ SHORT_TERMS = AlertKind(
 def duplicate_invoice_suspects(invoices: DataFrame, within_days: int = 6) -> DataFrame:
     """Bills that repeat a vendor's amount under another id, at most `within_days` days later.
 
+    A bill's matches are those before it by date, then id; an id that repeats is still one bill.
     Matches are counted from daily totals and never listed, because a vendor that sends thousands
     of equal bills a day would have millions of pairs.
     """
@@ -100,7 +101,7 @@ def decimal_slip_suspects(
 
 
 def shortened_payment_terms(invoices: DataFrame) -> DataFrame:
-    """Invoices with fewer days to pay than their vendor most often gives."""
+    """Invoices with fewer days to pay than their vendor most often gives; ties go to the fewer."""
     terms = (
         invoices.select("invoice_id", VENDOR, "invoice_date", "due_date")
         .withColumn("terms_days", F.datediff("due_date", "invoice_date"))

@@ -25,7 +25,14 @@ _LONGEST_GAP_WITHIN_A_MONTH = 30
 
 @dataclass(frozen=True)
 class Rules:
-    """The thresholds and variants of the four rules; each rule's function explains its own."""
+    """The thresholds and variants of the four rules.
+
+    min_gap_days: a longer silence raises a gap alert.
+    horizon_days: coverage further ahead raises an accrual alert.
+    baseline, tiers: what a month is compared with, and by how much it must exceed it.
+    min_run, adjacency: how many months in a row make a vendor regular, and whether years count.
+    span: whether missing-invoice alerts stop at the end of the month.
+    """
 
     min_gap_days: int = DAY_LIMIT
     horizon_days: int = DAY_LIMIT
@@ -35,6 +42,12 @@ class Rules:
     adjacency: Adjacency = "calendar"
     span: Span = "month"
 
+    def __post_init__(self) -> None:
+        if self.min_gap_days < 0 or self.min_run < 1 or not self.tiers:
+            raise ValueError("Rules need min_gap_days >= 0, min_run >= 1 and at least one tier")
+        # Stores compare rules by their text, so equal tiers must print alike.
+        object.__setattr__(self, "tiers", tuple(sorted(self.tiers, key=lambda tier: tier.floor)))
+
 
 INTENDED = Rules()
 
@@ -76,7 +89,11 @@ def alert_feed(invoices: DataFrame, line_items: DataFrame, rules: Rules = INTEND
 
 
 def rule_variant_diff(invoices: DataFrame) -> DataFrame:
-    """The alerts that `INTENDED` and `AS_WRITTEN` disagree on, to review before switching."""
+    """The alerts that `INTENDED` and `AS_WRITTEN` disagree on, to review before switching.
+
+    An alert is identified by its type, vendor and date. `difference` is "intended_only",
+    "as_written_only" or "text_differs".
+    """
     # Wrapped in a struct, a null text still shows that its side has the alert.
     text = F.struct("alert_text")
     sides = append(

@@ -65,5 +65,8 @@ def gap_alerts_from_stretches(stretches: DataFrame, min_gap_days: int = DAY_LIMI
 
 
 def vendor_gap_alerts(invoices: DataFrame, min_gap_days: int = DAY_LIMIT) -> DataFrame:
-    """Alert on a vendor's first invoice after more than `min_gap_days` days without one."""
+    """Alert on a vendor's first invoice after more than `min_gap_days` days without one.
+
+    A vendor's very first invoice never alerts. Of several on the day, the lowest id is named.
+    """
     return gap_alerts_from_stretches(billing_stretches(invoices, min_gap_days), min_gap_days)

@@ -99,7 +99,10 @@ def spike_line_item_drivers(
     count: int = 3,
     tiers: Sequence[Tier] = DEFAULT_TIERS,
 ) -> DataFrame:
-    """Explain each spike by the products that grew most since the vendor's previous month."""
+    """Explain each spike by the products that grew most since the vendor's previous month.
+
+    That is its latest earlier month with an invoice. Products that did not grow are left out.
+    """
     busy_months = HotKeys.of(spend.calendar_buckets(invoices), spend.MONTH_KEY)
     headers = busy_months.join(
         spend.calendar_buckets(first_headers(invoices)).select("invoice_id", *spend.MONTH_KEY),

@@ -59,7 +59,11 @@ def missing_invoice_alerts(
     adjacency: Adjacency = "calendar",
     span: Span = "month",
 ) -> DataFrame:
-    """Alert on each day of a month skipped after `min_run` billed ones, if billing resumed."""
+    """Alert on each day of a month skipped after `min_run` billed ones, if billing resumed.
+
+    Only the first month of a gap counts. A vendor that stops for good is left to
+    `lapsed_regular_vendors`. The message names the vendor's usual day over its whole history.
+    """
     return missing_alerts_from_months(billed_months(invoices), min_run, adjacency, span)
 
 
@@ -110,7 +114,10 @@ def overdue_invoice_alerts(
 def lapsed_regular_vendors(
     invoices: DataFrame, as_of: date, min_run: int = REGULAR_MONTHS
 ) -> DataFrame:
-    """Regular vendors that stopped before the month of `as_of`, which no other rule reports."""
+    """Regular vendors that stopped before the month of `as_of`, which no other rule reports.
+
+    `run_months` and `run_spend` describe the final run. Later invoices are ignored.
+    """
     latest_first = Window.partitionBy(VENDOR).orderBy(F.desc("month_start"))
     months_back = months_apart(F.first("month_start").over(latest_first), "month_start")
     final_runs = (
@@ -130,7 +137,11 @@ def lapsed_regular_vendors(
 
 
 def missed_month_accruals(invoices: DataFrame, min_run: int = REGULAR_MONTHS) -> DataFrame:
-    """Estimate what to accrue for each missed month, from the `min_run` months before it."""
+    """Estimate what to accrue for each missed month, from the `min_run` months before it.
+
+    `estimate` is their mean spend and `gap_estimate` extends it over the whole gap. Compare that
+    with `resumed_spend`, the next billed month, to see whether the vendor caught up.
+    """
     order = billing_order()
     recent = order.rowsBetween(1 - min_run, 0)
     monthly = billed_months(invoices).withColumns(

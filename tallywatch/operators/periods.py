@@ -20,7 +20,11 @@ START, END = "period_start_date", "period_end_date"
 
 
 def overlapping_service_periods(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Invoices that charge again for days of a product that the vendor has already billed."""
+    """Invoices that charge again for days of a product that the vendor has already billed.
+
+    An invoice's span for a product runs from the earliest start to the latest end of its positive
+    lines. `overlap_days` counts its days that spans before it cover, by start, end and invoice id.
+    """
     is_charge = is_finite("total_amount") & (F.col("total_amount") > 0)
     charges = line_items.where(is_charge & is_valid_period()).select("invoice_id", ITEM, START, END)
     spans = materialize(
@@ -81,7 +85,10 @@ def upcoming_renewals(
     notice_days: int = DAY_LIMIT,
     horizon_days: int = DAY_LIMIT,
 ) -> DataFrame:
-    """Products prepaid for more than `horizon_days` whose last period ends within the notice."""
+    """Products prepaid for more than `horizon_days` whose last period ends within the notice.
+
+    A renewal billed by `as_of` moves the end, and so takes the product off the list.
+    """
     running = line_items.where(F.col(ITEM).isNotNull() & (F.col(END) >= F.lit(as_of)))
     lines = billed_lines(dated(invoices, as_of), running.select("invoice_id", ITEM, END))
     latest_first, expires_on = (-F.unix_date(END)).alias("order"), F.col(END).alias("expires_on")
@@ -140,6 +147,7 @@ def _doubled(chains: Column, _: Column) -> Column:
 def renewal_chains(invoices: DataFrame) -> DataFrame:
     """Trace each service period back, through periods that adjoin, to where its contract began.
 
+    A period renews the one that ends the day before it starts or, of several, the latest to start.
     A vendor has at most one renewable period per calendar day, so its chains fit in one array and
     are resolved there by pointer doubling, in a logarithmic number of steps and with no shuffle.
     """

@@ -68,7 +68,10 @@ def _invoice_id_checks(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
 
 
 def input_quality_report(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Count each table's nulls, bad values, repeats and unmatched ids, one row per check."""
+    """Count each table's nulls, bad values, repeats and unmatched ids, one row per check.
+
+    A row can fail several checks. Of repeated rows or ids, the first does not count as a failure.
+    """
     due_early = F.col("due_date") < F.col("invoice_date")
     repeated_lines = F.sum(F.when(F.col("line_item_id").isNotNull(), F.col("count") - 1))
     return append(
@@ -83,7 +86,11 @@ def input_quality_report(invoices: DataFrame, line_items: DataFrame) -> DataFram
 
 
 def invoice_line_reconciliation(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Check that each invoice id has one header and lines that add up to it, ignoring repeats."""
+    """Check that each invoice id has one header and lines that add up to it, ignoring repeats.
+
+    `status` is the first that applies of "no_header", "conflicting_headers", "no_lines",
+    "no_amount" and "mismatch", or else "balanced". `difference` is the header less the lines.
+    """
 
     def amounts(rows: DataFrame, is_header: bool) -> DataFrame:
         distinct = identified(rows).distinct()
@@ -125,6 +132,7 @@ def _distinct_versions(invoices: DataFrame) -> DataFrame:
 def deduplicate_invoices(invoices: DataFrame) -> DataFrame:
     """Keep one whole header per invoice id, with the `copies` and `versions` it stands for.
 
+    Of differing headers, the one with the latest date is kept, then the one with the most money.
     Headers without an id cannot be told to be the same invoice, so only their exact repeats go.
     """
     header = F.struct(*_PRECEDENCE)

@@ -53,7 +53,11 @@ def top_spikes_per_month(
 def catch_up_spikes(
     monthly: DataFrame, min_run: int = REGULAR_MONTHS, tiers: Sequence[Tier] = DEFAULT_TIERS
 ) -> DataFrame:
-    """The spikes that follow unbilled months, judged again with their spend spread over those."""
+    """The spikes that follow unbilled months, judged again with their spend spread over those.
+
+    `still_spike` tells whether that `spread_spend` would alert too, and `after_missed_month`
+    whether the gap raised missing-invoice alerts.
+    """
     order = billing_order()
     previous = F.lag("month_start").over(order)
     was_regular = months_apart(previous, F.lag("month_start", min_run).over(order)) == min_run - 1

@@ -85,7 +85,11 @@ def spike_alerts_from_months(
 def spend_spike_alerts(
     invoices: DataFrame, baseline: Baseline = "trailing", tiers: Sequence[Tier] = DEFAULT_TIERS
 ) -> DataFrame:
-    """Alert on each of the `spike_months`, dated on the month's last invoice."""
+    """Alert on each vendor-month whose spend reaches its tier's multiple of the `baseline`.
+
+    The alert is dated on the month's last invoice. Credit notes can make a baseline zero or
+    negative; any spend within a tier then alerts, and over zero the message is null.
+    """
     return spike_alerts_from_months(spend.monthly_vendor_spend(invoices), baseline, tiers)
 
 
@@ -94,7 +98,8 @@ def month_to_date_spike_alerts(
 ) -> DataFrame:
     """Alert on the first day that a month's running spend is a spike over the months before it.
 
-    Later credits do not withdraw the alert.
+    The baseline is the mean of those of the `lookback_months` that have spend; without any there is
+    no alert. Later credits do not withdraw one.
     """
     daily = spend.with_spend(
         spend.dated(invoices)
@@ -104,9 +109,9 @@ def month_to_date_spike_alerts(
     by_day = Window.partitionBy(VENDOR).orderBy("month", "alert_date")
     earlier = Window.partitionBy(VENDOR).orderBy("month").rangeBetween(-lookback_months, -1)
     within_month = Window.partitionBy(VENDOR, "month").orderBy("alert_date")
-    to_date = spread_by(daily, VENDOR).withColumn(
-        "opens_month", ~F.lag("month").over(by_day).eqNullSafe(F.col("month"))
-    ).withColumns(
+    opens_month = ~F.lag("month").over(by_day).eqNullSafe(F.col("month"))
+    daily = spread_by(daily, VENDOR).withColumn("opens_month", opens_month)
+    to_date = daily.withColumns(
         {
             "baseline_cents": F.sum("spend_cents").over(earlier),
             "baseline_months": F.count_if("opens_month").over(earlier),

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -101,3 +104,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, purpose in listed if purpose.endswith(".")] == list(catalog())
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)`[^|]*\| (.*?) \|", page, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in catalog().items()}

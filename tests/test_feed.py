@@ -64,6 +64,12 @@ def test_the_feed_is_the_four_rules_under_any_thresholds(spark, awkward_dir, cho
     assert_rows(alert_feed(invoices, lines, chosen), expected)
 
 
+@pytest.mark.parametrize("thresholds", [{"min_gap_days": -1}, {"min_run": 0}, {"tiers": []}])
+def test_meaningless_thresholds_are_refused(thresholds):
+    with pytest.raises(ValueError):
+        Rules(**thresholds)
+
+
 def test_alert_ids_tell_apart_what_a_plain_concatenation_would_not(spark):
     pairs = [(None, "a"), ("a", None), ("", "a"), ("-", "a"), ("1:a", ""), ("a", "b"), ("ab", "")]
     rows = [alert("2020-01-01", *pair, text) for pair in pairs for text in ("one", "two")]
