@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.skew import HotKeys, salted_join, smallest_hot_key
 from tallywatch.schemas import VENDOR
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Scratch, materialize
 
 
-def _stored_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """Store each `node` and `neighbour` pair once in each direction, without loops, and count."""
+def _edges(pairs: DataFrame) -> DataFrame:
+    """Each `node` and `neighbour` pair once in each direction, without loops."""
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     both_ways = F.inline(F.array(F.struct("node", "neighbour"), reverse))
-    edges = pairs.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct()
-    stored = materialize(edges)
-    return stored, stored.count()
+    return pairs.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct()
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) -> DataFrame:
@@ -41,31 +39,34 @@ def _merge_targets(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return _relabel(step, "label", step, hubs)
 
 
-def _components(pairs: DataFrame) -> DataFrame:
+def _components(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Give every non-null `node` or `neighbour` a `label` that it shares with its component."""
     nodes = pairs.select(F.explode(F.array("node", "neighbour")).alias("node")).dropna().distinct()
     no_hubs = HotKeys(["node"])
     passes = [(nodes.withColumn("label", F.col("node")), no_hubs)]
-    edges, count = _stored_edges(pairs)
-    while count:
+    edges = scratch.materialize(_edges(pairs))
+    while count := edges.count():
         may_have_hubs = count >= smallest_hot_key(pairs.sparkSession)
         hubs = HotKeys.of(edges, ["node"]) if may_have_hubs else no_hubs
-        labels = materialize(_merge_targets(edges, hubs))
+        labels = scratch.materialize(_merge_targets(edges, hubs))
         passes.append((labels, hubs))
-        contracted = edges.where(F.col("node") < F.col("neighbour"))
+        merged = edges.where(F.col("node") < F.col("neighbour"))
         for end in ("node", "neighbour"):
-            contracted = _relabel(contracted, end, labels, hubs)
-        edges, count = _stored_edges(contracted)
+            merged = _relabel(merged, end, labels, hubs)
+        edges = scratch.materialize(_edges(merged))
 
+    # Going backwards, each pass's labels are followed to where the later passes took them.
     final, _ = passes.pop()
     for labels, hubs in reversed(passes):
         final = _relabel(labels, "label", final, hubs)
-    return materialize(final)
+    return final
 
 
 def resolve_linked_vendors(links: DataFrame) -> DataFrame:
     """Map every id in the links to `firm_id`, the lowest id connected to it, with `firm_size`."""
-    members = _components(links.select(VENDOR, "same_as_vendor_id").toDF("node", "neighbour"))
+    pairs = links.select(VENDOR, "same_as_vendor_id").toDF("node", "neighbour")
+    with Scratch(links.sparkSession) as scratch:
+        members = materialize(_components(pairs, scratch))
     firms = members.groupBy("label").agg(
         F.min("node").alias("firm_id"), F.count("*").alias("firm_size")
     )

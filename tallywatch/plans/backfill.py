@@ -9,7 +9,7 @@ from tallywatch.operators.alerts import with_alert_id
 from tallywatch.operators.feed import INTENDED, Rules, alert_feed
 from tallywatch.operators.feed_reports import alerts_by_month
 from tallywatch.schemas import STORED_ALERTS
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 
 MONTHS_PER_STEP = 48
@@ -55,18 +55,18 @@ def backfill_alerts(
     """
     first, last = (month.replace(day=1).isoformat() for month in (first_month, last_month))
     feed = alert_feed(invoices, line_items, rules).where(_month().between(first, last))
-    # Sorted files let each step skip the other steps' months.
-    staged = materialize(feed.sortWithinPartitions("alert_date"))
-
     stored, pending = _stored_months(store), set(store.progress.get(_PENDING, []))
-    due = {row[0] for row in staged.select(_month()).distinct().collect()}
-    due |= {month for month in stored | pending if first <= month <= last}
-    due = sorted(due - (stored - pending) if resume else due)
-
-    with store.transaction():
-        store.progress[_PENDING] = sorted(pending.union(due))
-    for start in range(0, len(due), months_per_step):
-        _replace_months(store, staged, due[start : start + months_per_step])
+    with Scratch(store.spark) as scratch:
+        # Sorted files let each step skip the other steps' months.
+        staged = scratch.materialize(feed.sortWithinPartitions("alert_date"))
+        due = {row[0] for row in staged.select(_month()).distinct().collect()}
+        due |= {month for month in stored | pending if first <= month <= last}
+        due = sorted(due - (stored - pending) if resume else due)
+
+        with store.transaction():
+            store.progress[_PENDING] = sorted(pending.union(due))
+        for start in range(0, len(due), months_per_step):
+            _replace_months(store, staged, due[start : start + months_per_step])
 
 
 def stored_alerts(store: Store) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywatch import schemas
 from tallywatch.functions.frames import append
 from tallywatch.operators.csv_checks import FAULT_COLUMNS, check_records
 from tallywatch.operators.quality import deduplicate_invoices, losing_versions
-from tallywatch.sources.scratch import materialize
+from tallywatch.schemas import CSV_LINES, INVOICES, LINE_ITEMS
+from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 
 SOUND_INVOICES = "sound_invoices"
@@ -18,15 +18,15 @@ CLEAN_INVOICES = "clean_invoices"
 LOSING_VERSIONS = "losing_versions"
 
 
-def _store_sound_records(
-    store: Store, table: str, lines: DataFrame, schema: StructType, source: str
-) -> DataFrame:
-    """Write the sound records as `table`, and return the faulty lines. Each is parsed once."""
+def _checked(lines: DataFrame, schema: StructType) -> DataFrame:
+    """`check_records` without the text of sound records, which nothing needs again."""
     text_if_faulty = F.when(~F.col("is_sound"), F.col("raw_text"))
-    checked = materialize(check_records(lines, schema).withColumn("raw_text", text_if_faulty))
-    store.write(table, checked.where("is_sound").select(*schema.names))
+    return check_records(lines, schema).withColumn("raw_text", text_if_faulty)
+
+
+def _faulty(checked: DataFrame, source: str) -> DataFrame:
     return checked.where("NOT is_sound").select(
-        F.lit(source).alias("source_table"), *schemas.CSV_LINES.names, *FAULT_COLUMNS
+        F.lit(source).alias("source_table"), *CSV_LINES.names, *FAULT_COLUMNS
     )
 
 
@@ -34,12 +34,13 @@ def quarantine_csv_lines(
     store: Store, invoice_lines: DataFrame, line_item_lines: DataFrame
 ) -> DataFrame:
     """Store every CSV record either typed or, with its faults, in the quarantine. Returns that."""
-    inputs = (
-        (SOUND_INVOICES, invoice_lines, schemas.INVOICES, "invoice_csv"),
-        (SOUND_LINE_ITEMS, line_item_lines, schemas.LINE_ITEMS, "line_item_csv"),
-    )
-    with store.transaction():
-        store.write(QUARANTINE, append(*(_store_sound_records(store, *each) for each in inputs)))
+    with Scratch(store.spark) as scratch, store.transaction():
+        invoices = scratch.materialize(_checked(invoice_lines, INVOICES))
+        lines = scratch.materialize(_checked(line_item_lines, LINE_ITEMS))
+        store.write(SOUND_INVOICES, invoices.where("is_sound").select(*INVOICES.names))
+        store.write(SOUND_LINE_ITEMS, lines.where("is_sound").select(*LINE_ITEMS.names))
+        faulty = append(_faulty(invoices, "invoice_csv"), _faulty(lines, "line_item_csv"))
+        store.write(QUARANTINE, faulty)
     return store.read(QUARANTINE)
 
 

@@ -10,7 +10,7 @@ from tallywatch.operators.changes import invoices_as_of
 from tallywatch.operators.feed import INTENDED, Rules, alert_feed
 from tallywatch.operators.firms import invoices_by_firm
 from tallywatch.sources import csv_files
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Scratch, materialize
 from tallywatch.sources.store import Store
 
 ALERTS = "alerts"
@@ -27,11 +27,12 @@ def publish_csv_feed(
 
     The earlier feed stays current until the new one is complete. Returns what the files hold.
     """
-    spark = store.spark
-    # Every rule reads the invoices, so they are parsed once; the lines are read only once anyway.
-    invoices = materialize(csv_files.read_invoices(spark, invoices_path).select(*RULE_COLUMNS))
-    alerts = alert_feed(invoices, csv_files.read_line_items(spark, line_items_path), rules)
-    return store.publish(ALERTS_CSV, alerts, as_csv=True)
+    invoices = csv_files.read_invoices(store.spark, invoices_path)
+    line_items = csv_files.read_line_items(store.spark, line_items_path)
+    with Scratch(store.spark) as scratch:
+        # The feed reads the invoices more than once, so they are parsed beforehand.
+        parsed = scratch.materialize(invoices.select(*RULE_COLUMNS))
+        return store.publish(ALERTS_CSV, alert_feed(parsed, line_items, rules), as_csv=True)
 
 
 def publish_feed(

@@ -18,7 +18,7 @@ from tallywatch.operators.feed import INTENDED, Rules, alert_feed
 from tallywatch.operators.skew import SaltedJoins
 from tallywatch.plans.feeds import ALERTS, RULE_COLUMNS
 from tallywatch.schemas import VENDOR
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 
 INVOICES = "invoices"
@@ -94,10 +94,11 @@ class Ledger:
 
     def _apply(self, changes: DataFrame) -> None:
         affected = self._merge_invoices(changes)
-        if MONTHLY_SPEND in self.store.tables:
-            self._refresh_monthly_spend(affected)
-        if ALERTS in self.store.tables:
-            self._refresh_alerts(affected)
+        with Scratch(self.store.spark) as scratch:
+            if MONTHLY_SPEND in self.store.tables:
+                self._refresh_monthly_spend(affected, scratch)
+            if ALERTS in self.store.tables:
+                self._refresh_alerts(affected, scratch)
 
     def _merge_invoices(self, changes: DataFrame) -> DataFrame:
         """Write the changes that are news, and return the invoice rows they remove or add."""
@@ -113,16 +114,16 @@ class Ledger:
         removed = self._join(before, added.select("invoice_id"), ["invoice_id"], "semi")
         return _standing(append(removed, added))
 
-    def _refresh_monthly_spend(self, affected: DataFrame) -> None:
+    def _refresh_monthly_spend(self, affected: DataFrame, scratch: Scratch) -> None:
         key = spend.MONTH_KEY
-        touched = materialize(spend.billed_months(affected).select(*key))
+        touched = scratch.materialize(spend.billed_months(affected).select(*key))
         invoices = self._join(spend.calendar_buckets(self.invoices()), touched, key, "semi")
         totals = spend.spend_in_dollars(spend.billed_months(invoices))
         self.store.upsert(MONTHLY_SPEND, totals, key, clear=touched)
 
-    def _differing_alerts(self, vendors: DataFrame) -> DataFrame:
+    def _differing_alerts(self, vendors: DataFrame, scratch: Scratch) -> DataFrame:
         """Rerun the rules for some vendors, and count the copies each alert `had` and now `has`."""
-        invoices = materialize(self.invoices(vendors).select(*RULE_COLUMNS))
+        invoices = scratch.materialize(self.invoices(vendors).select(*RULE_COLUMNS))
         # Spark moves this filter below the aggregate if the ids are few enough to broadcast.
         ids = invoices.select("invoice_id").distinct()
         lines = latest_line_end(self._lines()).join(ids, "invoice_id", "semi")
@@ -136,10 +137,10 @@ class Ledger:
             .where(F.col("had") != F.col("has"))
         )
 
-    def _refresh_alerts(self, affected: DataFrame) -> None:
+    def _refresh_alerts(self, affected: DataFrame, scratch: Scratch) -> None:
         self.store.require("rules", repr(self._rules))
-        vendors = materialize(affected.select(VENDOR).distinct())
-        differing = with_alert_id(materialize(self._differing_alerts(vendors)))
+        vendors = scratch.materialize(affected.select(VENDOR).distinct())
+        differing = with_alert_id(scratch.materialize(self._differing_alerts(vendors, scratch)))
         had, has = F.col("had"), F.col("has")
         copies = differing.withColumn("copy", F.explode(F.array_repeat(has, has.cast("int"))))
         self.store.upsert(ALERTS, copies, ["alert_id", "alert_text"], clear=differing)

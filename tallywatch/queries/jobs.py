@@ -6,39 +6,43 @@ from tallywatch.operators import changes, feed, sketches
 from tallywatch.plans import backfill, cleaning, feeds, ledger
 from tallywatch.sources import csv_files
 from tallywatch.sources.csv_lines import restore_files
-from tallywatch.sources.scratch import scratch_folder
+from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import invoices_and_lines_in, invoices_in, read_table
 
 
 def _new_store(spark: SparkSession) -> Store:
-    return Store(spark, scratch_folder(spark, "store"))
+    return Store(spark, Scratch(spark).new_path())
 
 
-def _csv_folder(spark: SparkSession, data_dir: str, table: str) -> str:
-    folder = scratch_folder(spark, table)
+def _csv_folder(spark: SparkSession, data_dir: str, table: str, scratch: Scratch) -> str:
+    folder = scratch.new_path()
     restore_files(read_table(spark, data_dir, table), folder)
     return folder
 
 
 def _csv_feed(spark: SparkSession, data_dir: str, rules: feed.Rules) -> DataFrame:
-    folders = [_csv_folder(spark, data_dir, table) for table in ("invoice_csv", "line_item_csv")]
-    return feeds.publish_csv_feed(_new_store(spark), *folders, rules)
+    with Scratch(spark) as scratch:
+        invoices = _csv_folder(spark, data_dir, "invoice_csv", scratch)
+        line_items = _csv_folder(spark, data_dir, "line_item_csv", scratch)
+        return feeds.publish_csv_feed(_new_store(spark), invoices, line_items, rules)
 
 
 def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the invoice CSV files, typed."""
-    return csv_files.read_invoices(spark, _csv_folder(spark, data_dir, "invoice_csv"))
+    folder = _csv_folder(spark, data_dir, "invoice_csv", Scratch(spark))
+    return csv_files.read_invoices(spark, folder)
 
 
 def read_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the line-item CSV files, typed."""
-    return csv_files.read_line_items(spark, _csv_folder(spark, data_dir, "line_item_csv"))
+    folder = _csv_folder(spark, data_dir, "line_item_csv", Scratch(spark))
+    return csv_files.read_line_items(spark, folder)
 
 
 def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of the typed tables, exported as CSV and read back."""
-    folder = f"{scratch_folder(spark, 'export')}/alerts"
+    folder = Scratch(spark).new_path()
     csv_files.write_alerts(feed.alert_feed(*invoices_and_lines_in(spark, data_dir)), folder)
     return csv_files.read_alerts(spark, folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallywatch.schemas import ALERTS, VENDOR
-from tallywatch.sources.scratch import scratch_folder
+from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import read_table
 from tallywatch.streaming import alerts, tables
@@ -18,17 +18,19 @@ from tallywatch.streaming.sink import Sink
 def _replay(
     spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *inputs: str
 ) -> Store:
-    sink = Sink(scratch_folder(spark, "stream"))
-    streams = [replay_table(read_table(spark, data_dir, name)) for name in inputs]
-    job(*streams, sink).awaitTermination()
+    sink = Sink(Scratch(spark).new_path())
+    with Scratch(spark) as landing:
+        stored = [read_table(spark, data_dir, name) for name in inputs]
+        job(*(replay_table(rows, landing.new_path()) for rows in stored), sink).awaitTermination()
     return Store(spark, sink.path)
 
 
 def stream_invoice_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice CSV files loaded into a typed table as they land, each exactly once."""
-    records = replay_invoice_csv(read_table(spark, data_dir, "invoice_csv"))
-    sink = Sink(scratch_folder(spark, "stream"))
-    sink.append(records).awaitTermination()
+    sink = Sink(Scratch(spark).new_path())
+    with Scratch(spark) as landing:
+        records = replay_invoice_csv(read_table(spark, data_dir, "invoice_csv"), landing.new_path())
+        sink.append(records).awaitTermination()
     return spark.read.schema(records.schema).parquet(sink.path)
 
 

@@ -36,7 +36,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write a table of lines out as the CSV files that it came from, one subfolder each.
+    """Write a table of lines to a new folder as the files it came from, one subfolder each.
 
     A long file is written in pieces, so that no task has to take all of it. A piece without the
     file's own header gets a stand-in, because readers skip the first line of every file.
@@ -55,7 +55,6 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         .repartition(PIECE)
         .sortWithinPartitions(PIECE, "line_no")
         .drop("line_no")
-        .write.mode("append")
-        .partitionBy(PIECE)
+        .write.partitionBy(PIECE)
         .text(folder)
     )

@@ -48,9 +48,16 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a subfolder under a fresh name. It lasts until the Spark application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A folder made under a fresh name. Unless removed sooner, it ends with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tallywatch-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

@@ -1,10 +1,11 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.sources.files import Folder
+from tallywatch.sources.files import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -22,20 +23,39 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the Spark application ends."""
-    return Folder(spark, shared_root(spark)).temporary_child(f"tallywatch-{purpose}")
+class Scratch:
+    """A new part of the shared folder.
 
+    In a `with` block it is removed at the end, which keeps a long-running job from filling the
+    disk. Otherwise it lasts until the application ends, as a result that is read lazily needs.
+    """
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return them as a table with no lineage.
+    def __init__(self, spark: SparkSession):
+        self._folder = TemporaryFolder(spark, shared_root(spark))
+        self._numbers = count(1)
 
-    Unlike a checkpoint, the table lets each reader prune columns and tells Spark its true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        return f"{self._folder.path}/{next(self._numbers)}"
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now and return them as a table with no lineage.
+
+        Unlike a checkpoint, the table lets readers prune columns and tells Spark its true size.
+        """
+        path = self.new_path()
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """`Scratch.materialize` for rows that a returned DataFrame still depends on."""
+    return Scratch(rows.sparkSession).materialize(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

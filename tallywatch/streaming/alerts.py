@@ -18,7 +18,7 @@ from tallywatch.operators.feed import INTENDED, Rules
 from tallywatch.operators.skew import salted_join
 from tallywatch.operators.spend import MONTH_KEY, billed_months, dated, monthly_vendor_spend
 from tallywatch.schemas import VENDOR
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 from tallywatch.streaming.sink import Sink
 
@@ -99,11 +99,13 @@ def track_accrual_alerts(
     def refresh(store: Store, batch: DataFrame) -> None:
         new = store.append(SUMMARY, batch.groupBy(*key).agg(F.max("line_end").alias("line_end")))
         ids = new.select("invoice_id").distinct()
-        touched = materialize(salted_join(store.read(SUMMARY), ids, ["invoice_id"], "semi"))
-        headers = append(touched.where(is_header), new.where(F.col("invoice_id").isNull()))
-        lines = touched.select("invoice_id", F.col("line_end").alias("period_end_date"))
-        # Coverage only ever grows, so an alert may be replaced but is never withdrawn.
-        alerts = accruals.keyed_accrual_alerts(headers, lines, rules.horizon_days)
-        store.upsert(ALERTS, alerts, ["invoice_id", VENDOR, "alert_date", "period_end_date"])
+        known = salted_join(store.read(SUMMARY), ids, ["invoice_id"], "semi")
+        with Scratch(store.spark) as scratch:
+            touched = scratch.materialize(known)
+            headers = append(touched.where(is_header), new.where(F.col("invoice_id").isNull()))
+            lines = touched.select("invoice_id", F.col("line_end").alias("period_end_date"))
+            # Coverage only ever grows, so an alert may be replaced but is never withdrawn.
+            alerts = accruals.keyed_accrual_alerts(headers, lines, rules.horizon_days)
+            store.upsert(ALERTS, alerts, ["invoice_id", VENDOR, "alert_date", "period_end_date"])
 
     return _track(append(dated(invoices).select(*key), line_ends), refresh, sink, rules)

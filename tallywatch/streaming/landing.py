@@ -11,7 +11,6 @@ from tallywatch.schemas import INVOICES
 from tallywatch.sources import csv_lines
 from tallywatch.sources.csv_files import INPUT_OPTIONS
 from tallywatch.sources.files import Folder
-from tallywatch.sources.scratch import scratch_folder
 
 REPLAY_BATCHES = 3
 
@@ -44,12 +43,11 @@ def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
     return math.ceil(Folder(spark, folder).count("*/part-*") / batches)
 
 
-def replay_table(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the unchanged rows of a table in several batches, each from all parts of it."""
+def replay_table(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Land a table in a new folder and stream it in several batches, each from all parts of it."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "landing")
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
-    dealt.write.mode("append").partitionBy("delivery").parquet(folder)
+    dealt.write.partitionBy("delivery").parquet(folder)
     files_per_batch = _files_per_batch(spark, folder, batches)
     if not files_per_batch:
         # An empty file still starts a batch, so the job creates its tables.
@@ -57,10 +55,9 @@ def replay_table(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     return landed_table(spark, folder, rows.schema, files_per_batch)
 
 
-def replay_invoice_csv(lines: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """`landed_invoice_csv` for the files that a table of CSV lines holds."""
+def replay_invoice_csv(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """`landed_invoice_csv` for the files in a table of CSV lines, restored to a new folder."""
     spark = lines.sparkSession
-    folder = scratch_folder(spark, "landing")
     csv_lines.restore_files(lines, folder)
     schema = StructType([*INVOICES.fields]).add(csv_lines.PIECE, "string")
     reader = _reader(spark, schema, _files_per_batch(spark, folder, batches))

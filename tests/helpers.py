@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime
 from itertools import count
@@ -91,6 +92,21 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def started_together(request, test: Callable, work: Callable) -> Iterator[Callable]:
+    """Start `work` for each selected case of a test, and yield a function that gives its result.
+
+    A small Spark job keeps only one core busy, so running several at a time is much faster.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {frozenset(case.items()): pool.submit(work, **case) for case in cases}
+    try:
+        yield lambda **case: futures[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def reopened(store: Store) -> Store:
     """The store as another job would find it."""
     return Store(store.spark, store.path)

@@ -1,7 +1,5 @@
 """Every query with an exact result against its second statement in SQL."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -9,7 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallywatch.operators.skew import HOT_KEY_ROWS
 from tallywatch.queries import catalog, cross_check_sql
-from tests.helpers import assert_rows, duckdb_over
+from tests.helpers import assert_rows, duckdb_over, started_together
 
 EXACT = [name for name in catalog() if (files("tallywatch.queries") / f"sql/{name}.sql").is_file()]
 
@@ -35,21 +33,18 @@ def compare(spark, settings: dict[str, str], data_dir: str, name: str) -> int:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, run several at a time because each alone keeps only one core busy."""
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (tables, name): pool.submit(
-            compare, spark, SETTINGS[tables], request.getfixturevalue(tables), name
-        )
-        for tables, name in ((case["tables"], case["name"]) for case in cases)
-    }
-    pool.shutdown(cancel_futures=True)
+def compared(request, spark):
+    folders = {tables: request.getfixturevalue(tables) for tables in SETTINGS}
+
+    def work(tables: str, name: str) -> int:
+        return compare(spark, SETTINGS[tables], folders[tables], name)
+
+    with started_together(request, test_query_matches_its_sql, work) as result:
+        yield result
 
 
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("tables", SETTINGS)
-def test_query_matches_its_sql(comparisons, tables, name):
-    rows = comparisons[tables, name].result()
+def test_query_matches_its_sql(compared, tables, name):
+    rows = compared(tables=tables, name=name)
     assert rows > 0 or tables == "empty_dir"

@@ -2,7 +2,6 @@
 
 import csv
 import math
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -62,9 +61,10 @@ def test_the_writer_leaves_an_existing_folder_alone(spark, tmp_path):
 
 
 def test_a_long_file_is_restored_in_pieces_without_losing_a_record(spark, tmp_path):
-    restore_files(lines_table(spark, "header", *map(str, range(50))), str(tmp_path), 10)
-    assert len(list(Path(tmp_path).glob("*/part-*"))) == 6
-    ids = read_invoices(spark, str(tmp_path)).select("invoice_id")
+    folder = tmp_path / "restored"
+    restore_files(lines_table(spark, "header", *map(str, range(50))), str(folder), 10)
+    assert len(list(folder.glob("*/part-*"))) == 6
+    ids = read_invoices(spark, str(folder)).select("invoice_id")
     assert_rows(ids, [(str(n),) for n in range(50)])
 
 

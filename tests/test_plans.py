@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallywatch.queries import catalog, jobs, rules, streams
-from tests.helpers import setting
+from tests.helpers import setting, started_together
 
 # The jobs and streams return a scan of what they stored; their operators appear in the others.
 PLANNED = [
@@ -20,9 +20,18 @@ def plan_of(rows, capsys, mode: str = "simple") -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def built(request, spark, empty_dir):
+    def work(name: str):
+        return catalog()[name](spark.newSession(), empty_dir)
+
+    with started_together(request, test_no_python_product_or_global_window, work) as result:
+        yield result
+
+
 @pytest.mark.parametrize("name", PLANNED)
-def test_no_python_no_product_and_no_window_over_everything(spark, empty_dir, capsys, name):
-    plan = plan_of(catalog()[name](spark, empty_dir), capsys)
+def test_no_python_product_or_global_window(built, capsys, name):
+    plan = plan_of(built(name=name), capsys)
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 

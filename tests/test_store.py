@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallywatch.sources import store as store_module
-from tallywatch.sources.scratch import CHECKPOINT_DIR, materialize, shared_root
+from tallywatch.sources.scratch import CHECKPOINT_DIR, Scratch, materialize, shared_root
 from tests.helpers import assert_rows, frame, reopened, setting
 
 
@@ -66,12 +66,18 @@ def test_a_missing_table_is_named(store):
         store.read("absent")
 
 
-def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path):
+def test_scratch_space_lies_in_the_checkpoint_folder_and_removes_only_itself(spark, tmp_path):
     shared_root(spark)
-    with setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"):
-        with setting(spark, CHECKPOINT_DIR, str(tmp_path)):
-            files = materialize(spark.range(3)).inputFiles()
-    assert files and all(str(tmp_path) in path for path in files)
+    (tmp_path / "other job").mkdir()
+    with (
+        setting(spark, "spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false"),
+        setting(spark, CHECKPOINT_DIR, str(tmp_path)),
+        Scratch(spark) as scratch,
+    ):
+        kept = materialize(scratch.materialize(spark.range(3)))
+        assert len(list(tmp_path.glob("tallywatch-*"))) == 2
+    assert len(list(tmp_path.glob("tallywatch-*"))) == 1
+    assert (tmp_path / "other job").is_dir() and kept.count() == 3
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -123,8 +123,9 @@ def test_each_csv_file_is_loaded_once_across_restarts(spark, tmp_path):
 
 
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(spark, tmp_path):
-    before, sink = spark.conf.getAll, Sink(str(tmp_path))
+    before, sink = spark.conf.getAll, Sink(str(tmp_path / "store"))
     invoices = invoices_of(spark, monthly_amounts("A", *[1] * 12)).coalesce(1)
-    tables.track_monthly_spend(replay_table(invoices, batches=4), sink).awaitTermination()
+    stream = replay_table(invoices, str(tmp_path / "landing"), batches=4)
+    tables.track_monthly_spend(stream, sink).awaitTermination()
     assert Store(spark, sink.path).version == 4
     assert spark.conf.getAll == before
