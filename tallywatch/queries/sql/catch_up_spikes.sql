@@ -5,8 +5,8 @@ WITH resumed AS (
                                    AND r.next_billed_month = s.month_start
 )
 SELECT vendor AS canonical_vendor_id, last_date AS alert_date, cents / 100 AS spend,
-       total / 100 / n AS baseline, (covered - 1)::INT AS skipped_months,
-       cents / 100 / covered AS spread_spend,
+       total / (100 * n) AS baseline, (covered - 1)::INT AS skipped_months,
+       cents / (100 * covered) AS spread_spend,
        CASE WHEN cents >= 1000000 * covered THEN 2 * cents * n >= 3 * total * covered
             WHEN cents >= 100000 * covered THEN cents * n >= 3 * total * covered
             WHEN cents >= 10000 * covered THEN cents * n >= 6 * total * covered

@@ -10,6 +10,6 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT vendor AS canonical_vendor_id, item AS canonical_line_item_id, last_date AS alert_date,
-       cents / 100 AS spend, total / 100 / n AS baseline
+       cents / 100 AS spend, total / (100 * n) AS baseline
 FROM baselined
 WHERE {{is_spike}}

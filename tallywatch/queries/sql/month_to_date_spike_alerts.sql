@@ -12,7 +12,7 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT vendor AS canonical_vendor_id, month_start, min(invoice_date) AS alert_date,
-       arg_min(cents, invoice_date) / 100 AS spend_to_date, min(total / 100 / n) AS baseline
+       arg_min(cents, invoice_date) / 100 AS spend_to_date, min(total / (100 * n)) AS baseline
 FROM baselined
 WHERE {{is_spike}}
 GROUP BY vendor, month_start

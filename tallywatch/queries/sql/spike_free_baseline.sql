@@ -8,7 +8,7 @@ WITH RECURSIVE passes AS (
     FROM (SELECT *, list_sum(kept) AS total, len(kept) AS n FROM passes)
     WHERE len(left_over) < n
 )
-SELECT vendor AS canonical_vendor_id, list_sum(kept) / 100 / len(kept) AS baseline,
+SELECT vendor AS canonical_vendor_id, list_sum(kept) / (100 * len(kept)) AS baseline,
        len(kept)::INT AS months_kept, (months - len(kept))::INT AS months_removed, pass AS rounds
 FROM passes
 QUALIFY pass = max(pass) OVER (PARTITION BY vendor)
