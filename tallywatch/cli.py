@@ -3,13 +3,14 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch import schemas
 from tallywatch.operators.csv_checks import number_lines
-from tallywatch.operators.feed import AS_WRITTEN, INTENDED
+from tallywatch.operators.feed import AS_WRITTEN, INTENDED, Rules
 from tallywatch.operators.feed_reports import preview_alerts
 from tallywatch.plans import backfill, cleaning, feeds
 from tallywatch.plans.ledger import ALERT_CHANGES, Ledger
@@ -19,9 +20,15 @@ from tallywatch.sources.csv_lines import read_text_lines
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import TABLE_SCHEMAS
 from tallywatch.streaming import alerts, tables
-from tallywatch.streaming.landing import landed_invoice_csv, landed_table
+from tallywatch.streaming.landing import landed_csv, landed_table
 from tallywatch.streaming.sink import Sink
 
+_THRESHOLDS = {
+    "min_gap_days": "a longer silence raises a gap alert",
+    "horizon_days": "coverage further ahead raises an accrual alert",
+    "min_run": "this many billed months in a row make a vendor regular",
+}
+
 # Each streaming job with the schemas of its landing folders.
 _STREAMS = {
     "monthly-spend": (tables.track_monthly_spend, [schemas.INVOICES]),
@@ -39,6 +46,11 @@ def _input(spark: SparkSession, args: Namespace, table: str) -> DataFrame | None
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path) if path else None
 
 
+def _rules(args: Namespace) -> Rules:
+    thresholds = {name: getattr(args, name) for name in _THRESHOLDS}
+    return replace(AS_WRITTEN if args.as_written else INTENDED, **thresholds)
+
+
 def _show_first_alerts(feed: DataFrame) -> None:
     preview_alerts(feed).orderBy("alert_type", "preview_no").show(truncate=False)
 
@@ -46,21 +58,23 @@ def _show_first_alerts(feed: DataFrame) -> None:
 def _feed(spark: SparkSession, args: Namespace) -> None:
     """Read invoice and line-item CSV, apply the four rules, and publish the alerts as CSV."""
     store = Store(spark, args.store)
-    _show_first_alerts(feeds.publish_csv_feed(store, args.invoices, args.line_items, args.rules))
+    feed = feeds.publish_csv_feed(store, args.invoices, args.line_items, _rules(args))
+    _show_first_alerts(feed)
     print(f"The feed is in {store.folder(feeds.ALERTS_CSV)}")
 
 
 def _store_feed(spark: SparkSession, args: Namespace) -> None:
     """Apply the four rules to Parquet tables, and replace the stored alert table."""
     inputs = _input(spark, args, "invoices"), _input(spark, args, "line_items")
-    _show_first_alerts(feeds.publish_feed(Store(spark, args.store), *inputs, args.rules))
+    _show_first_alerts(feeds.publish_feed(Store(spark, args.store), *inputs, _rules(args)))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the alerts of a range of months, one folder each, and show the latest months."""
     store = Store(spark, args.store)
     inputs = _input(spark, args, "invoices"), _input(spark, args, "line_items")
-    backfill.backfill_alerts(store, *inputs, args.first, args.last, resume=args.resume)
+    months = args.first, args.last
+    backfill.backfill_alerts(store, *inputs, *months, resume=args.resume, rules=_rules(args))
     backfill.backfill_manifest(store).orderBy("alert_month", ascending=False).show()
 
 
@@ -80,14 +94,14 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Start a ledger from an extract of invoices. Given line items, it also keeps the alerts."""
-    ledger = Ledger(Store(spark, args.store), _input(spark, args, "line_items"), args.rules)
+    ledger = Ledger(Store(spark, args.store), _input(spark, args, "line_items"), _rules(args))
     invoices = _input(spark, args, "invoices")
     ledger.load(invoices, monthly_spend=args.monthly_spend, alerts=bool(args.line_items))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge invoice changes into a ledger, and update its monthly spend and alerts."""
-    ledger = Ledger(Store(spark, args.store), _input(spark, args, "line_items"), args.rules)
+    ledger = Ledger(Store(spark, args.store), _input(spark, args, "line_items"), _rules(args))
     merge = ledger.merge_by_month if args.by_month else ledger.merge
     version = ledger.store.version
     merge(_input(spark, args, "invoice_changes"))
@@ -96,8 +110,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Append each invoice CSV file that lands in a folder, once, to a typed Parquet table."""
-    records = landed_invoice_csv(spark, args.landing, args.files_per_batch)
+    """Append each CSV file that lands in a folder, once, to a typed Parquet table."""
+    records = landed_csv(spark, args.landing, TABLE_SCHEMAS[args.kind], args.files_per_batch)
     Sink(args.table, args.every).append(records).awaitTermination()
 
 
@@ -110,7 +124,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         landed_table(spark, folder, schema, args.files_per_batch)
         for folder, schema in zip(args.landing, inputs)
     ]
-    job(*streams, Sink(args.store, args.every)).awaitTermination()
+    options = {"rules": _rules(args)} if args.job.endswith("-alerts") else {}
+    job(*streams, Sink(args.store, args.every), **options).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -143,6 +158,16 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def _add_rule_options(command: ArgumentParser) -> None:
+    options = command.add_argument_group("rules")
+    options.add_argument(
+        "--as-written", action="store_true", help="use the older variants, to reproduce an old feed"
+    )
+    for name, meaning in _THRESHOLDS.items():
+        flag, default = "--" + name.replace("_", "-"), getattr(INTENDED, name)
+        options.add_argument(flag, type=int, default=default, help=f"{meaning} ({default})")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallywatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -169,17 +194,9 @@ def _parser() -> ArgumentParser:
     merge.add_argument("--by-month", action="store_true", help="commit one month at a time")
     for command in (load, merge):
         command.add_argument("--line-items", help="the Parquet lines that the alerts are based on")
-    for command in (feed, store_feed, load, merge):
-        command.add_argument(
-            "--as-written",
-            dest="rules",
-            action="store_const",
-            const=AS_WRITTEN,
-            default=INTENDED,
-            help="use the older rule variants, to reproduce an earlier feed",
-        )
 
     ingest = add("ingest", _ingest, "landing", "table")
+    ingest.add_argument("--kind", choices=["invoices", "line_items"], default="invoices")
     stream = add("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("landing", nargs="+")
@@ -187,6 +204,8 @@ def _parser() -> ArgumentParser:
     for command in (ingest, stream):
         command.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
         command.add_argument("--files-per-batch", type=int)
+    for command in (feed, store_feed, fill, load, merge, stream):
+        _add_rule_options(command)
 
     query = add("query", _query)
     query.add_argument("name", choices=catalog(), metavar="name")

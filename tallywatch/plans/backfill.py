@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch.operators.alerts import with_alert_id
 from tallywatch.operators.feed import INTENDED, Rules, alert_feed
 from tallywatch.operators.feed_reports import alerts_by_month
-from tallywatch.schemas import STORED_ALERTS
+from tallywatch.schemas import STORED_ALERTS, VENDOR
 from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 
@@ -16,6 +16,8 @@ MONTHS_PER_STEP = 48
 
 _PREFIX = "alert_month="
 _PENDING = "pending_months"
+# The as-written spike rule can raise alerts without a date. Their folder sorts after every month.
+_UNDATED = "undated"
 
 
 def _stored_months(store: Store) -> set[str]:
@@ -23,13 +25,17 @@ def _stored_months(store: Store) -> set[str]:
 
 
 def _month() -> Column:
-    return F.trunc("alert_date", "month").cast("string")
+    return F.coalesce(F.trunc("alert_date", "month").cast("string"), F.lit(_UNDATED))
 
 
 def _replace_months(store: Store, staged: DataFrame, months: list[str]) -> None:
     """Commit the staged alerts of these months. A month that has none leaves the store."""
-    days = F.to_date(F.lit(months[0])), F.last_day(F.lit(months[-1]))
-    alerts = staged.where(F.col("alert_date").between(*days) & _month().isin(months))
+    alerts = staged.where(_month().isin(months))
+    if _UNDATED not in months:
+        days = F.to_date(F.lit(months[0])), F.last_day(F.lit(months[-1]))
+        alerts = alerts.where(F.col("alert_date").between(*days))
+    # Ranges give a quiet month one file, and spread a busy one over several tasks.
+    alerts = alerts.repartitionByRange("alert_date", VENDOR, "invoice_id")
     with store.transaction():
         for month in months:
             store.drop(_PREFIX + month)
@@ -48,12 +54,14 @@ def backfill_alerts(
     rules: Rules = INTENDED,
     months_per_step: int = MONTHS_PER_STEP,
 ) -> None:
-    """Replace the stored alerts dated in a range of months, and leave other months as they are.
+    """Replace the stored alerts of a range of months, and leave all other months as they are.
 
     Alerts are judged on all invoices, earlier and later, so adjoining ranges add up to one full
     run. Months are committed in steps; with `resume`, those already finished are kept.
     """
     first, last = (month.replace(day=1).isoformat() for month in (first_month, last_month))
+    if last_month == date.max:
+        last = _UNDATED
     feed = alert_feed(invoices, line_items, rules).where(_month().between(first, last))
     stored, pending = _stored_months(store), set(store.progress.get(_PENDING, []))
     with Scratch(store.spark) as scratch:

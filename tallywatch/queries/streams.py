@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatch.schemas import ALERTS, VENDOR
+from tallywatch.schemas import ALERTS, INVOICES, VENDOR
 from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import read_table
 from tallywatch.streaming import alerts, tables
-from tallywatch.streaming.landing import replay_invoice_csv, replay_table
+from tallywatch.streaming.landing import replay_csv, replay_table
 from tallywatch.streaming.sink import Sink
 
 
@@ -28,8 +28,9 @@ def _replay(
 def stream_invoice_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice CSV files loaded into a typed table as they land, each exactly once."""
     sink = Sink(Scratch(spark).new_path())
+    lines = read_table(spark, data_dir, "invoice_csv")
     with Scratch(spark) as landing:
-        records = replay_invoice_csv(read_table(spark, data_dir, "invoice_csv"), landing.new_path())
+        records = replay_csv(lines, landing.new_path(), INVOICES)
         sink.append(records).awaitTermination()
     return spark.read.schema(records.schema).parquet(sink.path)
 

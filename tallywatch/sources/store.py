@@ -99,9 +99,12 @@ class Store:
         self._tables[name] = _Table(rows.schema.json(), folder, as_csv)
 
     def write_split(self, rows: DataFrame, column: str, value: Column) -> None:
-        """In one pass, replace the table `<column>=<value>` of every value among the rows."""
+        """In one pass, replace the table `<column>=<value>` of every value among the rows.
+
+        Each task writes a file per value, so the rows should already be grouped by it.
+        """
         run = self._new_run()
-        labelled = rows.withColumns({column: value, "run": F.lit(run)}).hint("rebalance", column)
+        labelled = rows.withColumns({column: value, "run": F.lit(run)})
         labelled.write.mode("append").partitionBy(column, "run").parquet(self.path)
         for path in self._root.glob(f"{column}=*/run={run}"):
             name = path.split("/")[-2]

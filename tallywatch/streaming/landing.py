@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallywatch.schemas import INVOICES
 from tallywatch.sources import csv_lines
 from tallywatch.sources.csv_files import INPUT_OPTIONS
 from tallywatch.sources.files import Folder
@@ -31,12 +30,12 @@ def landed_table(
     return _reader(spark, schema, files_per_batch).parquet(folder, recursiveFileLookup=True)
 
 
-def landed_invoice_csv(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+def landed_csv(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The records of the invoice CSV files that land in a folder, each with its `file_name`."""
-    records = _reader(spark, INVOICES, files_per_batch).options(**INPUT_OPTIONS).csv(folder)
-    return records.select(csv_lines.source_file_name().alias("file_name"), *INVOICES.names)
+    """The records of the CSV files that land in a folder, each with its `file_name`."""
+    records = _reader(spark, schema, files_per_batch).options(**INPUT_OPTIONS).csv(folder)
+    return records.select(csv_lines.source_file_name().alias("file_name"), *schema.names)
 
 
 def _files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
@@ -55,11 +54,13 @@ def replay_table(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) ->
     return landed_table(spark, folder, rows.schema, files_per_batch)
 
 
-def replay_invoice_csv(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """`landed_invoice_csv` for the files in a table of CSV lines, restored to a new folder."""
+def replay_csv(
+    lines: DataFrame, folder: str, schema: StructType, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """`landed_csv` for the files in a table of CSV lines, restored to a new folder."""
     spark = lines.sparkSession
     csv_lines.restore_files(lines, folder)
-    schema = StructType([*INVOICES.fields]).add(csv_lines.PIECE, "string")
-    reader = _reader(spark, schema, _files_per_batch(spark, folder, batches))
+    with_piece = StructType([*schema.fields]).add(csv_lines.PIECE, "string")
+    reader = _reader(spark, with_piece, _files_per_batch(spark, folder, batches))
     records = reader.csv(folder, header=True)
-    return records.select(csv_lines.restored_file_name().alias("file_name"), *INVOICES.names)
+    return records.select(csv_lines.restored_file_name().alias("file_name"), *schema.names)

@@ -25,8 +25,9 @@ def run(spark, tmp_path):
     """Run a command in a folder that holds small inputs; `./name` stands for a path in it."""
     records = "".join(f"A-{on},{on},,,,10,A\n" for on in BILLING_DAYS)
     (tmp_path / "csv").mkdir()
+    (tmp_path / "line_csv").mkdir()
     (tmp_path / "csv/invoices.csv").write_text(f"header\n{records}")
-    (tmp_path / "lines.csv").write_text("header\nA-2020-01-10,l,,2020-12-31,10\n")
+    (tmp_path / "line_csv/lines.csv").write_text("header\nA-2020-01-10,l,,2020-12-31,10\n")
     tables = {
         "invoices": (billing_on("A", *BILLING_DAYS), schemas.INVOICES),
         "lines": ([], schemas.LINE_ITEMS),
@@ -48,7 +49,7 @@ def csv_feed_size(store: Store) -> int:
 
 
 def test_the_csv_feed_is_shown_and_replaced_only_by_a_finished_run(run, capsys):
-    command = "feed ./csv ./lines.csv ./out"
+    command = "feed ./csv ./line_csv/lines.csv ./out"
     assert csv_feed_size(run(command)) == 2 + 31
     shown = capsys.readouterr().out
     assert shown.count("no_invoice_recieved") == 5 and "accrual_alert" in shown
@@ -62,9 +63,10 @@ def test_the_csv_feed_is_shown_and_replaced_only_by_a_finished_run(run, capsys):
     assert capsys.readouterr().out.count("alerts_csv/run=") == 2
 
 
-def test_store_feed(run):
-    store = run("store-feed ./invoices.parquet ./lines.parquet ./out")
-    assert store.read(feeds.ALERTS).count() == 1 + 31
+def test_store_feed_takes_thresholds(run):
+    command = "store-feed ./invoices.parquet ./lines.parquet ./out"
+    assert run(command).read(feeds.ALERTS).count() == 1 + 31
+    assert run(f"{command} --min-gap-days 30 --min-run 5").read(feeds.ALERTS).count() == 3
 
 
 def test_backfill_takes_a_range(run):
@@ -73,7 +75,7 @@ def test_backfill_takes_a_range(run):
 
 
 def test_quarantine_and_deduplicate(run):
-    faulty = run("quarantine ./csv ./lines.csv ./out").read(cleaning.QUARANTINE)
+    faulty = run("quarantine ./csv ./line_csv/lines.csv ./out").read(cleaning.QUARANTINE)
     assert_rows(faulty.select("file_name", "line_no", "field_count"), [("lines.csv", 2, 5)])
     assert run("deduplicate ./invoices.parquet ./out").read(cleaning.CLEAN_INVOICES).count() == 5
 
@@ -88,7 +90,8 @@ def test_load_and_merge(run):
 def test_ingest_and_stream(spark, run, tmp_path):
     run("ingest ./csv ./typed")
     assert spark.read.parquet(str(tmp_path / "typed")).count() == 5
-    assert run("stream gap-alerts ./typed ./out").read("alerts").count() == 1
+    run("ingest ./line_csv ./typed_lines --kind line_items")
+    assert run("stream accrual-alerts ./typed ./typed_lines ./out").read("alerts").count() == 1
     with pytest.raises(SystemExit, match="2 landing"):
         run("stream accrual-alerts ./typed ./out")
 

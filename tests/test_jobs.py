@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from tallywatch import AS_WRITTEN
 from tallywatch.plans import backfill, cleaning, feeds
 from tests.helpers import (
     Stopped,
@@ -47,6 +48,12 @@ def test_adjoining_ranges_add_up_to_a_full_backfill(spark, store):
     assert_rows(backfill.stored_alerts(store), whole)
 
 
+def test_a_backfill_without_a_last_month_keeps_undated_alerts(store):
+    fill(store, [YEARLY[0], invoice("undated", None, amount=50_000.0)], rules=AS_WRITTEN)
+    manifest = backfill.backfill_manifest(store)
+    assert_rows(manifest.select("alert_month", "spike_alerts"), [(None, 1)])
+
+
 def test_rerunning_a_range_replaces_only_its_months_and_empties_those_now_quiet(store):
     fill(store, YEARLY)
     before = folders(store)

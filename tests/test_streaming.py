@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tallywatch import Rules, Store
 from tallywatch.schemas import INVOICE_CHANGES, INVOICES, LINE_ITEMS
 from tallywatch.streaming import alerts, tables
-from tallywatch.streaming.landing import landed_invoice_csv, landed_table, replay_table
+from tallywatch.streaming.landing import landed_csv, landed_table, replay_table
 from tallywatch.streaming.sink import Sink
 from tests.helpers import (
     arrow_table,
@@ -115,7 +115,7 @@ def test_each_csv_file_is_loaded_once_across_restarts(spark, tmp_path):
     landing.mkdir()
     for name in ("first one.csv", "second+100%.csv"):
         (landing / name).write_text("header\ni,2020-01-01,,,,10,A\n")
-        sink.append(landed_invoice_csv(spark, str(landing))).awaitTermination()
+        sink.append(landed_csv(spark, str(landing), INVOICES)).awaitTermination()
     assert_rows(
         spark.read.parquet(sink.path),
         [(path.name, *invoice("i", "2020-01-01")) for path in landing.iterdir()],
