@@ -96,14 +96,9 @@ def billing_order() -> WindowSpec:
     return Window.partitionBy(VENDOR).orderBy("last_invoice_date")
 
 
-def _with_baseline(monthly: DataFrame, window: str, name: str) -> DataFrame:
+def _with_baseline(monthly: DataFrame, name: str, cents: Column, months: Column) -> DataFrame:
     """A mean is carried as `<name>_cents` and `<name>_months`, so that tests on it are exact."""
-    return monthly.withColumns(
-        {
-            f"{name}_cents": F.expr(f"sum(spend_cents) OVER ({window})"),
-            f"{name}_months": F.expr(f"count(spend_cents) OVER ({window})").cast("int"),
-        }
-    )
+    return monthly.withColumns({f"{name}_cents": cents, f"{name}_months": months.cast("int")})
 
 
 def trailing_baseline(
@@ -113,14 +108,25 @@ def trailing_baseline(
     name: str = "baseline",
 ) -> DataFrame:
     """Add the total and number of the months last billed 0 to `days` days before this one."""
-    # Only SQL can state a range of days over a date column.
-    window = f"PARTITION BY {', '.join(by)} ORDER BY last_invoice_date RANGE {days:d} PRECEDING"
-    return _with_baseline(monthly, window, name)
+
+    def running(aggregate: str, until_days_ago: int) -> Column:
+        # Only SQL can state a range of days over a date column.
+        window = (
+            f"PARTITION BY {', '.join(by)} ORDER BY last_invoice_date "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until_days_ago:d} PRECEDING"
+        )
+        return F.zeroifnull(F.expr(f"{aggregate}(spend_cents) OVER ({window})"))
+
+    # Spark adds up a sliding frame anew for every row, but only extends a running one.
+    cents, months = (running(each, 0) - running(each, days + 1) for each in ("sum", "count"))
+    return _with_baseline(monthly, name, cents, months)
 
 
 def all_history_baseline(monthly: DataFrame, name: str = "baseline") -> DataFrame:
     """Add the total and number of all the vendor's months, later and undated ones included."""
-    return _with_baseline(monthly, f"PARTITION BY {VENDOR}", name)
+    vendor = Window.partitionBy(VENDOR)
+    cents, months = F.sum("spend_cents").over(vendor), F.count("spend_cents").over(vendor)
+    return _with_baseline(monthly, name, cents, months)
 
 
 def spend_baselines(monthly: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
