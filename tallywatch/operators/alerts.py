@@ -116,4 +116,6 @@ def with_alert_id(alerts: DataFrame) -> DataFrame:
     values = [F.col(c).cast("string") for c in ("alert_type", VENDOR, "invoice_id", "alert_date")]
     # Length prefixes keep null, empty text and separators inside ids from colliding.
     parts = [F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values]
-    return alerts.select(F.sha2(F.concat(*parts), 256).alias("alert_id"), "*")
+    # 128 bits keep a trillion alerts apart, and halve the one column that does not compress.
+    digest = F.substring(F.sha2(F.concat(*parts), 256), 1, 32)
+    return alerts.select(digest.alias("alert_id"), "*")
