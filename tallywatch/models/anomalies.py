@@ -27,10 +27,12 @@ _SHOWN = ("invoice_id", VENDOR, "invoice_date", "total_amount")
 
 def _measured(invoices: DataFrame, line_items: DataFrame, vendors: HotKeys) -> DataFrame:
     """Each invoice row with its traits. Amounts, waits and counts are on a logarithmic scale."""
+    total_if_complete = F.when(F.count("cents") == F.count("*"), to_dollars(F.sum("cents")))
     lines = (
         identified(line_items)
+        .withColumn("cents", to_cents())
         .groupBy("invoice_id")
-        .agg(F.count("*").alias("lines"), to_dollars(F.sum(to_cents())).alias("line_amount"))
+        .agg(F.count("*").alias("lines"), total_if_complete.alias("line_amount"))
     )
     order = ["invoice_date", "invoice_id", "total_amount", "due_date"]
     headers = invoices.select(VENDOR, *order)

@@ -19,6 +19,7 @@ from tallywatch.operators.spend import billed_months
 from tallywatch.schemas import ITEM, VENDOR
 from tallywatch.sources.scratch import materialize
 
+# From about this score on, most successions in the sample tables are links that clerks have noted.
 MIN_SCORE = 0.7
 
 _SIGNATURE_SIZE = 32

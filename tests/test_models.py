@@ -207,7 +207,7 @@ def test_every_awkward_invoice_gets_a_finite_score(spark, awkward_dir):
     assert all(0 <= row.anomaly_score < math.inf for row in scored.collect())
 
 
-def test_successions_agree_with_links_that_the_model_never_saw(spark, large_dir):
+def test_successions_found_without_the_links_agree_with_them(spark, large_dir):
     scored = vendor_links.score_successions(*invoices_and_lines_in(spark, large_dir))
     likely = {frozenset(row[:2]) for row in scored.collect() if row.score >= vendor_links.MIN_SCORE}
     known = {frozenset(row[1:]) for row in read_table(spark, large_dir, "vendor_links").collect()}
