@@ -62,14 +62,16 @@ def backfill_alerts(
     first, last = (month.replace(day=1).isoformat() for month in (first_month, last_month))
     if last_month == date.max:
         last = _UNDATED
-    feed = alert_feed(invoices, line_items, rules).where(_month().between(first, last))
     stored, pending = _stored_months(store), set(store.progress.get(_PENDING, []))
+    kept = stored - pending if resume else set()
+    is_due = _month().between(first, last) & ~_month().isin(kept)
+    feed = alert_feed(invoices, line_items, rules).where(is_due)
     with Scratch(store.spark) as scratch:
         # Sorted files let each step skip the other steps' months.
         staged = scratch.materialize(feed.sortWithinPartitions("alert_date"))
-        due = {row[0] for row in staged.select(_month()).distinct().collect()}
-        due |= {month for month in stored | pending if first <= month <= last}
-        due = sorted(due - (stored - pending) if resume else due)
+        with_alerts = {row[0] for row in staged.select(_month()).distinct().collect()}
+        outdated = {month for month in (stored | pending) - kept if first <= month <= last}
+        due = sorted(with_alerts | outdated)
 
         with store.transaction():
             store.progress[_PENDING] = sorted(pending.union(due))

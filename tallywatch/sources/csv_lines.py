@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 20_000
 
 # The partition column of restored files. Its value is "<piece number>-<URL-encoded file name>".
 PIECE = "piece"

@@ -110,6 +110,23 @@ def test_a_batch_interrupted_on_either_side_of_its_commit_counts_once(spark, tmp
     assert_rows(job.deliver().select("invoice_count", "spend"), [(1, 10.0), (2, 20.0)])
 
 
+def test_with_an_interval_a_job_keeps_taking_files(spark, tmp_path):
+    landing, sink = tmp_path / "landing", Sink(str(tmp_path / "store"), interval="1 second")
+    landing.mkdir()
+    query = tables.track_monthly_spend(landed_table(spark, str(landing), INVOICES), sink)
+    try:
+        for number in (1, 2):
+            pq.write_table(arrow_table(billing_on("A", "2020-01-01"), INVOICES), tmp_path / "next")
+            (tmp_path / "next").rename(landing / f"{number}.parquet")
+            # The first wait can end with a trigger that looked just before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            spend = Store(spark, sink.path).read(tables.MONTHLY_SPEND)
+            assert_rows(spend.select("invoice_count"), [(number,)])
+    finally:
+        query.stop()
+
+
 def test_each_csv_file_is_loaded_once_across_restarts(spark, tmp_path):
     landing, sink = tmp_path / "landing", Sink(str(tmp_path / "table"))
     landing.mkdir()
