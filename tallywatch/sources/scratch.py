@@ -3,7 +3,8 @@
 import tempfile
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallywatch.sources.files import TemporaryFolder
 
@@ -52,6 +53,15 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def materialize_counted(
+        self, rows: DataFrame, weight: Column | None = None
+    ) -> tuple[DataFrame, int]:
+        """`materialize`, with the number of rows or their total `weight` from the same job."""
+        written = Observation()
+        total = F.count(F.lit(1)) if weight is None else F.sum(weight)
+        table = self.materialize(rows.observe(written, total.alias("total")))
+        return table, written.get["total"] or 0
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`Scratch.materialize` for rows that a returned DataFrame still depends on."""
