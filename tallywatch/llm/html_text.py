@@ -7,7 +7,7 @@ The approach follows Pomikálek, "Removing boilerplate and duplicate content fro
 """
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 
 # True keeps a block, False drops it, and None leaves it to its neighbours.
 Label = bool | None
+Decided = tuple[bool, Block]
 
 
 @dataclass(frozen=True)
@@ -57,50 +58,55 @@ class BlockRules:
         return None if block.tag in _PROSE_TAGS else False
 
 
-def _first_pass(blocks: list[Block], rules: BlockRules) -> list[Label]:
+def _first_pass(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], list[Label]]:
+    """The blocks that may belong to the article or border on it, and their labels."""
     labels = [rules.label(block) for block in blocks]
-    alive = [n for n, label in enumerate(labels) if label is not False]
 
     # Where the page marks its article, prose elsewhere is a comment or a teaser. A marked part
-    # with next to no text is itself more likely the teaser.
-    marked = [n for n in alive if blocks[n].zone == CONTENT]
-    if any(labels[n] for n in marked) or (marked and True not in labels):
-        labels = [block.zone == CONTENT and label for block, label in zip(blocks, labels)]
-        alive = marked
+    # without any prose is itself more likely the teaser.
+    marked = [label for block, label in zip(blocks, labels) if block.zone == CONTENT]
+    if True in marked or (None in marked and True not in labels):
+        blocks, labels = [block for block in blocks if block.zone == CONTENT], marked
 
     # An article may be too short, or in too rare a language, for any block to pass by itself.
-    if alive and True not in labels:
-        likeliest = max(alive, key=lambda n: (blocks[n].tag in _PROSE_TAGS, len(blocks[n].text)))
-        labels[likeliest] = True
-    return labels
+    if None in labels and True not in labels:
+        open_blocks = [n for n, label in enumerate(labels) if label is None]
+        best = max(open_blocks, key=lambda n: (blocks[n].tag in _PROSE_TAGS, len(blocks[n].text)))
+        labels[best] = True
+    return blocks, labels
 
 
-def _nearest_decided(labels: list[Label], order: range) -> list[int | None]:
-    """For each block in the given order, the last block up to it that has a label."""
-    decided = (None if labels[n] is None else n for n in order)
-    return list(accumulate(decided, lambda last, n: last if n is None else n))
+def _nearest(blocks: list[Block], labels: list[Label]) -> list[Decided | None]:
+    """For each block, the last one up to it that has a label."""
+    decided = (None if label is None else (label, block) for block, label in zip(blocks, labels))
+    return list(accumulate(decided, lambda last, this: this or last))
 
 
-def _second_pass(blocks: list[Block], labels: list[Label]) -> list[bool]:
-    order = range(len(blocks))
-    before, after = _nearest_decided(labels, order), _nearest_decided(labels, order[::-1])[::-1]
+def _inherit(block: Block, before: Decided | None, after: Decided | None) -> bool:
+    neighbours = dict(filter(None, (before, after)))
+    if len(neighbours) < 2:
+        return True in neighbours
+    if lead := block.shared_depth(neighbours[True]) - block.shared_depth(neighbours[False]):
+        return lead > 0
+    return after[0] if block.tag in HEADINGS else block.zone == CONTENT or block.tag in _PROSE_TAGS
 
-    def inherit(n: int) -> bool:
-        block = blocks[n]
-        neighbours = {labels[m]: blocks[m] for m in (before[n], after[n]) if m is not None}
-        if len(neighbours) < 2:
-            return True in neighbours
-        lead = block.shared_depth(neighbours[True]) - block.shared_depth(neighbours[False])
-        return lead > 0 or (lead == 0 and (block.zone == CONTENT or block.tag in _PROSE_TAGS))
 
-    return [inherit(n) if label is None else label for n, label in enumerate(labels)]
+def _second_pass(blocks: list[Block], labels: list[Label]) -> list[bool]:
+    # No neighbour is nearer to a paragraph than its siblings, whatever stands between them.
+    parents = {block.path[:-1] for block, label in zip(blocks, labels) if label}
+    before, after = _nearest(blocks, labels), _nearest(blocks[::-1], labels[::-1])[::-1]
+    return [
+        (block.tag in ("h1", "p") and block.path[:-1] in parents) or _inherit(block, *neighbours)
+        if label is None
+        else label
+        for block, label, *neighbours in zip(blocks, labels, before, after)
+    ]
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of one page that belong to its article, in page order and one to a line."""
-    blocks = split_blocks(html)
-    kept = _second_pass(blocks, _first_pass(blocks, rules))
-    return "\n".join(block.text for block, keep in zip(blocks, kept) if keep)
+    blocks, labels = _first_pass(split_blocks(html), rules)
+    return "\n".join(block.text for block in compress(blocks, _second_pass(blocks, labels)))
 
 
 def extract_main_text(
@@ -110,8 +116,8 @@ def extract_main_text(
 
     Pages are independent, so nothing is shuffled and repeated rows stay repeated. Time is linear
     in a page's length, however long or broken it is. A page that is null, empty or without an
-    article gives an empty text. A short block that is as near to the article as to the furniture
-    stays if it is a paragraph or a heading.
+    article gives an empty text. Of short blocks as near to the article as to the furniture, a
+    paragraph stays and a heading goes with what follows it.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
