@@ -6,6 +6,7 @@ the folder that the environment variable TOKENIZER_DIR names, unless another is
 """
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def cross_check_sql(name: str) -> str:
+    """A brute-force statement of a query in DuckDB SQL, for those that have one."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets. A source is an owner, and a document a repository."""
     docs = read_table(spark, data_dir, "documents")
