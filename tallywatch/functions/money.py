@@ -1,20 +1,25 @@
 """Exact money. Amounts arrive as doubles and are added and compared as whole cents.
 
 A sum of doubles depends on row order, which would let a month that sits on a threshold alert in
-one run and not in the next. Cents are decimals, not longs, so that totals cannot overflow.
+one run and not in the next. So cents are decimals. Those end at 38 digits, while a finite double
+may have 309, so amounts of 10^22 dollars or more are added up beside them as doubles.
 """
 
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-CENTS = "decimal(38,0)"
+WHOLE = "decimal(38,0)"
 
+_VAST_FROM = 1e22
+# The unit of vast amounts, in dollars. It is so large that their sums and multiples stay finite.
+_VAST_UNIT = 2.0**128
+# From here on, neighbouring doubles are more than a cent apart.
+_COARSER_THAN_CENTS = 9e13
 
-def _as_double(value: Column | str) -> Column:
-    return (F.col(value) if isinstance(value, str) else value).cast("double")
+Number = Column | int
 
 
 def is_finite(amount: Column | str) -> Column:
@@ -22,38 +27,123 @@ def is_finite(amount: Column | str) -> Column:
     return F.abs(amount) < float("inf")
 
 
-def to_cents(amount: str = "total_amount") -> Column:
-    """Dollars as whole cents, halves away from zero; null unless finite and below 10^22."""
-    scaled = F.col(amount) * 100
-    nearest = F.rint(scaled)
-    # The decimal cast goes through text. It is needed only near a half or beyond double precision.
-    is_clear = (F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.25)
-    by_digits = F.col(amount).try_cast("decimal(24,2)") * 100
-    return F.when(is_clear, nearest.cast("long").cast(CENTS)).otherwise(by_digits.cast(CENTS))
-
-
-def total_cents(amounts: Column, finish: Callable[[Column], Column] | None = None) -> Column:
-    """The sum of an array of cents, or what `finish` makes of that sum."""
-    return F.aggregate(amounts, F.lit(0).cast(CENTS), lambda total, cents: total + cents, finish)
-
-
-def to_dollars(cents: Column | str) -> Column:
-    return _as_double(cents) / 100
-
-
-def mean_dollars(cents: Column | str, count: Column | str) -> Column:
-    """The mean of `count` values that total `cents`, rounded only once; null if there are none."""
-    return F.try_divide(_as_double(cents), _as_double(count) * 100)
-
-
-def format_cents(cents: Column) -> Column:
-    """Dollars with two decimals and no thousands separators."""
-    return (cents * F.lit(Decimal("0.01"))).cast("string")
-
-
 def divide_rounded(numerator: Column, denominator: Column) -> Column:
     """The exact quotient of two whole numbers, halves away from zero; null if dividing by zero."""
-    divisor = F.abs(denominator).cast(CENTS)
-    shifted = F.abs(numerator).cast(CENTS) * 2 + divisor
-    size = F.try_divide(shifted - F.try_mod(shifted, divisor * 2), divisor * 2).cast(CENTS)
+    divisor = F.abs(denominator).cast(WHOLE)
+    shifted = F.abs(numerator).cast(WHOLE) * 2 + divisor
+    size = F.try_divide(shifted - F.try_mod(shifted, divisor * 2), divisor * 2).cast(WHOLE)
     return size * F.when((numerator < 0) == (denominator < 0), 1).otherwise(-1)
+
+
+class Cents:
+    """An amount in a query: its `exact` whole cents plus its `vast` part, which is mostly 0.
+
+    Both are null for an unknown amount. In a DataFrame, the two are the fields of one column.
+    """
+
+    def __init__(self, exact: Column, vast: Column):
+        self.exact, self.vast = exact, vast
+
+    @classmethod
+    def from_dollars(cls, amount: Column | str = "total_amount") -> "Cents":
+        """Rounded to cents, halves away from zero; unknown unless it is finite."""
+        amount = F.col(amount) if isinstance(amount, str) else amount
+        scaled = amount * 100
+        nearest = F.rint(scaled)
+        # The decimal cast goes through text. It is needed only near a half or for many digits.
+        is_clear = (F.abs(scaled) < 1e13) & (F.abs(scaled - nearest) < 0.25)
+        fits, finite = F.abs(amount) < _VAST_FROM, is_finite(amount)
+        exact = (
+            F.when(is_clear, nearest.cast("long").cast(WHOLE))
+            .when(fits, (amount.try_cast("decimal(25,2)") * 100).cast(WHOLE))
+            .when(finite, F.lit(0).cast(WHOLE))
+        )
+        return cls(exact, F.when(fits, 0.0).when(finite, amount / _VAST_UNIT))
+
+    @classmethod
+    def of(cls, column: Column | str) -> "Cents":
+        """The amount in a column that `packed` or `alias` made."""
+        column = F.col(column) if isinstance(column, str) else column
+        return cls(column["exact"], column["vast"])
+
+    def packed(self) -> Column:
+        return F.struct(self.exact.cast(WHOLE).alias("exact"), self.vast.alias("vast"))
+
+    def alias(self, name: str) -> Column:
+        return self.packed().alias(name)
+
+    def is_known(self) -> Column:
+        return self.exact.isNotNull()
+
+    def map(self, function: Callable[[Column], Column]) -> "Cents":
+        """Apply a linear function, such as a sum or a choice of rows."""
+        return Cents(function(self.exact), function(self.vast))
+
+    def sum(self, window: WindowSpec | None = None) -> "Cents":
+        return self.map(lambda part: F.sum(part).over(window) if window else F.sum(part))
+
+    def where(self, condition: Column) -> "Cents":
+        return self.map(lambda part: F.when(condition, part))
+
+    def or_zero(self) -> "Cents":
+        return self.map(F.zeroifnull)
+
+    def __add__(self, other: "Cents") -> "Cents":
+        return Cents(self.exact + other.exact, self.vast + other.vast)
+
+    def __sub__(self, other: "Cents") -> "Cents":
+        return Cents(self.exact - other.exact, self.vast - other.vast)
+
+    def __mul__(self, factor: Number) -> "Cents":
+        return self.map(lambda part: part * factor)
+
+    def share(self, numerator: Number, denominator: Column) -> "Cents":
+        """That fraction of the amount, rounded to cents."""
+        exact = divide_rounded(self.exact * numerator, denominator)
+        return Cents(exact, self.vast * F.try_divide(F.lit(numerator), denominator))
+
+    def _in_vast_units(self) -> Column:
+        return self.vast + self.exact.cast("double") / (100 * _VAST_UNIT)
+
+    def at_least(self, cents: Number) -> Column:
+        surplus = Cents(self.exact - cents, self.vast)._in_vast_units()
+        return F.when(self.vast == 0, self.exact >= cents).otherwise(surplus >= 0)
+
+    def dollars(self, divided_by: Number = 1) -> Column:
+        """The amount, or its mean over some count, rounded only once; null over a count of 0."""
+        count = F.lit(divided_by).cast("double")
+        ordinary = F.try_divide(self.exact.cast("double"), count * 100)
+        return ordinary + F.try_divide(self.vast, count) * _VAST_UNIT
+
+    def largest_first(self) -> list[Column]:
+        """Sort keys. The exact part separates amounts that are one double."""
+        return [self._in_vast_units().desc(), self.exact.desc()]
+
+    def text(self) -> Column:
+        """Dollars with two decimals, and no exponent or thousands separators."""
+        exact = (self.exact * F.lit(Decimal("0.01"))).cast("string")
+        return F.when(self.vast != 0, F.format_string("%.2f", self.dollars())).otherwise(exact)
+
+    def percent_text(self, whole: "Cents") -> Column:
+        """The amount in whole percent of another, without exponent; null if that is zero."""
+        exact = divide_rounded(self.exact * 100, whole.exact).cast("string")
+        rough = F.round(F.try_divide(self._in_vast_units() * 100, whole._in_vast_units()))
+        is_exact = (self.vast == 0) & (whole.vast == 0)
+        return F.when(is_exact, exact).when(rough.isNotNull(), F.format_string("%.0f", rough))
+
+
+def total_cents(amounts: Column, finish: Callable[[Cents], Column]) -> Column:
+    """What `finish` makes of the sum of an array of packed amounts."""
+    return F.aggregate(
+        amounts,
+        Cents(F.lit(0), F.lit(0.0)).packed(),
+        lambda total, amount: (Cents.of(total) + Cents.of(amount)).packed(),
+        lambda total: finish(Cents.of(total)),
+    )
+
+
+def round_to_cents(amount: Column | str = "total_amount") -> Column:
+    """One amount in dollars, to compare with or group by but not to add; null unless finite."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    rounded = Cents.from_dollars(amount).exact.cast("double") / 100
+    return F.when(F.abs(amount) < _COARSER_THAN_CENTS, rounded).when(is_finite(amount), amount)

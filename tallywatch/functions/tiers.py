@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallywatch.functions.money import Cents
+
 
 @dataclass(frozen=True)
 class Tier:
@@ -24,20 +26,19 @@ DEFAULT_TIERS = (
 
 
 def tier_field(
-    cents: Column, field: str, tiers: Sequence[Tier], spread_over: Column | int = 1
+    cents: Cents, field: str, tiers: Sequence[Tier], spread_over: Column | int = 1
 ) -> Column:
     """That field of the tier that the spend falls in; null below the lowest floor."""
-    highest_first = sorted(tiers, key=lambda tier: tier.floor, reverse=True)
-    choices = [
-        F.when(cents >= F.lit(tier.floor * 100).cast("long") * spread_over, getattr(tier, field))
-        for tier in highest_first
-    ]
+    choices = []
+    for tier in sorted(tiers, key=lambda tier: tier.floor, reverse=True):
+        floor = F.lit(tier.floor * 100).cast("long") * spread_over
+        choices.append(F.when(cents.at_least(floor), getattr(tier, field)))
     return F.coalesce(*choices)
 
 
 def is_spike(
-    cents: Column,
-    baseline_cents: Column,
+    cents: Cents,
+    baseline_cents: Cents,
     baseline_months: Column,
     tiers: Sequence[Tier] = DEFAULT_TIERS,
     spread_over: Column | int = 1,
@@ -47,5 +48,5 @@ def is_spike(
     The comparison is cross-multiplied, so it is exact.
     """
     percent = tier_field(cents, "multiple_percent", tiers, spread_over)
-    reached = cents * baseline_months * 100 >= baseline_cents * percent * spread_over
-    return F.coalesce(reached, F.lit(False))
+    surplus = cents * baseline_months * 100 - baseline_cents * percent * spread_over
+    return F.coalesce(surplus.at_least(0), F.lit(False))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.money import is_finite, to_cents, to_dollars
+from tallywatch.functions.money import Cents, is_finite
 from tallywatch.operators.lines import identified
 from tallywatch.operators.running import with_preceding
 from tallywatch.operators.skew import HotKeys
@@ -27,10 +27,10 @@ _SHOWN = ("invoice_id", VENDOR, "invoice_date", "total_amount")
 
 def _measured(invoices: DataFrame, line_items: DataFrame, vendors: HotKeys) -> DataFrame:
     """Each invoice row with its traits. Amounts, waits and counts are on a logarithmic scale."""
-    total_if_complete = F.when(F.count("cents") == F.count("*"), to_dollars(F.sum("cents")))
+    cents = Cents.from_dollars()
+    total_if_complete = F.when(F.every(cents.is_known()), cents.sum().dollars())
     lines = (
         identified(line_items)
-        .withColumn("cents", to_cents())
         .groupBy("invoice_id")
         .agg(F.count("*").alias("lines"), total_if_complete.alias("line_amount"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import months_apart
-from tallywatch.functions.money import mean_dollars, to_cents
+from tallywatch.functions.money import Cents
 from tallywatch.operators.alerts import DAY_LIMIT
 from tallywatch.operators.spend import dated
 from tallywatch.schemas import VENDOR
@@ -24,7 +24,7 @@ def billing_profiles(invoices: DataFrame) -> DataFrame:
         dated(invoices)
         .groupBy(VENDOR, F.trunc("invoice_date", "month").alias("month"))
         .agg(
-            F.sum(to_cents()).alias("cents"),
+            Cents.from_dollars().sum().alias("cents"),
             F.count("*").alias("invoices"),
             F.count_if(is_prepaid).alias("prepaid"),
         )
@@ -33,7 +33,7 @@ def billing_profiles(invoices: DataFrame) -> DataFrame:
     return monthly.groupBy(VENDOR).agg(
         months.cast("int").alias("billed_months"),
         (months / (months_apart(F.max("month"), F.min("month")) + 1)).alias("regularity"),
-        mean_dollars(F.zeroifnull(F.sum("cents")), months).alias("mean_spend"),
+        Cents.of("cents").sum().or_zero().dollars(months).alias("mean_spend"),
         (F.sum("prepaid") / F.sum("invoices")).alias("prepaid_share"),
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_number
-from tallywatch.functions.money import mean_dollars, to_dollars, total_cents
+from tallywatch.functions.money import Cents, total_cents
 from tallywatch.models.history import (
     TRAINING_QUARTERS,
     latest,
@@ -30,11 +30,12 @@ def _cases(invoices: DataFrame, cutoff: date) -> DataFrame:
         VENDOR,
         F.col("month_start").alias("day"),
         month_number("month_start").alias("month"),
-        F.zeroifnull("spend_cents").alias("cents"),
+        Cents.of("spend_cents").or_zero().alias("cents"),
+        Cents.of("spend_cents").dollars().alias("spend"),
     )
     now, steps, target = month_number("origin"), F.col("steps"), F.col("target")
     last_year = F.filter("past", lambda month: month["month"] >= now - 12)
-    charged = F.filter("past.cents", lambda cents: cents > 0)
+    charged = F.filter("past.spend", lambda spend: spend > 0)
     vendors = (
         split_histories(months, F.lit(cutoff), range(TRAINING_QUARTERS + 1))
         .withColumn("last_billed", F.array_max("past.month"))
@@ -45,8 +46,8 @@ def _cases(invoices: DataFrame, cutoff: date) -> DataFrame:
             {
                 "steadiness": F.size(F.filter(steps, lambda step: step == F.col("cycle")))
                 / (F.size(steps) + 1),
-                "usual_spend": to_dollars(F.zeroifnull(middle(latest(charged, 5)))),
-                "naive_spend": mean_dollars(total_cents(F.col("year.cents")), F.lit(12)),
+                "usual_spend": F.zeroifnull(middle(latest(charged, 5))),
+                "naive_spend": total_cents(F.col("year.cents"), lambda total: total.dollars(12)),
             }
         )
     )
@@ -63,7 +64,7 @@ def _cases(invoices: DataFrame, cutoff: date) -> DataFrame:
         F.array_contains("year.month", target - 12).alias("billed_a_year_before"),
         "usual_spend",
         "naive_spend",
-        to_dollars(total_cents(in_target["cents"])).alias("actual_spend"),
+        F.zeroifnull(F.get(in_target["spend"], 0)).alias("actual_spend"),
     )
 
 

@@ -8,7 +8,7 @@ the last one to stop before it. The work is linear in the number of vendors.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.money import mean_dollars
+from tallywatch.functions.money import Cents
 from tallywatch.models.history import latest, middle
 from tallywatch.operators.cadence import commonest_day
 from tallywatch.operators.firms import resolve_linked_vendors
@@ -36,7 +36,7 @@ _WEIGHTS = {
 def vendor_profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     """Each vendor's first and last date, habits, opening and closing amounts, and signature."""
     invoices = invoices.where(F.col(VENDOR).isNotNull())
-    per_invoice = mean_dollars("spend_cents", "invoice_count")
+    per_invoice = Cents.of("spend_cents").dollars(F.col("invoice_count"))
     charge = F.when(per_invoice > 0, F.struct("month_start", per_invoice.alias("amount")))
     amounts = F.sort_array(F.collect_list(charge))["amount"]
     habits = (

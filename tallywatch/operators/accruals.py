@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import months_apart
-from tallywatch.functions.money import divide_rounded, is_finite, to_cents, to_dollars
+from tallywatch.functions.money import Cents, is_finite
 from tallywatch.operators.alerts import ACCRUAL, DAY_LIMIT, over_day_limit, to_alerts
 from tallywatch.operators.lines import identified
 from tallywatch.operators.skew import salted_join, spread_by
@@ -80,22 +80,22 @@ def prepaid_amortization(
     months = (
         spread_by(_prepaid(priced, line_items, horizon_days), *INVOICES.names)
         .withColumn("service_start", F.coalesce(stated_start, "invoice_date"))
-        .withColumn("cents", to_cents())
+        .withColumn("cents", Cents.from_dollars().packed())
         .withColumn("elapsed", F.explode(F.sequence(F.lit(0), months_apart(end, start))))
         .withColumn("month_start", F.add_months(F.trunc(start, "month"), "elapsed"))
     )
 
-    def used_after(days: Column) -> Column:
-        return divide_rounded(F.col("cents") * days, F.datediff(end, start) + 1)
+    def used_after(days: Column) -> Cents:
+        return Cents.of("cents").share(days, F.datediff(end, start) + 1)
 
     days_before = F.datediff(F.greatest(month, start), start)
     days_through = F.datediff(F.least(F.last_day(month), end), start) + 1
-    return months.withColumn("used", used_after(days_through)).select(
+    return months.withColumn("used", used_after(days_through).packed()).select(
         "invoice_id",
         VENDOR,
         "invoice_date",
         "month_start",
         (days_through - days_before).alias("service_days"),
-        to_dollars(F.col("used") - used_after(days_before)).alias("expense"),
-        to_dollars(F.col("cents") - F.col("used")).alias("remaining"),
+        (Cents.of("used") - used_after(days_before)).dollars().alias("expense"),
+        (Cents.of("cents") - Cents.of("used")).dollars().alias("remaining"),
     )

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.money import to_cents, to_dollars
+from tallywatch.functions.frames import join_on
+from tallywatch.functions.money import round_to_cents
 from tallywatch.operators.alerts import AlertKind
 from tallywatch.operators.running import with_position
 from tallywatch.operators.skew import HotKeys, salted_join
-from tallywatch.operators.spend import dated, first_and_last_invoice
+from tallywatch.operators.spend import dated
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
 
@@ -27,11 +28,11 @@ def duplicate_invoice_suspects(invoices: DataFrame, within_days: int = 6) -> Dat
     Matches are counted from daily totals and never listed, because a vendor that sends thousands
     of equal bills a day would have millions of pairs.
     """
-    charge, charge_day = [VENDOR, "cents"], [VENDOR, "cents", "invoice_date"]
+    charge, charge_day = [VENDOR, "amount"], [VENDOR, "amount", "invoice_date"]
     rows = (
-        invoices.select(VENDOR, to_cents().alias("cents"), "invoice_id", "invoice_date")
+        invoices.select(VENDOR, round_to_cents().alias("amount"), "invoice_id", "invoice_date")
         .dropna(subset=[VENDOR, "invoice_id", "invoice_date"])
-        .where(F.col("cents") > 0)
+        .where(F.col("amount") > 0)
     )
     bills = rows.groupBy(*charge, "invoice_id").agg(F.min("invoice_date").alias("invoice_date"))
     days = bills.groupBy(*charge_day).agg(
@@ -54,8 +55,7 @@ def duplicate_invoice_suspects(invoices: DataFrame, within_days: int = 6) -> Dat
     placed = with_position(suspects, busy_days, ["invoice_id"], "place")
     earlier_matches = F.col("on_earlier_days") + F.col("place") - 1
     return placed.where(earlier_matches > 0).select(
-        VENDOR,
-        to_dollars("cents").alias("amount"),
+        *charge,
         "invoice_id",
         "invoice_date",
         earlier_matches.alias("earlier_matches"),
@@ -67,37 +67,31 @@ def duplicate_invoice_suspects(invoices: DataFrame, within_days: int = 6) -> Dat
 def decimal_slip_suspects(
     invoices: DataFrame, factors: Sequence[int] = (10, 100), usual_percent: int = 10
 ) -> DataFrame:
-    """Amounts billed on one day only that are exactly a `factor` times a usual one of the vendor.
+    """Invoices whose amount, billed on one day only, is exactly a `factor` times a usual one.
 
     That is what a misplaced decimal point looks like. A usual amount recurs and makes up
-    `usual_percent` of the vendor's charges, which rules out coincidences among many prices.
+    `usual_percent` of the vendor's charges, which rules out coincidences among many prices. There
+    is one row per invoice, with the smallest factor that fits.
     """
-    charges = dated(invoices).withColumn("cents", to_cents()).where(F.col("cents") > 0)
-    amounts = charges.groupBy(VENDOR, "cents").agg(
-        F.count("*").alias("charges"), *first_and_last_invoice()
+    charge = [VENDOR, "amount"]
+    charges = dated(invoices).withColumn("amount", round_to_cents()).where(F.col("amount") > 0)
+    amounts = charges.groupBy(*charge).agg(
+        F.count("*").alias("charges"),
+        (F.min("invoice_date") < F.max("invoice_date")).alias("recurs"),
     )
     vendors = charges.groupBy(VENDOR).agg(F.count("*").alias("all_charges"))
-    recurs = F.col("first_invoice_date") < F.col("last_invoice_date")
-    slipped = (
+    slips = (
         HotKeys.of(invoices, [VENDOR])
-        .join(amounts.where(recurs), vendors)
+        .join(amounts.where("recurs"), vendors, nulls_match=True)
         .where(F.col("charges") * 100 >= F.col("all_charges") * usual_percent)
-        .select(VENDOR, F.col("cents").alias("usual"))
+        .select(VENDOR, F.col("amount").alias("usual_amount"))
         .withColumn("factor", F.explode(F.lit(list(factors))))
-        .withColumn("cents", F.col("usual") * F.col("factor"))
-    )
-    return (
-        amounts.where(~recurs)
-        .join(slipped, [VENDOR, "cents"])
-        .select(
-            VENDOR,
-            "invoice_id",
-            F.col("first_invoice_date").alias("invoice_date"),
-            to_dollars("cents").alias("amount"),
-            to_dollars("usual").alias("usual_amount"),
-            "factor",
-        )
+        .groupBy(VENDOR, round_to_cents(F.col("usual_amount") * F.col("factor")).alias("amount"))
+        .agg(F.max("usual_amount").alias("usual_amount"), F.min("factor").alias("factor"))
     )
+    one_off = join_on(slips, amounts.where("NOT recurs"), charge, "semi")
+    bills = charges.select(VENDOR, "invoice_id", "invoice_date", "amount")
+    return salted_join(bills, one_off, charge, nulls_match=True).distinct()
 
 
 def shortened_payment_terms(invoices: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import enclosing_periods
 from tallywatch.functions.frames import append, join_on
-from tallywatch.functions.money import to_cents, to_dollars
+from tallywatch.functions.money import Cents
 from tallywatch.operators.alerts import ACCRUAL, GAP, MISSING, SPIKE, is_kind
 from tallywatch.operators.skew import spread_by
 from tallywatch.schemas import ALERTS, VENDOR
@@ -43,14 +43,14 @@ def alerts_by_month(alerts: DataFrame, *by: str) -> DataFrame:
 
 def vendor_alert_scorecard(invoices: DataFrame, alerts: DataFrame) -> DataFrame:
     """One row per vendor with its invoices, spend and alerts."""
-    billed = invoices.select(VENDOR, F.lit(1).alias("invoice"), to_cents().alias("cents"))
+    billed = invoices.select(VENDOR, F.lit(1).alias("invoice"), Cents.from_dollars().alias("cents"))
     counted = ("gap_alerts", "accrual_alerts", "spike_alerts")
     return (
         append(billed, alerts_by_month(alerts, VENDOR))
         .groupBy(VENDOR)
         .agg(
             F.count("invoice").alias("invoice_count"),
-            to_dollars(F.sum("cents")).alias("total_spend"),
+            Cents.of("cents").sum().dollars().alias("total_spend"),
             *(F.zeroifnull(F.sum(name)).alias(name) for name in counted),
             F.count_if(F.col("missing_alerts") > 0).alias("missed_months"),
             F.max("last_alert_date").alias("last_alert_date"),

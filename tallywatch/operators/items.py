@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.money import to_cents, to_dollars
+from tallywatch.functions.money import Cents, round_to_cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier
 from tallywatch.operators import spend
 from tallywatch.operators.alerts import DAY_LIMIT
@@ -55,11 +55,11 @@ def price_increase_alerts(
     A product's price in a month is its largest charge. It must be one amount in `steady_months`
     billed months running, and a higher one in the next `confirming_months`.
     """
-    charges = line_items.select("invoice_id", ITEM, to_cents().alias("cents")).dropna()
+    charges = line_items.select("invoice_id", ITEM, round_to_cents().alias("charge")).dropna()
     prices = (
-        billed_lines(invoices, charges.where(F.col("cents") > 0))
+        billed_lines(invoices, charges.where(F.col("charge") > 0))
         .groupBy(VENDOR, ITEM, F.trunc("invoice_date", "month").alias("month_start"))
-        .agg(F.max("cents").alias("price"))
+        .agg(F.max("charge").alias("price"))
     )
     order = Window.partitionBy(VENDOR, ITEM).orderBy("month_start")
     old, new = F.lag("price").over(order), F.col("price")
@@ -75,9 +75,9 @@ def price_increase_alerts(
             VENDOR,
             ITEM,
             "month_start",
-            to_dollars("old").alias("old_price"),
-            to_dollars(new).alias("new_price"),
-            ((new - F.col("old")).cast("double") * 100 / F.col("old")).alias("increase_percent"),
+            F.col("old").alias("old_price"),
+            new.alias("new_price"),
+            (round_to_cents(new - F.col("old")) / F.col("old") * 100).alias("increase_percent"),
         )
     )
 
@@ -115,16 +115,16 @@ def spike_line_item_drivers(
         salted_join(lines, headers, ["invoice_id"])
         .groupBy(VENDOR, "spike_month", ITEM)
         .agg(
-            F.zeroifnull(F.sum(F.when(in_spike, to_cents()))).alias("now"),
-            F.zeroifnull(F.sum(F.when(~in_spike, to_cents()))).alias("before"),
+            Cents.from_dollars().where(in_spike).sum().or_zero().alias("now"),
+            Cents.from_dollars().where(~in_spike).sum().or_zero().alias("before"),
         )
     )
-    increase = F.col("now") - F.col("before")
+    increase = Cents.of("now") - Cents.of("before")
     largest_first = Window.partitionBy(VENDOR, "spike_month").orderBy(
-        increase.desc(), F.asc_nulls_last(ITEM)
+        *increase.largest_first(), F.asc_nulls_last(ITEM)
     )
     return (
-        products.where(increase > 0)
+        products.where(increase.at_least(1))
         .withColumn("driver_rank", F.row_number().over(largest_first))
         .where(F.col("driver_rank") <= count)
         .select(
@@ -132,8 +132,8 @@ def spike_line_item_drivers(
             F.col("spike_month").alias("month_start"),
             "driver_rank",
             ITEM,
-            to_dollars("now").alias("item_spend"),
-            to_dollars("before").alias("previous_spend"),
-            to_dollars(increase).alias("increase"),
+            Cents.of("now").dollars().alias("item_spend"),
+            Cents.of("before").dollars().alias("previous_spend"),
+            increase.dollars().alias("increase"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import day_in_month, months_apart
-from tallywatch.functions.money import mean_dollars, to_dollars
+from tallywatch.functions.money import Cents
 from tallywatch.operators import cadence
 from tallywatch.operators.alerts import MISSING, to_alerts
 from tallywatch.operators.cadence import REGULAR_MONTHS, REGULAR_QUARTERS, Adjacency
@@ -129,7 +129,7 @@ def lapsed_regular_vendors(
             F.count("*").cast("int").alias("run_months"),
             F.max("last_invoice_date").alias("last_invoice_date"),
             F.datediff(F.lit(as_of), F.max("last_invoice_date")).alias("silent_days"),
-            to_dollars(F.sum("spend_cents")).alias("run_spend"),
+            Cents.of("spend_cents").sum().dollars().alias("run_spend"),
         )
     )
     has_stopped = F.col("last_invoice_date") < F.lit(as_of.replace(day=1))
@@ -142,21 +142,22 @@ def missed_month_accruals(invoices: DataFrame, min_run: int = REGULAR_MONTHS) ->
     `estimate` is their mean spend and `gap_estimate` extends it over the whole gap. Compare that
     with `resumed_spend`, the next billed month, to see whether the vendor caught up.
     """
-    order = billing_order()
+    order, cents = billing_order(), Cents.of("spend_cents")
     recent = order.rowsBetween(1 - min_run, 0)
     monthly = billed_months(invoices).withColumns(
         {
-            "recent_cents": F.sum("spend_cents").over(recent),
-            "recent_months": F.count("spend_cents").over(recent),
-            "resumed_spend": to_dollars(F.lead("spend_cents").over(order)),
+            "recent_cents": cents.sum(recent).packed(),
+            "recent_months": F.count(cents.exact).over(recent),
+            "resumed_spend": F.lead(cents.dollars()).over(order),
         }
     )
     gap_months = months_apart("next_billed", "missed_month")
+    total, months = Cents.of("recent_cents"), F.col("recent_months")
     return cadence.missed_months(cadence.monthly_run_breaks(monthly, min_run)).select(
         VENDOR,
         "missed_month",
-        mean_dollars("recent_cents", "recent_months").alias("estimate"),
+        total.dollars(months).alias("estimate"),
         gap_months.alias("gap_months"),
-        mean_dollars(F.col("recent_cents") * gap_months, "recent_months").alias("gap_estimate"),
+        (total * gap_months).dollars(months).alias("gap_estimate"),
         "resumed_spend",
     )

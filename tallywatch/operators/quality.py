@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import is_valid_period
 from tallywatch.functions.frames import aggregate_rows, append
-from tallywatch.functions.money import is_finite, to_cents, to_dollars
+from tallywatch.functions.money import Cents, is_finite
 from tallywatch.operators.lines import identified
 from tallywatch.operators.skew import salted_join
 from tallywatch.schemas import INVOICES, VENDOR
@@ -95,14 +95,14 @@ def invoice_line_reconciliation(invoices: DataFrame, line_items: DataFrame) -> D
     def amounts(rows: DataFrame, is_header: bool) -> DataFrame:
         distinct = identified(rows).distinct()
         return distinct.select(
-            "invoice_id", F.lit(is_header).alias("is_header"), to_cents().alias("cents")
+            "invoice_id", F.lit(is_header).alias("is_header"), Cents.from_dollars().alias("cents")
         )
 
-    is_header, cents = F.col("is_header"), F.col("cents")
+    is_header, cents = F.col("is_header"), Cents.of("cents")
     header_rows, line_rows = F.count_if(is_header), F.count_if(~is_header)
-    header_cents = F.when(header_rows == 1, F.sum(F.when(is_header, cents)))
-    line_cents = F.sum(F.when(~is_header, cents))
-    difference = header_cents - line_cents
+    header_cents = cents.where(is_header).sum().where(header_rows == 1)
+    line_cents = cents.where(~is_header).sum()
+    difference = (header_cents - line_cents).dollars()
     status = (
         F.when(header_rows == 0, "no_header")
         .when(header_rows > 1, "conflicting_headers")
@@ -117,9 +117,9 @@ def invoice_line_reconciliation(invoices: DataFrame, line_items: DataFrame) -> D
         .agg(
             header_rows.alias("header_rows"),
             line_rows.alias("line_rows"),
-            to_dollars(header_cents).alias("header_amount"),
-            to_dollars(line_cents).alias("line_amount"),
-            to_dollars(difference).alias("difference"),
+            header_cents.dollars().alias("header_amount"),
+            line_cents.dollars().alias("line_amount"),
+            difference.alias("difference"),
             status.alias("status"),
         )
     )

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywatch.functions.money import mean_dollars, to_cents, to_dollars
+from tallywatch.functions.money import Cents
 from tallywatch.functions.ordering import first_in_order
 from tallywatch.operators.running import sort_and_number
 from tallywatch.schemas import VENDOR
@@ -54,7 +54,7 @@ def monthly_vendor_spend(invoices: DataFrame, by: Sequence[str] = (VENDOR,)) ->
     """
     return invoices.groupBy(*by, F.trunc("invoice_date", "month").alias("month_start")).agg(
         F.count("*").alias("invoice_count"),
-        F.sum(to_cents()).alias("spend_cents"),
+        Cents.from_dollars().sum().alias("spend_cents"),
         *first_and_last_invoice(),
     )
 
@@ -66,12 +66,12 @@ def billed_months(invoices: DataFrame, through: date | None = None) -> DataFrame
 
 def with_spend(monthly: DataFrame) -> DataFrame:
     """The months that have at least one usable amount."""
-    return monthly.where(F.col("spend_cents").isNotNull())
+    return monthly.where(Cents.of("spend_cents").is_known())
 
 
 def spend_in_dollars(monthly: DataFrame) -> DataFrame:
     """The monthly roll-up as people read it."""
-    spend = to_dollars("spend_cents").alias("spend")
+    spend = Cents.of("spend_cents").dollars().alias("spend")
     return monthly.select(*MONTH_KEY, "invoice_count", spend, "last_invoice_date")
 
 
@@ -96,9 +96,15 @@ def billing_order() -> WindowSpec:
     return Window.partitionBy(VENDOR).orderBy("last_invoice_date")
 
 
-def _with_baseline(monthly: DataFrame, name: str, cents: Column, months: Column) -> DataFrame:
+def _with_baseline(monthly: DataFrame, name: str, cents: Cents, months: Column) -> DataFrame:
     """A mean is carried as `<name>_cents` and `<name>_months`, so that tests on it are exact."""
-    return monthly.withColumns({f"{name}_cents": cents, f"{name}_months": months.cast("int")})
+    columns = {f"{name}_cents": cents.packed(), f"{name}_months": months.cast("int")}
+    return monthly.withColumns(columns)
+
+
+def baseline_dollars(name: str = "baseline") -> Column:
+    """The mean that `trailing_baseline` or `all_history_baseline` added under that name."""
+    return Cents.of(f"{name}_cents").dollars(F.col(f"{name}_months"))
 
 
 def trailing_baseline(
@@ -109,24 +115,27 @@ def trailing_baseline(
 ) -> DataFrame:
     """Add the total and number of the months last billed 0 to `days` days before this one."""
 
-    def running(aggregate: str, until_days_ago: int) -> Column:
+    def over_days(aggregate: str, part: str, since: int | str, until: int) -> Column:
         # Only SQL can state a range of days over a date column.
         window = (
             f"PARTITION BY {', '.join(by)} ORDER BY last_invoice_date "
-            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {until_days_ago:d} PRECEDING"
+            f"RANGE BETWEEN {since} PRECEDING AND {until:d} PRECEDING"
         )
-        return F.zeroifnull(F.expr(f"{aggregate}(spend_cents) OVER ({window})"))
+        return F.zeroifnull(F.expr(f"{aggregate}(spend_cents.{part}) OVER ({window})"))
 
-    # Spark adds up a sliding frame anew for every row, but only extends a running one.
-    cents, months = (running(each, 0) - running(each, days + 1) for each in ("sum", "count"))
-    return _with_baseline(monthly, name, cents, months)
+    # Spark adds up a sliding frame anew for every row, but only extends a running one. Subtracting
+    # running totals is safe only for exact values.
+    exact, months = (
+        over_days(each, "exact", "UNBOUNDED", 0) - over_days(each, "exact", "UNBOUNDED", days + 1)
+        for each in ("sum", "count")
+    )
+    return _with_baseline(monthly, name, Cents(exact, over_days("sum", "vast", days, 0)), months)
 
 
 def all_history_baseline(monthly: DataFrame, name: str = "baseline") -> DataFrame:
     """Add the total and number of all the vendor's months, later and undated ones included."""
-    vendor = Window.partitionBy(VENDOR)
-    cents, months = F.sum("spend_cents").over(vendor), F.count("spend_cents").over(vendor)
-    return _with_baseline(monthly, name, cents, months)
+    vendor, cents = Window.partitionBy(VENDOR), Cents.of("spend_cents")
+    return _with_baseline(monthly, name, cents.sum(vendor), F.count(cents.exact).over(vendor))
 
 
 def spend_baselines(monthly: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -134,10 +143,10 @@ def spend_baselines(monthly: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     both = all_history_baseline(trailing_baseline(monthly, days, name="trailing"), name="history")
     return both.where(F.col("month_start").isNotNull()).select(
         *MONTH_KEY,
-        to_dollars("spend_cents").alias("spend"),
+        Cents.of("spend_cents").dollars().alias("spend"),
         "last_invoice_date",
-        mean_dollars("trailing_cents", "trailing_months").alias("trailing_mean"),
+        baseline_dollars("trailing").alias("trailing_mean"),
         "trailing_months",
-        mean_dollars("history_cents", "history_months").alias("history_mean"),
+        baseline_dollars("history").alias("history_mean"),
         "history_months",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import months_apart
 from tallywatch.functions.frames import join_on
-from tallywatch.functions.money import mean_dollars, to_dollars, total_cents
+from tallywatch.functions.money import Cents, total_cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, is_spike
 from tallywatch.operators.cadence import REGULAR_MONTHS
 from tallywatch.operators.quality import deduplicate_invoices
@@ -34,7 +34,7 @@ def top_spikes_per_month(
 ) -> DataFrame:
     """Rank each calendar month's largest spikes by dollars above the baseline."""
     largest_first = Window.partitionBy("month_start").orderBy(
-        F.desc("excess_cents"), F.asc_nulls_last(VENDOR)
+        *Cents.of("excess_cents").largest_first(), F.asc_nulls_last(VENDOR)
     )
     return (
         excess_over_baseline(spike_months(monthly, tiers=tiers))
@@ -45,7 +45,7 @@ def top_spikes_per_month(
             "spike_rank",
             VENDOR,
             *spend_and_baseline(),
-            to_dollars("excess_cents").alias("excess"),
+            Cents.of("excess_cents").dollars().alias("excess"),
         )
     )
 
@@ -76,7 +76,7 @@ def catch_up_spikes(
             F.col("last_invoice_date").alias("alert_date"),
             *spend_and_baseline(),
             "skipped_months",
-            mean_dollars("spend_cents", covered).alias("spread_spend"),
+            Cents.of("spend_cents").dollars(covered).alias("spread_spend"),
             is_spike_month(tiers, spread_over=covered).alias("still_spike"),
             "after_missed_month",
         )
@@ -87,7 +87,7 @@ def spikes_from_repeats(invoices: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIE
     """The spikes that vanish once each invoice counts only once, and so need no follow-up."""
     cleaned = trailing_baseline(billed_months(deduplicate_invoices(invoices))).select(
         *MONTH_KEY,
-        to_dollars("spend_cents").alias("spend_without_repeats"),
+        Cents.of("spend_cents").dollars().alias("spend_without_repeats"),
         is_spike_month(tiers).alias("is_real"),
     )
     return (
@@ -105,9 +105,10 @@ def spike_free_baseline(monthly: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIER
     """
 
     def without_spikes(kept: Column) -> Column:
-        return total_cents(
-            kept, lambda total: F.filter(kept, lambda c: ~is_spike(c, total, F.size(kept), tiers))
-        )
+        def below(total: Cents) -> Column:
+            return F.filter(kept, lambda c: ~is_spike(Cents.of(c), total, F.size(kept), tiers))
+
+        return total_cents(kept, below)
 
     def state(kept: Column, size_before: Column, passes: Column) -> Column:
         return F.struct(kept.alias("kept"), size_before.alias("before"), passes.alias("passes"))
@@ -127,7 +128,7 @@ def spike_free_baseline(monthly: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIER
         .withColumn("settled", settled)
         .select(
             VENDOR,
-            mean_dollars(total_cents(kept), F.size(kept)).alias("baseline"),
+            total_cents(kept, lambda total: total.dollars(F.size(kept))).alias("baseline"),
             F.size(kept).alias("months_kept"),
             (F.size("months") - F.size(kept)).alias("months_removed"),
             (F.col("settled.passes") - 1).alias("rounds"),

@@ -7,13 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_number
-from tallywatch.functions.money import (
-    divide_rounded,
-    format_cents,
-    mean_dollars,
-    to_cents,
-    to_dollars,
-)
+from tallywatch.functions.money import Cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, is_spike
 from tallywatch.operators import spend
 from tallywatch.operators.alerts import SPIKE, to_alerts
@@ -26,8 +20,8 @@ Baseline = Literal["trailing", "all_history"]
 def spend_and_baseline() -> tuple[Column, Column]:
     """The `spend` and `baseline` of a baselined month, in dollars."""
     return (
-        to_dollars("spend_cents").alias("spend"),
-        mean_dollars("baseline_cents", "baseline_months").alias("baseline"),
+        Cents.of("spend_cents").dollars().alias("spend"),
+        spend.baseline_dollars().alias("baseline"),
     )
 
 
@@ -46,8 +40,8 @@ def with_baseline(monthly: DataFrame, baseline: Baseline = "trailing") -> DataFr
 
 def is_spike_month(tiers: Sequence[Tier] = DEFAULT_TIERS, spread_over: Column | int = 1) -> Column:
     """`is_spike` for a row that has its baseline."""
-    amounts = map(F.col, ("spend_cents", "baseline_cents", "baseline_months"))
-    return is_spike(*amounts, tiers, spread_over)
+    amounts = map(Cents.of, ("spend_cents", "baseline_cents"))
+    return is_spike(*amounts, F.col("baseline_months"), tiers, spread_over)
 
 
 def tiered_spikes(baselined: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -> DataFrame:
@@ -56,15 +50,15 @@ def tiered_spikes(baselined: DataFrame, tiers: Sequence[Tier] = DEFAULT_TIERS) -
 
 
 def excess_over_baseline(spikes: DataFrame) -> DataFrame:
-    """Add `excess_cents`, `excess` as text, and `excess_percent`, null over a zero baseline."""
-    total, months = F.col("baseline_cents"), F.col("baseline_months")
-    surplus = F.col("spend_cents") * months - total
+    """Add `excess_cents` and, as text, `excess` and `excess_percent`, null over a zero baseline."""
+    total, months = Cents.of("baseline_cents"), F.col("baseline_months")
+    surplus = Cents.of("spend_cents") * months - total
     return spikes.withColumns(
         {
-            "excess_cents": divide_rounded(surplus, months),
-            "excess_percent": divide_rounded(surplus * 100, total),
+            "excess_cents": surplus.share(1, months).packed(),
+            "excess_percent": surplus.percent_text(total),
         }
-    ).withColumn("excess", format_cents(F.col("excess_cents")))
+    ).withColumn("excess", Cents.of("excess_cents").text())
 
 
 def spike_months(
@@ -104,7 +98,7 @@ def month_to_date_spike_alerts(
     daily = spend.with_spend(
         spend.dated(invoices)
         .groupBy(VENDOR, F.col("invoice_date").alias("alert_date"))
-        .agg(F.sum(to_cents()).alias("spend_cents"))
+        .agg(Cents.from_dollars().sum().alias("spend_cents"))
     ).withColumn("month", month_number("alert_date"))
     by_day = Window.partitionBy(VENDOR).orderBy("month", "alert_date")
     earlier = Window.partitionBy(VENDOR).orderBy("month").rangeBetween(-lookback_months, -1)
@@ -113,9 +107,9 @@ def month_to_date_spike_alerts(
     daily = spread_by(daily, VENDOR).withColumn("opens_month", opens_month)
     to_date = daily.withColumns(
         {
-            "baseline_cents": F.sum("spend_cents").over(earlier),
+            "baseline_cents": Cents.of("spend_cents").sum(earlier).packed(),
             "baseline_months": F.count_if("opens_month").over(earlier),
-            "spend_cents": F.sum("spend_cents").over(within_month),
+            "spend_cents": Cents.of("spend_cents").sum(within_month).packed(),
         }
     )
     spend_to_date, baseline = spend_and_baseline()

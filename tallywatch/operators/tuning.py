@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.frames import aggregate_rows, append
+from tallywatch.functions.money import Cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier, tier_field
 from tallywatch.operators.accruals import accrual_alerts
 from tallywatch.operators.alerts import ACCRUAL, GAP, MISSING, SPIKE, AlertKind, is_kind
@@ -59,7 +60,7 @@ def spike_tier_sweep(
     baselined = spread_by(with_spend(monthly), VENDOR)
     for days in lookbacks:
         baselined = trailing_baseline(baselined, days, name=f"last_{days}")
-    cents = F.col("spend_cents")
+    cents = Cents.of("spend_cents")
     baselines = [
         F.struct(
             F.lit(days).alias("lookback_days"),
@@ -79,11 +80,12 @@ def spike_tier_sweep(
         .select(F.explode(F.lit(list(lookbacks))).alias("lookback_days"))
         .withColumn("tier", F.explode(F.lit([tier.name for tier in tiers])))
     )
+    scaled_spend, baseline = Cents.of("scaled_spend"), Cents.of("baseline_cents")
     counts = [
         F.struct(
             F.lit(percent).alias("multiple_percent"),
-            F.count("scaled_spend").alias("tier_months"),
-            F.count_if(F.col("scaled_spend") >= F.col("baseline_cents") * percent).alias("alerts"),
+            F.count_if(scaled_spend.is_known()).alias("tier_months"),
+            F.count_if((scaled_spend - baseline * percent).at_least(0)).alias("alerts"),
         )
         for percent in multiple_percents
     ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.money import to_dollars
+from tallywatch.functions.money import Cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, tier_field
 from tallywatch.operators import (
     accruals,
@@ -89,7 +89,7 @@ def spend_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiered_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike months, with the tier that each was judged in."""
-    tier = tier_field(F.col("spend_cents"), "name", DEFAULT_TIERS).alias("tier")
+    tier = tier_field(Cents.of("spend_cents"), "name", DEFAULT_TIERS).alias("tier")
     months = spikes.spike_months(_billed_months(spark, data_dir))
     return months.select(*MONTH_KEY, tier, *spikes.spend_and_baseline())
 
@@ -97,7 +97,7 @@ def tiered_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def excess_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spike months, with the dollars and the percent above average as numbers."""
     months = spikes.excess_over_baseline(spikes.spike_months(_billed_months(spark, data_dir)))
-    excess = to_dollars("excess_cents").alias("excess")
+    excess = Cents.of("excess_cents").dollars().alias("excess")
     return months.select(*MONTH_KEY, excess, F.col("excess_percent").cast("double"))
 
 

@@ -41,6 +41,15 @@ def test_a_slipped_decimal_needs_an_amount_that_is_really_usual(spark):
     )
 
 
+def test_each_slipped_invoice_is_a_suspect_also_without_a_vendor(spark):
+    slips = [invoice(name, "2020-09-01", None, 1469.0) for name in ("one", "two", "two")]
+    rows = monthly_amounts(None, 14.69, 14.69, 146.9, 146.9) + slips
+    assert_rows(
+        audits.decimal_slip_suspects(invoices_of(spark, rows)),
+        [(None, name, day("2020-09-01"), 1469.0, 146.9, 10) for name in ("one", "two")],
+    )
+
+
 def test_each_reconciliation_status(spark):
     headers = {
         "balanced": [0.3, 0.3],

@@ -2,10 +2,15 @@ import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.functions.money import divide_rounded, format_cents, to_cents
-from tests.helpers import assert_rows, frame
+from tallywatch import spend_spike_alerts
+from tallywatch.functions.money import Cents, divide_rounded, round_to_cents
+from tallywatch.operators.accruals import prepaid_amortization
+from tallywatch.operators.spend import baseline_dollars, billed_months, trailing_baseline
+from tallywatch.operators.spend_reports import vendor_spend_trend
+from tests.helpers import assert_rows, frame, invoice, invoices_of, lines_of, monthly_amounts
 
 
 def test_cents_round_the_written_digits_half_away_from_zero(spark):
@@ -16,17 +21,51 @@ def test_cents_round_the_written_digits_half_away_from_zero(spark):
         (amount, (Decimal(repr(amount)) * 100).quantize(1, ROUND_HALF_UP) + 0) for amount in amounts
     ]
     rows = frame(spark, [(amount,) for amount in amounts], "total_amount double")
-    assert dict(rows.select("total_amount", to_cents()).collect()) == dict(expected)
+    assert dict(rows.select("total_amount", Cents.from_dollars().exact).collect()) == dict(expected)
 
 
-def test_amounts_too_large_for_a_long_keep_all_the_precision_they_have(spark):
-    rows = frame(spark, [(3e17,), (-9.9e21,)], "total_amount double")
-    assert [float(row[0] / 100) for row in rows.select(to_cents()).collect()] == [3e17, -9.9e21]
+def test_large_amounts_keep_all_the_precision_they_have(spark):
+    amounts = [3e17, -9.9e21, 1e22, -1e300, 1.7e308]
+    rows = frame(spark, zip(amounts), "total_amount double")
+    assert rows.select(Cents.from_dollars().dollars(), round_to_cents()).collect() == [
+        (amount, amount) for amount in amounts
+    ]
 
 
 def test_unusable_amounts_have_no_cents(spark):
-    amounts = [(None,), (math.nan,), (math.inf,), (-math.inf,), (1e300,)]
-    assert_rows(frame(spark, amounts, "total_amount double").select(to_cents()), [(None,)] * 5)
+    rows = frame(spark, zip([None, math.nan, math.inf, -math.inf]), "total_amount double")
+    assert_rows(rows.select(Cents.from_dollars().is_known(), round_to_cents()), [(False, None)] * 4)
+
+
+def test_a_vast_month_has_spend_and_raises_a_spike(spark):
+    rows = [
+        *monthly_amounts("at the limit", 5_000, 1e22),
+        *monthly_amounts("just enough", 2.0**1020, 3 * 2.0**1020),
+        *monthly_amounts("too little", 2.0**1020, 2.99 * 2.0**1020),
+    ]
+    alerts = spend_spike_alerts(invoices_of(spark, rows))
+    assert_rows(alerts.select("spend", "baseline"), [(1e22, 5e21), (3 * 2.0**1020, 2.0**1021)])
+    assert f"${5 * 10**21}.00 (100.0%)" in alerts.orderBy("spend").first().alert_text
+
+
+def test_vast_amounts_that_cancel_or_leave_the_window_cost_no_precision(spark):
+    amounts = {"2018-01-01": [1e300], "2020-01-01": [1e22], "2022-01-01": [1e30, 0.07, -1e30]}
+    rows = [invoice("i", on, amount=amount) for on, some in amounts.items() for amount in some]
+    baselined = trailing_baseline(billed_months(invoices_of(spark, rows)))
+    assert_rows(baselined.select(baseline_dollars()), [(1e300,), (1e22,), (0.07,)])
+
+
+@pytest.mark.parametrize("amount", [1e22, -1.7e308])
+def test_the_expenses_of_a_vast_invoice_add_up(spark, amount):
+    prepaid = invoices_of(spark, [invoice("i", "2020-01-01", amount=amount, end="2020-12-31")])
+    months = prepaid_amortization(prepaid, lines_of(spark)).orderBy("month_start").collect()
+    assert sum(month.expense for month in months) == pytest.approx(amount, rel=1e-15)
+    assert (months[0].expense, months[-1].remaining) == (pytest.approx(amount / 366 * 31), 0)
+
+
+def test_the_trend_of_vast_amounts(spark):
+    monthly = billed_months(invoices_of(spark, monthly_amounts("A", 1e300, 2e300, 3e300)))
+    assert_rows(vendor_spend_trend(monthly), [("A", 3, 1e300, 1e300, 1.0)])
 
 
 def test_division_rounds_halves_away_from_zero(spark):
@@ -39,4 +78,4 @@ def test_division_rounds_halves_away_from_zero(spark):
 def test_cents_print_without_exponent_or_separators(spark):
     rows = frame(spark, [(5,), (100,), (10**12,)], "cents decimal(38,0)")
     expected = [("0.05",), ("1.00",), ("10000000000.00",)]
-    assert_rows(rows.select(format_cents(F.col("cents"))), expected)
+    assert_rows(rows.select(Cents(F.col("cents"), F.lit(0.0)).text()), expected)
