@@ -7,6 +7,7 @@ ordinary window. These functions are for the results that need every row.
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -73,7 +74,11 @@ def sort_and_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
     parts = ordered.groupBy("_part").agg(F.count("*").alias("size"), F.min("_serial").alias("low"))
     parts = sorted(parts.collect())
     starts = accumulate((part.size for part in parts), initial=1)
-    shifts = {part["_part"]: start - part.low for part, start in zip(parts, starts)}
-    by_part = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
-    position = F.col("_serial") + F.get(by_part, "_part")
-    return ordered.select(*rows.columns, position.alias(name))
+    shifts = {
+        "_part": pa.array([part["_part"] for part in parts], pa.int32()),
+        "_shift": pa.array([start - part.low for part, start in zip(parts, starts)], pa.int64()),
+    }
+    # There is one row per partition, and a broadcast join keeps the order.
+    by_part = rows.sparkSession.createDataFrame(pa.table(shifts))
+    shifted = ordered.join(F.broadcast(by_part), "_part")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))

@@ -9,9 +9,9 @@ from tallywatch.functions.dates import enclosing_periods
 from tallywatch.functions.money import is_finite
 from tallywatch.operators.alerts import DAY_LIMIT
 from tallywatch.operators.gaps import billing_gaps
-from tallywatch.operators.skew import task_count
 from tallywatch.operators.spend import dated
 from tallywatch.schemas import ITEM, VENDOR
+from tallywatch.sources.scratch import materialize
 
 # 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 _DISTINCT_COUNT_BITS = 14
@@ -20,6 +20,8 @@ _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Frequent-item counts are off by less than 3.5 / 16,384, or 0.022%, of all rows.
 _TRACKED_ITEMS = 10_000
+# No merge of frequent-item summaries takes more than this many.
+MERGE_FAN_IN = 32
 
 
 def _quantiles(column: str) -> list[Column]:
@@ -76,21 +78,28 @@ def approx_gap_quantiles(invoices: DataFrame, day_limit: int = DAY_LIMIT) -> Dat
 
 
 def approx_frequent_line_items(line_items: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Every product on at least `min_share` of the lines, and perhaps some just below it."""
+    """Every product on at least `min_share` of the lines, and perhaps some just below it.
+
+    Each input split makes one summary, and those are merged in a tree of fixed fan-in.
+    """
     cutoff = min_share - 3.5 / _TRACKED_ITEMS
     if cutoff * _TRACKED_ITEMS < 1:
         raise ValueError(f"a share of {min_share} is too small for the summary to resolve")
-    # Merging in two levels keeps one task from receiving a summary from every input split.
-    lane = F.spark_partition_id() % task_count(line_items.sparkSession)
-    summaries = (
+    summaries = materialize(
         line_items.where(F.col(ITEM).isNotNull())
-        .groupBy(lane.alias("lane"))
+        .groupBy(F.spark_partition_id().alias("lane"))
         .agg(
             F.count("*").alias("lines"),
             F.expr(f"approx_top_k_accumulate({ITEM}, {_TRACKED_ITEMS})").alias("summary"),
         )
     )
     merged = f"approx_top_k_combine(summary, {_TRACKED_ITEMS})"
+    last_lane = summaries.agg(F.max("lane")).first()[0] or 0
+    while last_lane >= MERGE_FAN_IN:
+        last_lane //= MERGE_FAN_IN
+        summaries = summaries.groupBy(F.floor(F.col("lane") / MERGE_FAN_IN).alias("lane")).agg(
+            F.sum("lines").alias("lines"), F.expr(merged).alias("summary")
+        )
     leaders = F.expr(f"approx_top_k_estimate({merged}, {math.ceil(1 / cutoff)})")
     # The merge fails if it is given no summary. Under a group key it is then never started.
     return (

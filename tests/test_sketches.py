@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatch.operators import sketches
 from tallywatch.operators.sketches import approx_frequent_line_items
 from tallywatch.queries import cross_check_sql, jobs, spending, timing
 from tallywatch.schemas import ITEM
@@ -86,3 +87,14 @@ def test_frequent_items_that_come_first_survive_a_flood_of_rare_ones(spark):
     (found,) = approx_frequent_line_items(lines).collect()
     assert found[0] == "on the line"
     assert found.approx_lines == pytest.approx(2000, abs=400)
+
+
+def test_summaries_of_many_splits_are_merged_a_few_at_a_time(spark, monkeypatch, capsys):
+    monkeypatch.setattr(sketches, "MERGE_FAN_IN", 3)
+    n = F.col("id")
+    item = F.when(n % 200 == 0, "on the line").otherwise(n.cast("string"))
+    frequent = approx_frequent_line_items(spark.range(0, 400_000, 1, 28).select(item.alias(ITEM)))
+    frequent.explain()
+    # 28 summaries become 10, 4 and 2 before the last merge.
+    assert capsys.readouterr().out.count("partial_approx_top_k_combine") == 4
+    assert frequent.collect() == [("on the line", pytest.approx(2000, abs=400), 400_000)]
