@@ -7,6 +7,7 @@ from tallywatch.operators.feed import AS_WRITTEN, INTENDED, Rules, alert_feed
 from tallywatch.operators.feed_reports import preview_alerts
 from tallywatch.operators.gaps import vendor_gap_alerts
 from tallywatch.operators.missing import missing_invoice_alerts
+from tallywatch.operators.skew import HotKeys
 from tallywatch.operators.spikes import spend_spike_alerts
 from tallywatch.session import build_session
 from tallywatch.sources.csv_files import read_alerts, read_invoices, read_line_items, write_alerts
@@ -16,6 +17,7 @@ __all__ = [
     "AS_WRITTEN",
     "DEFAULT_TIERS",
     "INTENDED",
+    "HotKeys",
     "Rules",
     "Store",
     "Tier",

@@ -7,7 +7,7 @@ from tallywatch.functions.dates import months_apart
 from tallywatch.functions.money import Cents, is_finite
 from tallywatch.operators.alerts import ACCRUAL, DAY_LIMIT, over_day_limit, to_alerts
 from tallywatch.operators.lines import identified
-from tallywatch.operators.skew import salted_join, spread_by
+from tallywatch.operators.skew import HotKeys, spread_by
 from tallywatch.schemas import INVOICES, VENDOR
 
 # Headers that agree in these columns are one candidate for an alert.
@@ -23,10 +23,14 @@ def latest_line_end(line_items: DataFrame) -> DataFrame:
     )
 
 
-def with_coverage(headers: DataFrame, line_items: DataFrame) -> DataFrame:
+def with_coverage(
+    headers: DataFrame, line_items: DataFrame, hot_ids: HotKeys | None = None
+) -> DataFrame:
     """Add `coverage_end`, the last day a header or its lines pay for, and `days_ahead` to it."""
+    if hot_ids is None:
+        hot_ids = HotKeys.of(headers, ["invoice_id"])
     coverage_end = F.greatest("period_end_date", "latest_line_end")
-    return salted_join(headers, latest_line_end(line_items), ["invoice_id"], "left").withColumns(
+    return hot_ids.join(headers, latest_line_end(line_items), "left").withColumns(
         {
             "line_count": F.zeroifnull("line_count"),
             "coverage_end": coverage_end,
@@ -40,31 +44,40 @@ def coverage_horizon(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     return with_coverage(invoices.select(*CANDIDATE_KEY), line_items).distinct()
 
 
-def _prepaid(headers: DataFrame, line_items: DataFrame, horizon_days: int) -> DataFrame:
+def _prepaid(
+    headers: DataFrame, line_items: DataFrame, horizon_days: int, hot_ids: HotKeys | None = None
+) -> DataFrame:
     """The distinct headers that reach beyond the horizon. Repeats go last, when few rows remain."""
     ending = line_items.where(F.col("period_end_date").isNotNull())
-    covered = with_coverage(headers, ending).drop("line_count", "latest_line_end")
+    covered = with_coverage(headers, ending, hot_ids).drop("line_count", "latest_line_end")
     return over_day_limit(covered, "days_ahead", horizon_days).distinct()
 
 
 def keyed_accrual_alerts(
-    invoices: DataFrame, line_items: DataFrame, horizon_days: int = DAY_LIMIT
+    invoices: DataFrame,
+    line_items: DataFrame,
+    horizon_days: int = DAY_LIMIT,
+    hot_ids: HotKeys | None = None,
 ) -> DataFrame:
     """`accrual_alerts` with the header's own `period_end_date`, which tells equal alerts apart."""
-    prepaid = _prepaid(invoices.select(*CANDIDATE_KEY), line_items, horizon_days)
+    prepaid = _prepaid(invoices.select(*CANDIDATE_KEY), line_items, horizon_days, hot_ids)
     return to_alerts(
         prepaid, ACCRUAL, "invoice_date", "coverage_end", "days_ahead", "period_end_date"
     )
 
 
 def accrual_alerts(
-    invoices: DataFrame, line_items: DataFrame, horizon_days: int = DAY_LIMIT
+    invoices: DataFrame,
+    line_items: DataFrame,
+    horizon_days: int = DAY_LIMIT,
+    hot_ids: HotKeys | None = None,
 ) -> DataFrame:
     """Alert on invoices whose header or lines end more than `horizon_days` after the invoice.
 
     Headers that agree in id, vendor, date and period end raise one alert. Lines are not required.
+    Unless the `hot_ids` of the invoices are given, a small job finds them now.
     """
-    return keyed_accrual_alerts(invoices, line_items, horizon_days).drop("period_end_date")
+    return keyed_accrual_alerts(invoices, line_items, horizon_days, hot_ids).drop("period_end_date")
 
 
 def prepaid_amortization(

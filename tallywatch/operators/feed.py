@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions.frames import append
+from tallywatch.functions.money import Cents
 from tallywatch.functions.tiers import DEFAULT_TIERS, Tier
 from tallywatch.operators import cadence, gaps, missing, spikes
 from tallywatch.operators.accruals import accrual_alerts
 from tallywatch.operators.alerts import DAY_LIMIT, GAP, MISSING, SPIKE, AlertKind, to_mixed_alerts
 from tallywatch.operators.cadence import REGULAR_MONTHS, Adjacency
 from tallywatch.operators.missing import Span
-from tallywatch.operators.skew import spread_by
+from tallywatch.operators.skew import HotKeys, spread_by
 from tallywatch.operators.spend import monthly_vendor_spend
 from tallywatch.operators.spikes import Baseline
 from tallywatch.schemas import ALERTS, VENDOR
@@ -56,9 +57,9 @@ INTENDED = Rules()
 AS_WRITTEN = Rules(baseline="all_history", adjacency="month_of_year", span="overrun")
 
 
-def _monthly_alerts(invoices: DataFrame, rules: Rules, *kinds: AlertKind) -> DataFrame:
+def _monthly_alerts(monthly: DataFrame, rules: Rules, *kinds: AlertKind) -> DataFrame:
     """The alerts of the chosen vendor rules, which here share one scan, roll-up and shuffle."""
-    months = spikes.with_baseline(spread_by(monthly_vendor_spend(invoices), VENDOR), rules.baseline)
+    months = spikes.with_baseline(spread_by(monthly, VENDOR), rules.baseline)
     months = gaps.with_gap_days(cadence.with_usual_day(months))
     months = cadence.with_runs(months, adjacency=rules.adjacency)
     fires = {
@@ -77,15 +78,28 @@ def _monthly_alerts(invoices: DataFrame, rules: Rules, *kinds: AlertKind) -> Dat
     return to_mixed_alerts(findings, {kind: F.when(fires[kind], days[kind]) for kind in kinds})
 
 
-def alert_feed(invoices: DataFrame, line_items: DataFrame, rules: Rules = INTENDED) -> DataFrame:
-    """The gap, accrual, spike and missing-invoice alerts in six columns; equal alerts are kept."""
-    parts = [accrual_alerts(invoices, line_items, rules.horizon_days)]
+def _vendor_alerts(bills: DataFrame, monthly: DataFrame, rules: Rules) -> DataFrame:
     if rules.min_gap_days >= _LONGEST_GAP_WITHIN_A_MONTH:
-        parts.append(_monthly_alerts(invoices, rules, GAP, SPIKE, MISSING))
-    else:
-        parts.append(_monthly_alerts(invoices, rules, SPIKE, MISSING))
-        parts.append(gaps.vendor_gap_alerts(invoices, rules.min_gap_days))
-    return append(*(alerts.select(*ALERTS.names) for alerts in parts))
+        return _monthly_alerts(monthly, rules, GAP, SPIKE, MISSING)
+    short_gaps = gaps.vendor_gap_alerts(bills, rules.min_gap_days).select(*ALERTS.names)
+    return append(_monthly_alerts(monthly, rules, SPIKE, MISSING), short_gaps)
+
+
+def vendor_alerts_from_days(days: DataFrame, rules: Rules = INTENDED) -> DataFrame:
+    """The feed without its accrual alerts, for invoices reduced by `daily_vendor_spend`."""
+    return _vendor_alerts(days, monthly_vendor_spend(days, amount=Cents.of("spend_cents")), rules)
+
+
+def alert_feed(
+    invoices: DataFrame,
+    line_items: DataFrame,
+    rules: Rules = INTENDED,
+    hot_ids: HotKeys | None = None,
+) -> DataFrame:
+    """The gap, accrual, spike and missing-invoice alerts in six columns; equal alerts are kept."""
+    accruals = accrual_alerts(invoices, line_items, rules.horizon_days, hot_ids)
+    others = _vendor_alerts(invoices, monthly_vendor_spend(invoices), rules)
+    return append(accruals.select(*ALERTS.names), others)
 
 
 def rule_variant_diff(invoices: DataFrame) -> DataFrame:
@@ -95,10 +109,10 @@ def rule_variant_diff(invoices: DataFrame) -> DataFrame:
     "as_written_only" or "text_differs".
     """
     # Wrapped in a struct, a null text still shows that its side has the alert.
-    text = F.struct("alert_text")
+    text, monthly = F.struct("alert_text"), monthly_vendor_spend(invoices)
     sides = append(
-        _monthly_alerts(invoices, INTENDED, SPIKE, MISSING).withColumn("intended", text),
-        _monthly_alerts(invoices, AS_WRITTEN, SPIKE, MISSING).withColumn("as_written", text),
+        _monthly_alerts(monthly, INTENDED, SPIKE, MISSING).withColumn("intended", text),
+        _monthly_alerts(monthly, AS_WRITTEN, SPIKE, MISSING).withColumn("as_written", text),
     )
     intended, as_written = F.max("intended"), F.max("as_written")
     difference = (

@@ -17,6 +17,7 @@ from tallywatch.functions.frames import join_on
 HOT_KEY_ROWS = "spark.tallywatch.hotKeyRows"
 
 _SMALLEST_KEY_WORTH_SPLITTING = 20_000
+_LARGEST_KEY_LEFT_WHOLE = 1_000_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 2_000
 _SLICES_PER_TASK = 8
@@ -45,8 +46,13 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def smallest_hot_key(spark: SparkSession) -> int:
-    """The number of rows below which no key is split, however small its table."""
-    return int(spark.conf.get(HOT_KEY_ROWS, None) or _SMALLEST_KEY_WORTH_SPLITTING)
+    """The number of rows below which no key is split, however small its table.
+
+    It rises with the number of tasks, which is sized to the input. So the larger the tables, the
+    smaller the share of their rows that must be sampled to find such a key.
+    """
+    scaled = _SMALLEST_KEY_WORTH_SPLITTING * max(task_count(spark) // _SPARK_DEFAULT_PARTITIONS, 1)
+    return int(spark.conf.get(HOT_KEY_ROWS, None) or min(scaled, _LARGEST_KEY_LEFT_WHOLE))
 
 
 def _estimate_sizes(keyed: DataFrame) -> tuple[float, list[tuple[Row, float]]]:

@@ -47,14 +47,24 @@ def first_and_last_invoice() -> list[Column]:
     ]
 
 
-def monthly_vendor_spend(invoices: DataFrame, by: Sequence[str] = (VENDOR,)) -> DataFrame:
+def daily_vendor_spend(invoices: DataFrame, by: Sequence[str] = (VENDOR,)) -> DataFrame:
+    """Exact spend and the lowest invoice id per vendor and day: all that the vendor rules read."""
+    return invoices.groupBy(*by, "invoice_date").agg(
+        Cents.from_dollars().sum().alias("spend_cents"), F.min("invoice_id").alias("invoice_id")
+    )
+
+
+def monthly_vendor_spend(
+    invoices: DataFrame, by: Sequence[str] = (VENDOR,), amount: Cents | None = None
+) -> DataFrame:
     """Count, exact spend, first invoice and last date per vendor and month, also of a stream.
 
     Undated invoices form a month with null dates. A month with no usable amount has null spend.
+    Each row's `amount` is by default its `total_amount`.
     """
     return invoices.groupBy(*by, F.trunc("invoice_date", "month").alias("month_start")).agg(
         F.count("*").alias("invoice_count"),
-        Cents.from_dollars().sum().alias("spend_cents"),
+        (amount or Cents.from_dollars()).sum().alias("spend_cents"),
         *first_and_last_invoice(),
     )
 

@@ -1,3 +1,4 @@
+from tallywatch import HotKeys, alert_feed
 from tallywatch.operators.accruals import accrual_alerts, prepaid_amortization
 from tallywatch.operators.lines import join_line_items
 from tests.helpers import assert_rows, day, invoice, invoices_of, line, lines_of
@@ -65,3 +66,17 @@ def test_an_id_that_is_hot_on_both_sides_joins_every_pair_once(spark, small_hot_
         [("both", float(a), float(b)) for a in range(9) for b in range(11)]
         + [("no lines", 10.0, None), (None, 10.0, None)] * 9,
     )
+
+
+def test_given_their_hot_ids_the_rules_start_no_job_before_an_action(spark, small_hot_keys):
+    invoices = invoices_of(spark, [invoice("hot", "2020-01-01", end="2020-12-31")] * 20)
+    hot_ids, context = HotKeys.of(invoices, ["invoice_id"]), spark.sparkContext
+    context.setJobGroup("building rules", "")
+    try:
+        lines = lines_of(spark)
+        rules = [rule(invoices, lines, hot_ids=hot_ids) for rule in (accrual_alerts, alert_feed)]
+        assert hot_ids and not context.statusTracker().getJobIdsForGroup("building rules")
+        assert [alerts.count() for alerts in rules] == [1, 1]
+        assert context.statusTracker().getJobIdsForGroup("building rules")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

@@ -2,7 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators.running import sort_and_number, with_position
-from tallywatch.operators.skew import HOT_KEY_ROWS, HotKeys, salted_join, task_count
+from tallywatch.operators.skew import (
+    HOT_KEY_ROWS,
+    HotKeys,
+    salted_join,
+    smallest_hot_key,
+    task_count,
+)
 from tests.helpers import assert_rows, setting
 
 ROWS = 30_000
@@ -65,3 +71,9 @@ def test_numbering_runs_through_all_partitions_in_order(skewed):
         (ROWS - place, place) for place in range(1, ROWS + 1)
     ]
     assert busiest_task_share(numbered) < 0.25
+
+
+@pytest.mark.parametrize(("tasks", "rows"), [(8, 20_000), (2_000, 200_000), (800_000, 1_000_000)])
+def test_larger_jobs_look_only_for_larger_hot_keys(spark, tasks, rows):
+    with setting(spark, "spark.sql.shuffle.partitions", str(tasks)):
+        assert smallest_hot_key(spark) == rows
