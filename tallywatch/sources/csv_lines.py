@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 LINES_PER_PIECE = 20_000
 
-# The partition column of restored files. Its value is "<piece number>-<URL-encoded file name>".
+# The partition column of restored files. Its value is "<piece number>-<digest of the name>".
 PIECE = "piece"
 
 
@@ -19,9 +19,10 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def restored_file_name() -> Column:
-    """The original name of the restored file that a row is being read from."""
-    return F.url_decode(F.substr(F.col(PIECE), F.instr(PIECE, "-") + 1))
+def piece_of_line(lines_per_piece: int = LINES_PER_PIECE) -> Column:
+    """The `PIECE` that a line is restored to. A digest fits into a folder name, as names may not."""
+    number = F.floor(F.col("line_no") / lines_per_piece)
+    return F.concat_ws("-", number.cast("string"), F.sha2("file_name", 256)).alias(PIECE)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -41,9 +42,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
     A long file is written in pieces, so that no task has to take all of it. A piece without the
     file's own header gets a stand-in, because readers skip the first line of every file.
     """
-    number = F.floor(F.col("line_no") / lines_per_piece)
-    piece = F.concat_ws("-", number.cast("string"), F.url_encode("file_name"))
-    placed = lines.select(piece.alias(PIECE), "line_no", "raw_text")
+    placed = lines.select(piece_of_line(lines_per_piece), "line_no", "raw_text")
     stand_ins = (
         placed.groupBy(PIECE)
         .agg(F.bool_or((F.col("line_no") == 1) & ~is_blank("raw_text")).alias("has_header"))

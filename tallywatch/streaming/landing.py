@@ -62,5 +62,9 @@ def replay_csv(
     csv_lines.restore_files(lines, folder)
     with_piece = StructType([*schema.fields]).add(csv_lines.PIECE, "string")
     reader = _reader(spark, with_piece, _files_per_batch(spark, folder, batches))
-    records = reader.csv(folder, header=True)
-    return records.select(csv_lines.restored_file_name().alias("file_name"), *schema.names)
+    # Readers of the folder skip a name that begins with an underscore.
+    names = lines.select(csv_lines.piece_of_line(), "file_name").distinct()
+    names.write.parquet(f"{folder}/_pieces/names")
+    names = spark.read.schema(names.schema).parquet(f"{folder}/_pieces/names")
+    records = reader.csv(folder, header=True).join(names, csv_lines.PIECE)
+    return records.select("file_name", *schema.names)
