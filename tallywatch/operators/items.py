@@ -50,10 +50,11 @@ def new_line_item_alerts(
 def price_increase_alerts(
     invoices: DataFrame, line_items: DataFrame, steady_months: int = 3, confirming_months: int = 2
 ) -> DataFrame:
-    """Alert when a fixed price steps up and stays up, which is far too small a rise for a spike.
+    """Alert when a fixed price steps up for some months, far too small a rise for a spike.
 
     A product's price in a month is its largest charge. It must be one amount in `steady_months`
-    billed months running, and a higher one in the next `confirming_months`.
+    billed months running, and a higher one in the next `confirming_months`. `latest_price`, that
+    of the product's last billed month, shows whether the rise has lasted.
     """
     charges = line_items.select("invoice_id", ITEM, round_to_cents().alias("charge")).dropna()
     prices = (
@@ -62,6 +63,7 @@ def price_increase_alerts(
         .agg(F.max("charge").alias("price"))
     )
     order = Window.partitionBy(VENDOR, ITEM).orderBy("month_start")
+    all_months = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     old, new = F.lag("price").over(order), F.col("price")
     conditions = [
         new > old,
@@ -70,6 +72,7 @@ def price_increase_alerts(
     ]
     return (
         prices.withColumns({"old": old, "steps_up": reduce(and_, conditions)})
+        .withColumn("latest_price", F.last("price").over(all_months))
         .where("steps_up")
         .select(
             VENDOR,
@@ -78,6 +81,7 @@ def price_increase_alerts(
             F.col("old").alias("old_price"),
             new.alias("new_price"),
             (round_to_cents(new - F.col("old")) / F.col("old") * 100).alias("increase_percent"),
+            "latest_price",
         )
     )
 

@@ -74,7 +74,7 @@ def new_line_item_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_increase_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A product's fixed price steps up and stays up."""
+    """A product's fixed price steps up and holds for at least two billed months."""
     return items.price_increase_alerts(*invoices_and_lines_in(spark, data_dir))
 
 

@@ -31,10 +31,14 @@ def test_a_spike_is_explained_by_growth_since_the_last_billed_month(spark):
 
 def test_a_price_rise_must_follow_a_steady_price_and_last(spark):
     prices = {"lasting": [8, 8, 8, 10, 10], "blip": [8, 8, 8, 10, 8], "unsteady": [7, 8, 8, 10, 10]}
+    prices["falls back"] = [10, 10, 10, 12, 12, 10, 10, 10]
     lines = [line(f"A-{n}", item, x) for item in prices for n, x in enumerate(prices[item])]
     assert_rows(
-        items.price_increase_alerts(*tables(spark, monthly_amounts("A", *[1] * 5), lines)),
-        [("A", "lasting", day("2020-04-01"), 8.0, 10.0, 25.0)],
+        items.price_increase_alerts(*tables(spark, monthly_amounts("A", *[1] * 8), lines)),
+        [
+            ("A", "lasting", day("2020-04-01"), 8.0, 10.0, 25.0, 10.0),
+            ("A", "falls back", day("2020-04-01"), 10.0, 12.0, 20.0, 10.0),
+        ],
     )
 
 
