@@ -17,8 +17,8 @@ NOTABLE_SCORE = 6.0
 _QUARTILE_SPAN = 1.349
 # A vendor with this many invoices is judged at half strength.
 _HALF_TRUST_INVOICES = 3
-# No single trait can add more than this, so that several odd traits outrank one wild value.
-_MAX_DEVIATIONS = 10.0
+# Beyond this a trait's score rises only slowly, so that several odd traits outrank one wild value.
+_FULL_DEVIATIONS = 10.0
 
 # The traits, each with the least spread assumed for it even if a vendor never varies.
 _MIN_SPREADS = {"amount": 0.15, "timing": 0.35, "terms": 4.0, "line_count": 0.35, "line_total": 0.1}
@@ -67,7 +67,8 @@ def _vendor_norms(measured: DataFrame) -> DataFrame:
 
 def _deviations(trait: str) -> Column:
     distance = F.abs(F.col(trait) - F.col(f"{trait}_median")) / F.col(f"{trait}_spread")
-    return _two_decimals(F.least(F.zeroifnull(distance), F.lit(_MAX_DEVIATIONS)) * F.col("trust"))
+    counted = F.least(F.zeroifnull(distance), F.lit(_FULL_DEVIATIONS))
+    return _two_decimals((counted + F.log1p(F.zeroifnull(distance) - counted)) * F.col("trust"))
 
 
 def invoice_anomaly_scores(invoices: DataFrame, line_items: DataFrame) -> DataFrame:

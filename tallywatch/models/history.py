@@ -6,14 +6,26 @@ from pyspark.sql import functions as F
 from tallywatch.operators.skew import spread_by
 from tallywatch.schemas import VENDOR
 
-TRAINING_QUARTERS = 12
+# Each billed period gives rise to an origin in this many of the quarters after it.
+_QUARTERS_FOLLOWED = 4
 
 
-def split_histories(periods: DataFrame, cutoff: Column, quarters: range) -> DataFrame:
-    """Split each vendor's `periods` into `past` and `future` lists, at several origins.
+def _origins(cutoff: Column) -> Column:
+    """The cutoff, and the dates whole quarters before it that follow one of a vendor's periods."""
+    billed = F.transform("history.day", lambda day: F.ceil(F.months_between(cutoff, day) / 3))
+    followed = F.transform(
+        F.array_distinct(billed), lambda back: F.sequence(back - _QUARTERS_FOLLOWED, back - 1)
+    )
+    quarters_back = F.array_union(F.filter(F.flatten(followed), lambda n: n > 0), F.array(F.lit(0)))
+    return F.transform(quarters_back, lambda back: F.add_months(cutoff, (-3 * back).cast("int")))
+
+
+def split_histories(periods: DataFrame, cutoff: Column) -> DataFrame:
+    """Split each vendor's `periods` into `past` and `future` lists, at every `origin` it has.
 
-    The origins lie that many `quarters` before the cutoff. `periods` has at most one row per
-    vendor and `day`, so the calendar bounds the lists.
+    Origins follow the vendor's own billing through all of its history, so a stray date long ago
+    adds only a few. `periods` has at most one row per vendor and `day`, so the calendar bounds the
+    lists.
     """
     origin = F.col("origin")
     details = [name for name in periods.columns if name not in (VENDOR, "day")]
@@ -21,7 +33,7 @@ def split_histories(periods: DataFrame, cutoff: Column, quarters: range) -> Data
         spread_by(periods, VENDOR)
         .groupBy(VENDOR)
         .agg(F.sort_array(F.collect_list(F.struct("day", *details))).alias("history"))
-        .withColumn("origin", F.explode(F.array(*(F.add_months(cutoff, -3 * n) for n in quarters))))
+        .withColumn("origin", F.explode(_origins(cutoff)))
         .where(F.col("history")[0]["day"] < origin)
         .select(
             VENDOR,

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import day_in_month, months_apart
 from tallywatch.functions.frames import join_on
-from tallywatch.models.history import (
-    TRAINING_QUARTERS,
-    latest,
-    middle,
-    split_histories,
-    steps_between,
-)
+from tallywatch.models.history import latest, middle, split_histories, steps_between
 from tallywatch.operators.spend import dated
 from tallywatch.schemas import VENDOR
 
@@ -61,11 +55,11 @@ def _guesses() -> Column:
     )
 
 
-def _cases(days: DataFrame, cutoff: date, quarters: range) -> DataFrame:
+def _cases(days: DataFrame, cutoff: date) -> DataFrame:
     gaps, cycle = F.col("gaps"), F.col("cycle")
     on_time = F.filter(gaps, lambda gap: F.abs(gap - cycle) <= F.greatest(cycle / 8, F.lit(2)))
     return (
-        split_histories(days, F.lit(cutoff), quarters)
+        split_histories(days, F.lit(cutoff))
         .where(F.size("past") >= MIN_BILLING_DAYS)
         .withColumn("recent", latest(F.col("past.day"), _RECENT_DAYS))
         .withColumns(
@@ -79,6 +73,7 @@ def _cases(days: DataFrame, cutoff: date, quarters: range) -> DataFrame:
         .withColumns({"cycle": middle(gaps), "usual_day": _commonest(F.col("days_of_month"))})
         .select(
             VENDOR,
+            "origin",
             sum((cycle >= edge).cast("int") for edge in _CYCLE_BANDS).alias("cycle_band"),
             F.least(F.floor((F.datediff("origin", "last") - 1) / cycle), F.lit(2)).alias(
                 "cycles_missed"
@@ -95,9 +90,9 @@ def predict_next_invoice_date(invoices: DataFrame, cutoff: date) -> DataFrame:
     """Predict the first invoice from `cutoff` on, for vendors with enough billing days before."""
     days = dated(invoices).select(VENDOR, F.col("invoice_date").alias("day")).distinct()
     miss = F.least(F.abs(F.datediff("guess", "actual_date")), F.lit(_WORST_MISS))
+    cases = _cases(days, cutoff)
     best_methods = (
-        _cases(days, cutoff, range(1, TRAINING_QUARTERS + 1))
-        .where(F.col("actual_date") < F.lit(cutoff))
+        cases.where(F.col("actual_date") < F.lit(cutoff))
         .select(*_KIND, "actual_date", F.posexplode_outer("guesses").alias("method", "guess"))
         .groupBy(*_KIND, "method")
         .agg(F.sum(miss).alias("missed_days"))
@@ -105,6 +100,7 @@ def predict_next_invoice_date(invoices: DataFrame, cutoff: date) -> DataFrame:
         .agg(F.min(F.struct("missed_days", "method"))["method"].alias("method"))
     )
     # There are at most 5 x 3 x 2 kinds of vendor.
-    current = join_on(_cases(days, cutoff, range(1)), F.broadcast(best_methods), _KIND, "left")
+    current = cases.where(F.col("origin") == F.lit(cutoff))
+    current = join_on(current, F.broadcast(best_methods), _KIND, "left")
     predicted = F.get("guesses", F.zeroifnull("method")).alias("predicted_date")
     return current.select(VENDOR, "last_invoice_date", predicted, "actual_date")

@@ -13,6 +13,8 @@ from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
 
 _NEGLIGIBLE_SPREAD = 1e-9
+# The share of vendors that must be nearest to the mean of their own segment.
+_MIN_SETTLED = 0.95
 _MIN_PARTITIONS = 8
 _VENDORS_PER_PARTITION = 500_000
 
@@ -54,6 +56,31 @@ def _standardized(profiles: DataFrame) -> list[Column]:
     ]
 
 
+def _nearest(features: list[Column], centres: list[list[float]]) -> Column:
+    distances = [
+        F.struct(
+            sum((x - at) ** 2 for x, at in zip(features, centre)).alias("distance"),
+            F.lit(number).alias("segment"),
+        )
+        for number, centre in enumerate(centres)
+    ]
+    return F.array_min(F.array(*distances))["segment"]
+
+
+def settle_centres(
+    points: DataFrame, features: list[Column], centres: list[list[float]]
+) -> list[list[float]]:
+    """Move centres to the means of their segments until another move would shift few points."""
+    while True:
+        segment = _nearest(features, centres)
+        means = dict(points.groupBy(segment).agg(F.array(*map(F.avg, features))).collect())
+        moved = [means.get(number, centre) for number, centre in enumerate(centres)]
+        stays = (segment == _nearest(features, moved)).cast("int")
+        if points.agg(F.avg(stays)).first()[0] >= _MIN_SETTLED:
+            return centres
+        centres = moved
+
+
 def vendor_billing_segments(invoices: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """The `billing_profiles` with a k-means `segment`, numbered from the shortest histories up."""
     profiles = materialize(billing_profiles(invoices))
@@ -69,11 +96,5 @@ def vendor_billing_segments(invoices: DataFrame, segments: int = 5, seed: int =
         .select(array_to_vector(F.array(*features)).alias("features"))
     )
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
-    distances = [
-        F.struct(
-            sum((x - at) ** 2 for x, at in zip(features, centre)).alias("distance"),
-            F.lit(number).alias("segment"),
-        )
-        for number, centre in enumerate(sorted(c.tolist() for c in model.clusterCenters()))
-    ]
-    return profiles.withColumn("segment", F.array_min(F.array(*distances))["segment"])
+    centres = settle_centres(profiles, features, [c.tolist() for c in model.clusterCenters()])
+    return profiles.withColumn("segment", _nearest(features, sorted(centres)))

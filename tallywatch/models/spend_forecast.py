@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_number
 from tallywatch.functions.money import Cents, total_cents
-from tallywatch.models.history import (
-    TRAINING_QUARTERS,
-    latest,
-    middle,
-    split_histories,
-    steps_between,
-)
+from tallywatch.models.history import latest, middle, split_histories, steps_between
 from tallywatch.models.logistic import fit_probability
 from tallywatch.operators.spend import billed_months
 from tallywatch.schemas import VENDOR
@@ -37,7 +31,7 @@ def _cases(invoices: DataFrame, cutoff: date) -> DataFrame:
     last_year = F.filter("past", lambda month: month["month"] >= now - 12)
     charged = F.filter("past.spend", lambda spend: spend > 0)
     vendors = (
-        split_histories(months, F.lit(cutoff), range(TRAINING_QUARTERS + 1))
+        split_histories(months, F.lit(cutoff))
         .withColumn("last_billed", F.array_max("past.month"))
         .where(F.col("last_billed") >= now - 12)
         .withColumns({"year": last_year, "steps": steps_between(latest(F.col("past.month"), 7))})
