@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tallywatch.functions.frames import append
 from tallywatch.operators.csv_checks import FAULT_COLUMNS, check_records
 from tallywatch.operators.quality import deduplicate_invoices, losing_versions
+from tallywatch.operators.spellings import id_misspellings, respell_ids
 from tallywatch.schemas import CSV_LINES, INVOICES, LINE_ITEMS
 from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
@@ -16,6 +17,9 @@ SOUND_LINE_ITEMS = "sound_line_items"
 QUARANTINE = "quarantine"
 CLEAN_INVOICES = "clean_invoices"
 LOSING_VERSIONS = "losing_versions"
+RESPELLED_INVOICES = "respelled_invoices"
+RESPELLED_LINE_ITEMS = "respelled_line_items"
+MISSPELLINGS = "misspellings"
 
 
 def _checked(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -50,3 +54,12 @@ def publish_deduplicated(store: Store, invoices: DataFrame) -> DataFrame:
         store.write(CLEAN_INVOICES, deduplicate_invoices(invoices))
         store.write(LOSING_VERSIONS, losing_versions(invoices, store.read(CLEAN_INVOICES)))
     return store.read(CLEAN_INVOICES)
+
+
+def publish_respelled(store: Store, invoices: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Store both tables with one spelling for each id. Returns the spellings that were replaced."""
+    with store.transaction():
+        store.write(MISSPELLINGS, id_misspellings(invoices, line_items))
+        for name, rows in ((RESPELLED_INVOICES, invoices), (RESPELLED_LINE_ITEMS, line_items)):
+            store.write(name, respell_ids(rows, store.read(MISSPELLINGS)))
+    return store.read(MISSPELLINGS)
