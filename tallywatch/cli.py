@@ -16,6 +16,7 @@ from tallywatch.plans import backfill, cleaning, feeds
 from tallywatch.plans.ledger import ALERT_CHANGES, Ledger
 from tallywatch.queries import catalog
 from tallywatch.session import build_session
+from tallywatch.sources.csv_files import current_alert_files, superseded_alert_paths
 from tallywatch.sources.csv_lines import read_text_lines
 from tallywatch.sources.store import Store
 from tallywatch.sources.tables import TABLE_SCHEMAS
@@ -57,10 +58,13 @@ def _show_first_alerts(feed: DataFrame) -> None:
 
 def _feed(spark: SparkSession, args: Namespace) -> None:
     """Read invoice and line-item CSV, apply the four rules, and publish the alerts as CSV."""
-    store = Store(spark, args.store)
-    feed = feeds.publish_csv_feed(store, args.invoices, args.line_items, _rules(args))
+    feed = feeds.publish_csv_feed(spark, args.invoices, args.line_items, args.output, _rules(args))
     _show_first_alerts(feed)
-    print(f"The feed is in {store.folder(feeds.ALERTS_CSV)}")
+
+
+def _feed_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files of the current CSV feed, for other tools to read."""
+    print(*current_alert_files(spark, args.output), sep="\n")
 
 
 def _store_feed(spark: SparkSession, args: Namespace) -> None:
@@ -92,18 +96,25 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> None:
     clean.groupBy("versions").count().orderBy("versions").show()
 
 
+def _respell(spark: SparkSession, args: Namespace) -> None:
+    """Store invoices and lines with one spelling for ids that differ in case or outer spaces."""
+    inputs = _input(spark, args, "invoices"), _input(spark, args, "line_items")
+    cleaning.publish_respelled(Store(spark, args.store), *inputs).groupBy("id_kind").count().show()
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Start a ledger from an extract of invoices. Given line items, it also keeps the alerts."""
-    ledger = Ledger(Store(spark, args.store), _input(spark, args, "line_items"), _rules(args))
-    invoices = _input(spark, args, "invoices")
-    ledger.load(invoices, monthly_spend=args.monthly_spend, alerts=bool(args.line_items))
+    inputs = _input(spark, args, "invoices"), _input(spark, args, "line_items")
+    Ledger(Store(spark, args.store), _rules(args)).load(*inputs, monthly_spend=args.monthly_spend)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge invoice changes into a ledger, and update its monthly spend and alerts."""
-    ledger = Ledger(Store(spark, args.store), _input(spark, args, "line_items"), _rules(args))
+    ledger = Ledger(Store(spark, args.store), _rules(args))
     merge = ledger.merge_by_month if args.by_month else ledger.merge
     version = ledger.store.version
+    if args.line_items:
+        ledger.add_lines(_input(spark, args, "line_items"))
     merge(_input(spark, args, "invoice_changes"))
     if ALERT_CHANGES in ledger.store.tables:
         ledger.alert_changes(version).groupBy("status", "alert_type").count().show(truncate=False)
@@ -149,8 +160,9 @@ def _show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the paths in a store that its current version no longer needs."""
-    for path in Store(spark, args.store).superseded_paths():
+    """List the paths in a store or CSV feed that its current version no longer needs."""
+    store = Store(spark, args.store)
+    for path in store.superseded_paths() + superseded_alert_paths(spark, args.store):
         print(path)
 
 
@@ -179,7 +191,8 @@ def _parser() -> ArgumentParser:
             command.add_argument(path)
         return command
 
-    feed = add("feed", _feed, "invoices", "line_items", "store")
+    feed = add("feed", _feed, "invoices", "line_items", "output")
+    add("feed-files", _feed_files, "output")
     store_feed = add("store-feed", _store_feed, "invoices", "line_items", "store")
     fill = add("backfill", _backfill, "invoices", "line_items", "store")
     fill.add_argument("--first", type=month, default=date.min, metavar="YYYY-MM")
@@ -187,13 +200,14 @@ def _parser() -> ArgumentParser:
     fill.add_argument("--resume", action="store_true", help="keep the months already finished")
     add("quarantine", _quarantine, "invoices", "line_items", "store")
     add("deduplicate", _deduplicate, "invoices", "store")
+    add("respell", _respell, "invoices", "line_items", "store")
 
     load = add("load", _load, "invoices", "store")
     load.add_argument("--monthly-spend", action="store_true", help="also keep spend per month")
     merge = add("merge", _merge, "invoice_changes", "store")
     merge.add_argument("--by-month", action="store_true", help="commit one month at a time")
-    for command in (load, merge):
-        command.add_argument("--line-items", help="the Parquet lines that the alerts are based on")
+    load.add_argument("--line-items", help="the Parquet lines that the alerts are based on")
+    merge.add_argument("--line-items", help="Parquet lines that have come in since the last merge")
 
     ingest = add("ingest", _ingest, "landing", "table")
     ingest.add_argument("--kind", choices=["invoices", "line_items"], default="invoices")

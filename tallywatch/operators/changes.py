@@ -18,23 +18,31 @@ from tallywatch.schemas import INVOICE_CHANGES, INVOICES
 CHANGE_ORDER = ("changed_at", "change_id")
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """The change in force for each invoice, voids included, of a table or a stream."""
+def latest_changes(changes: DataFrame, *per: str) -> DataFrame:
+    """The change in force for each invoice, voids included, of a table or a stream.
+
+    With further columns to go `per`, such as the day, it is the last change for each of those.
+    """
     others = [name for name in INVOICE_CHANGES.names if name not in (*CHANGE_ORDER, "invoice_id")]
     return (
-        changes.groupBy("invoice_id")
+        changes.groupBy("invoice_id", *per)
         .agg(F.max(F.struct(*CHANGE_ORDER, *others)).alias("latest"))
-        .select("invoice_id", "latest.*")
-        .select(*INVOICE_CHANGES.names)
+        .select("invoice_id", *per, "latest.*")
+        .select(*INVOICE_CHANGES.names, *per)
     )
 
 
+def apply_changes(invoices: DataFrame, changes: DataFrame) -> DataFrame:
+    """The invoices once each changed id has only the row of its latest change, or none if void."""
+    latest = latest_changes(changes)
+    untouched = salted_join(invoices, latest.select("invoice_id"), ["invoice_id"], "anti")
+    return untouched.unionByName(latest.where(~F.col("is_void")).select(*invoices.columns))
+
+
 def invoices_as_of(invoices: DataFrame, changes: DataFrame, as_of: date) -> DataFrame:
     """The invoices as they stood at the end of a day, given an extract and the changes since."""
     day_after = F.lit(as_of + timedelta(days=1)).cast("timestamp_ntz")
-    latest = latest_changes(changes.where(F.col("changed_at") < day_after))
-    untouched = salted_join(invoices, latest.select("invoice_id"), ["invoice_id"], "anti")
-    return untouched.unionByName(latest.where(~F.col("is_void")).select(*invoices.columns))
+    return apply_changes(invoices, changes.where(F.col("changed_at") < day_after))
 
 
 def invoice_version_history(invoices: DataFrame, changes: DataFrame) -> DataFrame:

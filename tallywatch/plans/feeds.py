@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.operators.accruals import CANDIDATE_KEY
 from tallywatch.operators.alerts import with_alert_id
@@ -14,25 +14,29 @@ from tallywatch.sources.scratch import Scratch, materialize
 from tallywatch.sources.store import Store
 
 ALERTS = "alerts"
-ALERTS_CSV = "alerts_csv"
 
 # The invoice columns that the four rules read.
 RULE_COLUMNS = (*CANDIDATE_KEY, "total_amount")
 
 
 def publish_csv_feed(
-    store: Store, invoices_path: str, line_items_path: str, rules: Rules = INTENDED
+    spark: SparkSession,
+    invoices_path: str,
+    line_items_path: str,
+    feed_path: str,
+    rules: Rules = INTENDED,
 ) -> DataFrame:
-    """Read both CSV inputs, apply the four rules, and make the result the store's CSV feed.
+    """Read both CSV inputs, apply the four rules, and make the result the CSV feed at a path.
 
     The earlier feed stays current until the new one is complete. Returns what the files hold.
     """
-    invoices = csv_files.read_invoices(store.spark, invoices_path)
-    line_items = csv_files.read_line_items(store.spark, line_items_path)
-    with Scratch(store.spark) as scratch:
+    invoices = csv_files.read_invoices(spark, invoices_path)
+    line_items = csv_files.read_line_items(spark, line_items_path)
+    with Scratch(spark) as scratch:
         # The feed reads the invoices more than once, so they are parsed beforehand.
         parsed = scratch.materialize(invoices.select(*RULE_COLUMNS))
-        return store.publish(ALERTS_CSV, alert_feed(parsed, line_items, rules), as_csv=True)
+        csv_files.write_alerts(alert_feed(parsed, line_items, rules), feed_path)
+    return csv_files.read_alerts(spark, feed_path)
 
 
 def publish_feed(
@@ -55,8 +59,14 @@ def alerts_as_of(
     line_items: DataFrame,
     changes: DataFrame,
     as_of: date,
+    extracted_on: date,
     rules: Rules = INTENDED,
 ) -> DataFrame:
-    """The feed that a run at the end of `as_of` would have given, to explain what people saw."""
+    """The feed that a run at the end of `as_of` would have given, to explain what people saw.
+
+    Nothing records when the extracted invoices arrived, so a day before `extracted_on` is refused.
+    """
+    if as_of < extracted_on:
+        raise ValueError(f"The feed cannot be rebuilt for a day before the extract, {extracted_on}")
     known = materialize(invoices_as_of(invoices.select(*RULE_COLUMNS), changes, as_of))
     return alert_feed(known, line_items, rules)

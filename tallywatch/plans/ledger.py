@@ -1,8 +1,12 @@
 """The ledger: a stored invoice table that changes are merged into, and the tables derived from it.
 
 Each changed invoice keeps the time and id of its change, and a void stays as a marked row. A
-change that is delivered again, or after a newer one, therefore alters nothing. A merge writes
-only the rows it affects, and commits the invoices and every derived table in the store together.
+change that is delivered again, or after a newer one, therefore alters nothing. A merge commits
+the invoices and every derived table in the store together.
+
+A merge reads and writes only the buckets that its changes touch, because each step looks up a
+table that is laid out for it: the changed invoices and their lines by id, the invoices of their
+months by vendor and month, and the daily totals of their vendors by vendor.
 """
 
 from pyspark.sql import DataFrame
@@ -11,12 +15,13 @@ from pyspark.sql import functions as F
 from tallywatch import schemas
 from tallywatch.functions.frames import append
 from tallywatch.operators import spend
-from tallywatch.operators.accruals import latest_line_end
+from tallywatch.operators.accruals import accrual_alerts, latest_line_end
 from tallywatch.operators.alerts import with_alert_id
 from tallywatch.operators.changes import CHANGE_ORDER, latest_changes
-from tallywatch.operators.feed import INTENDED, Rules, alert_feed
-from tallywatch.operators.skew import SaltedJoins
-from tallywatch.plans.feeds import ALERTS, RULE_COLUMNS
+from tallywatch.operators.feed import INTENDED, Rules, alert_feed, vendor_alerts_from_days
+from tallywatch.operators.skew import HotKeys, SaltedJoins
+from tallywatch.operators.spend import MONTH_KEY
+from tallywatch.plans.feeds import ALERTS
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.store import Store
@@ -25,6 +30,14 @@ INVOICES = "invoices"
 MONTHLY_SPEND = "monthly_spend"
 ALERT_CHANGES = "alert_changes"
 
+_MONTH_INVOICES = "month_invoices"
+_VENDOR_DAYS = "vendor_days"
+_LINE_ENDS = "line_ends"
+_DERIVED = (MONTHLY_SPEND, ALERTS, ALERT_CHANGES, _MONTH_INVOICES, _VENDOR_DAYS, _LINE_ENDS)
+
+_ID = ["invoice_id"]
+_MONTH_INVOICE_KEY = [*MONTH_KEY, "invoice_id"]
+_ALERT_KEY = ["alert_id", "alert_text"]
 _MERGED_BATCHES = "merged_batches"
 
 
@@ -32,12 +45,27 @@ def _standing(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("is_void")).select(*schemas.INVOICES.names)
 
 
+def _by_month(invoices: DataFrame) -> DataFrame:
+    return spend.calendar_buckets(invoices).select(
+        *_MONTH_INVOICE_KEY, "invoice_date", "total_amount"
+    )
+
+
+def _monthly_spend(invoices: DataFrame) -> DataFrame:
+    return spend.spend_in_dollars(spend.billed_months(invoices))
+
+
+def _line_ends(line_items: DataFrame) -> DataFrame:
+    """One line per invoice that stands for all of them in the accrual rule."""
+    ends = latest_line_end(line_items.dropna(subset="period_end_date"))
+    return ends.select("invoice_id", F.col("latest_line_end").alias("period_end_date"))
+
+
 class Ledger:
-    """A ledger in a store. It needs `line_items` and `rules` only if it keeps the alert feed."""
+    """A ledger in a store. The `rules` matter only if it keeps the alert feed."""
 
-    def __init__(self, store: Store, line_items: DataFrame | None = None, rules: Rules = INTENDED):
+    def __init__(self, store: Store, rules: Rules = INTENDED):
         self.store = store
-        self._line_items = line_items
         self._rules = rules
         self._join = SaltedJoins()
 
@@ -49,24 +77,32 @@ class Ledger:
         """The alerts that merges raised or withdrew, each with the store `version` that did so."""
         return self.store.read(ALERT_CHANGES).where(F.col("version") > after_version)
 
-    def load(self, invoices: DataFrame, *, monthly_spend=False, alerts=False) -> None:
-        """Start afresh from an extract of invoices, and choose the derived tables to keep."""
+    def load(
+        self, invoices: DataFrame, line_items: DataFrame | None = None, *, monthly_spend=False
+    ) -> None:
+        """Start afresh from an extract of invoices. Given their lines, also keep the alert feed."""
         entries = invoices.select(
             F.lit(None).cast("long").alias("change_id"),
             F.lit(None).cast("timestamp_ntz").alias("changed_at"),
             F.lit(False).alias("is_void"),
             *schemas.INVOICES.names,
         )
-        store = self.store
+        store, by_month = self.store, _by_month(invoices)
         with store.transaction():
-            for table in (MONTHLY_SPEND, ALERTS, ALERT_CHANGES):
+            for table in (INVOICES, *_DERIVED):
                 store.drop(table)
             store.progress |= {_MERGED_BATCHES: {}, "rules": repr(self._rules)}
-            store.write(INVOICES, entries)
+            store.upsert(INVOICES, entries, _ID)
+            if monthly_spend or line_items is not None:
+                store.upsert(_MONTH_INVOICES, by_month, _MONTH_INVOICE_KEY, bucket_by=MONTH_KEY)
             if monthly_spend:
-                store.write(MONTHLY_SPEND, spend.spend_in_dollars(spend.billed_months(invoices)))
-            if alerts:
-                store.write(ALERTS, with_alert_id(alert_feed(invoices, self._lines(), self._rules)))
+                store.upsert(MONTHLY_SPEND, _monthly_spend(invoices), MONTH_KEY)
+            if line_items is not None:
+                days = spend.daily_vendor_spend(by_month, MONTH_KEY)
+                store.upsert(_VENDOR_DAYS, days, MONTH_KEY, bucket_by=[VENDOR])
+                ends = store.append(_LINE_ENDS, _line_ends(line_items), _ID)
+                feed = with_alert_id(alert_feed(invoices, ends, self._rules))
+                store.upsert(ALERTS, feed, _ALERT_KEY)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply new, late, corrected and voided invoices, and bring derived tables up to date."""
@@ -76,8 +112,11 @@ class Ledger:
     def merge_by_month(self, changes: DataFrame) -> None:
         """Merge one batch per calendar month of `changed_at`, skipping those already merged."""
         made = F.col("changed_at")
-        batches = changes.groupBy(F.trunc(made.cast("date"), "month")).agg(
-            F.count("*"), F.bit_xor(F.xxhash64("change_id"))
+        batches = (
+            changes.select(F.trunc(made.cast("date"), "month").alias("month"), "change_id")
+            .distinct()
+            .groupBy("month")
+            .agg(F.count("*"), F.bit_xor(F.xxhash64("change_id")))
         )
         for month, *fingerprint in sorted(batches.collect()):
             if self.store.progress.get(_MERGED_BATCHES, {}).get(str(month)) == fingerprint:
@@ -87,67 +126,87 @@ class Ledger:
                 self._apply(changes.where((made >= start) & (made < end)))
                 self.store.progress[_MERGED_BATCHES][str(month)] = fingerprint
 
-    def _lines(self) -> DataFrame:
-        if self._line_items is None:
-            raise ValueError("A ledger that keeps the alert feed needs the line items")
-        return self._line_items
+    def add_lines(self, line_items: DataFrame) -> None:
+        """Take in further lines, of known or future invoices, and update their accrual alerts."""
+        store = self.store
+        with store.transaction(), Scratch(store.spark) as scratch:
+            ends = scratch.materialize(_line_ends(line_items))
+            headers = scratch.materialize(self.invoices(ends.select(_ID)))
+            known, hot_ids = store.read(_LINE_ENDS, ends.select(_ID)), HotKeys.of(headers, _ID)
+            added = store.append(_LINE_ENDS, ends.subtract(known), _ID)
+            old, new = (
+                accrual_alerts(headers, lines, self._rules.horizon_days, hot_ids)
+                for lines in (known, append(known, added))
+            )
+            self._replace_alerts(old, new, scratch)
 
     def _apply(self, changes: DataFrame) -> None:
-        affected = self._merge_invoices(changes)
-        with Scratch(self.store.spark) as scratch:
-            if MONTHLY_SPEND in self.store.tables:
-                self._refresh_monthly_spend(affected, scratch)
-            if ALERTS in self.store.tables:
-                self._refresh_alerts(affected, scratch)
-
-    def _merge_invoices(self, changes: DataFrame) -> DataFrame:
-        """Write the changes that are news, and return the invoice rows they remove or add."""
-        before = self.store.read(INVOICES, join=self._join)
+        store = self.store
+        with Scratch(store.spark) as scratch:
+            removed, added = self._merge_invoices(changes, scratch)
+            if _MONTH_INVOICES not in store.tables:
+                return
+            keys = _by_month(append(removed, added)).select(_MONTH_INVOICE_KEY).distinct()
+            keys = scratch.materialize(keys)
+            months = keys.select(*MONTH_KEY).distinct()
+            store.upsert(_MONTH_INVOICES, _by_month(added), _MONTH_INVOICE_KEY, clear=keys)
+            invoices = store.read(_MONTH_INVOICES, months, self._join)
+            if MONTHLY_SPEND in store.tables:
+                store.upsert(MONTHLY_SPEND, _monthly_spend(invoices), MONTH_KEY, clear=months)
+            if ALERTS in store.tables:
+                self._refresh_alerts(removed, added, keys, invoices, scratch)
+
+    def _merge_invoices(self, changes: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """Write the changes that are news, and return the invoice rows they remove and add."""
+        latest = scratch.materialize(latest_changes(changes))
+        before = scratch.materialize(self.store.read(INVOICES, latest.select(_ID), self._join))
         stamp = F.struct(*CHANGE_ORDER)
-        known = before.where(F.col("change_id").isNotNull())
-        news = (
-            latest_changes(changes)
-            .join(known.select("invoice_id", stamp.alias("known")), "invoice_id", "left")
-            .where(F.col("known").isNull() | (stamp > F.col("known")))
-        )
-        added = self.store.upsert(INVOICES, news, ["invoice_id"])
-        removed = self._join(before, added.select("invoice_id"), ["invoice_id"], "semi")
-        return _standing(append(removed, added))
-
-    def _refresh_monthly_spend(self, affected: DataFrame, scratch: Scratch) -> None:
-        key = spend.MONTH_KEY
-        touched = scratch.materialize(spend.billed_months(affected).select(*key))
-        invoices = self._join(spend.calendar_buckets(self.invoices()), touched, key, "semi")
-        totals = spend.spend_in_dollars(spend.billed_months(invoices))
-        self.store.upsert(MONTHLY_SPEND, totals, key, clear=touched)
-
-    def _differing_alerts(self, vendors: DataFrame, scratch: Scratch) -> DataFrame:
-        """Rerun the rules for some vendors, and count the copies each alert `had` and now `has`."""
-        invoices = scratch.materialize(self.invoices(vendors).select(*RULE_COLUMNS))
-        # Spark moves this filter below the aggregate if the ids are few enough to broadcast.
-        ids = invoices.select("invoice_id").distinct()
-        lines = latest_line_end(self._lines()).join(ids, "invoice_id", "semi")
-        lines = lines.withColumnRenamed("latest_line_end", "period_end_date")
-        old = self.store.read(ALERTS, vendors, self._join).withColumn("had", F.lit(1))
-        new = alert_feed(invoices, lines, self._rules).withColumn("has", F.lit(1))
-        return (
-            append(old, new)
-            .groupBy(*schemas.ALERTS.names)
-            .agg(F.count("had").alias("had"), F.count("has").alias("has"))
-            .where(F.col("had") != F.col("has"))
-        )
-
-    def _refresh_alerts(self, affected: DataFrame, scratch: Scratch) -> None:
+        known = before.dropna(subset="change_id").select("invoice_id", stamp.alias("known"))
+        is_news = F.col("known").isNull() | (stamp > F.col("known"))
+        added = self.store.upsert(INVOICES, latest.join(known, _ID, "left").where(is_news), _ID)
+        return _standing(self._join(before, added.select(_ID), _ID, "semi")), _standing(added)
+
+    def _refresh_alerts(
+        self,
+        removed: DataFrame,
+        added: DataFrame,
+        keys: DataFrame,
+        month_invoices: DataFrame,
+        scratch: Scratch,
+    ) -> None:
+        """Run the rules on the touched invoices and vendors, as they were and as they are now."""
+        store, rules = self.store, self._rules
+        vendors, months = keys.select(VENDOR).distinct(), keys.select(*MONTH_KEY).distinct()
+        ends = scratch.materialize(store.read(_LINE_ENDS, keys.select(_ID).distinct()))
+        hot_ids = HotKeys.of(removed, _ID)
+
+        def alerts(headers: DataFrame) -> DataFrame:
+            return append(
+                accrual_alerts(headers, ends, rules.horizon_days, hot_ids),
+                vendor_alerts_from_days(store.read(_VENDOR_DAYS, vendors), rules),
+            )
+
+        old = alerts(removed)
+        days = spend.daily_vendor_spend(month_invoices, MONTH_KEY)
+        store.upsert(_VENDOR_DAYS, days, MONTH_KEY, clear=months)
+        self._replace_alerts(old, alerts(added), scratch)
+
+    def _replace_alerts(self, old: DataFrame, new: DataFrame, scratch: Scratch) -> None:
+        """Store and report the alerts of which there were more or fewer copies than now."""
         self.store.require("rules", repr(self._rules))
-        vendors = scratch.materialize(affected.select(VENDOR).distinct())
-        differing = with_alert_id(scratch.materialize(self._differing_alerts(vendors, scratch)))
         had, has = F.col("had"), F.col("has")
+        counted = (
+            append(old.withColumn("had", F.lit(1)), new.withColumn("has", F.lit(1)))
+            .groupBy(*schemas.ALERTS.names)
+            .agg(F.count(had).alias("had"), F.count(has).alias("has"))
+        )
+        differing = with_alert_id(scratch.materialize(counted.where(had != has)))
         copies = differing.withColumn("copy", F.explode(F.array_repeat(has, has.cast("int"))))
-        self.store.upsert(ALERTS, copies, ["alert_id", "alert_text"], clear=differing)
+        self.store.upsert(ALERTS, copies, _ALERT_KEY, clear=differing)
 
         reported = differing.where((had == 0) | (has == 0)).select(
             F.lit(self.store.version + 1).alias("version"),
             F.when(had == 0, "raised").otherwise("withdrawn").alias("status"),
             *schemas.ALERTS.names,
         )
-        self.store.append(ALERT_CHANGES, reported)
+        self.store.append(ALERT_CHANGES, reported, [VENDOR, "invoice_id"])

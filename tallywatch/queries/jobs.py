@@ -25,7 +25,7 @@ def _csv_feed(spark: SparkSession, data_dir: str, rules: feed.Rules) -> DataFram
     with Scratch(spark) as scratch:
         invoices = _csv_folder(spark, data_dir, "invoice_csv", scratch)
         line_items = _csv_folder(spark, data_dir, "line_item_csv", scratch)
-        return feeds.publish_csv_feed(_new_store(spark), invoices, line_items, rules)
+        return feeds.publish_csv_feed(spark, invoices, line_items, Scratch(spark).new_path(), rules)
 
 
 def read_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,17 @@ def write_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.read_alerts(spark, folder)
 
 
+def republish_alert_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV feed at one path, published before the changes and again after them."""
+    invoices, line_items = invoices_and_lines_in(spark, data_dir)
+    folder = Scratch(spark).new_path()
+    csv_files.write_alerts(feed.alert_feed(invoices, line_items), folder)
+    with Scratch(spark) as scratch:
+        changed = changes.apply_changes(invoices, read_table(spark, data_dir, "invoice_changes"))
+        csv_files.write_alerts(feed.alert_feed(scratch.materialize(changed), line_items), folder)
+    return csv_files.read_alerts(spark, folder)
+
+
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of all four rules as one stored table with alert ids."""
     return feeds.publish_feed(_new_store(spark), *invoices_and_lines_in(spark, data_dir))
@@ -80,6 +91,11 @@ def deduplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.publish_deduplicated(_new_store(spark), invoices_in(spark, data_dir))
 
 
+def unify_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids repaired when both tables are stored with one spelling for each id."""
+    return cleaning.publish_respelled(_new_store(spark), *invoices_and_lines_in(spark, data_dir))
+
+
 def merge_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored invoices after merging every change."""
     book = ledger.Ledger(_new_store(spark))
@@ -98,9 +114,8 @@ def incremental_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_alert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised and withdrawn when the changes are merged into a stored feed."""
-    invoices, line_items = invoices_and_lines_in(spark, data_dir)
-    book = ledger.Ledger(_new_store(spark), line_items)
-    book.load(invoices, alerts=True)
+    book = ledger.Ledger(_new_store(spark))
+    book.load(*invoices_and_lines_in(spark, data_dir))
     book.merge(read_table(spark, data_dir, "invoice_changes"))
     return book.alert_changes().drop("version")
 

@@ -4,12 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatch.operators import accruals, feed, feed_reports, gaps, missing, spikes, tuning
+from tallywatch.operators import (
+    accruals,
+    feed,
+    feed_reports,
+    gaps,
+    lifetimes,
+    missing,
+    spikes,
+    tuning,
+)
 from tallywatch.operators.spend import billed_months
 from tallywatch.plans import feeds
 from tallywatch.sources.tables import invoices_and_lines_in, invoices_in, read_table
 
-# The first month-end after the year-end extract.
+# The day up to which `invoices` was extracted, and the first month-end after it.
+EXTRACTED_ON = date(2024, 12, 31)
 FIRST_CLOSE = date(2025, 1, 31)
 
 
@@ -55,9 +65,15 @@ def alert_feed_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_as_of(spark: SparkSession, data_dir: str, as_of: date = FIRST_CLOSE) -> DataFrame:
-    """The feed as it stood on an earlier day, with only the changes made by then."""
+    """The feed as it stood on a day since the extract, with only the changes made by then."""
     changes = read_table(spark, data_dir, "invoice_changes")
-    return feeds.alerts_as_of(*invoices_and_lines_in(spark, data_dir), changes, as_of)
+    return feeds.alerts_as_of(*invoices_and_lines_in(spark, data_dir), changes, as_of, EXTRACTED_ON)
+
+
+def alert_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the nightly feed raised each alert, how late, and when it withdrew it."""
+    changes = read_table(spark, data_dir, "invoice_changes")
+    return lifetimes.alert_lifetimes(*invoices_and_lines_in(spark, data_dir), changes)
 
 
 def rule_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:

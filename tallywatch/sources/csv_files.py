@@ -3,15 +3,28 @@
 The readers are lenient: a file's first line is skipped whatever it says, fields bind by position,
 short records are padded, long ones are cut, and an unreadable value becomes null. No record is
 dropped. `tallywatch.plans.cleaning` finds the records that this would damage.
+
+A feed is published at one fixed path, run after run:
+
+    <path>/_run-2-1a2b3c4d/part-*.csv     the files of the second run
+    <path>/_manifest-0000000002.txt       their names, one to a line
+
+The manifest that sorts last is the feed. It appears only once its files are complete, so a reader
+gets one whole run, also while the next is being written or after that was stopped.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywatch import schemas
+from tallywatch.sources.files import Folder
 
 INPUT_OPTIONS = {"header": True, "recursiveFileLookup": True}
 
+_MANIFESTS = "_manifest-*.txt"
+
 # Quotes are doubled as spreadsheets expect, and outer spaces are part of the value.
 _OUTPUT_OPTIONS = {
     "header": True,
@@ -31,22 +44,45 @@ def read_line_items(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(**INPUT_OPTIONS | options).csv(path, schemas.LINE_ITEMS)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows to a new folder of CSV files, each with a header."""
-    rows.write.options(**_OUTPUT_OPTIONS).csv(path)
+def _run_number(path: str) -> int:
+    return int(path.rsplit("/")[-1].removesuffix(".txt").split("-")[1])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back exactly what `write_csv` wrote."""
-    # With a null marker that no field holds, an empty field is null and "" stays empty text.
-    return spark.read.options(**_OUTPUT_OPTIONS, multiLine=True, nullValue="\0").csv(path, schema)
+def write_alerts(alerts: DataFrame, path: str) -> None:
+    """Make the six alert columns of a feed, or of a single rule, the CSV feed at `path`.
 
+    They take the place of any earlier feed there. No existing file is changed or removed.
+    """
+    feed = Folder(alerts.sparkSession, path)
+    number = max(map(_run_number, feed.glob(_MANIFESTS)), default=0) + 1
+    run = f"_run-{number}-{uuid4().hex[:8]}"
+    alerts.select(*schemas.ALERTS.names).write.options(**_OUTPUT_OPTIONS).csv(f"{feed.path}/{run}")
+    names = [file.rsplit("/")[-1] for file in feed.glob(f"{run}/part-*")]
+    feed.publish(f"_manifest-{number:010d}.txt", "".join(f"{run}/{name}\n" for name in names))
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Export the six alert columns of a feed or of a single rule as CSV."""
-    write_csv(alerts.select(*schemas.ALERTS.names), path)
+
+def current_alert_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that make up the CSV feed at `path`."""
+    feed = Folder(spark, path)
+    manifest = feed.read_last(_MANIFESTS)
+    if manifest is None:
+        raise FileNotFoundError(f"No feed has been published at {path}")
+    return [f"{feed.path}/{name}" for name in manifest.splitlines()]
 
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alerts of a CSV feed."""
-    return read_csv(spark, path, schemas.ALERTS)
+    """Exactly the alerts that the last finished `write_alerts` gave the feed at `path`."""
+    # With a null marker that no field holds, an empty field is null and "" stays empty text.
+    reader = spark.read.options(**_OUTPUT_OPTIONS, multiLine=True, nullValue="\0")
+    return reader.csv(current_alert_files(spark, path), schemas.ALERTS)
+
+
+def superseded_alert_paths(spark: SparkSession, path: str) -> list[str]:
+    """What earlier and stopped runs left at `path`, for a retention policy to expire."""
+    feed = Folder(spark, path)
+    *older, latest = feed.glob(_MANIFESTS) or [None]
+    if latest is None:
+        return []
+    current = feed.read_last(latest.rsplit("/")[-1]).split("/")[0]
+    finished = [run for run in feed.glob("_run-*") if _run_number(run) <= _run_number(latest)]
+    return older + [run for run in finished if not run.endswith(f"/{current}")]

@@ -11,34 +11,17 @@ version it opened. A store takes one writer at a time.
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallywatch.functions.frames import join_on
-from tallywatch.sources.csv_files import read_csv, write_csv
+from tallywatch.operators.skew import task_count
+from tallywatch.sources.buckets import BucketedTable, TableState
 from tallywatch.sources.files import Folder
 
-# Reads slow down as patches pile up, so a table is rewritten once it has this many.
-MAX_PATCHES = 16
-
-
-@dataclass
-class _Table:
-    """A full copy and, oldest first, patches that add rows or replace those of their keys."""
-
-    schema: str
-    base: str
-    is_csv: bool = False
-    key: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-
-    def struct(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema))
-
 
 class Store:
     """The latest version of a store. Writes show here at once, and to others after `commit`."""
@@ -53,50 +36,36 @@ class Store:
         state = json.loads(self._root.read_last("_commits/*.json") or "{}")
         self.version: int = state.get("version", 0)
         self.progress: dict = state.get("progress", {})
-        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        self._tables = {name: TableState(**kept) for name, kept in state.get("tables", {}).items()}
 
     @property
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
     def folder(self, name: str) -> str:
-        """Where the last full copy of a table lies."""
-        return self._full_path(self._table(name).base)
+        """Where the files of a table lie that was written whole."""
+        (folder,) = self._table(name).bases
+        return f"{self.path}/{folder}"
 
     def read(
         self, name: str, matching: DataFrame | None = None, join: Callable[..., DataFrame] = join_on
     ) -> DataFrame:
         """A table, or only its rows that agree with a row of `matching` in all of its columns.
 
-        For a table with very uneven keys, pass a `join` that splits them.
+        If those include the table's `bucket_by`, a small job over `matching` finds the only buckets
+        to read. For a table with very uneven keys, pass a `join` that splits them.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else join(rows, matching, matching.columns, "semi")
-
         table = self._table(name)
-        if table.is_csv:
-            base = wanted(read_csv(self.spark, self.folder(name), table.struct()))
-        else:
-            base = wanted(self.spark.read.schema(table.struct()).parquet(self.folder(name)))
-        if not table.patches:
-            return base
-        patched = self._read_patches(table, table.patches)
-        if table.key:
-            base = join(base, patched.select(*table.key), table.key, "anti")
-        if table.key and len(table.patches) > 1:
-            newest = F.max("_patch").over(Window.partitionBy(*table.key))
-            patched = patched.withColumn("_newest", newest).where("_patch = _newest")
-        return base.unionByName(wanted(patched.where("NOT _cleared").select(*base.columns)))
-
-    def write(self, name: str, rows: DataFrame, as_csv: bool = False) -> None:
-        """Replace a table with Parquet files or, for other tools to read, CSV files."""
+        if table.bucket_by:
+            return self._bucketed(name).read(matching, join)
+        rows = self.spark.read.schema(table.struct()).parquet(self.folder(name))
+        return rows if matching is None else join(rows, matching, matching.columns, "semi")
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Replace a table as a whole."""
         folder = f"{name}/run={self._new_run()}"
-        if as_csv:
-            write_csv(rows, self._full_path(folder))
-        else:
-            rows.write.parquet(self._full_path(folder))
-        self._tables[name] = _Table(rows.schema.json(), folder, as_csv)
+        rows.write.parquet(f"{self.path}/{folder}")
+        self._tables[name] = TableState(rows.schema.json(), {folder: []})
 
     def write_split(self, rows: DataFrame, column: str, value: Column) -> None:
         """In one pass, replace the table `<column>=<value>` of every value among the rows.
@@ -108,36 +77,31 @@ class Store:
         labelled.write.mode("append").partitionBy(column, "run").parquet(self.path)
         for path in self._root.glob(f"{column}=*/run={run}"):
             name = path.split("/")[-2]
-            self._tables[name] = _Table(rows.schema.json(), f"{name}/run={run}")
+            self._tables[name] = TableState(rows.schema.json(), {f"{name}/run={run}": []})
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        clear: DataFrame | None = None,
+        bucket_by: Sequence[str] | None = None,
     ) -> DataFrame:
         """Replace all stored rows of each key in `rows` or `clear`, writing only the new rows.
 
-        `rows` may hold several rows for a key, but not an unbounded number. Returns them as
-        written, so that they can be used again without being computed again.
+        The first call lays the table out by `bucket_by`, some or by default all of the key, with
+        one bucket per task. Later `rows` may hold several rows for a key, but not an unbounded
+        number. Returns them as written, so that they can be used without being computed again.
         """
         if name not in self._tables:
-            self.write(name, rows)
-            return self.read(name)
-        table = self._tables[name]
-        if len(table.patches) >= MAX_PATCHES or (table.patches and table.key != list(key)):
-            self.write(name, self.read(name))
-            table = self._tables[name]
-        patch = rows.select(*table.struct().names, F.lit(False).alias("_cleared"))
-        if clear is not None:
-            cleared = clear.select(*key, F.lit(True).alias("_cleared"))
-            patch = patch.unionByName(cleared, allowMissingColumns=True)
-        folder = f"{name}/run={self._new_run()}"
-        patch.withColumn("_patch", F.lit(len(table.patches))).write.parquet(self._full_path(folder))
-        table.key = list(key)
-        table.patches.append(folder)
-        return self._read_patches(table, [folder]).where("NOT _cleared").drop("_cleared", "_patch")
+            return self._lay_out(name, rows, key, bucket_by or key)
+        if not self._tables[name].bucket_by or self._tables[name].key != list(key):
+            self._lay_out(name, self.read(name), key, bucket_by or key)
+        return self._bucketed(name).patch(rows, clear)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str]) -> DataFrame:
         """Add rows to a table, and return them as written."""
-        return self.upsert(name, rows, key=())
+        return self.upsert(name, rows, key=(), bucket_by=bucket_by)
 
     def drop(self, name: str) -> None:
         """Leave a table out of the next version."""
@@ -169,16 +133,16 @@ class Store:
         if recorded != value:
             raise ValueError(f"The store {self.path} was built with other {name}: {recorded}")
 
-    def publish(self, name: str, rows: DataFrame, as_csv: bool = False) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, commit, and return the table."""
         with self.transaction():
-            self.write(name, rows, as_csv)
+            self.write(name, rows)
         return self.read(name)
 
     def superseded_paths(self) -> list[str]:
         """What earlier versions and failed runs left behind, for a retention policy to expire."""
         latest = Store(self.spark, self.path)
-        live = {name for table in latest._tables.values() for name in [table.base, *table.patches]}
+        live = {name for table in latest._tables.values() for name in table.bases | table.patches}
         paths = self._root.glob("_commits/*.json")[:-1]
         for path in self._root.glob("*/run=*"):
             table, run = path.split("/")[-2:]
@@ -187,7 +151,7 @@ class Store:
                 paths.append(path)
         return paths
 
-    def _table(self, name: str) -> _Table:
+    def _table(self, name: str) -> TableState:
         if name not in self._tables:
             raise LookupError(f"The store {self.path} has no table named {name}")
         return self._tables[name]
@@ -195,9 +159,15 @@ class Store:
     def _new_run(self) -> str:
         return f"{self.version + 1}-{uuid4().hex[:8]}"
 
-    def _full_path(self, folder: str) -> str:
-        return f"{self.path}/{folder}"
+    def _bucketed(self, name: str) -> BucketedTable:
+        state = self._table(name)
+        return BucketedTable(self.spark, self.path, state, lambda: f"{name}/run={self._new_run()}")
 
-    def _read_patches(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = table.struct().add("_cleared", "boolean").add("_patch", "integer")
-        return self.spark.read.schema(schema).parquet(*map(self._full_path, folders))
+    def _lay_out(
+        self, name: str, rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str]
+    ) -> DataFrame:
+        self._tables[name] = TableState(
+            rows.schema.json(), {}, {}, list(key), list(bucket_by), task_count(self.spark)
+        )
+        self._bucketed(name).replace(rows)
+        return self.read(name)

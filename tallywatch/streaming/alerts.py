@@ -3,7 +3,8 @@
 Each job keeps the same summary that the batch rule starts from. After each batch, the batch rule
 is rerun for the vendors or invoices whose summary has changed, and their stored alerts are
 replaced. A late invoice can thus raise, correct or withdraw an alert, and the table always equals
-a batch run over everything received.
+a batch run over everything received. A summary is stored in buckets of vendors or invoices, and a
+batch reads only the buckets that it touches.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywatch.functions.frames import append
 from tallywatch.operators import accruals, gaps, missing, spikes
 from tallywatch.operators.feed import INTENDED, Rules
-from tallywatch.operators.skew import salted_join
+from tallywatch.operators.skew import SaltedJoins
 from tallywatch.operators.spend import MONTH_KEY, billed_months, dated, monthly_vendor_spend
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import Scratch
@@ -44,7 +45,7 @@ def _per_vendor(
     """Store a batch's changed summary rows, and rerun `rule` on their vendors' whole history."""
 
     def refresh(store: Store, changed: DataFrame) -> None:
-        vendors = store.upsert(SUMMARY, changed, key).select(VENDOR).distinct()
+        vendors = store.upsert(SUMMARY, changed, key, bucket_by=[VENDOR]).select(VENDOR).distinct()
         store.upsert(ALERTS, rule(store.read(SUMMARY, matching=vendors)), [VENDOR], clear=vendors)
 
     return refresh
@@ -97,9 +98,9 @@ def track_accrual_alerts(
     is_header = F.col("line_end").isNull()
 
     def refresh(store: Store, batch: DataFrame) -> None:
-        new = store.append(SUMMARY, batch.groupBy(*key).agg(F.max("line_end").alias("line_end")))
-        ids = new.select("invoice_id").distinct()
-        known = salted_join(store.read(SUMMARY), ids, ["invoice_id"], "semi")
+        summary = batch.groupBy(*key).agg(F.max("line_end").alias("line_end"))
+        new = store.append(SUMMARY, summary, bucket_by=["invoice_id"])
+        known = store.read(SUMMARY, new.select("invoice_id").dropna().distinct(), SaltedJoins())
         with Scratch(store.spark) as scratch:
             touched = scratch.materialize(known)
             headers = append(touched.where(is_header), new.where(F.col("invoice_id").isNull()))

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -10,11 +12,12 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywatch import Store, schemas
+from tallywatch.sources.files import Folder
 from tallywatch.sources.tables import TABLE_SCHEMAS
 
 
@@ -112,21 +115,35 @@ def reopened(store: Store) -> Store:
     return Store(store.spark, store.path)
 
 
+@contextmanager
+def buckets_read() -> Iterator[dict[str, set[int]]]:
+    """Record, by stored table, the buckets of all paths that Spark is given to read."""
+    read, parquet = defaultdict(set), DataFrameReader.parquet
+
+    def recording(reader: DataFrameReader, *paths: str, **options) -> DataFrame:
+        for table, bucket in re.findall(r"(\w+)/run=[\w-]+(?:/_bucket=(\d+))?", " ".join(paths)):
+            read[table].add(int(bucket))
+        return parquet(reader, *paths, **options)
+
+    with patch.object(DataFrameReader, "parquet", recording):
+        yield read
+
+
 class Stopped(Exception):
     """Stands for a job that is killed part-way."""
 
 
 def _stop_at_commit(number: int, completed: bool) -> AbstractContextManager:
-    commit, calls = Store.commit, count(1)
+    publish, calls = Folder.publish, count(1)
 
-    def commit_or_stop(store: Store) -> None:
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         is_last = next(calls) == number
         if completed or not is_last:
-            commit(store)
+            publish(folder, name, text)
         if is_last:
             raise Stopped
 
-    return patch.object(Store, "commit", commit_or_stop)
+    return patch.object(Folder, "publish", publish_or_stop)
 
 
 def stop_before_commit(number: int) -> AbstractContextManager:

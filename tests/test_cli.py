@@ -45,7 +45,7 @@ def run(spark, tmp_path):
 
 
 def csv_feed_size(store: Store) -> int:
-    return read_alerts(store.spark, store.folder(feeds.ALERTS_CSV)).count()
+    return read_alerts(store.spark, store.path).count()
 
 
 def test_the_csv_feed_is_shown_and_replaced_only_by_a_finished_run(run, capsys):
@@ -56,11 +56,12 @@ def test_the_csv_feed_is_shown_and_replaced_only_by_a_finished_run(run, capsys):
 
     with pytest.raises(Stopped), stop_before_commit(1):
         run(f"{command} --as-written")
-    assert csv_feed_size(run("show ./out alerts_csv")) == 2 + 31
+    assert csv_feed_size(run("feed-files ./out")) == 2 + 31
+    assert all(Path(file).is_file() for file in capsys.readouterr().out.splitlines())
     assert csv_feed_size(run(f"{command} --as-written")) == 2 + 62
     capsys.readouterr()
     run("superseded ./out")
-    assert capsys.readouterr().out.count("alerts_csv/run=") == 2
+    assert capsys.readouterr().out.count("/_run-") == 2
 
 
 def test_store_feed_takes_thresholds(run):

@@ -4,13 +4,24 @@ import csv
 import math
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tallywatch import read_alerts, read_invoices, read_line_items, schemas, write_alerts
 from tallywatch.operators.csv_checks import number_lines
 from tallywatch.plans import cleaning
+from tallywatch.queries import jobs, streams
+from tallywatch.sources.csv_files import superseded_alert_paths
 from tallywatch.sources.csv_lines import read_text_lines, restore_files
-from tests.helpers import assert_rows, day, frame, invoice, line, setting
+from tests import awkward_tables
+from tests.helpers import (
+    Stopped,
+    assert_rows,
+    day,
+    frame,
+    invoice,
+    line,
+    setting,
+    stop_before_commit,
+)
 
 
 def lines_table(spark, *texts: str):
@@ -47,17 +58,45 @@ def test_alerts_survive_a_round_trip_and_other_tools_can_read_them(spark, tmp_pa
     assert_rows(read_alerts(spark, str(folder)), rows)
 
     parsed = []
-    for path in folder.glob("*.csv"):
-        with path.open(encoding="utf-8", newline="") as file:
+    for name in max(folder.glob("_manifest-*.txt")).read_text().splitlines():
+        with (folder / name).open(encoding="utf-8", newline="") as file:
             parsed += [record["alert_text"] for record in csv.DictReader(file)]
     assert sorted(parsed) == sorted(row[1] or "" for row in rows)
 
 
-def test_the_writer_leaves_an_existing_folder_alone(spark, tmp_path):
-    (tmp_path / "keep.txt").write_text("mine")
-    with pytest.raises(AnalysisException):
-        write_alerts(frame(spark, [], schemas.ALERTS), str(tmp_path))
-    assert (tmp_path / "keep.txt").read_text() == "mine"
+def test_each_finished_run_replaces_the_feed_and_leaves_other_files_alone(spark, tmp_path):
+    def publish(*texts: str) -> None:
+        rows = [(None, text, "rule", "vendor", "n/a", "A") for text in texts]
+        write_alerts(frame(spark, rows, schemas.ALERTS), str(tmp_path))
+
+    def published() -> list[str]:
+        return sorted(alert.alert_text for alert in read_alerts(spark, str(tmp_path)).collect())
+
+    (tmp_path / "keep.csv").write_text("header\nmine")
+    with pytest.raises(FileNotFoundError):
+        published()
+    publish("first", "first")
+    with pytest.raises(Stopped), stop_before_commit(1):
+        publish("stopped")
+    assert published() == ["first", "first"]
+    publish("second")
+    assert published() == ["second"]
+    publish()
+    assert published() == []
+    assert (tmp_path / "keep.csv").read_text() == "header\nmine"
+    assert len(superseded_alert_paths(spark, str(tmp_path))) == 2 + 3
+
+
+def test_a_file_may_have_a_long_name_in_any_script(spark, tmp_path):
+    name = "счёт 100%+" * 16 + ".csv"
+    records = {"invoice_csv": "i,2020-01-01,,,,10,A", "line_item_csv": "i,l,,2020-12-31,10,widget"}
+    tables = {table: [(name, 1, "header"), (name, 2, text)] for table, text in records.items()}
+    folder = awkward_tables.write(tmp_path, tables)
+    readers = jobs.read_invoices, jobs.read_line_items
+    for query in (*readers, jobs.alert_feed_from_csv, jobs.alert_feed_as_written):
+        assert query(spark, folder).count() == 1
+    streamed = streams.stream_invoice_csv_files(spark, folder)
+    assert_rows(streamed, [(name, *invoice("i", "2020-01-01"))])
 
 
 def test_a_long_file_is_restored_in_pieces_without_losing_a_record(spark, tmp_path):

@@ -1,6 +1,6 @@
 import pytest
 
-from tallywatch import AS_WRITTEN
+from tallywatch import AS_WRITTEN, Rules, alert_feed, with_alert_id
 from tallywatch.plans.ledger import ALERTS, MONTHLY_SPEND, Ledger
 from tallywatch.queries import cross_check_sql
 from tallywatch.schemas import VENDOR
@@ -9,14 +9,17 @@ from tests.helpers import (
     Stopped,
     assert_rows,
     billing_on,
+    buckets_read,
     change,
     changes_of,
     day,
     duckdb_over,
     invoice,
     invoices_of,
+    line,
     lines_of,
     reopened,
+    setting,
     stop_before_commit,
     void,
 )
@@ -68,25 +71,33 @@ def test_a_month_that_has_gained_changes_is_merged_again(spark, store):
     assert_rows(ledger.invoices(), [])
 
 
+def test_batches_of_redelivered_changes_are_told_apart(spark, store):
+    ledger = Ledger(store)
+    ledger.load(invoices_of(spark, EXTRACT), monthly_spend=True)
+    for twice in (void(1, "2025-03-01", "moved"), void(2, "2025-03-02", "kept")):
+        ledger.merge_by_month(changes_of(spark, [twice, twice]))
+    assert_rows(store.read(MONTHLY_SPEND), [])
+
+
 def test_a_late_invoice_withdraws_the_alert_it_disproves(spark, store):
-    ledger = Ledger(store, lines_of(spark))
-    ledger.load(invoices_of(spark, billing_on("A", "2020-01-01", "2020-05-01")), alerts=True)
+    ledger = Ledger(store)
+    ledger.load(invoices_of(spark, billing_on("A", "2020-01-01", "2020-05-01")), lines_of(spark))
     ledger.merge(changes_of(spark, [change(1, "2025-01-01", invoice("late", "2020-03-01"))]))
     reported = ledger.alert_changes().select("status", "alert_date")
     assert_rows(reported, [("withdrawn", day("2020-05-01"))])
     assert_rows(store.read(ALERTS), [])
 
     with pytest.raises(ValueError, match="other rules"):
-        Ledger(store, lines_of(spark), AS_WRITTEN).merge(changes_of(spark, []))
+        Ledger(store, AS_WRITTEN).merge(changes_of(spark, []))
 
 
 def test_a_merge_that_failed_half_way_can_be_retried_on_the_same_store(spark, store):
     extract = invoices_of(spark, billing_on("A", "2020-01-01", "2020-05-01"))
-    Ledger(store, lines_of(spark)).load(extract, alerts=True)
+    Ledger(store).load(extract, lines_of(spark))
     changes = changes_of(spark, [void(1, "2025-01-01", "A-2020-05-01")])
-    with pytest.raises(ValueError, match="needs the line items"):
-        Ledger(store).merge_by_month(changes)
-    Ledger(store, lines_of(spark)).merge_by_month(changes)
+    with pytest.raises(ValueError, match="other rules"):
+        Ledger(store, AS_WRITTEN).merge_by_month(changes)
+    Ledger(store).merge_by_month(changes)
     assert_rows(reopened(store).read(ALERTS), [])
 
 
@@ -97,9 +108,30 @@ def test_the_refreshed_feed_equals_a_full_run_and_stays_so(spark, store, awkward
     full_run = database.sql(cross_check_sql("alert_feed")).fetchall()
 
     invoices, lines = invoices_and_lines_in(spark, awkward_dir)
-    ledger = Ledger(store, lines)
-    ledger.load(invoices, alerts=True)
+    ledger = Ledger(store)
+    ledger.load(invoices, lines)
     for _ in range(2):
         ledger.merge(read_table(spark, awkward_dir, "invoice_changes"))
         assert_rows(reopened(store).read(ALERTS), full_run)
     assert_rows(ledger.alert_changes(after_version=store.version - 1), [])
+
+
+def test_other_rules_and_late_lines_also_give_the_feed_of_a_full_run(spark, store, awkward_dir):
+    invoices, lines = invoices_and_lines_in(spark, awkward_dir)
+    rules = Rules(min_gap_days=7, baseline="all_history", span="overrun")
+    ledger = Ledger(store, rules)
+    ledger.load(invoices, lines.where("hash(line_item_id, period_end_date) % 2 = 0"))
+    ledger.add_lines(lines)
+    ledger.merge(read_table(spark, awkward_dir, "invoice_changes"))
+    assert_rows(store.read(ALERTS), with_alert_id(alert_feed(ledger.invoices(), lines, rules)))
+
+
+def test_a_batch_of_ten_changes_reads_only_the_buckets_it_touches(spark, store, sample_dir):
+    invoices, lines = invoices_and_lines_in(spark, sample_dir)
+    with setting(spark, "spark.sql.shuffle.partitions", "64"):
+        Ledger(store).load(invoices, lines, monthly_spend=True)
+    late = [change(n, "2025-01-01", invoice(f"late {n}", f"202{n}-01-01")) for n in range(10)]
+    with buckets_read() as read:
+        Ledger(store).merge(changes_of(spark, late))
+    assert set(read) == set(store.tables) and max(map(len, read.values())) <= 10
+    assert Ledger(store).alert_changes().count() == 9

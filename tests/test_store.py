@@ -4,9 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallywatch.sources import store as store_module
+from tallywatch.sources import buckets
 from tallywatch.sources.scratch import CHECKPOINT_DIR, Scratch, materialize, shared_root
-from tests.helpers import assert_rows, frame, reopened, setting
+from tests.helpers import assert_rows, buckets_read, frame, reopened, setting
 
 
 def pairs(spark, *rows: tuple):
@@ -29,7 +29,7 @@ def test_others_see_all_of_a_commit_or_none_of_it(spark, store):
 
 
 def test_upserts_behave_like_a_dictionary_of_lists_across_compactions(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(buckets, "MAX_PATCHES", 3)
     rng, keys, expected = random.Random(5), [None, "", "a", "b", "c"], {}
     for step in range(9):
         cleared = rng.sample(keys, 2)
@@ -40,7 +40,33 @@ def test_upserts_behave_like_a_dictionary_of_lists_across_compactions(spark, sto
         expected |= dict.fromkeys(cleared, []) | written
         assert_rows(store.read("t"), [(k, v) for k, values in expected.items() for v in values])
     store.commit()
-    assert len(store.superseded_paths()) == 8
+    in_use = {Path(file).parents[1].name for file in store.read("t").inputFiles()}
+    superseded = {Path(path).name for path in store.superseded_paths()}
+    assert superseded == {run.name for run in Path(store.path, "t").iterdir()} - in_use != set()
+
+
+def test_many_small_patches_are_merged_without_rewriting_the_table(spark, store):
+    table = spark.range(200_000).selectExpr("string(id) AS key", "hash(id) AS value")
+    base = set(store.upsert("t", table, ["key"]).inputFiles())
+    with buckets_read() as read:
+        for step in range(buckets.MAX_PATCHES + 1):
+            store.upsert("t", pairs(spark, ("7", step)), ["key"])
+        found = store.read("t", matching=pairs(spark, ("7", 0)).select("key"))
+    assert_rows(found, [("7", buckets.MAX_PATCHES)])
+    assert len(read["t"]) == 1
+    files = set(store.read("t").inputFiles())
+    assert base <= files and len(files - base) == 2 and store.read("t").count() == 200_000
+
+
+def test_a_growing_table_gets_more_buckets(spark, store, monkeypatch):
+    monkeypatch.setattr(buckets, "MAX_PATCHES", 2)
+    monkeypatch.setattr(buckets, "MAX_BUCKET_BYTES", 100)
+    for step in range(4):
+        store.append("t", pairs(spark, *((str(key), step) for key in range(40))), ["key"])
+    with buckets_read() as read:
+        assert store.read("t").count() == 4 * 40
+    assert len(read["t"]) > 16
+    assert_rows(store.read("t", pairs(spark, ("7", 0)).select("key")), [("7", n) for n in range(4)])
 
 
 def test_a_second_writer_is_refused(spark, store):

@@ -16,6 +16,7 @@ from tests.helpers import (
     arrow_table,
     assert_rows,
     billing_on,
+    buckets_read,
     change,
     day,
     invoice,
@@ -86,6 +87,19 @@ def test_lines_may_come_before_or_after_their_header(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("track", "schemas"),
+    [(alerts.track_gap_alerts, [INVOICES]), (alerts.track_accrual_alerts, [INVOICES, LINE_ITEMS])],
+)
+def test_a_batch_reads_only_the_bucket_that_it_touches(spark, tmp_path, track, schemas):
+    job = Job(spark, tmp_path, track, alerts.ALERTS, *schemas)
+    with buckets_read() as at_first:
+        job.deliver([invoice(f"i{n}", "2020-01-01", f"v{n}") for n in range(100)])
+    with buckets_read() as later:
+        assert job.deliver([invoice("late", "2020-06-01", "v1", end="2020-12-31")]).count() == 1
+    assert len(later[alerts.SUMMARY]) == 1 < len(at_first[alerts.SUMMARY])
+
+
 def test_an_older_change_does_not_revive_a_voided_invoice(spark, tmp_path):
     job = Job(spark, tmp_path, tables.track_latest_changes, tables.LATEST_CHANGES, INVOICE_CHANGES)
     voided = void(1, "2025-01-02", "i")
