@@ -1,10 +1,14 @@
 """Properties of the query plans that small inputs would never reveal."""
 
 import re
+from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
+from tallywatch.operators.skew import HOT_KEY_ROWS
 from tallywatch.queries import catalog, jobs, rules, streams
+from tallywatch.sources.scratch import Scratch
 from tests.helpers import setting, started_together
 
 # The jobs and streams return a scan of what they stored; their operators appear in the others.
@@ -13,6 +17,7 @@ PLANNED = [
     for name, query in catalog().items()
     if query.__module__ not in (jobs.__name__, streams.__name__)
 ]
+SALTED = {"invoice_anomaly_scores", "join_line_items", "shortened_payment_terms"}
 
 
 def plan_of(rows, capsys, mode: str = "simple") -> str:
@@ -21,17 +26,34 @@ def plan_of(rows, capsys, mode: str = "simple") -> str:
 
 
 @pytest.fixture(scope="module")
-def built(request, spark, empty_dir):
-    def work(name: str):
-        return catalog()[name](spark.newSession(), empty_dir)
+def built(request, spark, awkward_dir):
+    """The plans of a query's result and of all it materializes, on tables with hot keys."""
+    plans, materialize = defaultdict(str), Scratch.materialize
 
-    with started_together(request, test_no_python_product_or_global_window, work) as result:
+    def record(rows) -> None:
+        plans[rows.sparkSession] += rows._jdf.queryExecution().executedPlan().toString()
+
+    def recording(scratch, rows):
+        record(rows)
+        return materialize(scratch, rows)
+
+    def work(name: str) -> str:
+        session = spark.newSession()
+        session.conf.set(HOT_KEY_ROWS, "6")
+        record(catalog()[name](session, awkward_dir))
+        return plans[session]
+
+    with (
+        patch.object(Scratch, "materialize", recording),
+        started_together(request, test_no_python_product_or_global_window, work) as result,
+    ):
         yield result
 
 
 @pytest.mark.parametrize("name", PLANNED)
-def test_no_python_product_or_global_window(built, capsys, name):
-    plan = plan_of(built(name=name), capsys)
+def test_no_python_product_or_global_window(built, name):
+    plan = built(name=name)
+    assert "_salt" in plan or name not in SALTED
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
 
