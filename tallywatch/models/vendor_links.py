@@ -1,51 +1,93 @@
 """Suggesting that a new vendor id is an old vendor under another name.
 
-Vendors are never compared pairwise. Each gets traits that combine a MinHash of its products with
-its prices, terms and billing day. Under each trait, a vendor that starts billing is matched with
-the last one to stop before it. The work is linear in the number of vendors.
+A pair is scored as in record linkage (Fellegi and Sunter, 1969). It starts from the chance that
+this newcomer, of all who started at the time, is the old vendor's successor. Each trait that the
+two share then counts by how rare it is. So a score means the same among any number of vendors.
+
+Vendors are not compared pairwise. One that starts meets all that stopped shortly before and share
+with it a combination of traits that few others have. The work is linear in the number of vendors.
 """
 
+from math import prod
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatch.functions.dates import month_number
 from tallywatch.functions.money import Cents
 from tallywatch.models.history import latest, middle
 from tallywatch.operators.cadence import commonest_day
 from tallywatch.operators.firms import resolve_linked_vendors
 from tallywatch.operators.lines import billed_lines
-from tallywatch.operators.running import with_preceding
-from tallywatch.operators.skew import HotKeys, salted_join
+from tallywatch.operators.skew import salted_join
 from tallywatch.operators.spend import billed_months
 from tallywatch.schemas import ITEM, VENDOR
 from tallywatch.sources.scratch import materialize
 
-# From about this score on, most successions in the sample tables are links that clerks have noted.
+# A succession is suggested from this probability on.
 MIN_SCORE = 0.7
 
-_SIGNATURE_SIZE = 32
-_TRAIT_SETS = 6
-_WEIGHTS = {
-    "item_overlap": 0.3,
-    "amount_likeness": 0.25,
-    "timing_likeness": 0.2,
-    "day_likeness": 0.15,
-    "same_terms": 0.1,
-}
-
-
-def vendor_profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Each vendor's first and last date, habits, opening and closing amounts, and signature."""
+_SIGNATURE_SIZE = 8
+_KEYED_ITEMS = 4
+# The share of stopping vendors that are assumed to carry on under a new id.
+_RENAMED_SHARE = 0.2
+# A combination of traits identifies nobody if more vendors than this stop or start with it at once.
+_MAX_RIVALS = 20
+# How rare a trait is among few vendors is judged as if this many typical ones stood beside them.
+_IMAGINED_VENDORS = 50
+# By how much the odds fall if two vendors share no trait of an aspect that is known for both.
+_DISAGREEMENT = {"item": 0.02, "amount": 0.15, "day": 0.3, "terms": 0.2}
+
+
+class _Trait(NamedTuple):
+    aspect: str
+    value: Column
+    kept_when_renamed: float
+    typical_share: float
+
+
+def _traits(amount: Column) -> dict[str, _Trait]:
+    """A profile's traits. Two staggered sets of bands let most close values share one."""
+    traits = {
+        "cents": _Trait("amount", amount, 0.5, 0.001),
+        "day": _Trait("day", F.col("usual_day"), 0.6, 0.04),
+        "terms": _Trait("terms", F.col("terms"), 0.85, 0.25),
+    }
+    for n in range(2):
+        traits[f"price{n}"] = _Trait("amount", F.floor(2 * F.log(amount) + n / 2), 0.4, 0.1)
+        traits[f"days{n}"] = _Trait("day", F.floor(F.col("usual_day") / 6 + n / 2), 0.2, 0.2)
+    for n in range(_SIGNATURE_SIZE):
+        traits[f"item{n}"] = _Trait("item", F.col("signature")[n], 0.9, 0.02)
+    return traits
+
+
+def _combinations() -> list[list[str]]:
+    """From loose to strict, so that a pair which is lost in a crowd still meets under the next."""
+    combinations = [["cents"], ["cents", "item0"], ["cents", "day", "terms"]]
+    combinations += [["cents", "day", "terms", "item0"]]
+    combinations += [[f"price{n}", "day", "terms"] for n in range(2)]
+    combinations += [[f"item{n}"] for n in range(_SIGNATURE_SIZE)]
+    for n in range(_KEYED_ITEMS):
+        item, price = f"item{n}", f"price{n % 2}"
+        combinations += [[item, price, "terms"], [item, price, "terms", "day"]]
+    return combinations
+
+
+def _habits(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     invoices = invoices.where(F.col(VENDOR).isNotNull())
     per_invoice = Cents.of("spend_cents").dollars(F.col("invoice_count"))
     charge = F.when(per_invoice > 0, F.struct("month_start", per_invoice.alias("amount")))
     amounts = F.sort_array(F.collect_list(charge))["amount"]
-    habits = (
+    first, last = F.min("first_invoice_date"), F.max("last_invoice_date")
+    cycle = F.coalesce(F.try_divide(F.datediff(last, first), F.sum("invoice_count") - 1), F.lit(30))
+    rhythm = (
         billed_months(invoices)
         .groupBy(VENDOR)
         .agg(
-            F.min("first_invoice_date").alias("first_date"),
-            F.max("last_invoice_date").alias("last_date"),
-            F.sum("invoice_count").alias("invoices"),
+            first.alias("first_date"),
+            last.alias("last_date"),
+            (1.5 * F.least(cycle, F.lit(366)) + 21).cast("int").alias("longest_pause"),
             commonest_day().alias("usual_day"),
             middle(F.slice(amounts, 1, 3)).alias("opening_amount"),
             middle(latest(amounts, 3)).alias("closing_amount"),
@@ -61,89 +103,126 @@ def vendor_profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
         .groupBy(VENDOR)
         .agg(F.array(*minima).alias("signature"))
     )
-    return habits.join(terms, VENDOR).join(signatures, VENDOR)
+    return rhythm.join(terms, VENDOR).join(signatures, VENDOR, "left")
 
 
-def _traits(amount: Column) -> Column:
-    """Hashes that a renamed vendor is likely to keep, and an unrelated one unlikely to share."""
-    traits = []
-    for n in range(_TRAIT_SETS):
-        products = [F.col("signature")[4 * n + place] for place in range(4)]
-        # Each set cuts prices at other points, so that close amounts share most of their bands.
-        price_band = F.floor(F.log(amount) + n / _TRAIT_SETS)
-        traits.append(F.xxhash64(products[0], products[1]))
-        traits.append(F.xxhash64(products[2], price_band, "terms"))
-        traits.append(F.xxhash64(products[3], price_band, "usual_day"))
-    return F.array(*traits)
+def vendor_profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Each vendor's dates, its hashed `opening` and `closing` traits, and how common they are.
 
+    `holders` counts the vendors that close with each of its closing traits, and `newcomers` those
+    that started in the same month.
+    """
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs of a `new` vendor and an `old` one that stopped last before it with a common trait."""
-    stops = F.col("stops")
-    amount = F.when(stops, F.col("closing_amount")).otherwise(F.col("opening_amount"))
-    events = profiles.withColumn("stops", F.explode(F.lit([False, True]))).select(
-        VENDOR,
-        stops,
-        F.when(stops, F.col("last_date")).otherwise(F.col("first_date")).alias("day"),
-        F.explode(_traits(amount)).alias("trait"),
+    def hashed(amount: str) -> Column:
+        values = {name: trait.value for name, trait in _traits(F.col(amount)).items()}
+        return F.struct(
+            *(F.when(x.isNotNull(), F.xxhash64(F.lit(n), x)).alias(n) for n, x in values.items())
+        )
+
+    vendors = materialize(
+        _habits(invoices, line_items).select(
+            VENDOR,
+            "first_date",
+            "last_date",
+            "longest_pause",
+            month_number("first_date").alias("first_month"),
+            hashed("opening_amount").alias("opening"),
+            hashed("closing_amount").alias("closing"),
+        )
     )
-    stop = F.when(stops, F.struct("day", VENDOR))
-    common = HotKeys.of(events, ["trait"])
-    matched = with_preceding(events, common, ["day", "stops", VENDOR], "stop", F.max, stop)
-    pairs = matched.where(~stops).select(VENDOR, F.col("stop")[VENDOR]).toDF("new", "old")
-    return pairs.dropna().distinct()
+    held = vendors.select(VENDOR, F.explode(F.array("closing.*")).alias("trait")).dropna()
+    holders = (
+        salted_join(held, held.groupBy("trait").count(), ["trait"])
+        .groupBy(VENDOR)
+        .agg(F.map_from_entries(F.collect_list(F.struct("trait", "count"))).alias("holders"))
+    )
+    newcomers = vendors.groupBy("first_month").agg(F.count("*").alias("newcomers"))
+    profiles = salted_join(vendors, newcomers, ["first_month"]).join(holders, VENDOR)
+    return profiles.withColumn("vendors", F.lit(vendors.count()))
+
+
+def _candidates(profiles: DataFrame) -> DataFrame:
+    """Pairs of a `new` vendor and an `old` one whose successor was due in the month it started."""
+
+    def meetings(role: str, traits: str, months: Column) -> DataFrame:
+        places = []
+        for names in _combinations():
+            values = F.array(*(F.col(traits)[name] for name in names))
+            places.append(F.when(F.forall(values, F.isnotnull), F.xxhash64(values)))
+        return (
+            profiles.withColumn("place", F.explode(F.array_compact(F.array(*places))))
+            .select(F.col(VENDOR).alias(role), "place", F.explode(months).alias("month"))
+            .select(role, F.xxhash64("place", "month").alias("meeting"))
+        )
+
+    def uncrowded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("meeting").count().where(F.col("count") <= _MAX_RIVALS).drop("count")
+
+    due_by = F.date_add("last_date", "longest_pause")
+    stops = meetings("old", "closing", F.sequence(month_number("last_date"), month_number(due_by)))
+    starts = meetings("new", "opening", F.array("first_month"))
+    telling = uncrowded(stops).join(uncrowded(starts), "meeting")
+    pairs = salted_join(stops, salted_join(starts, telling, ["meeting"]), ["meeting"])
+    return pairs.select("new", "old").where("new != old").distinct()
 
 
 def _evidence(old: Column, new: Column) -> dict[str, Column]:
-    """How alike two profiles are in each respect, from 0 to 1."""
-    agreeing = F.size(F.array_intersect(old["signature"], new["signature"]))
-    before, after = old["closing_amount"], new["opening_amount"]
-    active_days = sum(F.datediff(side["last_date"], side["first_date"]) for side in (old, new))
-    cycle = F.coalesce(F.try_divide(active_days, old["invoices"] + new["invoices"] - 2), F.lit(30))
-    pause = F.datediff(new["first_date"], old["last_date"])
-    days_apart = F.abs(old["usual_day"] - new["usual_day"])
-    same_day = F.greatest(1 - F.least(days_apart, 31 - days_apart) / 5, F.lit(0))
+    """By what factor each aspect changes the odds: that of the rarest trait the two share."""
+    shared, known = ({aspect: [] for aspect in _DISAGREEMENT} for _ in range(2))
+    for name, trait in _traits(F.lit(None)).items():
+        before, after = old["closing"][name], new["opening"][name]
+        others = F.try_element_at(old["holders"], before) - 1
+        share = (others + _IMAGINED_VENDORS * trait.typical_share) / (
+            old["vendors"] + _IMAGINED_VENDORS
+        )
+        shared[trait.aspect].append(F.when(before == after, trait.kept_when_renamed / share))
+        known[trait.aspect] = (before == after).isNotNull()
     return {
-        "item_overlap": agreeing / _SIGNATURE_SIZE,
-        "amount_likeness": F.least(before / after, after / before),
-        "timing_likeness": F.least((1.5 * cycle + 7) / pause, F.lit(1)),
-        # A weekly vendor has no day of the month, so its day says nothing either way.
-        "day_likeness": F.when(cycle < 20, 0.5).otherwise(same_day),
-        "same_terms": (old["terms"] == new["terms"]).cast("double"),
+        aspect: F.when(known[aspect], F.greatest(*shared[aspect], F.lit(factor))).otherwise(1.0)
+        for aspect, factor in _DISAGREEMENT.items()
     }
 
 
 def best_predecessors(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Score pairs of `new` and `old` vendor ids, and keep the best for each new one."""
+    """Score pairs of `new` and `old` vendor ids. Keep the best for each new one, then each old."""
 
     def profile_as(role: str) -> DataFrame:
         return profiles.select(F.col(VENDOR).alias(role), F.struct("*").alias(f"{role}_profile"))
 
     old, new = F.col("old_profile"), F.col("new_profile")
-    evidence = {name: F.round(F.zeroifnull(x), 3) for name, x in _evidence(old, new).items()}
-    best_first = Window.partitionBy("new").orderBy(F.desc("score"), "old")
-    return (
-        salted_join(pairs, profile_as("old"), ["old"])
+    evidence = {f"{aspect}_evidence": factor for aspect, factor in _evidence(old, new).items()}
+    rivals = F.greatest(new["newcomers"] * old["longest_pause"] / 30, F.lit(1))
+    scored = (
+        pairs.join(profile_as("old"), "old")
         .join(profile_as("new"), "new")
-        .withColumns(evidence)
-        .withColumn("score", F.round(sum(F.col(name) * w for name, w in _WEIGHTS.items()), 3))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") == 1)
+        .where(F.datediff(new["first_date"], old["last_date"]).between(1, old["longest_pause"]))
         .select(
             F.col("new").alias(VENDOR),
             F.col("old").alias("same_as_vendor_id"),
-            "score",
             old["last_date"].alias("stopped_on"),
             new["first_date"].alias("started_on"),
-            *_WEIGHTS,
+            *(factor.alias(name) for name, factor in evidence.items()),
+            (_RENAMED_SHARE / rivals).alias("odds"),
         )
+        .withColumn("odds", prod(map(F.col, evidence), start=F.col("odds")))
+    )
+    for side in (VENDOR, "same_as_vendor_id"):
+        best_first = Window.partitionBy(side).orderBy(F.desc("odds"), VENDOR, "same_as_vendor_id")
+        scored = scored.withColumn("place", F.row_number().over(best_first)).where("place = 1")
+    return scored.select(
+        VENDOR,
+        "same_as_vendor_id",
+        F.round(F.col("odds") / (1 + F.col("odds")), 3).alias("score"),
+        "stopped_on",
+        "started_on",
+        *(F.round(name, 2).alias(name) for name in evidence),
     )
 
 
 def score_successions(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """For each vendor that has candidates, its likeliest former id, with `score` and evidence."""
+    """Each vendor's likeliest former id, with the probability `score` and the factors behind it."""
     profiles = materialize(vendor_profiles(invoices, line_items))
-    return best_predecessors(materialize(_candidates(profiles)), profiles)
+    return best_predecessors(_candidates(profiles), profiles)
 
 
 def suggest_vendor_links(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.models import (
     anomalies,
     dispute_risk,
+    missing_vendors,
     next_invoice,
     segments,
     skipped_month,
@@ -62,3 +63,10 @@ def suggest_vendor_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlinked vendor ids that seem to continue another vendor's billing."""
     links = read_table(spark, data_dir, "vendor_links")
     return vendor_links.suggest_vendor_links(*invoices_and_lines_in(spark, data_dir), links)
+
+
+def infer_missing_vendors(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
+) -> DataFrame:
+    """The likely sender of each invoice without a vendor and, as a test, of the latest ones."""
+    return missing_vendors.infer_missing_vendors(*invoices_and_lines_in(spark, data_dir), cutoff)

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tallywatch.models import anomalies, vendor_links
 from tallywatch.models.dispute_risk import invoice_dispute_risk
+from tallywatch.models.history import split_histories
+from tallywatch.models.missing_vendors import infer_missing_vendors
 from tallywatch.models.next_invoice import predict_next_invoice_date
-from tallywatch.models.segments import vendor_billing_segments
+from tallywatch.models.segments import settle_centres, vendor_billing_segments
 from tallywatch.models.skipped_month import predict_skipped_month
 from tallywatch.models.spend_forecast import forecast_vendor_spend
 from tallywatch.queries import cross_check_sql, predictions
 from tallywatch.queries.predictions import LAST_QUARTER, LAST_YEAR
-from tallywatch.schemas import VENDOR, VENDOR_LINKS
+from tallywatch.schemas import ITEM, VENDOR, VENDOR_LINKS
 from tallywatch.sources.tables import invoices_and_lines_in, invoices_in, read_table
 from tests.helpers import (
     assert_rows,
@@ -29,6 +31,7 @@ from tests.helpers import (
     invoices_of,
     line,
     lines_of,
+    monthly_amounts,
 )
 
 
@@ -200,6 +203,30 @@ def test_each_planted_oddity_is_found_for_the_right_reason(spark, small_hot_keys
     assert_rows(notable, [(header[0], header[0]) for header, _ in bills[-5:]])
 
 
+def test_a_wilder_amount_always_scores_higher(spark):
+    wild = [500.0, 1e9, 1e22]
+    invoices = invoices_of(spark, monthly_amounts("A", *[100] * 30, *wild))
+    scored = anomalies.invoice_anomaly_scores(invoices, lines_of(spark)).collect()
+    scores = {row.total_amount: row.anomaly_score for row in scored}
+    assert scores[100] < scores[500] < scores[1e9] < scores[1e22]
+
+
+def test_origins_follow_all_of_a_history_and_a_stray_date_adds_few(spark):
+    billed = [("A", day(on)) for on in ("1970-01-01", "2010-03-31", "2024-04-01", "2044-01-01")]
+    periods = frame(spark, billed, f"{VENDOR} string, day date")
+    origins = """1970-04 1970-07 1970-10 1971-01 2010-04 2010-07 2010-10 2011-01 2024-07 2024-10"""
+    assert_rows(
+        split_histories(periods, F.lit(day("2024-10-01"))).select("origin"),
+        [(day(f"{month}-01"),) for month in origins.split()],
+    )
+
+
+def test_centres_that_stopped_early_are_moved_until_they_settle(spark):
+    points = frame(spark, zip([0.0, 1.0, 2.0, 10.0, 11.0, 12.0]), "x double")
+    (low,), (high,) = settle_centres(points, [F.col("x")], [[0.0], [1.0]])
+    assert 2 < (low + high) / 2 < 10
+
+
 def test_every_awkward_invoice_gets_a_finite_score(spark, awkward_dir):
     scored = predictions.invoice_anomaly_scores(spark, awkward_dir)
     shown = ("invoice_id", VENDOR, "invoice_date", "total_amount")
@@ -256,3 +283,66 @@ def test_suggestions_on_awkward_rows_name_each_new_id_once(spark, awkward_dir):
     rows = vendor_links.score_successions(*invoices_and_lines_in(spark, awkward_dir)).collect()
     assert len({row[VENDOR] for row in rows}) == len(rows)
     assert all(0 <= row.score <= 1 and row.stopped_on < row.started_on for row in rows)
+
+
+def planted_renamings(spark, pairs: int):
+    """Firms that bill three times under one id and three under the next, sharing 25 products."""
+
+    def drawn(seed: int, choices: int):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), choices).cast("int")
+
+    first = F.add_months(F.date_add(F.lit(date(2020, 1, 1)), drawn(1, 28)), drawn(2, 48))
+    on, name = F.add_months(first, "n"), F.when(F.col("n") < 3, "old ").otherwise("new ")
+    bills = spark.range(pairs).withColumn("n", F.explode(F.lit(list(range(6))))).select(
+        F.concat_ws("/", "id", "n").alias("invoice_id"),
+        on.alias("invoice_date"),
+        F.date_add(on, 15 * drawn(3, 4)).alias("due_date"),
+        (50 + drawn(4, 500_000) / 100).alias("total_amount"),
+        F.concat(name, "id").alias(VENDOR),
+        drawn(5, 25).cast("string").alias(ITEM),
+    )
+    return bills.drop(ITEM), bills.select("invoice_id", ITEM)
+
+
+@pytest.mark.parametrize("pairs", [200, 100_000])
+def test_exact_renamings_are_found_as_surely_among_many_vendors_as_among_few(spark, pairs):
+    scored = vendor_links.score_successions(*planted_renamings(spark, pairs))
+    likely = scored.where(F.col("score") >= vendor_links.MIN_SCORE)
+    is_right = F.replace(VENDOR, F.lit("new"), F.lit("old")) == F.col("same_as_vendor_id")
+    right, suggested = likely.agg(F.count_if(is_right), F.count("*")).first()
+    assert right >= 0.99 * max(pairs, suggested)
+
+
+def test_vendors_without_lines_can_be_suggested(spark):
+    invoices, _ = planted_renamings(spark, 1)
+    no_links = frame(spark, [], VENDOR_LINKS)
+    suggested = vendor_links.suggest_vendor_links(invoices, lines_of(spark), no_links)
+    assert_rows(suggested.select(VENDOR, "same_as_vendor_id"), [("new 0", "old 0")])
+
+
+def test_missing_vendors_are_suggested_rightly_and_often(spark, large_dir):
+    cases = table_of(predictions.infer_missing_vendors(spark, large_dir))
+    invoices = table_of(invoices_in(spark, large_dir))
+    by_id = invoices.groupby("invoice_id")
+    is_case = (by_id[VENDOR].count() == 0) | (by_id.invoice_date.max() >= str(LAST_QUARTER))
+    assert sorted(cases.invoice_id) == sorted(is_case[is_case].index)
+
+    known = set(invoices[~invoices.invoice_id.isin(cases.invoice_id)][VENDOR].dropna())
+    assert set(cases.suggested_vendor_id.dropna()) <= known
+    tested = cases.dropna(subset="actual_vendor_id")
+    right = tested.suggested_vendor_id == tested.actual_vendor_id
+    smaller = tested.actual_vendor_id.isin(known - {invoices[VENDOR].mode()[0]})
+    assert right[tested.suggested_vendor_id.notna()].mean() >= 0.9
+    assert right[smaller].mean() >= 0.5
+
+
+def test_the_vendors_of_cases_are_not_learned_from(spark, small_hot_keys):
+    rows = billing_on("A", "2024-08-01", "2024-09-30") + [invoice("nameless", None, None)]
+    rows += [invoice(f"new {n}", LAST_QUARTER, "B") for n in range(9)]
+    lines = lines_of(spark, [line(row[0], "rent") for row in rows])
+    invoices = invoices_of(spark, [*rows, invoice("no clue", None, None)])
+    assert_rows(
+        infer_missing_vendors(invoices, lines, LAST_QUARTER),
+        [("nameless", "A", None), ("no clue", None, None)]
+        + [(f"new {n}", "A", "B") for n in range(9)],
+    )
