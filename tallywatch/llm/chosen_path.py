@@ -105,7 +105,7 @@ def _leaf_links(members: DataFrame, sets: DataFrame, min_equal: int) -> DataFram
     return (
         spread_by(members.join(sets, "node").select("path", "node", "tokens"), "path")
         .groupBy("path")
-        .agg(F.collect_list(F.struct("node", "tokens")).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "tokens"))).alias("members"))
         .select(F.col("members.node").alias("node"), neighbours.alias("neighbour"))
         .select(F.inline(F.arrays_zip("node", "neighbour")))
     )

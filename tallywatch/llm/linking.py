@@ -103,14 +103,17 @@ class Linker:
     block_size: int = 512
 
     def _compare(self, members: DataFrame, tiles: Column, contents: DataFrame) -> DataFrame:
-        """Send each member's content to the listed tiles of its group, and link within tiles."""
+        """Send each member's content to the listed tiles of its group, and link within tiles.
+
+        Members are sorted, so that a retried task chooses the same links as the lost one.
+        """
         dealt = members.select("group", "node", F.explode(tiles).alias("tile")).select(
             F.xxhash64("group", "tile").alias("tile"), "node"
         )
         link = partial(_partition_links, to_set=self.to_set, least=as_fraction(self.threshold))
         return (
             spread_by(dealt.join(contents, "node"), "tile")
-            .sortWithinPartitions("tile")
+            .sortWithinPartitions("tile", "node")
             .mapInArrow(link, "node long, neighbour long")
         )
 
