@@ -1,11 +1,14 @@
 """Classes of similar sets, from groups of candidates. Every link is confirmed on the full sets.
 
 A task compares the sets of one tile exhaustively, and emits only enough links to connect those
-that belong together. A small group is one tile. A large one is split in two rounds:
-
-1. It is dealt into tiles twice, at random. That connects a mass of near copies in linear time.
-2. The sets outside its largest class are cut into blocks, and each block meets every other block
-   of the group in a tile. So no link is lost, and the largest class is never compared with itself.
+that belong together. A small group is one tile. A large one takes three steps:
+
+1. Sets go that have too many elements of their own to be similar to any other. That disposes of a
+   mass of pages from one template in linear time.
+2. The rest are dealt into tiles twice at random, and their most typical set joins every tile of
+   one deal. That connects a mass of near copies in linear time.
+3. The sets still outside the largest class are cut into blocks, and each block meets every other
+   block of the group. So no link is lost, and the largest class is never compared with itself.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.frames import look_up
+from tallywatch.llm.tasks import list_array, sliced_udf
 from tallywatch.operators.components import connected_components
 from tallywatch.operators.skew import spread_by
 from tallywatch.sources.scratch import Scratch
@@ -85,6 +89,12 @@ def _partition_links(
         yield pa.record_batch(list(map(list, zip(*some))), names=["node", "neighbour"])
 
 
+def _dealt(members: DataFrame, tiles: Column) -> DataFrame:
+    """A `tile` and a `node` for each of the listed tiles of a member's group."""
+    listed = members.select("group", "node", F.explode(tiles).alias("tile"))
+    return listed.select(F.xxhash64("group", "tile").alias("tile"), "node")
+
+
 def as_fraction(threshold: float) -> Fraction:
     """0.8 as 4/5, so that a similarity just at the threshold is not lost to rounding."""
     return Fraction(threshold).limit_denominator(1_000_000)
@@ -102,14 +112,11 @@ class Linker:
     threshold: float
     block_size: int = 512
 
-    def _compare(self, members: DataFrame, tiles: Column, contents: DataFrame) -> DataFrame:
-        """Send each member's content to the listed tiles of its group, and link within tiles.
+    def _compare(self, dealt: DataFrame, contents: DataFrame) -> DataFrame:
+        """Send each node's content to its tiles, and link within tiles.
 
         Members are sorted, so that a retried task chooses the same links as the lost one.
         """
-        dealt = members.select("group", "node", F.explode(tiles).alias("tile")).select(
-            F.xxhash64("group", "tile").alias("tile"), "node"
-        )
         link = partial(_partition_links, to_set=self.to_set, least=as_fraction(self.threshold))
         return (
             spread_by(dealt.join(contents, "node"), "tile")
@@ -117,10 +124,43 @@ class Linker:
             .mapInArrow(link, "node long, neighbour long")
         )
 
+    def _linkable(self, members: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
+        """The members that may have a link, and their group's `centre`, the least unusual one."""
+        to_set, least = self.to_set, as_fraction(self.threshold)
+
+        def to_lists(batch: pa.Array) -> pa.Array:
+            return list_array([to_set(content).view(np.int64) for content in batch])
+
+        own_elements = (
+            members.join(contents, "node")
+            .withColumn("elements", sliced_udf(lambda: to_lists, "array<long>")(F.col("content")))
+            .select("group", "node", F.explode("elements").alias("element"))
+            .groupBy("group", "element")
+            .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+            .where(F.col("holders") == 1)
+            .groupBy("group", "node")
+            .agg(F.count("*").alias("own"))
+        )
+        measured = scratch.materialize(
+            members.join(own_elements, ["group", "node"], "left").fillna({"own": 0})
+        )
+        extremes = measured.groupBy("group").agg(
+            F.min("size").alias("least_size"),
+            F.min("own").alias("least_own"),
+            F.min(F.struct("own", "size", "node"))["node"].alias("centre"),
+        )
+        most_shared = F.col("size") - F.col("own")
+        least_union = F.col("size") + F.greatest("least_own", F.col("least_size") - most_shared)
+        return (
+            look_up(measured, extremes, "group", scratch)
+            .where(most_shared * least.denominator >= least_union * least.numerator)
+            .select(*members.columns, "centre")
+        )
+
     def _remaining_links(
         self, members: DataFrame, classes: DataFrame, contents: DataFrame, scratch: Scratch
     ) -> DataFrame:
-        """The second round, over the members of large groups."""
+        """Compare the sets outside each large group's largest class with all of the group."""
         members = scratch.materialize(
             members.join(classes, "node", "left").select(
                 "group", "node", "load", F.coalesce("label", "node").alias("label")
@@ -142,7 +182,7 @@ class Linker:
         own = F.when(in_largest, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
         tiles = F.transform(partners, lambda other: F.sort_array(F.array(own, other)))
-        return self._compare(look_up(members, plans, "group", scratch), tiles, contents)
+        return self._compare(_dealt(look_up(members, plans, "group", scratch), tiles), contents)
 
     def classes(self, members: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
         """Give each `node` that has a link the `label` of its class, which is one of its nodes.
@@ -151,22 +191,23 @@ class Linker:
         `content` of each `node`. Two nodes can be linked only if they share a group.
         """
         load = F.greatest(F.lit(1 / self.block_size), F.col("size") / _BLOCK_ELEMENTS)
-        members = members.select("group", "node", F.least(load, F.lit(1.0)).alias("load"))
-        large = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
+        members = members.select("group", "node", "size", F.least(load, F.lit(1.0)).alias("load"))
+        sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
         members, in_large_groups = scratch.materialize_counted(
-            look_up(members, large.where(F.col("blocks") > 1), "group", scratch, "left"),
+            look_up(members, sizes.where(F.col("blocks") > 1), "group", scratch, "left"),
             F.col("blocks").isNotNull().cast("int"),
         )
-
-        def deal(turn: int) -> Column:
-            return F.array(F.lit(turn), F.pmod(F.xxhash64("node", F.lit(turn)), "blocks"))
-
-        tiles = F.slice(F.array(deal(0), deal(1)), 1, F.nvl2("blocks", F.lit(2), F.lit(1)))
-        classes = connected_components(self._compare(members, tiles, contents), scratch)
+        small = _dealt(members.where(F.col("blocks").isNull()), F.lit([0]))
         if not in_large_groups:
-            return classes
-        classes = scratch.materialize(classes)
-        more = self._remaining_links(members.dropna(subset="blocks"), classes, contents, scratch)
+            return connected_components(self._compare(small, contents), scratch)
+
+        large = self._linkable(members.dropna(subset="blocks"), contents, scratch)
+        blocks = F.col("blocks")
+        deals = (turn * blocks + F.pmod(F.xxhash64("node", F.lit(turn)), blocks) for turn in (0, 1))
+        tiles = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), blocks - 1))
+        dealt = small.union(_dealt(large, tiles.otherwise(F.array(*deals))))
+        classes = scratch.materialize(connected_components(self._compare(dealt, contents), scratch))
+        more = self._remaining_links(large, classes, contents, scratch)
         return connected_components(more.union(classes.select("node", "label")), scratch)
 
 
@@ -196,9 +237,10 @@ def with_leaders(
         .where(F.col("label").isNotNull() | (F.col("copies") > 1))
         .select("set_digest", "first", F.coalesce("label", "node").alias("label"))
     )
-    firsts = shared.groupBy("label").agg(F.min("first").alias("leader"))
-    leaders = look_up(shared, firsts, "label", scratch).select("set_digest", "leader")
-    return look_up(rows, leaders, "set_digest", scratch, "left").select(
+    # Stored, so that adaptive execution can split a hot class in the join.
+    firsts = scratch.materialize(shared.groupBy("label").agg(F.min("first").alias("leader")))
+    leaders = shared.join(firsts, "label").select("set_digest", "leader")
+    return rows.join(leaders, "set_digest", "left").select(
         *rows.columns,
         F.coalesce("leader.doc_id", "doc_id").alias("component_id"),
         F.coalesce("leader.row_key", "row_key").alias("leader_key"),

@@ -1,10 +1,12 @@
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tallywatch.llm.chosen_path import TOKENS, minwise_tokens, plan_forest
+from tallywatch.llm.linking import Linker
 from tallywatch.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.helpers import assert_rows
 from tests.llm.corpus import (
@@ -35,7 +37,7 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
 
 def test_pairs_at_the_threshold_chains_and_odd_texts(spark):
     rng = random.Random(1)
-    values = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É b", "é b", "a b", "a\x0bb", "a b"]
+    values = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É b", "é b", "a\u00a0b", "a\x0bb", "a b"]
     for _ in range(100):
         # 40 of 50 shingles are just enough, and 39 are not.
         linked, apart = random_words(rng, 54), random_words(rng, 54)
@@ -59,6 +61,23 @@ def test_hot_groups_are_split_without_losing_a_link(spark, large_scale_joins):
     assert_rows(found, expected_classes(values))
 
 
+def test_masses_of_templated_pages_and_of_copies_of_one_text_take_linear_work(spark):
+    rng, compare, sent = random.Random(5), Linker._compare, []
+    template, original = random_words(rng, 104), random_words(rng, 104)
+    # Any two of either kind share 100 of 130 shingles, but only the second has its original.
+    values = [start + random_words(rng, 15) for start in (template, original) for _ in range(1_000)]
+
+    def counting(linker, dealt, contents):
+        sent.append(dealt.count())
+        return compare(linker, dealt, contents)
+
+    with patch.object(Linker, "_compare", counting):
+        docs = texts(spark, map(" ".join, [*values, original]))
+        found = near_duplicate_classes(docs, Similarity(leaf_size=50))
+    assert_rows(found.select("doc_id", "component_id"), [(n, min(n, 1_000)) for n in range(2_001)])
+    assert sum(sent) < 3 * 1_000
+
+
 def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
     rng = random.Random(3)
     a, b, c, d = (random_words(rng, 100) for _ in range(4))
@@ -78,8 +97,8 @@ def test_an_empty_table(spark):
 def test_minwise_tokens_agree_like_independent_draws():
     rng = np.random.default_rng(4)
     equal = []
-    for elements in rng.integers(0, 2**64, (1_000, 100), np.uint64):
-        one, other = (np.frombuffer(minwise_tokens(x), "<u2") for x in (elements[10:], elements[:90]))
+    for union in rng.integers(0, 2**64, (1_000, 100), np.uint64):
+        one, other = (np.frombuffer(minwise_tokens(x), "<u2") for x in (union[10:], union[:90]))
         equal.append((one == other).sum())
     assert np.mean(equal) == pytest.approx(0.8 * TOKENS, abs=0.5)
     assert np.var(equal) == pytest.approx(0.8 * 0.2 * TOKENS, rel=0.15)
