@@ -48,13 +48,19 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. `path` numbers the elements around it."""
+    """A run of text between block-level tags.
+
+    `path` numbers the elements around it, and `lineage` gives their tags and classes. Its `part` of
+    the page is as many of those as lead to its landmark or, without one, to its parent.
+    """
 
     text: str
     link_density: float
     tag: str
     zone: str
     path: tuple[int, ...]
+    lineage: tuple[str, ...]
+    part: int
 
     def shared_depth(self, other: "Block") -> int:
         """How many elements enclose both blocks."""
@@ -66,6 +72,8 @@ class _Element(NamedTuple):
     block_tag: str = ""
     zone: str = UNMARKED
     path: tuple[int, ...] = ()
+    lineage: tuple[str, ...] = ()
+    landmark: int = 0
     shown: bool = True
     linked: bool = False
 
@@ -111,8 +119,9 @@ class _Splitter:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            inner, density = self._open[-1], self._link_length / len(text)
-            self.blocks.append(Block(text, density, inner.block_tag, inner.zone, inner.path))
+            _, tag, zone, path, lineage, landmark, _, _ = self._open[-1]
+            density, part = self._link_length / len(text), landmark or max(len(path) - 1, 0)
+            self.blocks.append(Block(text, density, tag, zone, path, lineage, part))
         self._parts, self._link_length = [], 0
 
     def line_break(self) -> None:
@@ -138,12 +147,15 @@ class _Splitter:
 
         found = _ATTRIBUTE.findall(raw_attributes.lower())
         attributes = {name: value.strip("\"'") for name, value in found}
-        _, block_tag, zone, path, shown, linked = self._open[-1]
+        _, block_tag, zone, path, lineage, landmark, shown, linked = self._open[-1]
         if is_block:
             block_tag, zone, path = tag, _zone(tag, attributes, self._open), (*path, number)
+            lineage = (*lineage, f"{tag}.{attributes.get('class', '')}")
+            if zone == CONTENT and (tag == "article" or not landmark):
+                landmark = len(path)
         shown = shown and tag not in _UNSHOWN_TAGS and not _is_hidden(attributes)
         linked = linked or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, block_tag, zone, path, shown, linked))
+        self._open.append(_Element(tag, block_tag, zone, path, lineage, landmark, shown, linked))
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:

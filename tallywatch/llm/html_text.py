@@ -6,6 +6,7 @@ The approach follows Pomikálek, "Removing boilerplate and duplicate content fro
 (2011). Here the page's own landmarks also count, and nearness is measured in the element tree.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, compress
 
@@ -58,6 +59,29 @@ class BlockRules:
         return None if block.tag in _PROSE_TAGS else False
 
 
+def _without_stray_prose(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """Reject prose in parts of the page that are built unlike the article, as comments are.
+
+    The article is the part with the most prose, and that with the first prose after the title.
+    """
+    lengths = Counter()
+    for block in compress(blocks, labels):
+        lengths[block.path[: block.part]] += len(block.text)
+    longest = max(compress(blocks, labels), key=lambda block: lengths[block.path[: block.part]])
+    titles = (n for n, block in enumerate(blocks) if block.tag == "h1" and labels[n] is not False)
+    title = next(titles, len(blocks))
+    opening = next(compress(blocks[title:], labels[title:]), longest)
+
+    def is_like(block: Block, known: Block) -> bool:
+        depth = block.part if block.zone == CONTENT else known.part
+        return block.lineage[:depth] == known.lineage[: known.part]
+
+    return [
+        label and (is_like(block, longest) or is_like(block, opening))
+        for block, label in zip(blocks, labels)
+    ]
+
+
 def _first_pass(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], list[Label]]:
     """The blocks that may belong to the article or border on it, and their labels."""
     labels = [rules.label(block) for block in blocks]
@@ -68,8 +92,11 @@ def _first_pass(blocks: list[Block], rules: BlockRules) -> tuple[list[Block], li
     if True in marked or (None in marked and True not in labels):
         blocks, labels = [block for block in blocks if block.zone == CONTENT], marked
 
+    if True in labels:
+        return blocks, _without_stray_prose(blocks, labels)
+
     # An article may be too short, or in too rare a language, for any block to pass by itself.
-    if None in labels and True not in labels:
+    if None in labels:
         open_blocks = [n for n, label in enumerate(labels) if label is None]
         best = max(open_blocks, key=lambda n: (blocks[n].tag in _PROSE_TAGS, len(blocks[n].text)))
         labels[best] = True

@@ -32,6 +32,15 @@ def test_without_landmarks_short_blocks_follow_their_nearest_decided_neighbour()
     assert main_text(page) == f"Flood\n{FIRST}\nIt rained.\n{SECOND}\nThe end."
 
 
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_prose_in_a_part_built_unlike_the_article_goes(tag):
+    remarks = f"<{tag} class=k9><p>Ann</p><p>{REMARK}</p></{tag}>" * 5
+    page = f"""<div class=z1><p>{REMARK}</p></div>
+        <{tag} class=x7><h1>Flood</h1><p>{FIRST}</p><blockquote><p>{FIRST}</p></blockquote></{tag}>
+        <{tag} class=x7><p>{SECOND}</p></{tag}><div class=q2><h3>Views</h3>{remarks}</div>"""
+    assert main_text(page) == f"Flood\n{FIRST}\n{FIRST}\n{SECOND}"
+
+
 def test_long_blocks_go_for_many_links_or_few_stop_words():
     keywords = "flood river mill town rain roads weather " * 6
     page = f"<div>{keywords}</div><div>{FIRST}</div><div><a href=/x>{REMARK}</a> more</div>"
@@ -50,7 +59,7 @@ def test_long_blocks_go_for_many_links_or_few_stop_words():
         ('<P TITLE="a > b">1 < 2 > 0</P>', "1 < 2 > 0"),
         ("<table><tr><td>a<td>b</table><ul><li>c<li>d</ul>", "a\nb\nc\nd"),
         ("<p>川の水位が上がった。</p><svg><text>x</text></svg><svg/><p>朝</p>", "川の水位が上がった。\n朝"),
-        ("<p>&#" + "9" * 5000 + ";</p>", "�"),
+        ("<p>&#" + "9" * 5000 + ";</p>", "\ufffd"),
     ],
     ids=range(10),
 )
