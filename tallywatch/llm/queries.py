@@ -20,6 +20,7 @@ from tallywatch.llm.line_dedup import remove_boilerplate_lines
 from tallywatch.llm.mixing import mix_sources
 from tallywatch.llm.near_duplicates import Similarity, near_duplicate_classes
 from tallywatch.llm.secret_scan import BASE_DETECTORS, EXAMPLE, LIVE, scan_secrets
+from tallywatch.llm.spot_signatures import fingerprint, match_fingerprints
 from tallywatch.llm.token_counts import count_tokens, longest_prefix_within
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -122,6 +123,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of documents that share most of their spot signatures."""
+    docs = read_table(spark, data_dir, "documents")
+    return match_fingerprints(docs.withColumn("fingerprint", fingerprint()))
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that ten or more sources share."""
     cleaned = remove_boilerplate_lines(read_table(spark, data_dir, "documents"))

@@ -21,11 +21,11 @@ ODD_TEXTS = [
     "12345 67890",
     "?!...",
     "one",
-    "Café café İstanbul ΟΔΟΣ straße",
-    "日本語のテキスト、한국어 한",
-    "😀 family 👨‍👩‍👧 𝔘𝔫𝔦",
+    "Café cafe\u0301 İstanbul ΟΔΟΣ straße",
+    "日本語のテキスト、한국어 \u1112\u1161\u11ab",
+    "😀 family 👨\u200d👩\u200d👧 𝔘𝔫𝔦",
     "it's we'RE they'll <|endoftext|>x<|startoftext|> <|ENDOFTEXT|>",
-    "tabs\tand hard breaks\x1c\x85  \r\n  end  ",
+    "tabs\tand\u00a0hard\u2028breaks\x1c\x85  \r\n  end  ",
 ]
 
 # Names that the operators use for their own working columns and results.

@@ -57,4 +57,5 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     vector = [0.5, -0.001, 0.999, None, math.nan, -math.inf, 3e38]
     rows = frame(spark, [(vector,)], "embedding array<float>")
-    assert rows.select(quantize("embedding", 256)).first()[0] == [128, -1, 255, *[None] * 3, LARGEST]
+    (quantized,) = rows.select(quantize("embedding", 256)).first()
+    assert quantized == [128, -1, 255, None, None, None, LARGEST]

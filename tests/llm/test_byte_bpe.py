@@ -12,8 +12,8 @@ PARTS = [*"ab  \n\t'=-1é日😀", "'re", "'ll", "the", " international", "izati
 
 
 def library(ranks: dict):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    known = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return known.encode_ordinary
 
 
 @pytest.fixture(scope="module")

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallywatch.llm import queries
+from tallywatch.llm.__main__ import main
 from tallywatch.llm.byte_bpe import read_ranks
 from tests.helpers import assert_rows
 from tests.llm.test_byte_bpe import library
@@ -23,10 +24,13 @@ def digest(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def docs(sample_dir) -> dict[int, dict]:
-    return {doc["doc_id"]: doc for doc in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
-@pytest.mark.parametrize("name", ["near_duplicates", "nearest_vectors", "texts_without_boilerplate"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicates", "nearest_vectors", "texts_without_boilerplate"]
+)
 def test_a_query_equals_its_sql(spark, sample_dir, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):
@@ -94,3 +98,11 @@ def test_languages_of_held_out_documents(spark, sample_dir, docs):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     right = [row.lang_pred == docs[row.doc_id]["lang"] for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_the_command_line_writes_classes_of_copies(spark, sample_dir, docs, tmp_path):
+    main(["similar_fingerprints", sample_dir, str(tmp_path / "out")])
+    rows = pq.read_table(tmp_path / "out").to_pylist()
+    classes = {(docs[row["doc_id"]]["text"], row["component_id"]) for row in rows}
+    assert len(rows) == len(docs) and len(classes) == len({doc["text"] for doc in docs.values()})
+    assert 0.9 * len(classes) < len({row["component_id"] for row in rows}) < len(classes)

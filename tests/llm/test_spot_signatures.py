@@ -17,7 +17,7 @@ from tests.llm.corpus import (
 
 
 def prose(rng: random.Random, count: int) -> list[str]:
-    return [rng.choice(["the", "of", "with", *[f"w{rng.randrange(999)}"] * 4]) for _ in range(count)]
+    return rng.choices(["the", "of", "with"] * 250 + [f"w{n}" for n in range(1_000)], k=count)
 
 
 def chains(words: list[str]) -> set[tuple]:

@@ -16,7 +16,7 @@ from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, texts, with_clashing_columns
 
 PARTS = [
-    *"aelrstvA'' \n.!<|>1éİΣ日😀̸̣́한ཱིÅ ",
+    *"aelrstvA'' \n.!<|>1éİΣ日😀\u0301\u0323\u0338\u1112\u1161\u11ab\u0f73\u212b\u00a0",
     *("the", "tion", "ing", "'re", "'ll", "<|endoftext|>", "<|startoftext|>", "aaaa", "!!!!"),
 ]
 
@@ -55,7 +55,7 @@ def test_every_plain_word_of_the_vocabulary_and_its_double(path, counter, librar
 
 
 def test_odd_repeated_and_long_texts(spark, path, library_count):
-    values = [*ODD_TEXTS, "many words " * 100_000, "ab" * 100_000, "é" * 20_000]
+    values = [*ODD_TEXTS, "many words " * 100_000, "ab" * 100_000, "e\u0301" * 20_000]
     rows = [*enumerate(values), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, rows))
     counted = count_tokens(docs, path)
@@ -74,7 +74,8 @@ def test_budgets_are_answered_from_the_table(spark, path, library_count):
     longest = [max(end for end, count in enumerate(counts) if count <= most) for most in budgets]
     assert list(counted.select(*map(longest_prefix_within, budgets)).first()) == longest
     assert counted.select(longest_prefix_within(-1)).first() == (0,)
-    assert counted.select(*map(tokens_in_prefix, (-1, 9, 999))).first() == (0, counts[9], counts[-1])
+    in_prefixes = counted.select(*map(tokens_in_prefix, (-1, 9, 999))).first()
+    assert in_prefixes == (0, counts[9], counts[-1])
 
     cut = truncate_to_budget(counted, 3).first()
     assert (cut.text, cut.n_tokens) == (text[: longest[3]], library_count(text[: longest[3]]))
