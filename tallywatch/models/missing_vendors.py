@@ -52,7 +52,8 @@ def _pointers(sightings: DataFrame) -> DataFrame:
     leader = F.min(F.struct((-F.col("weight")).alias("lead"), VENDOR))
     share = F.max("weight") / (F.sum("weight") + _STRANGER_WEIGHT)
     return (
-        sightings.groupBy("clue", VENDOR)
+        sightings.dropna(subset=VENDOR)
+        .groupBy("clue", VENDOR)
         .agg(F.sum("weight").alias("weight"))
         .groupBy("clue")
         .agg(leader[VENDOR].alias(VENDOR), F.floor(share * share * _CERTAIN).alias("strength"))
@@ -88,10 +89,11 @@ def infer_missing_vendors(invoices: DataFrame, line_items: DataFrame, cutoff: da
     quarters_ago = F.floor(F.greatest(months_apart(F.lit(cutoff), "invoice_date"), F.lit(0)) / 3)
     weight = F.greatest(F.floor(_RECENT_WEIGHT * F.pow(0.5, quarters_ago)), F.lit(1))
     pointers = _pointers(seen.where("NOT is_case").withColumn("weight", weight))
+    case_clues = seen.where("is_case").select("invoice_id", "clue").distinct()
     best, total = F.max("strength"), F.sum("strength")
     is_clear = (best >= _MIN_STRENGTH) & (best >= _MIN_SHARE_OF_STRENGTH * total)
     suggestions = (
-        salted_join(seen.where("is_case").select("invoice_id", "clue"), pointers, ["clue"])
+        salted_join(case_clues, pointers, ["clue"])
         .groupBy("invoice_id", VENDOR)
         .agg(F.sum("strength").alias("strength"))
         .groupBy("invoice_id")

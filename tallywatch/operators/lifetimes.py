@@ -8,12 +8,12 @@ so its daily totals are judged once for each such day, all in one job.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.frames import append, join_on
+from tallywatch.functions.frames import append
 from tallywatch.operators.accruals import CANDIDATE_KEY, with_coverage
 from tallywatch.operators.alerts import ACCRUAL, over_day_limit, to_alerts
 from tallywatch.operators.changes import latest_changes
 from tallywatch.operators.feed import INTENDED, Rules, vendor_alerts_from_days
-from tallywatch.operators.skew import salted_join
+from tallywatch.operators.skew import HotKeys, salted_join
 from tallywatch.operators.spend import daily_vendor_spend
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
@@ -47,7 +47,8 @@ def _vendor_alert_spans(versions: DataFrame, rules: Rules) -> DataFrame:
 
     # Each state of a vendor goes through the rules as a vendor of its own.
     states = (
-        join_on(daily_vendor_spend(versions, [VENDOR, *_SPAN]), turns, [VENDOR])
+        HotKeys.of(versions, [VENDOR])
+        .join(daily_vendor_spend(versions, [VENDOR, *_SPAN]), turns, nulls_match=True)
         .where(has_passed("raised_on", True) & ~has_passed("withdrawn_on", False))
         .withColumn(VENDOR, F.to_json(F.struct(VENDOR, "since", "until")))
     )

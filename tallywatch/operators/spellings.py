@@ -1,4 +1,4 @@
-"""Ids that differ only in case or outer spaces, which split a vendor or orphan an invoice's lines."""
+"""Ids that differ only in case or outer spaces, which split vendors and orphan lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -115,7 +115,10 @@ class BucketedTable:
         return rows.withColumn("_newest", newest).where("_patch = _newest").drop("_newest")
 
     def _current(
-        self, buckets: Collection[int], wanted: Callable = lambda rows: rows, join: Callable = join_on
+        self,
+        buckets: Collection[int],
+        wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        join: Callable = join_on,
     ) -> DataFrame:
         state, schema = self.state, self.state.struct()
         base = self.spark.read.schema(schema).parquet(*self._paths(_only(state.bases, buckets)))

@@ -16,7 +16,6 @@ gets one whole run, also while the next is being written or after that was stopp
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallywatch import schemas
 from tallywatch.sources.files import Folder

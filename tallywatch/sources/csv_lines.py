@@ -20,7 +20,7 @@ def source_file_name() -> Column:
 
 
 def piece_of_line(lines_per_piece: int = LINES_PER_PIECE) -> Column:
-    """The `PIECE` that a line is restored to. A digest fits into a folder name, as names may not."""
+    """The `PIECE` that a line is restored to. Unlike a name, a digest always fits a folder."""
     number = F.floor(F.col("line_no") / lines_per_piece)
     return F.concat_ws("-", number.cast("string"), F.sha2("file_name", 256)).alias(PIECE)
 

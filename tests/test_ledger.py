@@ -16,7 +16,6 @@ from tests.helpers import (
     duckdb_over,
     invoice,
     invoices_of,
-    line,
     lines_of,
     reopened,
     setting,

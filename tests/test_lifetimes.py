@@ -42,7 +42,7 @@ def test_lifetimes_equal_a_rerun_of_the_feed_for_every_night(spark, awkward_dir,
         made = f"changed_at::DATE <= '{night}'" if night else "false"
         database.sql(f"FROM all_changes WHERE {made}").create_view("invoice_changes")
         alerts = set(database.sql(feed).fetchall())
-        ended += [(*alert, since, night) for alert, since in standing.items() if alert not in alerts]
+        ended += [(*alert, standing[alert], night) for alert in standing.keys() - alerts]
         standing = {alert: standing.get(alert, night) for alert in alerts}
     stretches = ended + [(*alert, since, None) for alert, since in standing.items()]
     assert ended and any(standing.values())

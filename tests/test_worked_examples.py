@@ -159,7 +159,8 @@ def test_rule_variant_diff(run):
 
 
 def test_vendor_alert_scorecard(run):
-    rows = billing_in("A", 1, 2, 3, 4) + [invoice("i", "2020-07-15", "A", 2_000.0, end="2021-01-01")]
+    rows = billing_in("A", 1, 2, 3, 4)
+    rows += [invoice("i", "2020-07-15", "A", 2_000.0, end="2021-01-01")]
     assert_rows(
         run("vendor_alert_scorecard", [*rows, invoice("quiet", None, None, None)]),
         [("A", 5, 2_040.0, 1, 1, 1, 1, day("2020-07-15")), (None, 1, None, 0, 0, 0, 0, None)],
@@ -274,7 +275,8 @@ def test_top_spikes_per_month(run):
 def test_catch_up_spikes(run):
     rows = monthly_amounts("caught up", *[10_000] * 4) + monthly_amounts("no gap", 0, 20_000)
     rows += [invoice("i", "2020-06-15", "caught up", 20_000.0)]
-    rows += monthly_amounts("too much", 0, 0, 0) + [invoice("j", "2020-05-15", "too much", 20_000.0)]
+    rows += monthly_amounts("too much", 0, 0, 0)
+    rows += [invoice("j", "2020-05-15", "too much", 20_000.0)]
     assert_rows(
         run("catch_up_spikes", rows),
         [
