@@ -218,7 +218,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     Element n of `prefix_tokens`, counted from 0, is the number of tokens in the first n code
     points. No begin or end token is added, and a special token's string counts as that token. A
     null or empty text has the table [0]. Texts of any length are counted whole and on their own,
-    so nothing is shuffled and repeated rows stay repeated. The file is read where the job starts.
+    so nothing is shuffled and repeated rows stay repeated. Time is linear in a text's length,
+    except within one unbroken run of combining marks. The file is read where the job starts.
     """
     bpe = WordEndBpe(tokenizer_path)
     tables = sliced_udf(lambda: PrefixCounter(bpe), "array<int>")(whole_text(text))
