@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallywatch.llm.frames import digest, let, look_up, whole_text
 from tallywatch.llm.linking import Linker, as_fraction, distinct_sets, with_leaders
 from tallywatch.llm.stop_words import STOP_WORDS
-from tallywatch.llm.tasks import extend_hashes, sliced_udf, word_hashes
+from tallywatch.llm.tasks import extend_hashes, word_hashes
 from tallywatch.sources.scratch import Scratch
 
 # Articles, forms of "to be" and the commonest linking words of English, French, German and Spanish.
@@ -68,13 +68,10 @@ class _Spotter:
             signatures = extend_hashes(signatures, content[passed + link * rules.distance - 1])
         return np.unique(signatures >> np.uint64(64 - 8 * _SIGNATURE_BYTES))
 
-    def _fingerprint(self, text: str) -> bytes:
+    def fingerprint(self, text: str) -> bytes:
         octets = self._signatures(text).astype("<u8").view(np.uint8).reshape(-1, 8)
         return base64.b64encode(octets[:, :_SIGNATURE_BYTES].tobytes())
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array(map(self._fingerprint, texts.to_pylist()), pa.string())
-
 
 def fingerprint(text: str = "text", rules: SpotRules = SpotRules()) -> Column:
     """The distinct signatures of a whole text, in a fixed order, as 8 base64 characters each.
@@ -83,7 +80,13 @@ def fingerprint(text: str = "text", rules: SpotRules = SpotRules()) -> Column:
     is always an anchor, and in a text without anchors every word is. Chains are cut short at the
     end of the text. So only a null or blank text has the empty fingerprint.
     """
-    return sliced_udf(lambda: _Spotter(rules), "string")(whole_text(text))
+    spotter = _Spotter(rules)
+
+    def spot(texts: pa.Array) -> pa.Array:
+        return pa.array((spotter.fingerprint(one.as_py()) for one in texts), pa.string())
+
+    # Unlike a sliced UDF, several of these in one projection share a Python worker.
+    return F.arrow_udf(spot, "string")(whole_text(text))
 
 
 def _signatures_in(fingerprints: Column | str) -> Column:
@@ -94,7 +97,8 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints. Two empty ones are equal, and so give 1."""
     both = (F.octet_length(one) + F.octet_length(other)) / _SIGNATURE_CHARACTERS
     shared = F.size(F.array_intersect(_signatures_in(one), _signatures_in(other)))
-    return F.when(both == 0, 1.0).otherwise(let(shared, lambda count: count / (both - count)))
+    ratio = let(F.array(shared, both), lambda sizes: F.try_divide(sizes[0], sizes[1] - sizes[0]))
+    return F.when(both == 0, 1.0).otherwise(ratio)
 
 
 def _candidate_groups(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
