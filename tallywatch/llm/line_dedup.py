@@ -83,16 +83,15 @@ def remove_boilerplate_lines(
     with Scratch(docs.sparkSession) as working:
         occurrences = working.materialize(_occurrences(keyed))
         boilerplate = _widespread(occurrences, min_sites, precision, working)
-        removals = (
+        removals = scratch.materialize(
             look_up(occurrences, boilerplate, "line", working)
             .groupBy("document")
             .agg(F.collect_set("pos").alias("positions"))
         )
-        positions = F.col("positions")
-        rows = keyed.select("document", "row")
-        marked = look_up(rows, removals, "document", scratch, "left", width=F.size(positions))
 
-    original = F.col("row")[text]
+    # Only repeats of a whole row share a key here, and adaptive execution splits those.
+    marked = keyed.join(removals, "document", "left")
+    original, positions = F.col("row")[text], F.col("positions")
     cleaned = F.when(positions.isNull(), original).otherwise(_without(original, positions))
     row = (
         F.col("row")
