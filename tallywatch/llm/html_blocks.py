@@ -94,8 +94,10 @@ def _zone(tag: str, attributes: dict[str, str], ancestors: list[_Element]) -> st
     words = re.findall("[a-z0-9]+", " ".join(n for n in names if not n.startswith(_MODIFIERS)))
     if tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(words):
         return FURNITURE
-    if outer == UNMARKED and (tag == "article" or not _CONTENT_NAMES.isdisjoint(names)):
-        return CONTENT
+    if tag == "article" or not _CONTENT_NAMES.isdisjoint(names):
+        # Some frameworks wrap the whole page in a form.
+        wrapper = next((element.tag for element in ancestors if element.zone == FURNITURE), "form")
+        return CONTENT if wrapper == "form" else FURNITURE
     return outer
 
 

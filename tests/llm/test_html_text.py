@@ -41,6 +41,10 @@ def test_prose_in_a_part_built_unlike_the_article_goes(tag):
     assert main_text(page) == f"Flood\n{FIRST}\n{FIRST}\n{SECOND}"
 
 
+def test_an_article_is_found_in_a_page_that_is_one_form():
+    assert main_text(f"<form>{LINKS}<article><p>{FIRST}</article><p>{REMARK}</form>") == FIRST
+
+
 def test_long_blocks_go_for_many_links_or_few_stop_words():
     keywords = "flood river mill town rain roads weather " * 6
     page = f"<div>{keywords}</div><div>{FIRST}</div><div><a href=/x>{REMARK}</a> more</div>"
