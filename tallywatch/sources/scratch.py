@@ -18,7 +18,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tallywatch-")
+        root = TemporaryFolder(spark, tempfile.gettempdir()).path
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
