@@ -87,6 +87,11 @@ def test_the_filter_drops_texts_without_letters_or_in_an_unknown_script(spark, m
     assert keep_identified(docs.limit(0), model).collect() == []
 
 
+def test_the_filter_drops_a_close_call(spark):
+    close = train_language_model(documents(spark, [(1, "la la la y", "es"), (2, "la et", "fr")]))
+    assert_rows(keep_identified(texts(spark, ["la", "la y"]), close).select("text"), [("la y",)])
+
+
 def test_a_model_without_languages_determines_nothing(spark):
     predicted = identify_language(texts(spark, ["word"]), train_language_model(texts(spark, [])))
     assert_rows(predicted.select("lang_pred", "score"), [("und", 0.0)])
