@@ -18,9 +18,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the corpus's languages.
+    """Keep the documents that are clearly in one of the corpus's languages.
 
-    The model learns from every labelled document. Null texts and those without a letter go.
+    The model learns from every labelled document. Texts go if they are null, have no letter, or
+    are too ambiguous for any language to score above 0.65.
     """
     return keep_identified(docs, train_language_model(docs)).select(DOCUMENT_COLUMNS)
 
