@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_number
+from tallywatch.functions.frames import append
 from tallywatch.functions.money import Cents
 from tallywatch.models.history import latest, middle
 from tallywatch.operators.cadence import commonest_day
@@ -132,7 +133,7 @@ def vendor_profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     )
     held = vendors.select(VENDOR, F.explode(F.array("closing.*")).alias("trait")).dropna()
     holders = (
-        salted_join(held, held.groupBy("trait").count(), ["trait"])
+        salted_join(held, materialize(held.groupBy("trait").count()), ["trait"], "left")
         .groupBy(VENDOR)
         .agg(F.map_from_entries(F.collect_list(F.struct("trait", "count"))).alias("holders"))
     )
@@ -155,15 +156,22 @@ def _candidates(profiles: DataFrame) -> DataFrame:
             .select(role, F.xxhash64("place", "month").alias("meeting"))
         )
 
-    def uncrowded(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("meeting").count().where(F.col("count") <= _MAX_RIVALS).drop("count")
-
     due_by = F.date_add("last_date", "longest_pause")
     stops = meetings("old", "closing", F.sequence(month_number("last_date"), month_number(due_by)))
     starts = meetings("new", "opening", F.array("first_month"))
-    telling = uncrowded(stops).join(uncrowded(starts), "meeting")
-    pairs = salted_join(stops, salted_join(starts, telling, ["meeting"]), ["meeting"])
-    return pairs.select("new", "old").where("new != old").distinct()
+    visits, roles = append(stops, starts), ("new", "old")
+    crowds = visits.groupBy("meeting").agg(*(F.count(role).alias(role) for role in roles))
+    telling = crowds.where((F.least(*roles) > 0) & (F.greatest(*roles) <= _MAX_RIVALS))
+    # Spark underestimates exploded rows and might broadcast them, unless they are stored first.
+    return materialize(
+        salted_join(visits, materialize(telling.select("meeting")), ["meeting"], "semi")
+        .groupBy("meeting")
+        .agg(*(F.collect_list(role).alias(role) for role in roles))
+        .withColumn("new", F.explode("new"))
+        .select("new", F.explode("old").alias("old"))
+        .where("new != old")
+        .distinct()
+    )
 
 
 def _evidence(old: Column, new: Column) -> dict[str, Column]:
