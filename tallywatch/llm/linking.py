@@ -115,11 +115,12 @@ class Linker:
     def _compare(self, dealt: DataFrame, contents: DataFrame) -> DataFrame:
         """Send each node's content to its tiles, and link within tiles.
 
-        Members are sorted, so that a retried task chooses the same links as the lost one.
+        Members are sorted, so that a retried task chooses the same links as the lost one. The hint
+        keeps Spark from broadcasting the tiles, whose number it cannot estimate.
         """
         link = partial(_partition_links, to_set=self.to_set, least=as_fraction(self.threshold))
         return (
-            spread_by(dealt.join(contents, "node"), "tile")
+            spread_by(dealt.join(contents.hint("merge"), "node"), "tile")
             .sortWithinPartitions("tile", "node")
             .mapInArrow(link, "node long, neighbour long")
         )
