@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.frames import look_up
 from tallywatch.llm.linking import lowest_linked
 from tallywatch.llm.tasks import sliced_udf, word_hashes
 from tallywatch.operators.skew import spread_by
@@ -132,13 +131,15 @@ def candidate_links(
         entered = frontier.select(
             "node", _branches(F.col("path")).alias("path"), F.col("sets").alias("parent_sets")
         )
-        shared = (
+        # Stored, so that adaptive execution can split a hot path in the join.
+        shared = scratch.materialize(
             entered.groupBy("path")
             .agg(F.count("*").alias("sets"), F.min("node").alias("neighbour"))
             .where(F.col("sets") > 1)
         )
+        # Without the hint, Spark might underestimate the exploded side and broadcast it.
         level, growing = scratch.materialize_counted(
-            look_up(entered, shared, "path", scratch), branches_on.cast("int")
+            entered.join(shared.hint("merge"), "path"), branches_on.cast("int")
         )
         levels.append(level)
         frontier = level.where(branches_on).join(sets, "node")
