@@ -27,14 +27,15 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame, hubs: HotKeys) ->
     return labelled.select(row.alias("row")).select("row.*")
 
 
-def _merge_targets(edges: DataFrame, hubs: HotKeys) -> DataFrame:
+def _merge_targets(edges: DataFrame, hubs: HotKeys, scratch: Scratch) -> DataFrame:
     """Label each node by stepping twice towards the neighbour that draws the lowest number."""
 
     def draw(node: str) -> Column:
         return F.struct(F.xxhash64(node).alias("number"), F.col(node).alias("node"))
 
     lowest = F.min(F.least(draw("node"), draw("neighbour")))["node"]
-    step = edges.groupBy("node").agg(lowest.alias("label"))
+    # Between stored tables, Spark can itself split a hub that was too small to be salted.
+    step = scratch.materialize(edges.groupBy("node").agg(lowest.alias("label")))
     return _relabel(step, "label", step, hubs)
 
 
@@ -51,7 +52,7 @@ def connected_components(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     while count:
         may_have_hubs = count >= smallest_hot_key(pairs.sparkSession)
         hubs = HotKeys.of(edges, ["node"]) if may_have_hubs else HotKeys(["node"])
-        labels = scratch.materialize(_merge_targets(edges, hubs))
+        labels = scratch.materialize(_merge_targets(edges, hubs, scratch))
         passes.append((labels, hubs))
         merged = edges.where(F.col("node") < F.col("neighbour"))
         for end in ("node", "neighbour"):
