@@ -106,8 +106,8 @@ class Cents:
         return self.vast + self.exact.cast("double") / (100 * _VAST_UNIT)
 
     def at_least(self, cents: Number) -> Column:
-        surplus = Cents(self.exact - cents, self.vast)._in_vast_units()
-        return F.when(self.vast == 0, self.exact >= cents).otherwise(surplus >= 0)
+        """Exact for a threshold below 2^53, because no rounding to a double crosses that."""
+        return self.exact.cast("double") + self.vast * (100 * _VAST_UNIT) >= cents
 
     def dollars(self, divided_by: Number = 1) -> Column:
         """The amount, or its mean over some count, rounded only once; null over a count of 0."""
