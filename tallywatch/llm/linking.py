@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import groupby, islice
+from math import sqrt
 from operator import itemgetter
 
 import numpy as np
@@ -26,13 +27,15 @@ from pyspark.sql import functions as F
 from tallywatch.llm.frames import look_up
 from tallywatch.llm.tasks import list_array, sliced_udf
 from tallywatch.operators.components import connected_components
-from tallywatch.operators.skew import spread_by
+from tallywatch.operators.skew import spread_by, task_count
 from tallywatch.sources.scratch import Scratch
 
 ToSet = Callable[[pa.Scalar], np.ndarray]
 
 _BLOCK_ELEMENTS = 1_000_000
 _COLUMNS_AT_ONCE = 4_096
+# Blocks are cut up to this many times finer where tasks would otherwise be left without a tile.
+_MAX_FINENESS = 8
 _LINKS_PER_BATCH = 10_000
 
 
@@ -95,6 +98,10 @@ def _dealt(members: DataFrame, tiles: Column) -> DataFrame:
     return listed.select(F.xxhash64("group", "tile").alias("tile"), "node")
 
 
+def _fineness(wanted: float) -> int:
+    return max(1, min(int(wanted), _MAX_FINENESS))
+
+
 def as_fraction(threshold: float) -> Fraction:
     """0.8 as 4/5, so that a similarity just at the threshold is not lost to rounding."""
     return Fraction(threshold).limit_denominator(1_000_000)
@@ -167,18 +174,20 @@ class Linker:
                 "group", "node", "load", F.coalesce("label", "node").alias("label")
             )
         )
-        plans = (
+        plans, tile_count = scratch.materialize_counted(
             members.groupBy("group", "label")
             .agg(F.sum("load").alias("load"))
             .groupBy("group")
             .agg(
                 F.max(F.struct("load", "label"))["label"].alias("largest"),
-                F.ceil(F.max("load")).alias("inner_blocks"),
-                F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
+                F.max("load").alias("inner"),
+                (F.sum("load") - F.max("load")).alias("outer"),
             )
-            .where(F.col("outer_blocks") > 0)
+            .where(F.col("outer") > 0),
+            F.ceil("outer") * (F.ceil("outer") + F.ceil("inner")),
         )
-        inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
+        fineness = _fineness(sqrt(task_count(members.sparkSession) / max(tile_count, 1)))
+        inner, outer = (F.ceil(F.col(load) * fineness) for load in ("inner", "outer"))
         in_largest, draw = F.col("label") == F.col("largest"), F.xxhash64("node")
         own = F.when(in_largest, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(in_largest, outer).otherwise(outer + inner) - 1)
@@ -203,7 +212,8 @@ class Linker:
             return connected_components(self._compare(small, contents), scratch)
 
         large = self._linkable(members.dropna(subset="blocks"), contents, scratch)
-        blocks = F.col("blocks")
+        tasks_per_block = task_count(members.sparkSession) * self.block_size / in_large_groups
+        blocks = F.col("blocks") * _fineness(tasks_per_block)
         deals = (turn * blocks + F.pmod(F.xxhash64("node", F.lit(turn)), blocks) for turn in (0, 1))
         tiles = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), blocks - 1))
         dealt = small.union(_dealt(large, tiles.otherwise(F.array(*deals))))
