@@ -14,6 +14,8 @@ import base64
 import heapq
 from array import array
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
+from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -33,6 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_SIZE = 1024
 
 Ranks = dict[bytes, int]
+Splitter = Callable[[str], list[str]]
+
+_NEVER_ASSIGNED = "\uffff"
 
 
 def read_ranks(path: str) -> Ranks:
@@ -41,6 +46,29 @@ def read_ranks(path: str) -> Ranks:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def splitter(pattern: str = SPLIT_PATTERN) -> Splitter:
+    """A function that lists the matches of a pattern as tiktoken finds them.
+
+    The `regex` package may know a later Unicode version. Its additions are no letters or digits to
+    tiktoken, so an unassigned code point stands in for them while a text is matched.
+    """
+    octets = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=r"\p{Cn}", mergeable_ranks=octets, special_tokens={})
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]+", "", "".join(map(chr, range(0x110000))))
+    additions = frozenset(probe.decode(probe.encode_ordinary(assigned)))
+    stand_ins = dict.fromkeys(map(ord, additions), _NEVER_ASSIGNED)
+    compiled = regex.compile(pattern)
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or additions.isdisjoint(text):
+            return compiled.findall(text)
+        matches = compiled.finditer(text.translate(stand_ins))
+        return [text[match.start() : match.end()] for match in matches]
+
+    return split
+
+
 def _merge(data: bytes, ranks: Ranks) -> list[int]:
     """Merge adjacent parts, lowest rank and then leftmost first, for as long as any can be."""
     ends = {start: start + 1 for start in range(len(data))}
@@ -66,10 +94,10 @@ def _merge(data: bytes, ranks: Ranks) -> list[int]:
 class Encoder:
     """Encodes single texts. It keeps caches, so each task has its own."""
 
-    def __init__(self, ranks: Ranks, pattern: str = SPLIT_PATTERN, leaf_size: int = LEAF_SIZE):
+    def __init__(self, ranks: Ranks, split: Splitter, leaf_size: int = LEAF_SIZE):
         self.ranks, self.leaf_size = ranks, leaf_size
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split = split
         unsplit = tiktoken.Encoding(
             "piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
@@ -142,8 +170,8 @@ def encode_texts(
     length are encoded whole and on their own, so nothing is shuffled and repeated rows stay
     repeated. `leaf_size`, in bytes, affects only speed. The file is read where the job starts.
     """
-    ranks = read_ranks(ranks_path)
-    encode = sliced_udf(lambda: Encoder(ranks, pattern, leaf_size), "array<int>")
+    ranks, split = read_ranks(ranks_path), splitter(pattern)
+    encode = sliced_udf(lambda: Encoder(ranks, split, leaf_size), "array<int>")
     return docs.withColumn("token_ids", encode(whole_text(text)))
 
 

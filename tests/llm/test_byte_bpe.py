@@ -3,7 +3,14 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywatch.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts, read_ranks
+from tallywatch.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    Encoder,
+    decode_tokens,
+    encode_texts,
+    read_ranks,
+    splitter,
+)
 from tallywatch.llm.queries import BYTE_RANKS, tokenizer_file
 from tests.helpers import assert_rows, frame
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -28,19 +35,23 @@ def expected_ids(path):
 
 @pytest.fixture(scope="module")
 def encoders(path) -> list[Encoder]:
-    return [Encoder(read_ranks(path), leaf_size=size) for size in (1, 2, 3, 7, 16, 1024)]
+    return [Encoder(read_ranks(path), splitter(), size) for size in (1, 2, 3, 7, 16, 1024)]
 
 
 @settings(max_examples=600, deadline=None, derandomize=True)
-@given(
-    st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
-    | st.text(st.characters(exclude_categories=["Cn", "Cs"]), max_size=40)
-)
+@given(st.lists(st.sampled_from(PARTS), max_size=40).map("".join) | st.text(max_size=40))
 def test_any_tree_gives_the_tokens_of_the_whole_text(encoders, expected_ids, text):
     for encoder in encoders:
         assert encoder.encode(text).tolist() == expected_ids(text)
 
 
+def test_letters_and_digits_of_every_unicode_version(encoders, expected_ids):
+    characters = [*map(chr, range(0xD800)), *map(chr, range(0xE000, 0x40000))]
+    for start in range(0, len(characters), 1_000):
+        text = " ".join(f"{char}'s" for char in characters[start : start + 1_000])
+        assert encoders[-1].encode(text).tolist() == expected_ids(text)
+
+
 @pytest.mark.parametrize("leaf_size", range(1, 9))
 def test_a_change_at_the_seam_that_ripples_far_and_a_token_that_no_merge_reaches(leaf_size):
     letters = b"abcdefghijklmnop"
@@ -49,7 +60,7 @@ def test_a_change_at_the_seam_that_ripples_far_and_a_token_that_no_merge_reaches
         tokens = [*(bytes([byte]) for byte in range(256)), *order, b" unmergeable"]
         ranks = {token: rank for rank, token in enumerate(tokens)}
         text = "abcdefghijklmno unmergeable bcdefghijklmnop unmergeables"
-        assert Encoder(ranks, leaf_size=leaf_size).encode(text).tolist() == library(ranks)(text)
+        assert Encoder(ranks, splitter(), leaf_size).encode(text).tolist() == library(ranks)(text)
 
 
 def test_round_trip_of_odd_repeated_and_long_texts(spark, path, expected_ids):
