@@ -177,16 +177,19 @@ class PrefixCounter:
         """The count after each code point of a text without special tokens.
 
         A combining mark can change the characters before it. The tables are then rewound to the
-        start of that cluster of characters.
+        start of that cluster of characters. After a mark of its own class, it can neither move nor
+        compose, and the cluster need not be looked at.
         """
         settled = prefix = _Prefix()
         cluster = form = ""
         for char in text:
-            joined, added = self._normal[cluster + char], self._normal[char]
-            is_mark = unicodedata.combining(unicodedata.normalize("NFD", char)[0])
-            if joined != form + added:
+            added, mark_class = self._normal[char], unicodedata.combining(char)
+            if mark_class and form and mark_class == unicodedata.combining(form[-1]):
+                cluster += char
+                form += added
+            elif (joined := self._normal[cluster + char]) != form + added:
                 prefix, cluster, form, added = settled, cluster + char, joined, joined
-            elif is_mark:
+            elif unicodedata.combining(unicodedata.normalize("NFD", char)[0]):
                 cluster, form = cluster + char, joined
             else:
                 settled, cluster, form = prefix, char, added
@@ -219,7 +222,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     points. No begin or end token is added, and a special token's string counts as that token. A
     null or empty text has the table [0]. Texts of any length are counted whole and on their own,
     so nothing is shuffled and repeated rows stay repeated. Time is linear in a text's length,
-    except within one unbroken run of combining marks. The file is read where the job starts.
+    except within one unbroken run of combining marks that normalization must reorder. The file is
+    read where the job starts.
     """
     bpe = WordEndBpe(tokenizer_path)
     tables = sliced_udf(lambda: PrefixCounter(bpe), "array<int>")(whole_text(text))

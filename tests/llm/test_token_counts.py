@@ -45,6 +45,20 @@ def test_every_prefix_counts_as_if_encoded_alone(counter, library_count, text):
     assert counter.table(text).tolist() == expected
 
 
+@settings(max_examples=1000, deadline=None, derandomize=True)
+@given(st.text("aoαก\u0301\u0302\u0308\u0323\u0340\u0344\u0345\u0e49\u1df6\u1ac1", max_size=16))
+def test_every_prefix_of_stacked_marks(counter, library_count, text):
+    expected = [library_count(text[:end]) for end in range(len(text) + 1)]
+    assert counter.table(text).tolist() == expected
+
+
+def test_one_letter_under_a_very_long_stack_of_marks(counter, library_count):
+    # Deliberately corrupted text, made up for the test.
+    text = "a" + "\u0323" * 50_000 + "\u0301\u0308" * 50_000
+    ends = [1, 2, 50_001, 50_002, len(text)]
+    assert counter.table(text)[ends].tolist() == [library_count(text[:end]) for end in ends]
+
+
 def test_every_plain_word_of_the_vocabulary_and_its_double(path, counter, library_count):
     words = {token.removesuffix("</w>") for token in Tokenizer.from_file(path).get_vocab()}
     for word in filter(str.isascii, words):
