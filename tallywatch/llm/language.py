@@ -7,6 +7,7 @@ Any other word scores the mean over its known n-grams of the greatest length at
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.frames import look_up, whole_text
-from tallywatch.llm.tasks import sliced_udf
+from tallywatch.llm.tasks import extend_hashes, sliced_udf, word_hashes
 from tallywatch.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -30,48 +31,62 @@ def _sum_by(groups: np.ndarray, table: np.ndarray, columns: np.ndarray, count: i
     return np.array([np.bincount(groups, row[columns], count) for row in table], float)
 
 
+def _feature_keys(words: Sequence[str], level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the words or of all their n-grams, and the word that each is from."""
+    if level == _WHOLE_WORD:
+        return word_hashes(list(map(str.encode, words))), np.arange(len(words))
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owners = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), int))
+    last_owners = owners[level - 1 :]
+    starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
+    return reduce(extend_hashes, (codes[starts + n] for n in range(level))), owners[starts]
+
+
 @dataclass(frozen=True)
 class _Level:
-    """The known words, or n-grams of one length, and their log frequencies by language."""
+    """The known words, or n-grams of one length, with an entry for each language that has them.
+
+    The entries of the nth of the sorted `keys` start at `starts[n]`. A gain is by how much a log
+    frequency exceeds that of an absent feature, so languages without the feature need no entry.
+    """
+
+    keys: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
 
-    features: pa.Array
-    scores: np.ndarray
+    def add_mean_gains(self, keys: np.ndarray, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Score each word by its known features, and return which words have any."""
+        places = np.searchsorted(self.keys, keys)
+        known = places < len(self.keys)
+        known[known] = self.keys[places[known]] == keys[known]
+        places, words = places[known], words[known]
+        counts = np.bincount(words, minlength=scores.shape[1])
 
-    def find(self, features: pa.Array) -> np.ndarray:
-        """The column of each feature in `scores`, or -1."""
-        return pc.index_in(features, value_set=self.features).fill_null(-1).to_numpy()
+        widths = self.starts[places + 1] - self.starts[places]
+        entries = np.repeat(self.starts[places + 1] - widths.cumsum(), widths)
+        entries += np.arange(len(entries))
+        words = np.repeat(words, widths)
+        cells = np.ravel_multi_index((self.languages[entries], words), scores.shape)
+        np.add.at(scores.reshape(-1), cells, self.gains[entries] / counts[words])
+        return counts > 0
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Level 0 holds words, and level n the n-grams, as UTF-32, of words between two spaces."""
+    """Level 0 holds words, and level n the n-grams of words between two spaces."""
 
     languages: Sequence[str]
     levels: Sequence[_Level]
 
-    def _gram_scores(self, words: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which words have a known n-gram of this length, and the mean scores of those words."""
-        codes = np.frombuffer(f" {'  '.join(words.to_pylist())} ".encode("utf-32-le"), np.uint32)
-        owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
-        last_owners = owners[order - 1 :]
-        starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
-        grams = pa.py_buffer(np.stack([codes[starts + n] for n in range(order)], axis=1).tobytes())
-        level = self.levels[order]
-        found = level.find(pa.Array.from_buffers(level.features.type, len(starts), [None, grams]))
-        owners, found = owners[starts[found >= 0]], found[found >= 0]
-        counts = np.bincount(owners, minlength=len(words))
-        known = counts > 0
-        return known, _sum_by(owners, level.scores, found, len(words))[:, known] / counts[known]
-
     def _word_scores(self, words: pa.Array) -> np.ndarray:
-        scores = np.zeros((len(self.languages), len(words)), np.float32)
-        found = self.levels[_WHOLE_WORD].find(words)
-        scores[:, found >= 0] = self.levels[_WHOLE_WORD].scores[:, found[found >= 0]]
-        unseen = np.flatnonzero(found < 0)
-        for order in range(len(self.levels) - 1, 0, -1):
-            if len(unseen):
-                known, means = self._gram_scores(words.take(unseen), order)
-                scores[:, unseen[known]], unseen = means, unseen[~known]
+        scores, unseen = np.zeros((len(self.languages), len(words))), np.arange(len(words))
+        padded = pc.binary_join_element_wise(" ", words, " ", "")
+        for level in (_WHOLE_WORD, *range(len(self.levels) - 1, 0, -1)):
+            spelled = (words if level == _WHOLE_WORD else padded).take(unseen)
+            keys, owners = _feature_keys(spelled.to_numpy(zero_copy_only=False), level)
+            scored = self.levels[level].add_mean_gains(keys, unseen[owners], scores)
+            unseen = unseen[~scored[unseen]]
         return scores
 
     def _text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,16 +137,12 @@ def _assemble(entries: pa.Table, max_order: int, absent: float) -> LanguageModel
     levels = []
     for level in range(max_order + 1):
         rows = entries.filter(pc.equal(entries["level"], level))
-        features = pc.unique(rows["feature"])
-        scores = np.full((len(languages), len(features)), absent, np.float32)
-        scores[
-            pc.index_in(rows["lang"], languages).to_numpy(),
-            pc.index_in(rows["feature"], features).to_numpy(),
-        ] = np.log(rows["share"].to_numpy())
-        if level != _WHOLE_WORD:
-            encoded = [gram.encode("utf-32-le") for gram in features.to_pylist()]
-            features = pa.array(encoded, pa.binary(4 * level))
-        levels.append(_Level(features, scores))
+        keys, _ = _feature_keys(rows["feature"].to_numpy(), level)
+        order = np.argsort(keys)
+        distinct, starts = np.unique(keys[order], return_index=True)
+        holders = pc.index_in(rows["lang"], languages).to_numpy()[order]
+        gains = (np.log(rows["share"].to_numpy()[order]) - absent).astype(np.float32)
+        levels.append(_Level(distinct, np.append(starts, len(keys)), holders, gains))
     return LanguageModel(languages.to_pylist(), levels)
 
 
@@ -141,13 +152,14 @@ def train_language_model(
     lang: str = "lang",
     max_order: int = 5,
     min_share: float = 1e-5,
-    max_cells: int = 25_000_000,
+    max_cells: int = 10_000_000,
 ) -> LanguageModel:
     """Count the words and n-grams of all texts whose `lang` is not null, repeats included.
 
     A language knows the features that make up at least `min_share` of its words, or of its n-grams
-    of that length. So it knows at most 1 / `min_share` per level, however large the corpus. A model
-    of more than `max_cells` scores raises ValueError before anything is collected.
+    of that length. So it knows at most 1 / `min_share` per level, however large the corpus, and the
+    model grows in proportion to the languages. One of more than `max_cells` scores, at up to 24
+    bytes each, raises ValueError before anything is collected.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0))
@@ -164,14 +176,11 @@ def train_language_model(
             .withColumn("table", F.xxhash64("lang", "level"))
         )
         totals = counts.groupBy("table").agg(F.sum("count").alias("total"))
-        entries = scratch.materialize(
+        entries, cells = scratch.materialize_counted(
             look_up(counts, totals, "table", scratch)
             .select("lang", "level", "feature", (F.col("count") / F.col("total")).alias("share"))
             .where(F.col("share") >= min_share)
         )
-        (cells,) = entries.agg(
-            F.count_distinct("lang") * F.count_distinct("level", "feature")
-        ).first()
         if cells > max_cells:
             raise ValueError(f"The model would hold {cells:,} scores; raise min_share or max_cells")
         return _assemble(entries.toArrow(), max_order, absent=log(min_share / 10))

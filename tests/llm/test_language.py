@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -97,6 +98,22 @@ def test_a_model_without_languages_determines_nothing(spark):
     assert_rows(predicted.select("lang_pred", "score"), [("und", 0.0)])
 
 
+def test_the_model_grows_in_proportion_to_the_languages(spark):
+    # Two hundred made-up languages, each with twelve letters of its own.
+    rng = random.Random(1)
+    alphabets = {f"l{n}": [chr(0x4E00 + 12 * n + k) for k in range(12)] for n in range(200)}
+
+    def sample(count: int) -> list[tuple]:
+        return [
+            (None, " ".join("".join(rng.choices(letters, k=6)) for _ in range(count)), lang)
+            for lang, letters in alphabets.items()
+        ]
+
+    many = train_language_model(documents(spark, sample(50)), max_cells=1_000 * len(alphabets))
+    predicted = identify_language(documents(spark, sample(5)), many)
+    assert_rows(predicted.select("lang", "lang_pred"), zip(alphabets, alphabets))
+
+
 def test_an_oversized_model_is_refused(labelled):
     with pytest.raises(ValueError, match="min_share"):
         train_language_model(labelled, max_cells=100)
