@@ -54,6 +54,7 @@ def _traits(amount: Column) -> dict[str, _Trait]:
         "cents": _Trait("amount", amount, 0.5, 0.001),
         "day": _Trait("day", F.col("usual_day"), 0.6, 0.04),
         "terms": _Trait("terms", F.col("terms"), 0.85, 0.25),
+        "basket": _Trait("item", F.col("signature"), 0.5, 0.02),
     }
     for n in range(2):
         traits[f"price{n}"] = _Trait("amount", F.floor(2 * F.log(amount) + n / 2), 0.4, 0.1)
@@ -64,7 +65,10 @@ def _traits(amount: Column) -> dict[str, _Trait]:
 
 
 def _combinations() -> list[list[str]]:
-    """From loose to strict, so that a pair which is lost in a crowd still meets under the next."""
+    """From loose to strict, so that a pair which is lost in a crowd still meets under the next.
+
+    The last fixes every trait, so a crowd under it is of vendors that no trait tells apart.
+    """
     combinations = [["cents"], ["cents", "item0"], ["cents", "day", "terms"]]
     combinations += [["cents", "day", "terms", "item0"]]
     combinations += [[f"price{n}", "day", "terms"] for n in range(2)]
@@ -72,7 +76,7 @@ def _combinations() -> list[list[str]]:
     for n in range(_KEYED_ITEMS):
         item, price = f"item{n}", f"price{n % 2}"
         combinations += [[item, price, "terms"], [item, price, "terms", "day"]]
-    return combinations
+    return [*combinations, ["basket"], ["basket", "cents", "day", "terms"]]
 
 
 def _habits(invoices: DataFrame, line_items: DataFrame) -> DataFrame:

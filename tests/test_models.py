@@ -2,7 +2,7 @@
 
 import math
 from datetime import date, timedelta
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -313,6 +313,22 @@ def test_exact_renamings_are_found_as_surely_among_many_vendors_as_among_few(spa
     assert right >= 0.99 * max(pairs, suggested)
 
 
+def test_a_crowd_renamed_at_once_is_told_apart_by_whole_baskets(spark):
+    """All firms bill alike, and every single product is sold by half of them."""
+    choices = map(list, combinations("abcdefghij", 5))
+    baskets = frame(spark, enumerate(choices), "firm int, items array<string>")
+    template, _ = planted_renamings(spark, 1)
+    bills = template.crossJoin(baskets).withColumns(
+        {name: F.concat_ws("/", name, "firm") for name in ("invoice_id", VENDOR)}
+    )
+    tables = bills.drop("firm", "items"), bills.select("invoice_id", F.explode("items").alias(ITEM))
+    signatures = vendor_links.vendor_profiles(*tables).groupBy("closing")
+    sellers = signatures.agg(F.sort_array(F.collect_list(VENDOR))).collect()
+    distinctive = {tuple(vendors) for _, vendors in sellers if len(vendors) == 2}
+    assert len(distinctive) > 100
+    assert distinctive <= {row[:2] for row in vendor_links.score_successions(*tables).collect()}
+
+
 def test_vendors_without_lines_can_be_suggested(spark):
     invoices, _ = planted_renamings(spark, 1)
     no_links = frame(spark, [], VENDOR_LINKS)
