@@ -4,8 +4,10 @@ A pair is scored as in record linkage (Fellegi and Sunter, 1969). It starts from
 this newcomer, of all who started at the time, is the old vendor's successor. Each trait that the
 two share then counts by how rare it is. So a score means the same among any number of vendors.
 
-Vendors are not compared pairwise. One that starts meets all that stopped shortly before and share
-with it a combination of traits that few others have. The work is linear in the number of vendors.
+Vendors are not compared pairwise, yet the result is as if they were. A pair's odds depend only on
+the old vendor, the month and the rarest shared trait of each aspect. So vendors meet under every
+choice of one trait or none per aspect, and a meeting of any size needs only its best old vendor for
+each day of the month. The work is linear in the number of vendors.
 """
 
 from math import prod
@@ -15,13 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import month_number
-from tallywatch.functions.frames import append
 from tallywatch.functions.money import Cents
 from tallywatch.models.history import latest, middle
 from tallywatch.operators.cadence import commonest_day
 from tallywatch.operators.firms import resolve_linked_vendors
 from tallywatch.operators.lines import billed_lines
-from tallywatch.operators.skew import salted_join
+from tallywatch.operators.skew import HotKeys, salted_join, spread_by, task_count
 from tallywatch.operators.spend import billed_months
 from tallywatch.schemas import ITEM, VENDOR
 from tallywatch.sources.scratch import materialize
@@ -29,16 +30,16 @@ from tallywatch.sources.scratch import materialize
 # A succession is suggested from this probability on.
 MIN_SCORE = 0.7
 
+_SCORE_DIGITS = 3
 _SIGNATURE_SIZE = 8
-_KEYED_ITEMS = 4
 # The share of stopping vendors that are assumed to carry on under a new id.
 _RENAMED_SHARE = 0.2
-# A combination of traits identifies nobody if more vendors than this stop or start with it at once.
-_MAX_RIVALS = 20
 # How rare a trait is among few vendors is judged as if this many typical ones stood beside them.
 _IMAGINED_VENDORS = 50
 # By how much the odds fall if two vendors share no trait of an aspect that is known for both.
 _DISAGREEMENT = {"item": 0.02, "amount": 0.15, "day": 0.3, "terms": 0.2}
+# In place of a shared trait: the new vendor has some value for the aspect, or has none.
+_ANY_KNOWN, _UNKNOWN = 1, 0
 
 
 class _Trait(NamedTuple):
@@ -64,21 +65,6 @@ def _traits(amount: Column) -> dict[str, _Trait]:
     return traits
 
 
-def _combinations() -> list[list[str]]:
-    """From loose to strict, so that a pair which is lost in a crowd still meets under the next.
-
-    The last fixes every trait, so a crowd under it is of vendors that no trait tells apart.
-    """
-    combinations = [["cents"], ["cents", "item0"], ["cents", "day", "terms"]]
-    combinations += [["cents", "day", "terms", "item0"]]
-    combinations += [[f"price{n}", "day", "terms"] for n in range(2)]
-    combinations += [[f"item{n}"] for n in range(_SIGNATURE_SIZE)]
-    for n in range(_KEYED_ITEMS):
-        item, price = f"item{n}", f"price{n % 2}"
-        combinations += [[item, price, "terms"], [item, price, "terms", "day"]]
-    return [*combinations, ["basket"], ["basket", "cents", "day", "terms"]]
-
-
 def _habits(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     invoices = invoices.where(F.col(VENDOR).isNotNull())
     per_invoice = Cents.of("spend_cents").dollars(F.col("invoice_count"))
@@ -146,53 +132,135 @@ def vendor_profiles(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
     return profiles.withColumn("vendors", F.lit(vendors.count()))
 
 
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs of a `new` vendor and an `old` one whose successor was due in the month it started."""
+def _factors(old: Column, aspect: str) -> dict[str, Column]:
+    """By what factor the odds change if a successor shares each trait of an aspect."""
+    factors = {}
+    for name, trait in _traits(F.lit(None)).items():
+        if trait.aspect == aspect:
+            others = F.try_element_at(old["holders"], old["closing"][name]) - 1
+            share = (others + _IMAGINED_VENDORS * trait.typical_share) / (
+                old["vendors"] + _IMAGINED_VENDORS
+            )
+            factors[name] = trait.kept_when_renamed / share
+    return factors
 
-    def meetings(role: str, traits: str, months: Column) -> DataFrame:
-        places = []
-        for names in _combinations():
-            values = F.array(*(F.col(traits)[name] for name in names))
-            places.append(F.when(F.forall(values, F.isnotnull), F.xxhash64(values)))
-        return (
-            profiles.withColumn("place", F.explode(F.array_compact(F.array(*places))))
-            .select(F.col(VENDOR).alias(role), "place", F.explode(months).alias("month"))
-            .select(role, F.xxhash64("place", "month").alias("meeting"))
-        )
 
-    due_by = F.date_add("last_date", "longest_pause")
-    stops = meetings("old", "closing", F.sequence(month_number("last_date"), month_number(due_by)))
-    starts = meetings("new", "opening", F.array("first_month"))
-    visits, roles = append(stops, starts), ("new", "old")
-    crowds = visits.groupBy("meeting").agg(*(F.count(role).alias(role) for role in roles))
-    telling = crowds.where((F.least(*roles) > 0) & (F.greatest(*roles) <= _MAX_RIVALS))
-    # Spark underestimates exploded rows and might broadcast them, unless they are stored first.
+def _choices(profile: Column, side: str, aspect: str) -> Column:
+    """The traits of an aspect that a vendor meets others under. Null if the aspect is unknown.
+
+    Each has the `factor` that sharing it earns the vendor as a predecessor.
+    """
+    traits, factors = profile[side], _factors(profile, aspect)
+    needed = dict.fromkeys(factors, F.lit(True))
+    if aspect == "item":
+        # Equal baskets share every item, and an item found in no other basket brings nobody else.
+        holders = {name: F.try_element_at(profile["holders"], traits[name]) for name in factors}
+        needed |= {name: holders[name] > holders["basket"] for name in factors if name != "basket"}
+        factors["basket"] = F.greatest(*factors.values())
+    choices = (F.when(needed[name], _choice(traits[name], factors[name])) for name in factors)
+    return F.when(traits[next(iter(factors))].isNotNull(), F.array_compact(F.array(*choices)))
+
+
+def _choice(trait: Column | int, factor: Column | float) -> Column:
+    return F.struct(F.lit(trait).cast("long").alias("trait"), F.lit(factor).alias("factor"))
+
+
+def _with_choices(profiles: DataFrame, side: str, *columns: Column | str) -> DataFrame:
+    choices = (_choices(F.col("profile"), side, aspect).alias(aspect) for aspect in _DISAGREEMENT)
+    return profiles.withColumn("profile", F.struct("*")).select(*columns, *choices)
+
+
+def _starts(newcomers: DataFrame) -> DataFrame:
+    """Every `meeting` of each `new` vendor, with the day of the month that it started on."""
+    starts = newcomers.withColumn("start_day", F.dayofmonth("first_date"))
+    for aspect in _DISAGREEMENT:
+        traits = F.array_append(F.col(aspect)["trait"], F.lit(_ANY_KNOWN).cast("long"))
+        starts = starts.withColumn(aspect, F.coalesce(traits, F.array(F.lit(_UNKNOWN))))
+    for aspect in _DISAGREEMENT:
+        starts = starts.withColumn(aspect, F.explode(aspect))
+    return starts.select("new", "start_day", F.xxhash64("month", *_DISAGREEMENT).alias("meeting"))
+
+
+def _stops(profiles: DataFrame, newcomers: DataFrame, min_score: float) -> DataFrame:
+    """Every `meeting` at which an `old` vendor's `odds` may round to `min_score` or more.
+
+    Bit n of `days` is set if a successor may start on day n of the meeting's month.
+    """
+    months = newcomers.groupBy("month", "newcomers").agg(
+        *(F.bool_or(F.isnull(aspect)).alias(f"{aspect}_lacking") for aspect in _DISAGREEMENT)
+    )
+    first, last = F.date_add("last_date", 1), F.date_add("last_date", "longest_pause")
+    first_day = F.when(F.col("month") == month_number(first), F.dayofmonth(first)).otherwise(1)
+    last_day = F.when(F.col("month") == month_number(last), F.dayofmonth(last)).otherwise(31)
+    stops = (
+        _with_choices(profiles, "closing", F.col(VENDOR).alias("old"), "last_date", "longest_pause")
+        .withColumn("month", F.explode(F.sequence(month_number(first), month_number(last))))
+        .join(F.broadcast(months), "month")
+        .withColumn("days", (F.pow(2, last_day + 1) - F.pow(2, first_day)).cast("long"))
+        .withColumn("odds", _prior_odds(F.col("newcomers"), F.col("longest_pause")))
+    )
+    for aspect, disagreement in _DISAGREEMENT.items():
+        unshared = F.array(
+            _choice(_ANY_KNOWN, F.when(F.isnull(aspect), 1.0).otherwise(disagreement)),
+            F.when(F.col(f"{aspect}_lacking"), _choice(_UNKNOWN, 1.0)),
+        )
+        choices = F.concat(F.coalesce(aspect, F.array()), F.array_compact(unshared))
+        stops = stops.withColumn(aspect, choices)
+        stops = stops.withColumn(f"{aspect}_ceiling", F.array_max(F.col(aspect)["factor"]))
+
+    ceilings = [F.col(f"{aspect}_ceiling") for aspect in _DISAGREEMENT]
+    for chosen, aspect in enumerate(_DISAGREEMENT, 1):
+        at_most = prod(ceilings[chosen:], start=F.col("odds"))
+        stops = (
+            stops.withColumn(aspect, F.explode(aspect))
+            .withColumn("odds", F.col("odds") * F.col(aspect)["factor"])
+            .where(at_most / (1 + at_most) >= min_score - 10**-_SCORE_DIGITS)
+        )
+    meeting = F.xxhash64("month", *(F.col(aspect)["trait"] for aspect in _DISAGREEMENT))
+    return stops.select("old", "odds", "days", meeting.alias("meeting"))
+
+
+def _daily_best(stops: DataFrame, *block: Column) -> DataFrame:
+    """Leave each day of a meeting to its likeliest old vendor, so that at most 31 remain."""
+    best_first = Window.partitionBy("meeting", *block).orderBy(F.desc("odds"), "old")
+    taken = F.bit_or("days").over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+    free = F.bitwise_not(F.coalesce(taken, F.lit(0)))
+    return stops.withColumn("days", F.col("days").bitwiseAND(free)).where("days != 0")
+
+
+def _candidates(profiles: DataFrame, min_score: float) -> DataFrame:
+    """Each `new` vendor with its likeliest `old` one, unless they cannot reach `min_score`."""
+    profiles = spread_by(profiles, VENDOR)
+    named = F.col(VENDOR).alias("new"), F.col("first_month").alias("month")
+    newcomers = _with_choices(profiles, "opening", *named, "first_date", "newcomers")
+    stops = _stops(profiles, newcomers, min_score)
+    if crowds := HotKeys.of(stops, ["meeting"]):
+        crowded, others = crowds.split(stops)
+        block = F.pmod(F.xxhash64("old"), task_count(profiles.sparkSession))
+        stops = others.unionByName(_daily_best(crowded, block))
+    # Spark underestimates exploded rows and might broadcast them, unless it is told how to join.
+    best = materialize(_daily_best(stops)).hint("merge")
     return materialize(
-        salted_join(visits, materialize(telling.select("meeting")), ["meeting"], "semi")
-        .groupBy("meeting")
-        .agg(*(F.collect_list(role).alias(role) for role in roles))
-        .withColumn("new", F.explode("new"))
-        .select("new", F.explode("old").alias("old"))
-        .where("new != old")
-        .distinct()
+        salted_join(_starts(newcomers), best, ["meeting"])
+        .where(F.getbit("days", "start_day") == 1)
+        .groupBy("new")
+        .agg(F.min_by("old", F.struct(-F.col("odds"), "old")).alias("old"))
     )
 
 
+def _prior_odds(newcomers: Column, longest_pause: Column) -> Column:
+    return _RENAMED_SHARE / F.greatest(newcomers * longest_pause / 30, F.lit(1))
+
+
 def _evidence(old: Column, new: Column) -> dict[str, Column]:
     """By what factor each aspect changes the odds: that of the rarest trait the two share."""
-    shared, known = ({aspect: [] for aspect in _DISAGREEMENT} for _ in range(2))
-    for name, trait in _traits(F.lit(None)).items():
-        before, after = old["closing"][name], new["opening"][name]
-        others = F.try_element_at(old["holders"], before) - 1
-        share = (others + _IMAGINED_VENDORS * trait.typical_share) / (
-            old["vendors"] + _IMAGINED_VENDORS
-        )
-        shared[trait.aspect].append(F.when(before == after, trait.kept_when_renamed / share))
-        known[trait.aspect] = (before == after).isNotNull()
-    return {
-        aspect: F.when(known[aspect], F.greatest(*shared[aspect], F.lit(factor))).otherwise(1.0)
-        for aspect, factor in _DISAGREEMENT.items()
-    }
+    evidence = {}
+    for aspect, disagreement in _DISAGREEMENT.items():
+        factors = _factors(old, aspect)
+        same = [old["closing"][name] == new["opening"][name] for name in factors]
+        rarest = F.greatest(*map(F.when, same, factors.values()), F.lit(disagreement))
+        evidence[aspect] = F.when(same[-1].isNotNull(), rarest).otherwise(1.0)
+    return evidence
 
 
 def best_predecessors(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -203,7 +271,6 @@ def best_predecessors(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
     old, new = F.col("old_profile"), F.col("new_profile")
     evidence = {f"{aspect}_evidence": factor for aspect, factor in _evidence(old, new).items()}
-    rivals = F.greatest(new["newcomers"] * old["longest_pause"] / 30, F.lit(1))
     scored = (
         pairs.join(profile_as("old"), "old")
         .join(profile_as("new"), "new")
@@ -214,7 +281,7 @@ def best_predecessors(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
             old["last_date"].alias("stopped_on"),
             new["first_date"].alias("started_on"),
             *(factor.alias(name) for name, factor in evidence.items()),
-            (_RENAMED_SHARE / rivals).alias("odds"),
+            _prior_odds(new["newcomers"], old["longest_pause"]).alias("odds"),
         )
         .withColumn("odds", prod(map(F.col, evidence), start=F.col("odds")))
     )
@@ -224,17 +291,23 @@ def best_predecessors(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     return scored.select(
         VENDOR,
         "same_as_vendor_id",
-        F.round(F.col("odds") / (1 + F.col("odds")), 3).alias("score"),
+        F.round(F.col("odds") / (1 + F.col("odds")), _SCORE_DIGITS).alias("score"),
         "stopped_on",
         "started_on",
         *(F.round(name, 2).alias(name) for name in evidence),
     )
 
 
-def score_successions(invoices: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Each vendor's likeliest former id, with the probability `score` and the factors behind it."""
+def score_successions(
+    invoices: DataFrame, line_items: DataFrame, min_score: float = 0.0
+) -> DataFrame:
+    """Each vendor's likeliest former id, with the probability `score` and the factors behind it.
+
+    Scores below `min_score` are left out, which saves work and changes no other row.
+    """
     profiles = materialize(vendor_profiles(invoices, line_items))
-    return best_predecessors(_candidates(profiles), profiles)
+    scored = best_predecessors(_candidates(profiles, min_score), profiles)
+    return scored.where(F.col("score") >= min_score)
 
 
 def suggest_vendor_links(
@@ -242,7 +315,7 @@ def suggest_vendor_links(
 ) -> DataFrame:
     """The successions that score at least `min_score` and that `links` does not yet connect."""
     firms = resolve_linked_vendors(links).select(VENDOR, "firm_id")
-    likely = score_successions(invoices, line_items).where(F.col("score") >= min_score)
+    likely = score_successions(invoices, line_items, min_score)
     return (
         likely.join(firms, VENDOR, "left")
         .join(firms.toDF("same_as_vendor_id", "former_firm_id"), "same_as_vendor_id", "left")

@@ -17,9 +17,11 @@ from tallywatch.models.next_invoice import predict_next_invoice_date
 from tallywatch.models.segments import settle_centres, vendor_billing_segments
 from tallywatch.models.skipped_month import predict_skipped_month
 from tallywatch.models.spend_forecast import forecast_vendor_spend
+from tallywatch.operators.skew import HOT_KEY_ROWS
 from tallywatch.queries import cross_check_sql, predictions
 from tallywatch.queries.predictions import LAST_QUARTER, LAST_YEAR
 from tallywatch.schemas import ITEM, VENDOR, VENDOR_LINKS
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import invoices_and_lines_in, invoices_in, read_table
 from tests.helpers import (
     assert_rows,
@@ -32,6 +34,7 @@ from tests.helpers import (
     line,
     lines_of,
     monthly_amounts,
+    setting,
 )
 
 
@@ -329,6 +332,40 @@ def test_a_crowd_renamed_at_once_is_told_apart_by_whole_baskets(spark):
     assert distinctive <= {row[:2] for row in vendor_links.score_successions(*tables).collect()}
 
 
+def test_a_renaming_at_a_new_price_is_found_among_many_sellers_of_its_product(spark):
+    """No invoice has a due date, and in the last month all thirty sellers seem to stop."""
+    schedules = {f"v{n}": (range(1, 7), 1 + n % 12, 10.0 + n / 10, n % 25) for n in range(750)}
+    schedules |= {"old": (range(1, 6), 25, 900.0, 0), "new": ([6], 25, 910.0, 0)}
+    invoices, lines = [], []
+    for vendor, (months, usual_day, amount, item) in schedules.items():
+        for month in months:
+            on = date(2020, month, usual_day)
+            invoices.append(invoice(f"{vendor} {month}", on, vendor, amount, due=None))
+            lines.append(line(f"{vendor} {month}", f"product {item}"))
+    tables = invoices_of(spark, invoices), lines_of(spark, lines)
+    suggested = vendor_links.suggest_vendor_links(*tables, frame(spark, [], VENDOR_LINKS))
+    assert_rows(suggested.select(VENDOR, "same_as_vendor_id"), [("new", "old")])
+
+
+@pytest.mark.parametrize("min_score", [0.0, vendor_links.MIN_SCORE])
+def test_suggestions_equal_those_from_comparing_all_vendors(spark, sample_dir, min_score):
+    def lacks(aspect: str):
+        return F.xxhash64(VENDOR, F.lit(aspect)) % 7 == 0
+
+    invoices, lines = invoices_and_lines_in(spark, sample_dir)
+    blanked = ("invoice_id", "due_date", "total_amount")
+    invoices = invoices.withColumns({name: F.when(~lacks(name), F.col(name)) for name in blanked})
+    profiles = materialize(vendor_links.vendor_profiles(invoices, lines))
+    ids = profiles.select(VENDOR)
+    exact = vendor_links.best_predecessors(ids.toDF("new").crossJoin(ids.toDF("old")), profiles)
+    expected = exact.where(F.col("score") >= min_score).collect()
+    no_links = frame(spark, [], VENDOR_LINKS)
+    with setting(spark, HOT_KEY_ROWS, "100"):
+        suggested = vendor_links.suggest_vendor_links(invoices, lines, no_links, min_score)
+    assert expected
+    assert_rows(suggested, expected)
+
+
 def test_vendors_without_lines_can_be_suggested(spark):
     invoices, _ = planted_renamings(spark, 1)
     no_links = frame(spark, [], VENDOR_LINKS)
