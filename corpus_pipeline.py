@@ -6,7 +6,7 @@ Each stage takes a session, the documents that the stage before it kept, and the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.byte_bpe import encode_texts
+from tallywatch.llm.byte_bpe import decode_tokens, encode_texts
 from tallywatch.llm.language import keep_identified, train_language_model
 from tallywatch.llm.line_dedup import remove_boilerplate_lines
 from tallywatch.llm.mixing import mix_sources
@@ -47,9 +47,18 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text with its `token_ids` and their number, `n_tokens`."""
-    return encode_texts(docs, tokenizer_file(BYTE_RANKS)).select(
-        "doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens")
+    """Replace each text with its `token_ids` and their number, `n_tokens`.
+
+    The ids are decoded again, and `decoded_sha256` is the digest of the bytes that they stand for.
+    """
+    ranks = tokenizer_file(BYTE_RANKS)
+    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+        "doc_id",
+        "lang",
+        "source",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

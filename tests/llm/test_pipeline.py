@@ -1,4 +1,5 @@
 import random
+from hashlib import sha256
 
 import corpus_pipeline
 from tallywatch.llm.byte_bpe import read_ranks
@@ -39,6 +40,14 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     )
 
 
+def test_the_last_stage_decodes_its_ids_back_to_the_text(spark):
+    values = ["plain words", "Größe 日本語 🙂\n", "long " * 3_000, "", None]
+    rows = corpus_pipeline.tokenize(spark, texts(spark, values), "unused").collect()
+    assert {row.doc_id: row.decoded_sha256 for row in rows} == {
+        n: sha256((text or "").encode()).hexdigest() for n, text in enumerate(values)
+    }
+
+
 def test_a_run_on_an_empty_table(spark, tmp_path):
     texts(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
