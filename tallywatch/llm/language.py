@@ -3,27 +3,34 @@
 After Jauhiainen, Lindén and Jauhiainen, "HeLI, a word-based backoff method for language
 identification" (2016). A word that any language knows scores its log frequency in each language.
 Any other word scores the mean over its known n-grams of the greatest length at which it has some.
+
+Every feature seen in training counts. If there are too many to send to each task, tasks hold the
+common ones and the rest are fetched by a join, with the same scores.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm.frames import look_up, whole_text
-from tallywatch.llm.tasks import extend_hashes, sliced_udf, word_hashes
-from tallywatch.sources.scratch import Scratch
+from tallywatch.llm.frames import digest, look_up, whole_text
+from tallywatch.llm.tasks import extend_hashes, list_array, sliced_udf, word_hashes
+from tallywatch.sources.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
 
 _WHOLE_WORD = 0
 _PREDICTION = "struct<lang_pred: string, score: double>"
+_PARTLY_SCORED = "struct<totals: array<double>, other_words: array<string>>"
+# An absent feature counts as a tenth of this share, or of the rarest feature's if that is less.
+_RARE_SHARE = 1e-5
+_HASHED_AT_ONCE = 100_000
 
 
 def _sum_by(groups: np.ndarray, table: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
@@ -31,6 +38,13 @@ def _sum_by(groups: np.ndarray, table: np.ndarray, columns: np.ndarray, count: i
     return np.array([np.bincount(groups, row[columns], count) for row in table], float)
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in lower case, and the text that each is from."""
+    runs = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM]+")
+    is_word = pc.match_substring_regex(runs.flatten(), r"\pL")
+    return runs.flatten().filter(is_word), pc.list_parent_indices(runs).filter(is_word).to_numpy()
+
+
 def _feature_keys(words: Sequence[str], level: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the words or of all their n-grams, and the word that each is from."""
     if level == _WHOLE_WORD:
@@ -55,8 +69,8 @@ class _Level:
     languages: np.ndarray
     gains: np.ndarray
 
-    def add_mean_gains(self, keys: np.ndarray, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Score each word by its known features, and return which words have any."""
+    def add_gains(self, keys: np.ndarray, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Add up the gains of each word's known features, and return how many each word has."""
         places = np.searchsorted(self.keys, keys)
         known = places < len(self.keys)
         known[known] = self.keys[places[known]] == keys[known]
@@ -68,46 +82,89 @@ class _Level:
         entries += np.arange(len(entries))
         words = np.repeat(words, widths)
         cells = np.ravel_multi_index((self.languages[entries], words), scores.shape)
-        np.add.at(scores.reshape(-1), cells, self.gains[entries] / counts[words])
-        return counts > 0
+        np.add.at(scores.reshape(-1), cells, self.gains[entries].astype(float))
+        return counts
+
+
+def _assemble(entries: pa.Table, languages: Sequence[str], max_order: int) -> list[_Level]:
+    levels = []
+    for level in range(max_order + 1):
+        rows = entries.filter(pc.equal(entries["level"], level))
+        firsts = range(0, len(rows) + 1, _HASHED_AT_ONCE)
+        parts = (rows["feature"].slice(first, _HASHED_AT_ONCE).to_numpy() for first in firsts)
+        keys = np.concatenate([_feature_keys(part, level)[0] for part in parts])
+        order = np.argsort(keys)
+        distinct, starts = np.unique(keys[order], return_index=True)
+        holders = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()[order]
+        gains = rows["gain"].to_numpy()[order]
+        levels.append(_Level(distinct, np.append(starts, len(keys)), holders, gains))
+    return levels
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Level 0 holds words, and level n the n-grams of words between two spaces."""
+    """Level 0 holds words, and level n the n-grams of words between two spaces.
+
+    `stored` is the table of all further features, if there are too many to hold. The totals of a
+    text are its summed score in each language, followed by its number of words.
+    """
 
     languages: Sequence[str]
     levels: Sequence[_Level]
+    stored: DataFrame | None = None
 
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
+    def _word_scores(self, words: pa.Array, *fetched: Sequence[_Level]) -> np.ndarray:
         scores, unseen = np.zeros((len(self.languages), len(words))), np.arange(len(words))
         padded = pc.binary_join_element_wise(" ", words, " ", "")
         for level in (_WHOLE_WORD, *range(len(self.levels) - 1, 0, -1)):
             spelled = (words if level == _WHOLE_WORD else padded).take(unseen)
             keys, owners = _feature_keys(spelled.to_numpy(zero_copy_only=False), level)
-            scored = self.levels[level].add_mean_gains(keys, unseen[owners], scores)
-            unseen = unseen[~scored[unseen]]
+            parts = (levels[level] for levels in (self.levels, *fetched))
+            counts = sum(part.add_gains(keys, unseen[owners], scores) for part in parts)
+            scores /= np.maximum(counts, 1)
+            unseen = unseen[counts[unseen] == 0]
         return scores
 
-    def _text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's summed scores and number of words. Each distinct chunk is scored once."""
+    def _text_totals(self, texts: pa.Array) -> np.ndarray:
+        """A column of totals for each text. Each distinct chunk is scored once."""
         chunks = pc.utf8_split_whitespace(texts)
         distinct = chunks.flatten().dictionary_encode()
-        runs = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), r"[^\pL\pM]+")
-        is_word = pc.match_substring_regex(runs.flatten(), r"\pL")
-        words = runs.flatten().filter(is_word)
+        words, chunk_of_word = _words(distinct.dictionary)
 
         by_word = np.vstack([self._word_scores(words), np.ones(len(words), np.float32)])
-        chunk_of_word = pc.list_parent_indices(runs).filter(is_word).to_numpy()
-        by_chunk = _sum_by(chunk_of_word, by_word, np.arange(len(words)), len(runs))
+        by_chunk = _sum_by(chunk_of_word, by_word, np.arange(len(words)), len(distinct.dictionary))
         text_of_chunk = pc.list_parent_indices(chunks).to_numpy()
-        by_text = _sum_by(text_of_chunk, by_chunk, distinct.indices.to_numpy(), len(texts))
-        return by_text[:-1], by_text[-1]
+        return _sum_by(text_of_chunk, by_chunk, distinct.indices.to_numpy(), len(texts))
+
+    def score_held_words(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's `totals` so far, and the `other_words`, whose scores are still to add."""
+        words, owners = _words(texts)
+        scores = np.zeros((len(self.languages), len(words)))
+        keys, places = _feature_keys(words.to_numpy(zero_copy_only=False), _WHOLE_WORD)
+        left = self.levels[_WHOLE_WORD].add_gains(keys, places, scores) == 0
+        totals = _sum_by(owners, np.vstack([scores, np.ones(len(words))]), places, len(texts))
+        offsets = np.searchsorted(owners[left], np.arange(len(texts) + 1)).astype(np.int32)
+        fields = [list_array(totals.T), pa.ListArray.from_arrays(offsets, words.filter(left))]
+        return pa.StructArray.from_arrays(fields, ["totals", "other_words"])
+
+    def score_other_words(self, rows: pa.StructArray) -> pa.ListArray:
+        """The scores of each `word`, given the stored `entries` of its features."""
+        entries = pa.Table.from_struct_array(rows.field("entries").flatten())
+        distinct = entries.group_by(entries.column_names, use_threads=False).aggregate([])
+        fetched = _assemble(distinct, self.languages, len(self.levels) - 1)
+        return list_array(self._word_scores(rows.field("word"), fetched).T)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        names, confidence = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        totals = self._text_totals(texts) if self.languages else np.zeros((1, len(texts)))
+        return self._choose(totals)
+
+    def predict_from_totals(self, totals: pa.ListArray) -> pa.StructArray:
+        return self._choose(totals.flatten().to_numpy().reshape(len(totals), -1).T)
+
+    def _choose(self, totals: np.ndarray) -> pa.StructArray:
+        scores, n_words = totals[:-1], totals[-1]
+        names, confidence = np.full(len(n_words), UNDETERMINED, object), np.zeros(len(n_words))
         if self.languages:
-            scores, n_words = self._text_scores(texts)
             worded = n_words > 0
             # The words of one text are far from independent, so their evidence is damped.
             evidence = scores[:, worded] / np.sqrt(n_words[worded])
@@ -132,20 +189,6 @@ def _gram_counts(words: DataFrame, max_order: int) -> DataFrame:
     )
 
 
-def _assemble(entries: pa.Table, max_order: int, absent: float) -> LanguageModel:
-    languages = pc.unique(entries["lang"]).sort()
-    levels = []
-    for level in range(max_order + 1):
-        rows = entries.filter(pc.equal(entries["level"], level))
-        keys, _ = _feature_keys(rows["feature"].to_numpy(), level)
-        order = np.argsort(keys)
-        distinct, starts = np.unique(keys[order], return_index=True)
-        holders = pc.index_in(rows["lang"], languages).to_numpy()[order]
-        gains = (np.log(rows["share"].to_numpy()[order]) - absent).astype(np.float32)
-        levels.append(_Level(distinct, np.append(starts, len(keys)), holders, gains))
-    return LanguageModel(languages.to_pylist(), levels)
-
-
 def train_language_model(
     docs: DataFrame,
     text: str = "text",
@@ -156,10 +199,10 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of all texts whose `lang` is not null, repeats included.
 
-    A language knows the features that make up at least `min_share` of its words, or of its n-grams
-    of that length. So it knows at most 1 / `min_share` per level, however large the corpus, and the
-    model grows in proportion to the languages. One of more than `max_cells` scores, at up to 24
-    bytes each, raises ValueError before anything is collected.
+    The model keeps them all. Up to `max_cells` scores, at up to 24 bytes each, are held in memory.
+    A larger model holds the features that make up at least `min_share` of some language's words,
+    or of its n-grams of that length, and stores the rest in the shared folder. Neither setting
+    changes a score. If even the common features exceed `max_cells`, ValueError is raised.
     """
     labelled = docs.select(F.col(lang).cast("string").alias("lang"), whole_text(text).alias("text"))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0))
@@ -176,30 +219,102 @@ def train_language_model(
             .withColumn("table", F.xxhash64("lang", "level"))
         )
         totals = counts.groupBy("table").agg(F.sum("count").alias("total"))
-        entries, cells = scratch.materialize_counted(
-            look_up(counts, totals, "table", scratch)
-            .select("lang", "level", "feature", (F.col("count") / F.col("total")).alias("share"))
-            .where(F.col("share") >= min_share)
+        shares = scratch.materialize(
+            look_up(counts, totals, "table", scratch).select(
+                "lang", "level", "feature", (F.col("count") / F.col("total")).alias("share")
+            )
         )
+        cells, rarest, languages = shares.agg(
+            F.count("*"), F.min("share"), F.sort_array(F.collect_set("lang"))
+        ).first()
+        gain = F.log("share") - log(min(rarest or 1, _RARE_SHARE) / 10)
+        entries = shares.select("lang", "level", "feature", gain.cast("float").alias("gain"))
+        if cells <= max_cells:
+            return LanguageModel(languages, _assemble(entries.toArrow(), languages, max_order))
+
+        common = shares.where(F.col("share") >= min_share).select("level", "feature")
+        held, cells = scratch.materialize_counted(entries.join(common, common.columns, "semi"))
         if cells > max_cells:
             raise ValueError(f"The model would hold {cells:,} scores; raise min_share or max_cells")
-        return _assemble(entries.toArrow(), max_order, absent=log(min_share / 10))
+        stored = materialize(entries.join(common, common.columns, "anti"))
+        return LanguageModel(languages, _assemble(held.toArrow(), languages, max_order), stored)
+
+
+def _fetch_entries(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
+    """For each `word`, the stored `entries` of the word itself, or else of all its n-grams."""
+    features = scratch.materialize(
+        model.stored.groupBy(F.concat_ws(":", "level", "feature").alias("name")).agg(
+            F.collect_list(F.struct(*model.stored.columns)).alias("entries")
+        )
+    )
+    whole = words.withColumn("name", F.concat(F.lit(f"{_WHOLE_WORD}:"), "word"))
+    whole = scratch.materialize(whole.join(features, "name", "left").drop("name"))
+    padded, pattern = F.format_string(" %s ", "word"), F.format_string("(?=(.{%d})).", "level")
+    grams = F.array_distinct(F.regexp_extract_all(padded, pattern, 1))
+    # A digest stands for the word, so that a very long one is not copied to each of its n-grams.
+    unseen = whole.where(F.isnull("entries")).select("word", digest("word").alias("id"))
+    wanted = (
+        unseen.withColumn("level", F.explode(F.lit(list(range(1, len(model.levels))))))
+        .select("id", "level", F.explode(grams).alias("feature"))
+        .select("id", F.concat_ws(":", "level", "feature").alias("name"))
+    )
+    found = (
+        look_up(scratch.materialize(wanted), features, "name", scratch, width=F.size("entries"))
+        .groupBy("id")
+        .agg(F.flatten(F.collect_list("entries")).alias("entries"))
+    )
+    return whole.dropna(subset="entries").unionByName(unseen.join(found, "id", "left").drop("id"))
+
+
+def _predict_by_join(texts: DataFrame, model: LanguageModel, max_bytes: int) -> DataFrame:
+    """The prediction `found` for each distinct `key` of the texts."""
+    held, width = replace(model, stored=None), len(model.languages) + 1
+    score_held = sliced_udf(lambda: held.score_held_words, _PARTLY_SCORED, max_bytes)
+    score_others = sliced_udf(lambda: held.score_other_words, "array<double>", max_bytes)
+    predict = sliced_udf(lambda: held.predict_from_totals, _PREDICTION)
+    with Scratch(texts.sparkSession) as scratch:
+        partly = scratch.materialize(
+            texts.select("key", score_held("text").alias("scored"))
+            .select("key", "scored.*")
+            .dropDuplicates(["key"])
+        )
+        uses = partly.select("key", F.explode("other_words").alias("word"))
+        scores = _fetch_entries(uses.select("word").distinct(), model, scratch).select(
+            "word", score_others(F.struct("word", "entries")).alias("totals")
+        )
+        sums = F.array(*(F.sum(F.get("totals", n)) for n in range(width)))
+        return materialize(
+            look_up(uses, scores, "word", scratch, "left", F.size("totals"))
+            .select("key", "totals")
+            .unionByName(partly.select("key", "totals"))
+            .groupBy("key")
+            .agg(sums.alias("totals"))
+            .select("key", predict("totals").alias("found"))
+        )
 
 
-def _prediction(model: LanguageModel, text: str) -> Column:
+def _with_prediction(docs: DataFrame, model: LanguageModel, text: str, name: str) -> DataFrame:
     # Working memory grows with the bytes in a slice times the languages.
     max_bytes = (32 << 20) // max(len(model.languages), 8)
-    return sliced_udf(lambda: model.predict, _PREDICTION, max_bytes)(whole_text(text))
+    if model.stored is None:
+        predict = sliced_udf(lambda: model.predict, _PREDICTION, max_bytes)
+        return docs.withColumn(name, predict(whole_text(text)))
+    key = digest(whole_text(text)).alias("key")
+    found = _predict_by_join(docs.select(key, whole_text(text).alias("text")), model, max_bytes)
+    rows = docs.select(key, F.struct("*").alias("row"))
+    joined = look_up(rows, found, "key", Scratch(docs.sparkSession))
+    return joined.select(F.col("row").withField(name, F.col("found")).alias("row")).select("row.*")
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add `lang_pred` and `score`, the probability of that language among the model's.
 
-    Only the text is read, all of it, and nothing is shuffled. A text that is null or has no letter
-    is `und` with score 0, as is every text for a model without languages. Ties go to the first
-    language by name, so a text in an unknown script gets that one, with the lowest possible score.
+    Only the text is read, all of it, and nothing is shuffled unless part of the model is stored. A
+    text that is null or has no letter is `und` with score 0, as is every text for a model without
+    languages. Ties go to the first language by name, so a text in an unknown script gets that one,
+    with the lowest possible score.
     """
-    predicted = docs.withColumn("score", _prediction(model, text))
+    predicted = _with_prediction(docs, model, text, "score")
     return predicted.withColumns({name: F.col("score")[name] for name in ("lang_pred", "score")})
 
 
@@ -207,5 +322,6 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.65, text: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, whose text has a language with a score above `min_score`."""
-    scored = docs.select(F.struct("*").alias("row"), _prediction(model, text).alias("found"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("found"))
+    scored = _with_prediction(rows, model, "found", "found")
     return scored.where(F.col("found.score") > min_score).select("row.*")

@@ -68,6 +68,26 @@ def test_scores_equal_a_word_by_word_backoff(spark, model):
         assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-4))
 
 
+def test_a_word_seen_once_in_a_large_corpus_counts(spark):
+    # Made-up texts: the word is English, but its n-grams are far commoner in the French one.
+    rows = [(1, "common " * 200_000 + "zebra", "en"), (2, "zebras algebra", "fr")]
+    large = train_language_model(documents(spark, rows))
+    assert_rows(identify_language(texts(spark, ["zebra"]), large).select("lang_pred"), [("en",)])
+
+
+def test_a_model_too_large_to_hold_gives_the_same_scores(spark, labelled, model):
+    split = train_language_model(labelled, min_share=0.05, max_cells=100)
+    assert split.stored is not None
+    values = [*ODD_TEXTS, "the Hund Hund", "the Hund Hund", "Wanderschaft", "châteaux", "q", "the"]
+    docs = with_clashing_columns(texts(spark, values))
+    rows = identify_language(docs, split).collect()
+    assert len(rows) == len(values)
+    for row in rows:
+        lang, score = predict_by_brute_force(row.text)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, abs=1e-4))
+    assert_rows(keep_identified(docs, split), keep_identified(docs, model))
+
+
 def test_unseen_words_back_off_and_the_whole_text_counts(spark, model):
     cases = {
         "Gartenlandschaften": "de",
