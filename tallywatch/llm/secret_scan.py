@@ -24,7 +24,8 @@ class Detector:
     """A kind of candidate: the `group` of a Java pattern, which must end where the match ends.
 
     A candidate shorter than `min_length`, or without a match of `shape`, is dropped. One from a
-    `speculative` detector is reported only if the corpus shows it to be live.
+    `speculative` detector is reported only if the corpus shows it to be live. With `whole_match`,
+    the reported span also covers what the pattern matches before the group.
     """
 
     kind: str
@@ -33,6 +34,7 @@ class Detector:
     min_length: int = 1
     shape: str = ""
     speculative: bool = False
+    whole_match: bool = False
 
 
 BASE_DETECTORS = (
@@ -88,7 +90,7 @@ def _matches(text: Column, detector: Detector, order: int) -> Column:
         return F.struct(
             F.lit(order).alias("detector"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            F.length(value).alias("length"),
+            F.length(match if detector.whole_match else value).alias("length"),
             ((F.length(value) >= detector.min_length) & value.rlike(detector.shape)).alias("valid"),
             _looks_live(value).alias("looks_live"),
             F.sha2(value, 256).alias("sha256"),

@@ -14,6 +14,7 @@ from tallywatch.llm import queries
 from tallywatch.llm.__main__ import main
 from tallywatch.llm.byte_bpe import read_ranks
 from tests.helpers import assert_rows
+from tests.llm.corpus import texts
 from tests.llm.test_byte_bpe import library
 from tests.llm.test_secret_scan import KINDS, base_spans
 
@@ -45,7 +46,7 @@ def test_secret_spans(spark, sample_dir, docs):
     rows = queries.secret_spans(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(docs)
     for row in rows:
-        spans = base_spans(docs[row.doc_id]["text"])
+        spans = base_spans(docs[row.doc_id]["text"], whole_match=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind, *_ in KINDS)
         assert row.base_sha256 == digest(",".join(listed))
@@ -53,6 +54,15 @@ def test_secret_spans(spark, sample_dir, docs):
     assert any(row.live_spans for row in rows)
 
 
+def test_the_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    # The credentials are made up for the test. The second is too short without its keyword.
+    text = '😀 Token = "0123456789abcdef" password=elevenchars'
+    texts(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    spans = "assign:2:27,hex:11:27"
+    assert row[:6] == (0, 1, 0, 1, digest(spans), spans)
+
+
 def test_page_texts_are_the_articles(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
