@@ -8,8 +8,12 @@ Vendors are not compared pairwise, yet the result is as if they were. A pair's o
 the old vendor, the month and the rarest shared trait of each aspect. So vendors meet under every
 choice of one trait or none per aspect, and a meeting of any size needs only its best old vendor for
 each day of the month. The work is linear in the number of vendors.
+
+A vendor has hundreds of meetings, and nearly all are one-sided. So the month, item and amount, the
+venue of a meeting, are chosen first. Day and terms follow only at venues that both sides attend.
 """
 
+from collections.abc import Sequence
 from math import prod
 from typing import NamedTuple
 
@@ -25,7 +29,7 @@ from tallywatch.operators.lines import billed_lines
 from tallywatch.operators.skew import HotKeys, salted_join, spread_by, task_count
 from tallywatch.operators.spend import billed_months
 from tallywatch.schemas import ITEM, VENDOR
-from tallywatch.sources.scratch import materialize
+from tallywatch.sources.scratch import Scratch, materialize
 
 # A succession is suggested from this probability on.
 MIN_SCORE = 0.7
@@ -38,6 +42,7 @@ _RENAMED_SHARE = 0.2
 _IMAGINED_VENDORS = 50
 # By how much the odds fall if two vendors share no trait of an aspect that is known for both.
 _DISAGREEMENT = {"item": 0.02, "amount": 0.15, "day": 0.3, "terms": 0.2}
+_VENUE_ASPECTS, _OTHER_ASPECTS = ("item", "amount"), ("day", "terms")
 # In place of a shared trait: the new vendor has some value for the aspect, or has none.
 _ANY_KNOWN, _UNKNOWN = 1, 0
 
@@ -170,21 +175,41 @@ def _with_choices(profiles: DataFrame, side: str, *columns: Column | str) -> Dat
     return profiles.withColumn("profile", F.struct("*")).select(*columns, *choices)
 
 
-def _starts(newcomers: DataFrame) -> DataFrame:
-    """Every `meeting` of each `new` vendor, with the day of the month that it started on."""
-    starts = newcomers.withColumn("start_day", F.dayofmonth("first_date"))
-    for aspect in _DISAGREEMENT:
+def _every_choice(starts: DataFrame, aspects: Sequence[str]) -> DataFrame:
+    for aspect in aspects:
         traits = F.array_append(F.col(aspect)["trait"], F.lit(_ANY_KNOWN).cast("long"))
-        starts = starts.withColumn(aspect, F.coalesce(traits, F.array(F.lit(_UNKNOWN))))
-    for aspect in _DISAGREEMENT:
-        starts = starts.withColumn(aspect, F.explode(aspect))
-    return starts.select("new", "start_day", F.xxhash64("month", *_DISAGREEMENT).alias("meeting"))
+        starts = starts.withColumn(aspect, F.explode(F.coalesce(traits, F.array(F.lit(_UNKNOWN)))))
+    return starts
 
 
-def _stops(profiles: DataFrame, newcomers: DataFrame, min_score: float) -> DataFrame:
-    """Every `meeting` at which an `old` vendor's `odds` may round to `min_score` or more.
+def _starts(newcomers: DataFrame) -> DataFrame:
+    """Every `venue` of each `new` vendor. `days` has the bit of the day that it started on."""
+    return _every_choice(newcomers, _VENUE_ASPECTS).withColumns(
+        {
+            "days": F.pow(2, F.dayofmonth("first_date")).cast("long"),
+            "venue": F.xxhash64("month", *_VENUE_ASPECTS),
+        }
+    )
+
 
-    Bit n of `days` is set if a successor may start on day n of the meeting's month.
+def _promising_choices(stops: DataFrame, aspects: Sequence[str], min_score: float) -> DataFrame:
+    """Every choice for the next aspects after which the `odds` may still round to `min_score`."""
+    order = [*_VENUE_ASPECTS, *_OTHER_ASPECTS]
+    for aspect in aspects:
+        ceilings = (F.col(f"{later}_ceiling") for later in order[order.index(aspect) + 1 :])
+        at_most = prod(ceilings, start=F.col("odds"))
+        stops = (
+            stops.withColumn(aspect, F.explode(aspect))
+            .withColumn("odds", F.col("odds") * F.col(aspect)["factor"])
+            .where(at_most / (1 + at_most) >= min_score - 10**-_SCORE_DIGITS)
+        )
+    return stops
+
+
+def _stops(leavers: DataFrame, newcomers: DataFrame, min_score: float) -> DataFrame:
+    """Every `venue` at which an `old` vendor's `odds` may round to `min_score` or more.
+
+    Bit n of `days` is set if a successor may start on day n of the venue's month.
     """
     months = newcomers.groupBy("month", "newcomers").agg(
         *(F.bool_or(F.isnull(aspect)).alias(f"{aspect}_lacking") for aspect in _DISAGREEMENT)
@@ -193,8 +218,7 @@ def _stops(profiles: DataFrame, newcomers: DataFrame, min_score: float) -> DataF
     first_day = F.when(F.col("month") == month_number(first), F.dayofmonth(first)).otherwise(1)
     last_day = F.when(F.col("month") == month_number(last), F.dayofmonth(last)).otherwise(31)
     stops = (
-        _with_choices(profiles, "closing", F.col(VENDOR).alias("old"), "last_date", "longest_pause")
-        .withColumn("month", F.explode(F.sequence(month_number(first), month_number(last))))
+        leavers.withColumn("month", F.explode(F.sequence(month_number(first), month_number(last))))
         .join(F.broadcast(months), "month")
         .withColumn("days", (F.pow(2, last_day + 1) - F.pow(2, first_day)).cast("long"))
         .withColumn("odds", _prior_odds(F.col("newcomers"), F.col("longest_pause")))
@@ -208,16 +232,50 @@ def _stops(profiles: DataFrame, newcomers: DataFrame, min_score: float) -> DataF
         stops = stops.withColumn(aspect, choices)
         stops = stops.withColumn(f"{aspect}_ceiling", F.array_max(F.col(aspect)["factor"]))
 
-    ceilings = [F.col(f"{aspect}_ceiling") for aspect in _DISAGREEMENT]
-    for chosen, aspect in enumerate(_DISAGREEMENT, 1):
-        at_most = prod(ceilings[chosen:], start=F.col("odds"))
-        stops = (
-            stops.withColumn(aspect, F.explode(aspect))
-            .withColumn("odds", F.col("odds") * F.col(aspect)["factor"])
-            .where(at_most / (1 + at_most) >= min_score - 10**-_SCORE_DIGITS)
-        )
-    meeting = F.xxhash64("month", *(F.col(aspect)["trait"] for aspect in _DISAGREEMENT))
-    return stops.select("old", "odds", "days", meeting.alias("meeting"))
+    venue = F.xxhash64("month", *(F.col(aspect)["trait"] for aspect in _VENUE_ASPECTS))
+    return _promising_choices(stops, _VENUE_ASPECTS, min_score).withColumn("venue", venue)
+
+
+def _attended(visits: DataFrame, role: str, other_side: DataFrame) -> DataFrame:
+    """The visits to a `venue` that the other side also attends on one of their `days`."""
+    # Spark underestimates exploded rows and might broadcast them, unless it is told how to join.
+    theirs = other_side.groupBy("venue").agg(F.bit_or("days").alias("their_days")).hint("merge")
+    joined = salted_join(visits.select(role, "venue", "days"), theirs, ["venue"])
+    return joined.where("(days & their_days) != 0").drop("their_days")
+
+
+def _meetings(
+    profiles: DataFrame, min_score: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The meetings of the `new` and of the `old` vendors, at the venues that both attend."""
+    profiles = spread_by(profiles, VENDOR)
+    new = F.col(VENDOR).alias("new"), F.col("first_month").alias("month"), "first_date", "newcomers"
+    old = F.col(VENDOR).alias("old"), "last_date", "longest_pause"
+    newcomers = scratch.materialize(_with_choices(profiles, "opening", *new))
+    leavers = scratch.materialize(_with_choices(profiles, "closing", *old))
+    starts, stops = _starts(newcomers), _stops(leavers, newcomers, min_score)
+    old_visits = scratch.materialize(_attended(stops, "old", starts))
+    new_visits = scratch.materialize(_attended(starts, "new", old_visits))
+
+    # The venues go to their vendor, so that its lists of choices are not shuffled with each.
+    def with_venues(vendors: DataFrame, role: str, visits: DataFrame) -> DataFrame:
+        venues = spread_by(visits, role).groupBy(role).agg(F.collect_list("venue").alias("venues"))
+        return vendors.join(venues.hint("merge"), role)
+
+    is_attended = F.array_contains("venues", F.col("venue"))
+    starts = _starts(with_venues(newcomers, "new", new_visits)).where(is_attended)
+    stops = _stops(with_venues(leavers, "old", old_visits), newcomers, min_score).where(is_attended)
+    traits = (F.col(aspect)["trait"] for aspect in _OTHER_ASPECTS)
+    return (
+        _every_choice(starts, _OTHER_ASPECTS).select(
+            "new",
+            F.dayofmonth("first_date").alias("start_day"),
+            F.xxhash64("venue", *_OTHER_ASPECTS).alias("meeting"),
+        ),
+        _promising_choices(stops, _OTHER_ASPECTS, min_score).select(
+            "old", "odds", "days", F.xxhash64("venue", *traits).alias("meeting")
+        ),
+    )
 
 
 def _daily_best(stops: DataFrame, *block: Column) -> DataFrame:
@@ -230,22 +288,18 @@ def _daily_best(stops: DataFrame, *block: Column) -> DataFrame:
 
 def _candidates(profiles: DataFrame, min_score: float) -> DataFrame:
     """Each `new` vendor with its likeliest `old` one, unless they cannot reach `min_score`."""
-    profiles = spread_by(profiles, VENDOR)
-    named = F.col(VENDOR).alias("new"), F.col("first_month").alias("month")
-    newcomers = _with_choices(profiles, "opening", *named, "first_date", "newcomers")
-    stops = _stops(profiles, newcomers, min_score)
-    if crowds := HotKeys.of(stops, ["meeting"]):
-        crowded, others = crowds.split(stops)
-        block = F.pmod(F.xxhash64("old"), task_count(profiles.sparkSession))
-        stops = others.unionByName(_daily_best(crowded, block))
-    # Spark underestimates exploded rows and might broadcast them, unless it is told how to join.
-    best = materialize(_daily_best(stops)).hint("merge")
-    return materialize(
-        salted_join(_starts(newcomers), best, ["meeting"])
-        .where(F.getbit("days", "start_day") == 1)
-        .groupBy("new")
-        .agg(F.min_by("old", F.struct(-F.col("odds"), "old")).alias("old"))
-    )
+    with Scratch(profiles.sparkSession) as scratch:
+        starts, stops = map(scratch.materialize, _meetings(profiles, min_score, scratch))
+        if crowds := HotKeys.of(stops, ["meeting"]):
+            crowded, others = crowds.split(stops)
+            block = F.pmod(F.xxhash64("old"), task_count(profiles.sparkSession))
+            stops = others.unionByName(_daily_best(crowded, block))
+        return materialize(
+            salted_join(starts, _daily_best(stops).hint("merge"), ["meeting"])
+            .where(F.getbit("days", "start_day") == 1)
+            .groupBy("new")
+            .agg(F.min_by("old", F.struct(-F.col("odds"), "old")).alias("old"))
+        )
 
 
 def _prior_odds(newcomers: Column, longest_pause: Column) -> Column:
