@@ -8,7 +8,7 @@ Every feature seen in training counts. If there are too many to send to each tas
 common ones and the rest are fetched by a join, with the same scores.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from math import log
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.frames import digest, look_up, whole_text
-from tallywatch.llm.tasks import extend_hashes, list_array, sliced_udf, word_hashes
+from tallywatch.llm.tasks import extend_hashes, list_array, sent_to_tasks, sliced_udf, word_hashes
 from tallywatch.sources.scratch import Scratch, materialize
 
 UNDETERMINED = "und"
@@ -30,7 +30,7 @@ _PREDICTION = "struct<lang_pred: string, score: double>"
 _PARTLY_SCORED = "struct<totals: array<double>, other_words: array<string>>"
 # An absent feature counts as a tenth of this share, or of the rarest feature's if that is less.
 _RARE_SHARE = 1e-5
-_HASHED_AT_ONCE = 100_000
+_ENTRY = np.dtype([("level", "u1"), ("key", "<i8"), ("language", "<i4"), ("gain", "<f4")])
 
 
 def _sum_by(groups: np.ndarray, table: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
@@ -48,12 +48,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _feature_keys(words: Sequence[str], level: int) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of the words or of all their n-grams, and the word that each is from."""
     if level == _WHOLE_WORD:
-        return word_hashes(list(map(str.encode, words))), np.arange(len(words))
+        return word_hashes(list(map(str.encode, words))).view(np.int64), np.arange(len(words))
     codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
     owners = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), int))
     last_owners = owners[level - 1 :]
     starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
-    return reduce(extend_hashes, (codes[starts + n] for n in range(level))), owners[starts]
+    hashes = reduce(extend_hashes, (codes[starts + n] for n in range(level)))
+    return hashes.view(np.int64), owners[starts]
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,15 @@ class _Level:
     languages: np.ndarray
     gains: np.ndarray
 
+    @classmethod
+    def of(cls, keys: np.ndarray, languages: np.ndarray, gains: np.ndarray) -> "_Level":
+        """From entries in the order of their keys."""
+        is_first = np.ones(len(keys) + 1, bool)
+        is_first[1:-1] = keys[1:] != keys[:-1]
+        starts = np.arange(len(is_first), dtype=np.min_scalar_type(-len(is_first)))[is_first]
+        narrow = np.min_scalar_type(languages.max(initial=0))
+        return cls(keys[is_first[:-1]], starts, languages.astype(narrow), gains.copy())
+
     def add_gains(self, keys: np.ndarray, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Add up the gains of each word's known features, and return how many each word has."""
         places = np.searchsorted(self.keys, keys)
@@ -86,21 +96,49 @@ class _Level:
         return counts
 
 
+def _entry_keys(entries: pa.StructArray) -> pa.Array:
+    """The hash of each `feature` at its `level`."""
+    levels, keys = entries.field("level").to_numpy(), np.empty(len(entries), np.int64)
+    features = entries.field("feature").to_numpy(zero_copy_only=False)
+    for level in np.unique(levels):
+        keys[levels == level] = _feature_keys(features[levels == level], level)[0]
+    return pa.array(keys)
+
+
 def _assemble(entries: pa.Table, languages: Sequence[str], max_order: int) -> list[_Level]:
     levels = []
     for level in range(max_order + 1):
         rows = entries.filter(pc.equal(entries["level"], level))
-        firsts = range(0, len(rows) + 1, _HASHED_AT_ONCE)
-        parts = (rows["feature"].slice(first, _HASHED_AT_ONCE).to_numpy() for first in firsts)
-        keys = np.concatenate([_feature_keys(part, level)[0] for part in parts])
+        keys, _ = _feature_keys(rows["feature"].to_numpy(), level)
         order = np.argsort(keys)
-        distinct, starts = np.unique(keys[order], return_index=True)
-        holders = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()[order]
-        gains = rows["gain"].to_numpy()[order]
-        levels.append(_Level(distinct, np.append(starts, len(keys)), holders, gains))
+        holders = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+        levels.append(_Level.of(keys[order], holders[order], rows["gain"].to_numpy()[order]))
     return levels
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = np.rec.fromarrays([batch[name].to_numpy() for name in _ENTRY.names], _ENTRY)
+        yield pa.record_batch({"records": [records.tobytes()]})
+
+
+def _collect_levels(
+    entries: DataFrame, languages: Sequence[str], max_order: int, scratch: Scratch
+) -> list[_Level]:
+    """`_assemble` for a whole model. Tasks hash, sort and pack it, so no text is collected."""
+    key = sliced_udf(lambda: _entry_keys, "long")(F.struct("level", "feature"))
+    number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
+    hashed = scratch.materialize(
+        entries.select("level", key.alias("key"), number.alias("language"), "gain")
+    )
+    packed = bytearray()
+    for row in hashed.orderBy("level", "key").mapInArrow(_pack, "records binary").toLocalIterator():
+        packed += row.records
+    records = np.frombuffer(packed, _ENTRY)
+    parts = np.split(records, [np.sum(records["level"] <= level) for level in range(max_order)])
+    return [_Level.of(part["key"], part["language"], part["gain"]) for part in parts]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Level 0 holds words, and level n the n-grams of words between two spaces.
@@ -199,7 +237,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words and n-grams of all texts whose `lang` is not null, repeats included.
 
-    The model keeps them all. Up to `max_cells` scores, at up to 24 bytes each, are held in memory.
+    The model keeps them all. Up to `max_cells` scores, at about 17 bytes each, are held in memory.
     A larger model holds the features that make up at least `min_share` of some language's words,
     or of its n-grams of that length, and stores the rest in the shared folder. Neither setting
     changes a score. If even the common features exceed `max_cells`, ValueError is raised.
@@ -230,14 +268,15 @@ def train_language_model(
         gain = F.log("share") - log(min(rarest or 1, _RARE_SHARE) / 10)
         entries = shares.select("lang", "level", "feature", gain.cast("float").alias("gain"))
         if cells <= max_cells:
-            return LanguageModel(languages, _assemble(entries.toArrow(), languages, max_order))
+            return LanguageModel(languages, _collect_levels(entries, languages, max_order, scratch))
 
         common = shares.where(F.col("share") >= min_share).select("level", "feature")
         held, cells = scratch.materialize_counted(entries.join(common, common.columns, "semi"))
         if cells > max_cells:
             raise ValueError(f"The model would hold {cells:,} scores; raise min_share or max_cells")
         stored = materialize(entries.join(common, common.columns, "anti"))
-        return LanguageModel(languages, _assemble(held.toArrow(), languages, max_order), stored)
+        levels = _collect_levels(held, languages, max_order, scratch)
+        return LanguageModel(languages, levels, stored)
 
 
 def _fetch_entries(words: DataFrame, model: LanguageModel, scratch: Scratch) -> DataFrame:
@@ -268,10 +307,11 @@ def _fetch_entries(words: DataFrame, model: LanguageModel, scratch: Scratch) ->
 
 def _predict_by_join(texts: DataFrame, model: LanguageModel, max_bytes: int) -> DataFrame:
     """The prediction `found` for each distinct `key` of the texts."""
-    held, width = replace(model, stored=None), len(model.languages) + 1
-    score_held = sliced_udf(lambda: held.score_held_words, _PARTLY_SCORED, max_bytes)
-    score_others = sliced_udf(lambda: held.score_other_words, "array<double>", max_bytes)
-    predict = sliced_udf(lambda: held.predict_from_totals, _PREDICTION)
+    held = sent_to_tasks(texts.sparkSession, replace(model, stored=None))
+    width = len(model.languages) + 1
+    score_held = sliced_udf(lambda: held().score_held_words, _PARTLY_SCORED, max_bytes)
+    score_others = sliced_udf(lambda: held().score_other_words, "array<double>", max_bytes)
+    predict = sliced_udf(lambda: held().predict_from_totals, _PREDICTION)
     with Scratch(texts.sparkSession) as scratch:
         partly = scratch.materialize(
             texts.select("key", score_held("text").alias("scored"))
@@ -297,7 +337,8 @@ def _with_prediction(docs: DataFrame, model: LanguageModel, text: str, name: str
     # Working memory grows with the bytes in a slice times the languages.
     max_bytes = (32 << 20) // max(len(model.languages), 8)
     if model.stored is None:
-        predict = sliced_udf(lambda: model.predict, _PREDICTION, max_bytes)
+        held = sent_to_tasks(docs.sparkSession, model)
+        predict = sliced_udf(lambda: held().predict, _PREDICTION, max_bytes)
         return docs.withColumn(name, predict(whole_text(text)))
     key = digest(whole_text(text)).alias("key")
     found = _predict_by_join(docs.select(key, whole_text(text).alias("text")), model, max_bytes)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,15 +37,27 @@ def slices(batch: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
         yield batch
 
 
+def sent_to_tasks(spark: SparkSession, value: object) -> Callable:
+    """Broadcast a large value, and return the function by which a task loads it.
+
+    Python workers outlive their tasks, and an executor may have more of them than cores. Each would
+    keep a closure or `Broadcast.value` while idle, so the executor's file is read instead.
+    """
+    sent = spark.sparkContext.broadcast(value)
+    # An encrypted broadcast has no file.
+    return lambda: sent.load_from_path(sent._path) if sent._path else sent.value
+
+
 def sliced_udf(
     prepare: Callable[[], ArrayFunction], returns: str, max_bytes: int = 1 << 20
 ) -> Callable[[Column], Column]:
     """An Arrow UDF that calls `prepare` once per task and its result on `slices` of the input."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for batch in batches:
-            yield from map(function, slices(batch, max_bytes))
+        yield from map(prepare(), (part for batch in batches for part in slices(batch, max_bytes)))
+        # The worker may now stand idle, so it gives back what the task has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # The results are repeatable. The flag only stops a later filter from running the UDF again.
     return F.arrow_udf(apply, returns).asNondeterministic()

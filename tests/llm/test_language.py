@@ -1,12 +1,16 @@
 import math
+import pickle
 import random
 from collections import Counter, defaultdict
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 import regex
+from pyspark import cloudpickle
 
 from tallywatch.llm.language import identify_language, keep_identified, train_language_model
+from tallywatch.llm.tasks import sliced_udf
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, texts, with_clashing_columns
 
@@ -134,6 +138,19 @@ def test_the_model_grows_in_proportion_to_the_languages(spark):
     assert_rows(predicted.select("lang", "lang_pred"), zip(alphabets, alphabets))
 
 
+def test_a_model_is_compact_and_is_not_copied_into_every_task(spark):
+    # The words are made up for the test.
+    rng = random.Random(1)
+    text = " ".join("".join(rng.choices("abcdefghijklmnop", k=8)) for _ in range(10_000))
+    large = train_language_model(documents(spark, [(1, text, "en")]))
+    assert len(pickle.dumps(large)) <= 17 * sum(len(level.gains) for level in large.levels)
+
+    with patch("tallywatch.llm.language.sliced_udf", wraps=sliced_udf) as udf:
+        predicted = identify_language(texts(spark, ["abc"]), large)
+    assert len(cloudpickle.dumps(udf.call_args.args[0])) < 10_000
+    assert_rows(predicted.select("lang_pred"), [("en",)])
+
+
 def test_an_oversized_model_is_refused(labelled):
     with pytest.raises(ValueError, match="min_share"):
         train_language_model(labelled, max_cells=100)
