@@ -6,14 +6,16 @@ product that everybody sells says nothing, and every clue costs one join row how
 """
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import months_apart
 from tallywatch.functions.frames import append
 from tallywatch.operators.lines import identified
-from tallywatch.operators.skew import salted_join
+from tallywatch.operators.skew import HotKeys, salted_join
 from tallywatch.schemas import ITEM, VENDOR
 from tallywatch.sources.scratch import materialize
 
@@ -25,26 +27,53 @@ _STRANGER_WEIGHT = 16
 _CERTAIN = 1_000
 _MIN_STRENGTH = 700
 _MIN_SHARE_OF_STRENGTH = 0.6
+# Every header and line has two clues. Rows with the same narrow one have the same broad one.
+_CLUES = ("broad", "narrow")
 
 
-def _clues(*combinations: tuple[Column, ...]) -> Column:
-    """One row for each combination whose values are all known."""
-    hashes = [
-        F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values))
-        for number, values in enumerate(combinations)
+def _clues(broad: tuple[Column, ...], detail: Column) -> list[Column]:
+    """The hashes of some values without and with a further one; null unless all are known."""
+    return [
+        F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(n), *values)).alias(_CLUES[n])
+        for n, values in enumerate([broad, (*broad, detail)])
     ]
-    return F.explode(F.array_compact(F.array(*hashes))).alias("clue")
 
 
-def _header_clues() -> Column:
-    amount, day = F.col("total_amount"), F.dayofmonth("invoice_date")
+def _header_clues() -> list[Column]:
     terms = F.datediff("due_date", "invoice_date")
-    return _clues((amount, terms), (amount, terms, day))
+    return _clues((F.col("total_amount"), terms), F.dayofmonth("invoice_date"))
 
 
-def _line_clues() -> Column:
-    item = F.col(ITEM)
-    return _clues((item,), (item, F.col("total_amount")))
+def _line_clues() -> list[Column]:
+    return _clues((F.col(ITEM),), F.col("total_amount"))
+
+
+def _sightings(rows: DataFrame, bills: DataFrame, how: str) -> DataFrame:
+    """Each distinct `clue` of the rows, with their other columns and those of their bill.
+
+    Repeats are dropped in the sort that the join needs anyway. Only the clues of an invoice too
+    long for one task are shuffled again.
+    """
+    context = [name for name in rows.columns if name not in ("invoice_id", *_CLUES)]
+    in_order = Window.partitionBy("invoice_id").orderBy(*context, *_CLUES)
+
+    def unless_repeated(clue: str) -> Column:
+        same = (F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in (*context, clue))
+        return F.when(~reduce(and_, same), F.col(clue))
+
+    def one_by_one(joined: DataFrame) -> DataFrame:
+        return joined.withColumn("clue", F.explode(F.array(*_CLUES))).drop(*_CLUES)
+
+    def of_short(short: DataFrame) -> DataFrame:
+        once = short.withColumns({clue: unless_repeated(clue) for clue in _CLUES})
+        return one_by_one(once.join(bills, "invoice_id", how))
+
+    if hot_ids := HotKeys.of(rows, ["invoice_id"]):
+        long, short = hot_ids.split(rows)
+        found = append(of_short(short), one_by_one(hot_ids.join(long, bills, how)).distinct())
+    else:
+        found = of_short(rows)
+    return found.dropna(subset="clue")
 
 
 def _pointers(sightings: DataFrame) -> DataFrame:
@@ -76,20 +105,25 @@ def infer_missing_vendors(invoices: DataFrame, line_items: DataFrame, cutoff: da
             is_case.eqNullSafe(True).alias("is_case"),
         )
     )
-    headers = salted_join(invoices, bills.select("invoice_id", "is_case"), ["invoice_id"], "left")
-    lines = salted_join(identified(line_items), bills, ["invoice_id"])
-    context = ["invoice_id", "is_case", VENDOR, "invoice_date"]
-    seen = materialize(
-        append(
-            headers.fillna({"is_case": False}).select(*context, _header_clues()),
-            lines.select(*context, _line_clues()),
-        ).distinct()
+    headers = invoices.select("invoice_id", VENDOR, "invoice_date", *_header_clues())
+    lines = identified(line_items).select("invoice_id", *_line_clues())
+    sightings = append(
+        _sightings(headers, bills.select("invoice_id", "is_case"), "left"),
+        _sightings(lines, bills, "inner"),
     )
 
     quarters_ago = F.floor(F.greatest(months_apart(F.lit(cutoff), "invoice_date"), F.lit(0)) / 3)
     weight = F.greatest(F.floor(_RECENT_WEIGHT * F.pow(0.5, quarters_ago)), F.lit(1))
-    pointers = _pointers(seen.where("NOT is_case").withColumn("weight", weight))
-    case_clues = seen.where("is_case").select("invoice_id", "clue").distinct()
+    # Ids take the most room, so a case keeps only that of its invoice, and the rest their vendor's.
+    seen = materialize(
+        sightings.select(
+            "clue",
+            F.when(F.col("is_case"), F.col("invoice_id")).alias("invoice_id"),
+            F.when(~F.col("is_case").eqNullSafe(True), F.col(VENDOR)).alias(VENDOR),
+            weight.alias("weight"),
+        )
+    )
+    pointers, case_clues = _pointers(seen), identified(seen).select("invoice_id", "clue").distinct()
     best, total = F.max("strength"), F.sum("strength")
     is_clear = (best >= _MIN_STRENGTH) & (best >= _MIN_SHARE_OF_STRENGTH * total)
     suggestions = (

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.models import vendor_links
+from tallywatch.queries import predictions
 from tallywatch.sources.scratch import Scratch
 from tallywatch.sources.tables import invoices_and_lines_in
 
@@ -34,3 +35,8 @@ def test_vendor_links_do_not_write_meetings_that_only_one_side_attends(spark, sa
     tables = invoices_and_lines_in(spark, sample_dir)
     assert vendor_links.score_successions(*tables, vendor_links.MIN_SCORE).count()
     assert sum(written) < 2 * sum(map(bytes_of, tables))
+
+
+def test_clues_to_missing_vendors_are_written_without_needless_ids(spark, sample_dir, written):
+    assert predictions.infer_missing_vendors(spark, sample_dir).count()
+    assert sum(written) < 1.1 * sum(map(bytes_of, invoices_and_lines_in(spark, sample_dir)))
