@@ -57,9 +57,12 @@ INTENDED = Rules()
 AS_WRITTEN = Rules(baseline="all_history", adjacency="month_of_year", span="overrun")
 
 
-def _monthly_alerts(monthly: DataFrame, rules: Rules, *kinds: AlertKind) -> DataFrame:
+def _monthly_alerts(
+    monthly: DataFrame, rules: Rules, *kinds: AlertKind, expected_rows: int = 0
+) -> DataFrame:
     """The alerts of the chosen vendor rules, which here share one scan, roll-up and shuffle."""
-    months = spikes.with_baseline(spread_by(monthly, VENDOR), rules.baseline)
+    months = spread_by(monthly, VENDOR, expected_rows=expected_rows)
+    months = spikes.with_baseline(months, rules.baseline)
     months = gaps.with_gap_days(cadence.with_usual_day(months))
     months = cadence.with_runs(months, adjacency=rules.adjacency)
     fires = {
@@ -78,16 +81,27 @@ def _monthly_alerts(monthly: DataFrame, rules: Rules, *kinds: AlertKind) -> Data
     return to_mixed_alerts(findings, {kind: F.when(fires[kind], days[kind]) for kind in kinds})
 
 
-def _vendor_alerts(bills: DataFrame, monthly: DataFrame, rules: Rules) -> DataFrame:
+def _vendor_alerts(
+    bills: DataFrame, monthly: DataFrame, rules: Rules, expected_rows: int = 0
+) -> DataFrame:
     if rules.min_gap_days >= _LONGEST_GAP_WITHIN_A_MONTH:
-        return _monthly_alerts(monthly, rules, GAP, SPIKE, MISSING)
+        return _monthly_alerts(monthly, rules, GAP, SPIKE, MISSING, expected_rows=expected_rows)
     short_gaps = gaps.vendor_gap_alerts(bills, rules.min_gap_days).select(*ALERTS.names)
-    return append(_monthly_alerts(monthly, rules, SPIKE, MISSING), short_gaps)
+    others = _monthly_alerts(monthly, rules, SPIKE, MISSING, expected_rows=expected_rows)
+    return append(others, short_gaps)
 
 
-def vendor_alerts_from_days(days: DataFrame, rules: Rules = INTENDED) -> DataFrame:
-    """The feed without its accrual alerts, for invoices reduced by `daily_vendor_spend`."""
-    return _vendor_alerts(days, monthly_vendor_spend(days, amount=Cents.of("spend_cents")), rules)
+def vendor_alerts_from_days(
+    days: DataFrame, rules: Rules = INTENDED, expected_rows: int = 0
+) -> DataFrame:
+    """The feed without its accrual alerts, for invoices reduced by `daily_vendor_spend`.
+
+    The calendar bounds a vendor's days, so one shuffle serves both their roll-up and the rules.
+    It is sized for `expected_rows` as in `spread_by`.
+    """
+    days = spread_by(days, VENDOR, expected_rows=expected_rows)
+    monthly = monthly_vendor_spend(days, amount=Cents.of("spend_cents"))
+    return _vendor_alerts(days, monthly, rules, expected_rows)
 
 
 def alert_feed(

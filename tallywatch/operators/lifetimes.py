@@ -2,18 +2,19 @@
 
 The feed is not rerun for each night. Every version of an invoice holds for a span of days, and so
 does its accrual alert. A vendor's other alerts can change only on a day that touches the vendor,
-so its daily totals are judged once for each such day, all in one job.
+so its daily totals are judged once for each such day, all in one job. Those copies are many times
+the input, so they are counted beforehand and get a number of tasks to match.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions.frames import append
+from tallywatch.functions.frames import append, join_on
 from tallywatch.operators.accruals import CANDIDATE_KEY, with_coverage
 from tallywatch.operators.alerts import ACCRUAL, over_day_limit, to_alerts
 from tallywatch.operators.changes import latest_changes
 from tallywatch.operators.feed import INTENDED, Rules, vendor_alerts_from_days
-from tallywatch.operators.skew import HotKeys, salted_join
+from tallywatch.operators.skew import HotKeys, salted_join, spread_by
 from tallywatch.operators.spend import daily_vendor_spend
 from tallywatch.schemas import VENDOR
 from tallywatch.sources.scratch import materialize
@@ -34,26 +35,36 @@ def _versions(invoices: DataFrame, changes: DataFrame) -> DataFrame:
     return append(extracted, changed.where(~F.col("is_void"))).select(*columns, *_SPAN)
 
 
-def _vendor_alert_spans(versions: DataFrame, rules: Rules) -> DataFrame:
-    turns = (
-        versions.select(VENDOR, F.explode(F.array(*_SPAN)).alias("since"))
+def _turns(days: DataFrame) -> DataFrame:
+    """The spans in which a vendor's invoices stay as they are."""
+    return (
+        days.select(VENDOR, F.explode(F.array(*_SPAN)).alias("since"))
         .distinct()
         .withColumn("until", F.lead("since").over(Window.partitionBy(VENDOR).orderBy("since")))
     )
 
+
+def _count_copies(days: DataFrame, turns: DataFrame) -> int:
+    """How many rows there are if each of a vendor's turns gets all of its days."""
+    sizes = days.groupBy(VENDOR).agg(F.count("*").alias("days"))
+    both = join_on(sizes, turns.groupBy(VENDOR).count(), [VENDOR])
+    return both.agg(F.sum(F.col("days") * F.col("count"))).first()[0] or 0
+
+
+def _vendor_alert_spans(days: DataFrame, turns: DataFrame, rules: Rules, copies: int) -> DataFrame:
     def has_passed(day: str, if_open: bool) -> Column:
         passed = (F.col(day) <= F.col("since")).eqNullSafe(True)
         return F.when(F.col(day).isNull(), if_open).otherwise(passed)
 
     # Each state of a vendor goes through the rules as a vendor of its own.
     states = (
-        HotKeys.of(versions, [VENDOR])
-        .join(daily_vendor_spend(versions, [VENDOR, *_SPAN]), turns, nulls_match=True)
+        HotKeys.of(days, [VENDOR])
+        .join(days, turns, nulls_match=True)
         .where(has_passed("raised_on", True) & ~has_passed("withdrawn_on", False))
         .withColumn(VENDOR, F.to_json(F.struct(VENDOR, "since", "until")))
     )
     state = F.from_json(VENDOR, turns.schema)
-    return vendor_alerts_from_days(states, rules).withColumns(
+    return vendor_alerts_from_days(states, rules, copies).withColumns(
         {VENDOR: state[VENDOR], "raised_on": state["since"], "withdrawn_on": state["until"]}
     )
 
@@ -85,8 +96,12 @@ def alert_lifetimes(
     """
     versions = materialize(_versions(invoices, changes))
     prepaid = over_day_limit(with_coverage(versions, line_items), "days_ahead", rules.horizon_days)
+    days = materialize(daily_vendor_spend(versions, [VENDOR, *_SPAN]))
+    turns = materialize(_turns(days))
+    copies = _count_copies(days, turns)
     spans = append(
-        to_alerts(prepaid, ACCRUAL, "invoice_date", *_SPAN), _vendor_alert_spans(versions, rules)
+        to_alerts(prepaid, ACCRUAL, "invoice_date", *_SPAN),
+        _vendor_alert_spans(days, turns, rules, copies),
     )
-    lifetimes = _joined_up(spans.select(*_ALERT, *_SPAN))
+    lifetimes = _joined_up(spread_by(spans.select(*_ALERT, *_SPAN), *_ALERT, expected_rows=copies))
     return lifetimes.withColumn("delay_days", F.datediff("raised_on", "alert_date"))

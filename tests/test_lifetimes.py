@@ -1,3 +1,4 @@
+from tallywatch.operators import skew
 from tallywatch.operators.lifetimes import alert_lifetimes
 from tallywatch.queries import cross_check_sql, rules
 from tallywatch.schemas import VENDOR
@@ -31,6 +32,18 @@ def test_an_alert_outlasts_a_new_text_and_may_return(spark):
     )
 
 
+def test_tasks_follow_the_copies_of_a_history_and_not_the_input(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 10, raising=False)
+    nights = range(1, 31)
+    changes = [change(n, f"2025-01-{n:02}", invoice(str(n), f"{1990 + n}-01-01")) for n in nights]
+    lifetimes = alert_lifetimes(invoices_of(spark, []), lines_of(spark), changes_of(spark, changes))
+    assert lifetimes.rdd.getNumPartitions() >= len(nights) ** 2 / 10
+    assert_rows(
+        lifetimes.select("invoice_id", "raised_on", "withdrawn_on"),
+        [(str(n), day(f"2025-01-{n:02}"), None) for n in nights[1:]],
+    )
+
+
 def test_lifetimes_equal_a_rerun_of_the_feed_for_every_night(spark, awkward_dir, small_hot_keys):
     database = duckdb_over(awkward_dir)
     database.sql("FROM invoice_changes").to_table("all_changes")
