@@ -6,17 +6,21 @@ the invoices and every derived table in the store together.
 
 A merge reads and writes only the buckets that its changes touch, because each step looks up a
 table that is laid out for it: the changed invoices and their lines by id, the invoices of their
-months by vendor and month, and the daily totals of their vendors by vendor.
+months by vendor and month, and the daily totals and stored alerts of their vendors by vendor.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import schemas
 from tallywatch.functions.frames import append
 from tallywatch.operators import spend
 from tallywatch.operators.accruals import accrual_alerts, latest_line_end
-from tallywatch.operators.alerts import with_alert_id
+from tallywatch.operators.alerts import ACCRUAL, is_kind, with_alert_id
 from tallywatch.operators.changes import CHANGE_ORDER, latest_changes
 from tallywatch.operators.feed import INTENDED, Rules, alert_feed, vendor_alerts_from_days
 from tallywatch.operators.skew import HotKeys, SaltedJoins
@@ -37,7 +41,7 @@ _DERIVED = (MONTHLY_SPEND, ALERTS, ALERT_CHANGES, _MONTH_INVOICES, _VENDOR_DAYS,
 
 _ID = ["invoice_id"]
 _MONTH_INVOICE_KEY = [*MONTH_KEY, "invoice_id"]
-_ALERT_KEY = ["alert_id", "alert_text"]
+_ALERT_KEY = ["alert_id", "alert_text", VENDOR]
 _MERGED_BATCHES = "merged_batches"
 
 
@@ -61,6 +65,16 @@ def _line_ends(line_items: DataFrame) -> DataFrame:
     return ends.select("invoice_id", F.col("latest_line_end").alias("period_end_date"))
 
 
+def _side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """The results of steps that write different tables. Each uses the cores the others leave idle.
+
+    A failure is raised only once all have ended, so that none writes after a rollback.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 class Ledger:
     """A ledger in a store. The `rules` matter only if it keeps the alert feed."""
 
@@ -88,21 +102,37 @@ class Ledger:
             *schemas.INVOICES.names,
         )
         store, by_month = self.store, _by_month(invoices)
+
+        def keep_invoices() -> None:
+            store.upsert(INVOICES, entries, _ID)
+
+        def keep_months() -> None:
+            store.upsert(_MONTH_INVOICES, by_month, _MONTH_INVOICE_KEY, bucket_by=MONTH_KEY)
+
+        def keep_spend() -> None:
+            store.upsert(MONTHLY_SPEND, _monthly_spend(invoices), MONTH_KEY)
+
+        def keep_days() -> None:
+            days = spend.daily_vendor_spend(by_month, MONTH_KEY)
+            store.upsert(_VENDOR_DAYS, days, MONTH_KEY, bucket_by=[VENDOR])
+
+        def keep_feed() -> None:
+            ends = store.append(_LINE_ENDS, _line_ends(line_items), _ID)
+            feed = with_alert_id(alert_feed(invoices, ends, self._rules))
+            store.upsert(ALERTS, feed, _ALERT_KEY, bucket_by=[VENDOR])
+
+        steps = [keep_invoices]
+        if monthly_spend or line_items is not None:
+            steps += [keep_months]
+        if monthly_spend:
+            steps += [keep_spend]
+        if line_items is not None:
+            steps += [keep_feed, keep_days]
         with store.transaction():
             for table in (INVOICES, *_DERIVED):
                 store.drop(table)
             store.progress |= {_MERGED_BATCHES: {}, "rules": repr(self._rules)}
-            store.upsert(INVOICES, entries, _ID)
-            if monthly_spend or line_items is not None:
-                store.upsert(_MONTH_INVOICES, by_month, _MONTH_INVOICE_KEY, bucket_by=MONTH_KEY)
-            if monthly_spend:
-                store.upsert(MONTHLY_SPEND, _monthly_spend(invoices), MONTH_KEY)
-            if line_items is not None:
-                days = spend.daily_vendor_spend(by_month, MONTH_KEY)
-                store.upsert(_VENDOR_DAYS, days, MONTH_KEY, bucket_by=[VENDOR])
-                ends = store.append(_LINE_ENDS, _line_ends(line_items), _ID)
-                feed = with_alert_id(alert_feed(invoices, ends, self._rules))
-                store.upsert(ALERTS, feed, _ALERT_KEY)
+            _side_by_side(store.spark, *steps)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply new, late, corrected and voided invoices, and bring derived tables up to date."""
@@ -174,22 +204,29 @@ class Ledger:
         month_invoices: DataFrame,
         scratch: Scratch,
     ) -> None:
-        """Run the rules on the touched invoices and vendors, as they were and as they are now."""
+        """Run the rules on the touched invoices and vendors, and replace the alerts they had."""
         store, rules = self.store, self._rules
         vendors, months = keys.select(VENDOR).distinct(), keys.select(*MONTH_KEY).distinct()
-        ends = scratch.materialize(store.read(_LINE_ENDS, keys.select(_ID).distinct()))
-        hot_ids = HotKeys.of(removed, _ID)
 
-        def alerts(headers: DataFrame) -> DataFrame:
-            return append(
-                accrual_alerts(headers, ends, rules.horizon_days, hot_ids),
-                vendor_alerts_from_days(store.read(_VENDOR_DAYS, vendors), rules),
-            )
+        def of_invoices() -> list[DataFrame]:
+            ends = scratch.materialize(store.read(_LINE_ENDS, keys.select(_ID).distinct()))
+            hot_ids = HotKeys.of(removed, _ID)
+            return [
+                accrual_alerts(headers, ends, rules.horizon_days, hot_ids)
+                for headers in (removed, added)
+            ]
+
+        def of_vendors_before() -> DataFrame:
+            return store.read(ALERTS, vendors).where(~is_kind(ACCRUAL))
 
-        old = alerts(removed)
-        days = spend.daily_vendor_spend(month_invoices, MONTH_KEY)
-        store.upsert(_VENDOR_DAYS, days, MONTH_KEY, clear=months)
-        self._replace_alerts(old, alerts(added), scratch)
+        def of_vendors_now() -> DataFrame:
+            days = spend.daily_vendor_spend(month_invoices, MONTH_KEY)
+            store.upsert(_VENDOR_DAYS, days, MONTH_KEY, clear=months)
+            return vendor_alerts_from_days(store.read(_VENDOR_DAYS, vendors), rules)
+
+        steps = of_invoices, of_vendors_before, of_vendors_now
+        (old, new), before, now = _side_by_side(store.spark, *steps)
+        self._replace_alerts(append(old, before), append(new, now), scratch)
 
     def _replace_alerts(self, old: DataFrame, new: DataFrame, scratch: Scratch) -> None:
         """Store and report the alerts of which there were more or fewer copies than now."""
@@ -202,11 +239,15 @@ class Ledger:
         )
         differing = with_alert_id(scratch.materialize(counted.where(had != has)))
         copies = differing.withColumn("copy", F.explode(F.array_repeat(has, has.cast("int"))))
-        self.store.upsert(ALERTS, copies, _ALERT_KEY, clear=differing)
+        gone = differing.where(has == 0)
 
         reported = differing.where((had == 0) | (has == 0)).select(
             F.lit(self.store.version + 1).alias("version"),
             F.when(had == 0, "raised").otherwise("withdrawn").alias("status"),
             *schemas.ALERTS.names,
         )
-        self.store.append(ALERT_CHANGES, reported, [VENDOR, "invoice_id"])
+        _side_by_side(
+            self.store.spark,
+            lambda: self.store.upsert(ALERTS, copies, _ALERT_KEY, clear=gone, bucket_by=[VENDOR]),
+            lambda: self.store.append(ALERT_CHANGES, reported, [VENDOR, "invoice_id"]),
+        )

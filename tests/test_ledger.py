@@ -1,6 +1,9 @@
+from unittest.mock import patch
+
 import pytest
 
 from tallywatch import AS_WRITTEN, Rules, alert_feed, with_alert_id
+from tallywatch.operators.feed import vendor_alerts_from_days
 from tallywatch.plans.ledger import ALERTS, MONTHLY_SPEND, Ledger
 from tallywatch.queries import cross_check_sql
 from tallywatch.schemas import VENDOR
@@ -90,6 +93,24 @@ def test_a_late_invoice_withdraws_the_alert_it_disproves(spark, store):
         Ledger(store, AS_WRITTEN).merge(changes_of(spark, []))
 
 
+def test_a_merge_runs_the_vendor_rules_once_and_writes_each_alert_once(spark, store):
+    ledger = Ledger(store)
+    ledger.load(invoices_of(spark, billing_on(None, "2020-01-01", "2020-05-01")), lines_of(spark))
+    moved = change(1, "2025-01-01", invoice("None-2020-05-01", "2020-06-01", None))
+    name = "tallywatch.plans.ledger.vendor_alerts_from_days"
+    with patch(name, wraps=vendor_alerts_from_days) as vendor_rules:
+        ledger.merge(changes_of(spark, [moved]))
+    assert vendor_rules.call_count == 1
+    assert_rows(store.read(ALERTS).select("alert_date"), [(day("2020-06-01"),)])
+    assert spark.read.parquet(*store.read(ALERTS).inputFiles()).count() == 3
+
+
+def test_a_load_that_fails_for_one_table_keeps_none(spark, store):
+    with pytest.raises(Stopped), patch("tallywatch.plans.ledger._line_ends", side_effect=Stopped):
+        Ledger(store).load(invoices_of(spark, EXTRACT), lines_of(spark))
+    assert store.tables == reopened(store).tables == []
+
+
 def test_a_merge_that_failed_half_way_can_be_retried_on_the_same_store(spark, store):
     extract = invoices_of(spark, billing_on("A", "2020-01-01", "2020-05-01"))
     Ledger(store).load(extract, lines_of(spark))
