@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.frames import whole_text
@@ -38,6 +38,9 @@ Ranks = dict[bytes, int]
 Splitter = Callable[[str], list[str]]
 
 _NEVER_ASSIGNED = "\uffff"
+_NOT_HEX = "?"
+# A worker keeps much of a cache's memory after its task, so this bounds idle workers too.
+_CACHED_PIECES = 80_000
 
 
 def read_ranks(path: str) -> Ranks:
@@ -103,7 +106,9 @@ class Encoder:
         ).encode_ordinary
         # A whole piece that is in the vocabulary is one token. A fragment of a piece follows the
         # merges alone, and may begin or end inside a character.
-        self.pieces = Memo(lambda piece: array("i", unsplit(piece.decode())).tobytes())
+        self.pieces = Memo(
+            lambda piece: array("i", unsplit(piece.decode())).tobytes(), _CACHED_PIECES
+        )
         self.fragments = Memo(lambda part: array("i", _merge(part, ranks)).tobytes(), 50_000)
 
     def encode(self, text: str) -> np.ndarray:
@@ -180,24 +185,23 @@ def decode_tokens(
 ) -> DataFrame:
     """Add `decoded`, the bytes that the ids stand for. A cut sequence need not be valid UTF-8.
 
-    It is null where the list is null, or holds a null or an id that the vocabulary lacks.
+    It is null where the list is null, or holds a null or an id that the vocabulary lacks. Leaves
+    of `leaf_size` ids are decoded and joined by Spark itself, from an array indexed by rank. So a
+    task that encodes and decodes needs no second Python worker, and no second copy of its ids.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-
-    def concatenate(ids: list[int]) -> bytes:
-        if len(ids) <= leaf_size:
-            return b"".join(map(tokens.__getitem__, ids))
-        return concatenate(ids[: len(ids) // 2]) + concatenate(ids[len(ids) // 2 :])
-
-    def decode_row(ids: pa.Array | None) -> bytes | None:
-        if ids is None or ids.null_count:
-            return None
-        try:
-            return concatenate(ids.to_numpy().tolist())
-        except KeyError:
-            return None
-
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([decode_row(row.values) for row in rows], pa.binary())
-
-    return encoded.withColumn("decoded", sliced_udf(lambda: decode, "binary")(F.col(token_ids)))
+    tokens = {rank: token.hex() for token, rank in read_ranks(ranks_path).items()}
+    by_rank = (tokens.get(rank, _NOT_HEX) for rank in range(max(tokens, default=0) + 1))
+    # One string, which Spark splits once, is far cheaper to plan than a literal for each token.
+    vocabulary = F.split(F.lit(",".join(by_rank)), ",")
+    ids, last = F.col(token_ids), F.size(token_ids) - 1
+
+    def token(place: Column) -> Column:
+        return F.get(vocabulary, F.get(ids, place).try_cast("int"))
+
+    def leaf(start: Column) -> Column:
+        places = F.sequence(start, start + F.least(F.lit(leaf_size - 1), last - start))
+        return F.array_join(F.transform(places, token), "", _NOT_HEX)
+
+    leaves = F.transform(F.sequence(F.lit(0), last, F.lit(leaf_size)), leaf)
+    joined = F.when(last >= 0, F.array_join(leaves, "")).when(ids.isNotNull(), "")
+    return encoded.withColumn("decoded", F.unhex(joined))

@@ -334,8 +334,8 @@ def _predict_by_join(texts: DataFrame, model: LanguageModel, max_bytes: int) ->
 
 
 def _with_prediction(docs: DataFrame, model: LanguageModel, text: str, name: str) -> DataFrame:
-    # Working memory grows with the bytes in a slice times the languages.
-    max_bytes = (32 << 20) // max(len(model.languages), 8)
+    # A slice's words take many times its bytes, and their scores grow with the languages too.
+    max_bytes = (32 << 20) // max(len(model.languages), 32)
     if model.stored is None:
         held = sent_to_tasks(docs.sparkSession, model)
         predict = sliced_udf(lambda: held().predict, _PREDICTION, max_bytes)

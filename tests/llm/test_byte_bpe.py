@@ -1,3 +1,7 @@
+import sys
+from base64 import b64encode
+from itertools import product
+
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -81,3 +85,22 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark, path, expected_ids):
     encoded = frame(spark, enumerate(lists), "n int, token_ids array<long>")
     decoded = decode_tokens(encoded, path).selectExpr("n", "cast(decoded AS string)")
     assert_rows(decoded, enumerate([None, "", None, None, None, "ok"]))
+
+
+@pytest.mark.parametrize("leaf_size", [1, 2, 1024])
+def test_any_bytes_are_decoded_and_ranks_may_have_gaps(spark, tmp_path, leaf_size):
+    tokens = {0: b",", 1: b"?", 3: b"\xff\x00", 4: b"\xe6"}
+    file = tmp_path / "ranks.tiktoken"
+    file.write_bytes(b"".join(b"%s %d\n" % (b64encode(token), n) for n, token in tokens.items()))
+    lists = [[4, 0, 3, 1, 3], [], None, [2], [0, 2, 2], [0, 1, 5], [2**32]]
+    encoded = frame(spark, enumerate(lists), "n int, token_ids array<long>")
+    rows = decode_tokens(encoded, str(file), leaf_size=leaf_size).orderBy("n").collect()
+    assert [row.decoded for row in rows] == [b"\xe6,\xff\x00?\xff\x00", b"", *[None] * 5]
+
+
+def test_an_encoder_stays_small_however_many_words_it_meets(path):
+    encoder, letters = Encoder(read_ranks(path), splitter()), "abcdefghijkl"
+    for first in letters:
+        encoder.encode(" ".join(map("".join, product(first, *[letters] * 4))))
+        held = [encoder.pieces, *encoder.pieces, *encoder.pieces.values()]
+        assert sum(map(sys.getsizeof, held)) < 12 << 20

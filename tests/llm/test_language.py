@@ -151,6 +151,13 @@ def test_a_model_is_compact_and_is_not_copied_into_every_task(spark):
     assert_rows(predicted.select("lang_pred"), [("en",)])
 
 
+def test_a_model_of_few_languages_scores_a_megabyte_at_a_time(spark, model):
+    with patch("tallywatch.llm.language.sliced_udf", wraps=sliced_udf) as udf:
+        identify_language(texts(spark, ["abc"]), model)
+    _, _, max_bytes = udf.call_args.args
+    assert max_bytes <= 1 << 20
+
+
 def test_an_oversized_model_is_refused(labelled):
     with pytest.raises(ValueError, match="min_share"):
         train_language_model(labelled, max_cells=100)

@@ -48,6 +48,11 @@ def test_the_last_stage_decodes_its_ids_back_to_the_text(spark):
     }
 
 
+def test_the_last_stage_needs_one_python_worker_for_each_task(spark, capsys):
+    corpus_pipeline.tokenize(spark, materialize(texts(spark, ["word"])), "unused").explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
 def test_a_run_on_an_empty_table(spark, tmp_path):
     texts(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
